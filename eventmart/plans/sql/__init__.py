@@ -1,7 +1,9 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
 
-``staged.sql`` defines the staged events as a CTE named ``stg``; query files that use it
-start with the marker line ``-- uses: stg``.
+Each ``NAME.sql`` file states the result of the job registered as ``NAME`` over the input
+tables. Shared steps (staging, the newest user attributes, the snapshotted user dimension,
+each session's first event) live in ``parts/``; a query that needs them starts with a line
+``-- uses: part1 part2 ...`` and gets them prepended as CTEs in that order.
 """
 
 from __future__ import annotations
@@ -9,18 +11,20 @@ from __future__ import annotations
 from pathlib import Path
 
 HERE = Path(__file__).parent
-USES_STAGED = "-- uses: stg"
+PARTS = HERE / "parts"
+USES = "-- uses:"
+
+
+def compose(text: str) -> str:
+    """Expand a ``-- uses:`` header into a WITH clause of the named parts."""
+    first, _, rest = text.partition("\n")
+    if not first.startswith(USES):
+        return text
+    names = first[len(USES):].split()
+    ctes = ",\n".join(f"{n} AS (\n{(PARTS / f'{n}.sql').read_text().strip()}\n)" for n in names)
+    return f"WITH {ctes}\n{rest}"
 
 
 def reference_sql() -> dict[str, str]:
     """Query name to standalone SQL text."""
-    staged = (HERE / "staged.sql").read_text() if (HERE / "staged.sql").exists() else ""
-    out = {}
-    for path in sorted(HERE.glob("*.sql")):
-        if path.stem == "staged":
-            continue
-        text = path.read_text()
-        if text.startswith(USES_STAGED):
-            text = f"WITH stg AS (\n{staged}\n)\n" + text[len(USES_STAGED):].lstrip("\n")
-        out[path.stem] = text
-    return out
+    return {p.stem: compose(p.read_text()) for p in sorted(HERE.glob("*.sql"))}

@@ -1,0 +1,45 @@
+"""Each job with reference SQL returns the same rows as DuckDB running that SQL."""
+
+from __future__ import annotations
+
+import duckdb
+import pytest
+
+from eventmart.plans import lake, layers, reports, topic
+from eventmart.plans.sql import reference_sql
+from rows import as_multiset
+
+TABLES = ["clickstream", "event_messages", "revenue_minutes", "user_history", "product_history"]
+# Jobs whose registered name differs from their function name.
+RENAMED = {"conversion_funnel": layers.funnel_mart}
+
+
+def job(name: str):
+    if name in RENAMED:
+        return RENAMED[name]
+    for module in (reports, layers, lake, topic):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
+@pytest.fixture(scope="module")
+def duck(sf001):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql()))
+def test_matches_reference_sql(spark, sf001, duck, name):
+    sql = reference_sql()[name]
+    result = duck.execute(sql)
+    cols = [d[0] for d in result.description]
+    expected = as_multiset(result.fetchall())
+    df = job(name)(spark, sf001)
+    assert df.columns == cols
+    got = as_multiset(df.collect())
+    missing, extra = expected - got, got - expected
+    assert not missing and not extra, f"missing {list(missing.items())[:3]} extra {list(extra.items())[:3]}"
