@@ -182,7 +182,7 @@ def funnel_mart(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF) ->
     use_utc(spark)
     out = new_run_dir(spark, "funnel_mart")
     staged = staged_events(spark, root)
-    dim = publish(snapshot_users(read_user_history(spark, root), staged, as_of), f"{out}/dim_user")
+    dim = snapshot_users(read_user_history(spark, root), staged, as_of)
     mart = publish(conversion_funnel(event_facts(staged), dim), f"{out}/mart_conversion_funnel")
     publish_table(quality.check_report({"mart_conversion_funnel": mart},
                                        [quality.nn("mart_conversion_funnel", "utm_source")]), f"{out}/checks")

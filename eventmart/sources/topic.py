@@ -44,6 +44,11 @@ def _json_type(v: Column, name: str) -> Column:
     return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
 
 
+def _type_col(name: str) -> Column:
+    """The column ``framed`` adds with the JSON type of field ``name``."""
+    return F.col(f"_type_{name}")
+
+
 def _fits(field: T.StructField, kind: Column) -> Column:
     """Whether a present, non-null JSON value has the type the field needs."""
     if isinstance(field.dataType, T.StringType):
@@ -54,17 +59,20 @@ def _fits(field: T.StructField, kind: Column) -> Column:
 
 
 def framed(df: DataFrame, value: str = "kafka_value") -> DataFrame:
-    """Add the frame parts: ``_marker_ok``, ``_schema_id``, ``_body`` (binary) and ``_json`` (VARIANT)."""
+    """Add the frame parts: ``_marker_ok``, ``_schema_id``, ``_json`` (the body as VARIANT) and a
+    ``_type_<field>`` column with the JSON type of each event field."""
     v = F.col(value)
     long_enough = F.octet_length(v) >= HEADER_BYTES
     body = F.substring(v, HEADER_BYTES + 1, 1 << 30)
     text_ok = F.is_valid_utf8(body)
     parsed = F.when(long_enough & text_ok, F.try_parse_json(body.cast("string")))
-    return df.withColumns({
+    with_body = df.withColumns({
         "_marker_ok": long_enough & (F.hex(F.substring(v, 1, 1)) == FORMAT_MARKER),
         "_schema_id": F.when(long_enough, F.conv(F.hex(F.substring(v, 2, 4)), 16, 10).cast("long")),
         "_json": parsed,
     })
+    # One projection computes each field's JSON type once; the checks and the decoder read it.
+    return with_body.withColumns({f"_type_{f.name}": _json_type(F.col("_json"), f.name) for f in EVENT_FIELDS})
 
 
 def _is_object(v: Column) -> Column:
@@ -74,13 +82,13 @@ def _is_object(v: Column) -> Column:
 def break_reason(value: str = "kafka_value") -> Column:
     """The first contract rule a framed record breaks, or NULL. Needs the columns of ``framed``."""
     v = F.col("_json")
-    missing = [(_json_type(v, c).isNull() | (_json_type(v, c) == "VOID")) for c in REQUIRED_EVENT_COLUMNS]
+    missing = [(_type_col(c).isNull() | (_type_col(c) == "VOID")) for c in REQUIRED_EVENT_COLUMNS]
     any_missing = missing[0]
     for m in missing[1:]:
         any_missing = any_missing | m
     mismatches = []
     for field in EVENT_FIELDS:
-        kind = _json_type(v, field.name)
+        kind = _type_col(field.name)
         present = kind.isNotNull() & (kind != "VOID")
         mismatches.append(present & ~_fits(field, kind))
     any_mismatch = mismatches[0]
@@ -105,28 +113,40 @@ def event_fields() -> list[Column]:
     v = F.col("_json")
     out = []
     for field in EVENT_FIELDS:
-        kind = _json_type(v, field.name)
+        kind = _type_col(field.name)
         value = F.try_variant_get(v, f"$.{field.name}", field.dataType.simpleString())
         out.append(F.when(_fits(field, kind), value).alias(field.name))
     return out
 
 
+def _checked(records: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns, ``reason``, ``_decodable`` and the 17 decoded fields, one row per record.
+
+    The derived columns come out of a one-element ``inline`` generator. A filter on them then
+    stays above the generator instead of being pushed into the scan with the whole decoding
+    expression copied into it, so each body is parsed once.
+    """
+    parsed = framed(records)
+    derived = F.struct(break_reason().alias("reason"), decodable().alias("_decodable"), *event_fields())
+    return parsed.select(*keep, F.inline(F.array(derived)))
+
+
 def decode_events(records: DataFrame, keep: tuple[str, ...] = ("kafka_partition", "kafka_offset", "kafka_ts")) -> DataFrame:
     """Decodable records as event rows: ``keep`` columns then the 17 fields. Repeats are kept."""
-    parsed = framed(records)
-    return parsed.filter(decodable()).select(*keep, *event_fields())
+    checked = _checked(records, list(keep))
+    return checked.filter(F.col("_decodable")).select(*keep, *[f.name for f in EVENT_FIELDS])
 
 
 def contract_rejects(records: DataFrame) -> DataFrame:
     """Records that break the event contract, unchanged, with the first ``reason`` that applies."""
-    parsed = framed(records).withColumn("reason", break_reason())
-    return parsed.filter(F.col("reason").isNotNull()).select(*records.columns, "reason")
+    checked = _checked(records, records.columns)
+    return checked.filter(F.col("reason").isNotNull()).select(*records.columns, "reason")
 
 
 def route_records(records: DataFrame) -> DataFrame:
     """Every record with ``reason`` (NULL when it keeps the contract) and the decoded fields."""
-    parsed = framed(records).withColumn("reason", break_reason())
-    return parsed.select(*records.columns, "reason", *event_fields())
+    checked = _checked(records, records.columns)
+    return checked.select(*records.columns, "reason", *[f.name for f in EVENT_FIELDS])
 
 
 def decode_avro_body(records: DataFrame, avro_schema_json: str) -> DataFrame:
