@@ -212,3 +212,11 @@ def dead_letter_rate_by_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def topic_partition_stats(spark: SparkSession, root: str) -> DataFrame:
     return reports.topic_partition_stats(delivered(spark, root))
+
+
+def purchase_absorption_probability(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.absorption_probability(transition_matrix(spark, root))
+
+
+def sampled_funnel_estimate(spark: SparkSession, root: str) -> DataFrame:
+    return sessions.sampled_funnel_estimate(staged_events(spark, root))

@@ -63,3 +63,21 @@ def test_check_report_statuses_follow_severity(spark):
     assert report == [("t", "k", "not_null", "warn", 1, "warn"), ("t", "k", "unique", "error", 1, "fail"),
                       ("t", "price", "expression", "error", 1, "fail"), ("t", "price", "not_null", "error", 1, "fail")]
     assert quality.has_errors(report and quality.check_report({"t": df}, checks).collect())
+
+
+def test_absorption_probability_solves_the_chain(spark):
+    matrix = spark.createDataFrame([
+        ("page_view", "view_item", 0.5), ("page_view", "drop", 0.5),
+        ("view_item", "purchase", 0.5), ("view_item", "view_item", 0.25), ("view_item", "drop", 0.25),
+        ("loop", "loop", 1.0), ("purchase", "drop", 1.0),
+    ], "from_event string, to_event string, share double")
+    got = {r.from_event: r.p_purchase for r in sessions.absorption_probability(matrix).collect()}
+    assert set(got) == {"page_view", "view_item", "loop"}
+    assert abs(got["view_item"] - 2 / 3) < 1e-9 and abs(got["page_view"] - 1 / 3) < 1e-9
+    assert abs(got["loop"]) < 1e-9
+
+
+def test_session_sample_keeps_whole_sessions(spark):
+    staged = stage_events(frame(spark, [row(f"e{i}", i, session_id=f"s{i % 40}") for i in range(400)]))
+    kept = sessions.sampled_sessions(staged, 0.5).groupBy("session_id").count().collect()
+    assert all(r["count"] == 10 for r in kept) and 5 < len(kept) < 35
