@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from eventmart.operators.staging import latest
 from eventmart.schema import PRODUCT_ATTRIBUTES, USER_ATTRIBUTES
+from eventmart.session import shared_dir
 
 HISTORY_COLUMNS = ["scd_id", "updated_at", "valid_from", "valid_to"]
 
@@ -44,14 +45,19 @@ def _all_equal(left: DataFrame, right: DataFrame, columns: Sequence[str], prefix
 
 
 def scd2_merge(history: DataFrame, source: DataFrame, key: str, check_cols: Sequence[str],
-               as_of: str | dt.datetime) -> DataFrame:
+               as_of: str | dt.datetime, materialize_source: bool = False) -> DataFrame:
     """Merge ``source`` (one row per ``key``) into a type 2 ``history`` at ``as_of``.
 
-    Returns every history row after the merge, with the history's column order.
+    Returns every history row after the merge, with the history's column order. The source
+    feeds two joins; with ``materialize_source`` it is checkpointed to the shared checkpoint
+    folder first (one row per key), so the events it is derived from are read once.
     """
     stamp = as_of_literal(as_of)
     compared = [key, *[c for c in check_cols if c != key]]
     src = source.select(*compared)
+    if materialize_source:
+        shared_dir(source.sparkSession)
+        src = src.checkpoint(eager=True)
     tagged = src.select(*[F.col(c).alias(f"_src_{c}") for c in compared])
 
     # Close open versions whose key is in the source but whose values differ.
@@ -99,12 +105,13 @@ def latest_products(staged: DataFrame) -> DataFrame:
 
 def snapshot_users(history: DataFrame, staged: DataFrame, as_of: str | dt.datetime) -> DataFrame:
     """User history after a snapshot at ``as_of``: key user_id, all attributes checked."""
-    return scd2_merge(history, latest_users(staged), "user_id", USER_ATTRIBUTES, as_of)
+    return scd2_merge(history, latest_users(staged), "user_id", USER_ATTRIBUTES, as_of, materialize_source=True)
 
 
 def snapshot_products(history: DataFrame, staged: DataFrame, as_of: str | dt.datetime) -> DataFrame:
     """Product history after a snapshot at ``as_of``: key product_id, category and price checked."""
-    return scd2_merge(history, latest_products(staged), "product_id", PRODUCT_ATTRIBUTES, as_of)
+    return scd2_merge(history, latest_products(staged), "product_id", PRODUCT_ATTRIBUTES, as_of,
+                      materialize_source=True)
 
 
 def current_rows(dim: DataFrame) -> DataFrame:
