@@ -2,30 +2,29 @@
 
 Per-session facts that need no order (first event, counts, largest cart) are one
 ``groupBy("session_id")`` with map-side partial aggregation. Facts that depend on the order of
-a session's events (running cart, next step, ordered funnel) use a window partitioned by
-session and ordered by (event_time, event_id) — a total order, since event_id is unique in
-staging. A session is one visit, so each window partition stays small.
+a session's events (running cart, next step, ordered funnel) follow (event_time, event_id) — a
+total order, since event_id is unique in staging — through the bucketed helpers of
+``operators.ordered``, so even a session holding a large share of all events is spread over
+one task per hour it spans.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.columns import MONEY, cents, line_value, seconds_between
 from eventmart.operators.funnel import count_funnel, funnel_by_session_source
+from eventmart.operators.ordered import neighbour_value, running_total, seen_before, with_time_bucket
 from eventmart.operators.staging import earliest
 from eventmart.schema import ADD_TO_CART, DROP, PURCHASE, VIEW_ITEM
 
 EVENT_ORDER = ["event_time", "event_id"]
 
 
-def in_session_order() -> Window:
-    """Window over a session's events in (event_time, event_id) order."""
-    return Window.partitionBy("session_id").orderBy(*EVENT_ORDER)
-
-
 def _is(name: str) -> Column:
     return F.col("event_name") == name
 
@@ -78,23 +77,24 @@ def approx_duration_percentiles(summary: DataFrame, accuracy: int = 10_000) -> D
     )
 
 
+def _with_running_cart(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
+    line = F.when(_is(ADD_TO_CART), line_value()).otherwise(F.lit(0).cast(MONEY))
+    lines = with_time_bucket(staged.select(*columns, "event_name", "price", "quantity")
+                             .withColumn("_line", line), "event_time")
+    return running_total(lines, "session_id", EVENT_ORDER, "_line", "_cart")
+
+
 def running_cart_total(staged: DataFrame) -> DataFrame:
     """Each event with the session's running cart: add_to_cart lines (price * quantity, in
     cents) summed up to and including it. Never reset; 0 before the first add."""
-    line = F.when(_is(ADD_TO_CART), line_value()).otherwise(F.lit(0).cast(MONEY))
-    upto = in_session_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return staged.select(
-        "event_id", "session_id", "event_time",
-        F.sum(line).over(upto).cast("double").alias("running_cart"),
-    )
+    carts = _with_running_cart(staged, ["event_id", "session_id", "event_time"])
+    return carts.select("event_id", "session_id", "event_time", F.col("_cart").cast("double").alias("running_cart"))
 
 
 def cart_total_drift(staged: DataFrame) -> DataFrame:
     """Events whose reported cart_total (in cents) differs from the recomputed running cart."""
-    line = F.when(_is(ADD_TO_CART), line_value()).otherwise(F.lit(0).cast(MONEY))
-    upto = in_session_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carts = staged.select("event_id", "session_id", cents("cart_total").alias("_reported"),
-                          F.sum(line).over(upto).alias("_recomputed"))
+    carts = _with_running_cart(staged, ["event_id", "session_id", "event_time", "cart_total"]).select(
+        "event_id", "session_id", cents("cart_total").alias("_reported"), F.col("_cart").alias("_recomputed"))
     return carts.filter(~F.col("_reported").eqNullSafe(F.col("_recomputed"))).select(
         "event_id", "session_id",
         F.col("_reported").cast("double").alias("reported"),
@@ -104,10 +104,9 @@ def cart_total_drift(staged: DataFrame) -> DataFrame:
 
 def transitions(staged: DataFrame) -> DataFrame:
     """(from_event, to_event) per staged event; a session's last event goes to 'drop'."""
-    return staged.select(
-        F.col("event_name").alias("from_event"),
-        F.lead("event_name", 1, DROP).over(in_session_order()).alias("to_event"),
-    )
+    steps = with_time_bucket(staged.select("session_id", "event_time", "event_id", "event_name"), "event_time")
+    nxt = neighbour_value(steps, "session_id", EVENT_ORDER, "event_name", "to_event", step=1, default=F.lit(DROP))
+    return nxt.select(F.col("event_name").alias("from_event"), "to_event")
 
 
 def transition_matrix(staged: DataFrame) -> DataFrame:
@@ -125,13 +124,11 @@ def ordered_funnel(staged: DataFrame) -> DataFrame:
 
     Steps count only in (event_time, event_id) order within the session.
     """
-    before = in_session_order().rowsBetween(Window.unboundedPreceding, -1)
-    step1 = staged.select(
-        "session_id", "event_time", "event_id", "event_name", "utm_source",
-        F.max(_is(VIEW_ITEM).cast("int")).over(before).alias("_viewed_before"))
+    steps = with_time_bucket(staged.select("session_id", "event_time", "event_id", "event_name", "utm_source")
+                             .withColumn("_view", _is(VIEW_ITEM).cast("int")), "event_time")
+    step1 = seen_before(steps, "session_id", EVENT_ORDER, "_view", "_viewed_before")
     cart_after_view = (_is(ADD_TO_CART) & (F.col("_viewed_before") == 1)).cast("int")
-    step2 = step1.withColumn("_cart", cart_after_view).withColumn(
-        "_carted_before", F.max("_cart").over(before))
+    step2 = seen_before(step1.withColumn("_cart", cart_after_view), "session_id", EVENT_ORDER, "_cart", "_carted_before")
     buy_after_cart = (_is(PURCHASE) & (F.col("_carted_before") == 1)).cast("int")
     per_session = step2.groupBy("session_id").agg(
         earliest(["utm_source"]).alias("_first"),
