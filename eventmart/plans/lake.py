@@ -13,8 +13,6 @@ to it only once it is committed.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,13 +21,12 @@ from eventmart.plans.common import RETENTION_AS_OF, delivered
 from eventmart.schema import DEAD_LETTER_SCHEMA, RAW_EVENT_SCHEMA
 from eventmart.session import new_run_dir
 from eventmart.sources.lake import (
-    current_version, land_partitioned, next_version, publish_table, read_partitioned, total_bytes,
+    current_version, land_partitioned, next_version, publish_table, read_partitioned,
 )
 
 RAW_EVENTS = "raw_events"
 DEAD_LETTERS = "dead_letters"
 COMPACT_FILE_ROWS = 100_000
-TARGET_TASK_BYTES = 128 * 1024 * 1024
 
 # Storage classes by age in days, oldest threshold first.
 STORAGE_CLASSES = [(750, "expired"), (90, "archive"), (30, "infrequent"), (0, "standard")]
@@ -65,14 +62,13 @@ def read_dead_letters(spark: SparkSession, lake: str) -> DataFrame:
 def compact_events(spark: SparkSession, lake: str, max_rows_per_file: int = COMPACT_FILE_ROWS) -> DataFrame:
     """Rewrite the landed raw events as a new version with bounded files per event_date.
 
-    The task count follows the table's bytes; range partitioning on (event_date, event_id)
-    keeps each date in few, contiguous tasks while splitting a date too large for one task.
-    No row is added, dropped or changed.
+    A rebalance on event_date lets adaptive execution give each date as many tasks as its
+    size needs (a hot date is split, small dates are packed), and ``maxRecordsPerFile`` caps
+    every file. No row is added, dropped or changed.
     """
     table_root = f"{lake}/{RAW_EVENTS}"
     current = read_raw_events(spark, lake)
-    tasks = max(1, math.ceil(total_bytes(spark, _table_version(spark, lake, RAW_EVENTS)) / TARGET_TASK_BYTES))
-    rewritten = current.repartitionByRange(tasks, "event_date", "event_id")
+    rewritten = current.hint("rebalance", "event_date")
     path = publish_table(rewritten, table_root, partition_by=["event_date"], max_records_per_file=max_rows_per_file)
     return read_partitioned(spark, path, RAW_EVENT_SCHEMA)
 

@@ -113,10 +113,13 @@ def land_partitioned(df: DataFrame, path: str, partition_by: str = "event_date",
                      max_records_per_file: int | None = None) -> None:
     """Write ``df`` into a date-partitioned table, replacing only the partitions it contains.
 
-    Each replaced partition is swapped in by the committer when the job commits. The folder is
-    then marked complete, as dynamic overwrite leaves no marker of its own.
+    Rows are first rebalanced on the partition column: adaptive execution cuts each date into
+    tasks of the advisory size, so a busy date is written by several tasks and a quiet one by
+    one, instead of every input task writing a small file for every date it touches. Each
+    replaced partition is swapped in by the committer when the job commits. The folder is then
+    marked complete, as dynamic overwrite leaves no marker of its own.
     """
-    writer = (df.write.mode("overwrite")
+    writer = (df.hint("rebalance", partition_by).write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic")
               .partitionBy(partition_by))
     if max_records_per_file:
