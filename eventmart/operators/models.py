@@ -28,6 +28,7 @@ from eventmart.functions.columns import cents
 from eventmart.operators.ordered import neighbour_value, with_time_bucket
 from eventmart.operators.staging import earliest
 from eventmart.schema import ADD_TO_CART, PURCHASE, VIEW_ITEM
+from eventmart.session import shared_dir
 
 FIRST_EVENTS = 3
 CATEGORICAL = ["source", "device", "browser", "step1", "step2", "step3"]
@@ -116,11 +117,17 @@ INTERACTION_WEIGHTS = {VIEW_ITEM: 1.0, ADD_TO_CART: 3.0, PURCHASE: 5.0}
 
 
 def dense_ids(keys: DataFrame, key: str, out: str) -> DataFrame:
-    """Distinct ``key`` values with consecutive integer ids (for ALS), assigned in parallel."""
-    distinct = keys.select(key).distinct()
+    """Distinct ``key`` values with consecutive integer ids (for ALS), assigned in parallel.
+
+    Each partition is sorted before numbering, so a partition recomputed after a lost
+    executor numbers its keys the same way; the id table is then checkpointed to the shared
+    folder, so training and the final lookup read the same ids.
+    """
+    distinct = keys.select(key).distinct().sortWithinPartitions(key)
     indexed = distinct.rdd.zipWithIndex().map(lambda pair: (pair[0][0], int(pair[1])))
     schema = T.StructType([distinct.schema[key], T.StructField(out, T.IntegerType(), False)])
-    return distinct.sparkSession.createDataFrame(indexed, schema)
+    shared_dir(keys.sparkSession)
+    return distinct.sparkSession.createDataFrame(indexed, schema).checkpoint(eager=True)
 
 
 def interactions(staged: DataFrame) -> DataFrame:
