@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import tempfile
 import time
-from pathlib import Path
 
 import pytest
 
@@ -43,7 +42,5 @@ def sf001():
 
 @pytest.fixture(scope="session")
 def odd_root():
-    base = os.environ.get("TEST_DATA_DIR")
-    if not base:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return f"{Path(base).parent}/odd" if not Path(f"{base}/odd").exists() else f"{base}/odd"
+    """The small tables with nulls, repeated rows and repeated keys, beside the scales."""
+    return data_root("odd")

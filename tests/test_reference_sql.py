@@ -23,23 +23,40 @@ def job(name: str):
     raise KeyError(name)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def duck_over(root: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_matches_reference_sql(spark, sf001, duck, name):
-    sql = reference_sql()[name]
-    result = duck.execute(sql)
+@pytest.fixture(scope="module")
+def duck(sf001):
+    return duck_over(sf001)
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_root):
+    return duck_over(odd_root)
+
+
+def compare(spark, con, root, name):
+    result = con.execute(reference_sql()[name])
     cols = [d[0] for d in result.description]
     expected = as_multiset(result.fetchall())
-    df = job(name)(spark, sf001)
+    df = job(name)(spark, root)
     assert df.columns == cols
     got = as_multiset(df.collect())
     missing, extra = expected - got, got - expected
     assert not missing and not extra, f"missing {list(missing.items())[:3]} extra {list(extra.items())[:3]}"
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql()))
+def test_matches_reference_sql(spark, sf001, duck, name):
+    compare(spark, duck, sf001, name)
+
+
+@pytest.mark.parametrize("name", sorted(reference_sql()))
+def test_matches_reference_sql_on_odd_rows(spark, odd_root, odd_duck, name):
+    compare(spark, odd_duck, odd_root, name)
