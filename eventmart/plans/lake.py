@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from eventmart.operators.ingest import dead_letters, valid_events
 from eventmart.plans.common import RETENTION_AS_OF, delivered
-from eventmart.schema import DEAD_LETTER_SCHEMA, RAW_EVENT_SCHEMA
+from eventmart.schema import DEAD_LETTER_SCHEMA, RAW_EVENT_SCHEMA, RAW_REVENUE_SCHEMA
 from eventmart.session import new_run_dir
 from eventmart.sources.lake import (
     current_version, land_partitioned, next_version, publish_table, read_partitioned,
@@ -59,6 +59,16 @@ def read_dead_letters(spark: SparkSession, lake: str) -> DataFrame:
     return read_partitioned(spark, _table_version(spark, lake, DEAD_LETTERS), DEAD_LETTER_SCHEMA)
 
 
+def read_raw_revenue(spark: SparkSession, path: str) -> DataFrame:
+    """Revenue windows landed by the stream (date-partitioned), with the date from the folders."""
+    return read_partitioned(spark, path, RAW_REVENUE_SCHEMA)
+
+
+def publish_view(df: DataFrame, name: str) -> None:
+    """Publish a DataFrame as a temporary view for SQL users of the session."""
+    df.createOrReplaceTempView(name)
+
+
 def compact_events(spark: SparkSession, lake: str, max_rows_per_file: int = COMPACT_FILE_ROWS) -> DataFrame:
     """Rewrite the landed raw events as a new version with bounded files per event_date.
 

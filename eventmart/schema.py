@@ -63,6 +63,15 @@ REVENUE_MINUTES_SCHEMA = T.StructType([
     T.StructField("event_date", T.StringType()),
 ])
 
+# Revenue windows as the streaming ingest lands them (partition column last).
+RAW_REVENUE_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampNTZType()),
+    T.StructField("window_end", T.TimestampNTZType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("total_revenue", T.DoubleType()),
+    T.StructField("event_date", T.DateType()),
+])
+
 # Staged events: one row per event id, in the order the staging view publishes them.
 STAGED_COLUMNS = [
     "session_id", "client_id", "user_id", "ip_address", "device_category", "os_browser",

@@ -88,7 +88,7 @@ def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str) ->
 def revenue_windows(events: DataFrame, delay: str = WATERMARK_DELAY, size: str = WINDOW) -> DataFrame:
     """Closed per-user revenue windows of a stream of events (with ``ts``)."""
     amount = F.when(is_valid_event() & (F.col("event_name") == PURCHASE), cents("cart_total"))
-    sums = (events.withWatermark("ts", delay)
+    sums = (with_watermark(events, delay)
             .groupBy(F.window("ts", size), "user_id")
             .agg(F.sum(amount).alias("_total")))
     return sums.filter(F.col("_total").isNotNull()).select(
@@ -113,6 +113,32 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, trigger: dict, partiti
     return writer.start()
 
 
+def with_watermark(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
+    """Event-time watermark ``delay`` behind the newest ``ts`` seen, over events of any kind."""
+    return events.withWatermark("ts", delay)
+
+
+def write_events(events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                 max_records_per_file: int = FILE_ROLL_RECORDS) -> StreamingQuery:
+    """Append valid events to date-partitioned Parquet."""
+    return _file_sink(valid_events(events), path, checkpoint, trigger or {"processingTime": "1 minute"},
+                      "event_date", max_records_per_file)
+
+
+def write_dead_letters(events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                       max_records_per_file: int = FILE_ROLL_RECORDS) -> StreamingQuery:
+    """Append events lacking user_id or cart_total to date-partitioned Parquet."""
+    return _file_sink(dead_letters(events), path, checkpoint, trigger or {"processingTime": "1 minute"},
+                      "event_date", max_records_per_file)
+
+
+def write_revenue(events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                  max_records_per_file: int = FILE_ROLL_RECORDS) -> StreamingQuery:
+    """Append closed one-minute revenue windows to date-partitioned Parquet."""
+    return _file_sink(revenue_windows(with_event_time(events)), path, checkpoint,
+                      trigger or {"processingTime": "1 minute"}, "event_date", max_records_per_file)
+
+
 def start_ingest(events: DataFrame, paths: IngestPaths, trigger: dict | None = None,
                  max_records_per_file: int = FILE_ROLL_RECORDS, revenue: bool = True) -> list[StreamingQuery]:
     """Start the raw-events, dead-letter and revenue queries over a stream of delivered events.
@@ -120,16 +146,13 @@ def start_ingest(events: DataFrame, paths: IngestPaths, trigger: dict | None = N
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: one minute, the file roll
     interval); ``max_records_per_file`` rolls files by record count.
     """
-    trigger = trigger or {"processingTime": "1 minute"}
     queries = [
-        _file_sink(valid_events(events), paths.raw_events, paths.checkpoint("raw_events"), trigger,
-                   "event_date", max_records_per_file),
-        _file_sink(dead_letters(events), paths.dead_letters, paths.checkpoint("dead_letters"), trigger,
-                   "event_date", max_records_per_file),
+        write_events(events, paths.raw_events, paths.checkpoint("raw_events"), trigger, max_records_per_file),
+        write_dead_letters(events, paths.dead_letters, paths.checkpoint("dead_letters"), trigger, max_records_per_file),
     ]
     if revenue:
-        queries.append(_file_sink(revenue_windows(with_event_time(events)), paths.revenue,
-                                  paths.checkpoint("raw_revenue"), trigger, "event_date", max_records_per_file))
+        queries.append(write_revenue(events, paths.revenue, paths.checkpoint("raw_revenue"), trigger,
+                                     max_records_per_file))
     return queries
 
 
