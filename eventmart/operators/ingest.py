@@ -7,7 +7,6 @@ backfill over the same rows land the same tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventmart.functions.columns import event_time, is_valid_event, utc_date
 from eventmart.schema import EVENT_COLUMNS
