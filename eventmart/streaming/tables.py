@@ -5,8 +5,10 @@ of a Parquet table (``sources.lake.publish_table``), so readers always see a com
 and a batch replayed after a restart yields the same version content:
 
 * ``MinuteCounts``     events per event-time minute and event name; no watermark, so no row
-                       is ever dropped for lateness (state lives in the streaming state store)
-* ``FirstCopies``      the first arriving copy of each valid event_id
+                       is ever dropped for lateness (state lives in the streaming state store);
+                       partitioned by date, and a batch rewrites only the dates it touches
+* ``FirstCopies``      the first arriving copy of each valid event_id; append-only, one
+                       partition per micro-batch
 * ``StagedEvents``     the staged-events table, merged by event_id with staging's rules
 * ``SessionFunnel``    the session-source funnel, republished after each merge
 
@@ -18,15 +20,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.functions.columns import MINUTE_MS, event_time, floor_millis, is_valid_event, minute_start_ntz
 from eventmart.operators.funnel import funnel_by_session_source
 from eventmart.operators.staging import clean_staged, copy_order, latest_per_key
 from eventmart.schema import CLICKSTREAM_SCHEMA, EVENT_COLUMNS
-from eventmart.sources.lake import publish_table, read_current
+from eventmart.session import shared_dir
+from eventmart.sources.lake import SUCCESS, land_partitioned, path_exists, publish_table, read_current
 
 ARRIVAL_ORDER = ["kafka_ts", "kafka_partition", "kafka_offset"]
+FIRST_COPIES_SCHEMA = T.StructType([f for f in CLICKSTREAM_SCHEMA.fields if f.name in EVENT_COLUMNS] + [
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("batch_id", T.LongType()),
+])
+MINUTE_COUNTS_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampNTZType()),
+    T.StructField("event_name", T.StringType()),
+    T.StructField("events", T.LongType()),
+    T.StructField("event_date", T.DateType()),
+])
 
 
 def minute_counts(events: DataFrame) -> DataFrame:
@@ -37,29 +51,48 @@ def minute_counts(events: DataFrame) -> DataFrame:
 
 
 class MinuteCounts:
-    """Upserts the changed (window_start, event_name) counts of each update-mode batch."""
+    """Upserts the changed (window_start, event_name) counts of each update-mode batch.
+
+    The table is partitioned by the UTC date of window_start. A batch rewrites only the dates
+    it touches: their current rows are read, the changed windows replace theirs, and the dates
+    are swapped in by dynamic partition overwrite. A batch's cost follows how far back its
+    late rows reach, not the size of the table.
+    """
 
     def __init__(self, table_root: str):
         self.table_root = table_root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = read_current(spark, self.table_root)
-        changed = batch.select("window_start", "event_name", "events")
-        if current is not None:
-            kept = current.join(changed.select("window_start", "event_name"),
-                                ["window_start", "event_name"], "left_anti")
-            changed = kept.unionByName(changed)
-        publish_table(changed, self.table_root)
+        changed = batch.select("window_start", "event_name", "events",
+                               F.to_date("window_start").alias("event_date"))
+        if path_exists(spark, f"{self.table_root}/{SUCCESS}"):
+            current = spark.read.schema(MINUTE_COUNTS_SCHEMA).parquet(self.table_root)
+            touched = changed.select("event_date").distinct()
+            kept = (current.join(touched, "event_date", "left_semi")
+                    .join(changed.select("window_start", "event_name"), ["window_start", "event_name"], "left_anti"))
+            # The rows to write are cut from the table they replace before it is overwritten.
+            shared_dir(spark)
+            changed = kept.unionByName(changed).checkpoint(eager=True)
+        land_partitioned(changed, self.table_root)
 
     def start(self, events: DataFrame, checkpoint: str, trigger: dict) -> StreamingQuery:
         return (minute_counts(events).writeStream.outputMode("update")
                 .option("checkpointLocation", checkpoint).foreachBatch(self)
                 .trigger(**trigger).start())
 
+    def current(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(MINUTE_COUNTS_SCHEMA).parquet(self.table_root).drop("event_date")
+
 
 class FirstCopies:
-    """Keeps the first arriving valid copy of each event_id; later copies are dropped."""
+    """Keeps the first arriving valid copy of each event_id; later copies are dropped.
+
+    The table is append-only, partitioned by micro-batch id: a batch reads only the event_id
+    column of earlier batches, and writes just its own new rows. A batch replayed after a
+    restart compares against earlier batches only and replaces its own partition, so the
+    replay leaves the same rows.
+    """
 
     def __init__(self, table_root: str):
         self.table_root = table_root
@@ -69,16 +102,19 @@ class FirstCopies:
         valid = batch.filter(is_valid_event())
         first = latest_per_key(valid, ["event_id"], [F.col(c).asc() for c in ARRIVAL_ORDER])
         rows = first.select(*EVENT_COLUMNS, event_time("event_timestamp").alias("ts"))
-        current = read_current(spark, self.table_root)
-        if current is not None:
-            rows = current.unionByName(rows.join(current.select("event_id"), "event_id", "left_anti")
-                                       .select(*current.columns))
-        publish_table(rows, self.table_root)
+        if path_exists(spark, f"{self.table_root}/{SUCCESS}"):
+            seen = (spark.read.schema(FIRST_COPIES_SCHEMA).parquet(self.table_root)
+                    .filter(F.col("batch_id") < batch_id).select("event_id"))
+            rows = rows.join(seen, "event_id", "left_anti").select(*EVENT_COLUMNS, "ts")
+        land_partitioned(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), self.table_root, "batch_id")
 
     def start(self, events: DataFrame, checkpoint: str, trigger: dict) -> StreamingQuery:
         return (events.writeStream.option("checkpointLocation", checkpoint)
                 .foreachBatch(self).trigger(**trigger).start())
 
+    def current(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(FIRST_COPIES_SCHEMA).parquet(self.table_root).drop("batch_id")
+
 
 class StagedEvents:
     """Keeps, per event_id, the copy staging would keep among all valid copies seen so far.

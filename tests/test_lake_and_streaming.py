@@ -114,5 +114,30 @@ def test_maintained_tables_match_their_batch_definitions(spark):
     first = tables.FirstCopies(f"{run}/tables/first")
     events = ingest.read_event_stream(spark, f"{run}/topic", max_files_per_trigger=1)
     ingest.await_all([first.start(events, f"{run}/_checkpoints/first", {"availableNow": True})])
-    kept = {r.event_id: r.session_id for r in tables.current_table(spark, first.table_root).collect()}
+    kept = {r.event_id: r.session_id for r in first.current(spark).collect()}
     assert kept == {"e1": "s1", "e2": "s1", "e3": "s2"}
+
+
+def test_replayed_batches_leave_the_same_tables(spark):
+    run = new_run_dir(spark, "test-replay")
+    first = tables.FirstCopies(f"{run}/first")
+    b0 = frame(spark, [row("e1", 1), row("e2", 2)])
+    b1 = frame(spark, [row("e2", 3, kafka_offset=5), row("e3", 4)])
+    for batch_id, batch in [(0, b0), (1, b1), (1, b1), (0, b0)]:
+        first(batch, batch_id)
+    got = sorted((r.event_id, r.event_timestamp) for r in first.current(spark).collect())
+    assert [e for e, _ in got] == ["e1", "e2", "e3"] and dict(got)["e2"] == b0.collect()[1].event_timestamp
+
+    counts = tables.MinuteCounts(f"{run}/counts")
+    update = spark.createDataFrame([(dt_(0), "view_item", 2), (dt_(1), "purchase", 1)],
+                                   "window_start timestamp_ntz, event_name string, events long")
+    later = spark.createDataFrame([(dt_(0), "view_item", 3)], "window_start timestamp_ntz, event_name string, events long")
+    for batch_id, batch in [(0, update), (1, later), (1, later)]:
+        counts(batch, batch_id)
+    assert sorted((r.window_start.minute, r.event_name, r.events) for r in counts.current(spark).collect()) == \
+        [(0, "view_item", 3), (1, "purchase", 1)]
+
+
+def dt_(minute: int):
+    import datetime as dt
+    return dt.datetime(2024, 1, 1, 0, minute)
