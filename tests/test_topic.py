@@ -74,7 +74,7 @@ def test_reasons_on_made_up_records(spark):
     assert decoded.price == 1.5 and decoded.quantity == 2 and decoded.user_id == "u1"
 
 
-@pytest.mark.parametrize("scale", ["sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_rejects_match_a_python_reading_of_the_table(spark, scale):
     from conftest import data_root
     records = read_event_messages(spark, data_root(scale))
