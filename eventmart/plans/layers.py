@@ -41,23 +41,53 @@ def publish(df: DataFrame, table_root: str) -> DataFrame:
     return read_current(spark, table_root)
 
 
+def publish_checked(df: DataFrame, out: str, name: str, checks, others: dict | None = None) -> DataFrame:
+    """Publish ``df`` as table ``name`` under ``out``, run its checks on what was written and
+    publish their report beside it as ``{name}_checks``. Returns the published table."""
+    table = publish(df, f"{out}/{name}")
+    tables = {name: table, **(others or {})}
+    publish_table(quality.check_report(tables, checks), f"{out}/{name}_checks")
+    return table
+
+
+def _checks_of(table: str, layer) -> list:
+    return [c for c in layer if c.table == table]
+
+
+# ---------------------------------------------------------------- staging
+
+def stage_clickstream(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the staged events as a table and a view, with their checks."""
+    out = new_run_dir(spark, "stage_clickstream")
+    staged = publish_checked(staged_events(spark, root), out, "stg_clickstream",
+                             _checks_of("stg_clickstream", quality.STAGING_CHECKS))
+    staged.createOrReplaceTempView("stg_clickstream")
+    return staged
+
+
+def stage_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the staged revenue minutes as a table and a view, with their check."""
+    out = new_run_dir(spark, "stage_revenue")
+    staged = publish_checked(staged_revenue(spark, root), out, "stg_total_revenue",
+                             _checks_of("stg_total_revenue", quality.STAGING_CHECKS))
+    staged.createOrReplaceTempView("stg_total_revenue")
+    return staged
+
+
 # ---------------------------------------------------------------- dimensions
 
 def snapshot_users_job(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """Publish the user history after one snapshot and record its check."""
     out = new_run_dir(spark, "snapshot_users")
-    dim = publish(user_dimension(spark, root, as_of=as_of), f"{out}/dim_user")
-    publish_table(quality.check_report({"dim_user": dim}, [quality.nn("dim_user", "client_id")]),
-                  f"{out}/checks")
-    return dim
+    return publish_checked(user_dimension(spark, root, as_of=as_of), out, "dim_user",
+                           _checks_of("dim_user", quality.DIMENSION_CHECKS))
 
 
 def snapshot_products_job(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """Publish the product history after one snapshot and record its checks."""
     out = new_run_dir(spark, "snapshot_products")
-    dim = publish(product_dimension(spark, root, as_of=as_of), f"{out}/dim_products")
-    publish_table(quality.check_report({"dim_products": dim}, quality.DIMENSION_CHECKS[:3]), f"{out}/checks")
-    return dim
+    return publish_checked(product_dimension(spark, root, as_of=as_of), out, "dim_products",
+                           _checks_of("dim_products", quality.DIMENSION_CHECKS))
 
 
 def snapshot_users_two_runs(spark: SparkSession, root: str, mid_as_of: str = MID_RUN_AS_OF,
@@ -75,32 +105,42 @@ def snapshot_users_two_runs(spark: SparkSession, root: str, mid_as_of: str = MID
 # ---------------------------------------------------------------- facts
 
 def _two_run_facts(spark: SparkSession, root: str, name: str, project, lookback: str | None,
-                   cutoff: str) -> DataFrame:
-    target_root = f"{new_run_dir(spark, name)}/{name}"
-    first = project(staged_events(spark, root, received_before=cutoff))
-    publish_table(refresh_facts(read_current(spark, target_root), first), target_root)
-    second = project(staged_events(spark, root))
-    publish_table(refresh_facts(read_current(spark, target_root), second, lookback), target_root)
+                   cutoff: str, checks) -> DataFrame:
+    """Run 1 sees rows received before ``cutoff``, run 2 sees all; each run upserts above the
+    table's own mark, publishes a new version and checks it."""
+    out = new_run_dir(spark, name)
+    target_root = f"{out}/{name}"
+    for seen in (cutoff, None):
+        staged = staged_events(spark, root, received_before=seen)
+        target = refresh_facts(read_current(spark, target_root), project(staged), lookback if seen is None else None)
+        publish_table(target, target_root)
+        tables = {name: read_current(spark, target_root)}
+        if any(c.kind == quality.RELATIONSHIP for c in checks):
+            tables["dim_products"] = product_dimension(spark, root, staged)
+        publish_table(quality.check_report(tables, checks), f"{out}/{name}_checks")
     return read_current(spark, target_root)
 
 
 def refresh_fact_events(spark: SparkSession, root: str, cutoff: str = MID_RUN_AS_OF) -> DataFrame:
     """Event facts after a first load of rows received before ``cutoff`` and one incremental run."""
     use_utc(spark)
-    return _two_run_facts(spark, root, "fact_events", event_facts, None, cutoff)
+    return _two_run_facts(spark, root, "fact_events", event_facts, None, cutoff,
+                          _checks_of("fact_events", quality.MART_CHECKS))
 
 
 def refresh_fact_events_lookback(spark: SparkSession, root: str, cutoff: str = MID_RUN_AS_OF,
                                  lookback: str = "6 HOURS") -> DataFrame:
     """As ``refresh_fact_events`` with the incremental run reaching ``lookback`` before the mark."""
     use_utc(spark)
-    return _two_run_facts(spark, root, "fact_events", event_facts, lookback, cutoff)
+    return _two_run_facts(spark, root, "fact_events", event_facts, lookback, cutoff,
+                          [c for c in quality.MART_CHECKS if c.table == "fact_events" and c.kind == quality.UNIQUE])
 
 
 def refresh_fact_purchases(spark: SparkSession, root: str, cutoff: str = MID_RUN_AS_OF) -> DataFrame:
     """Purchase facts with their own mark, after a first load and one incremental run."""
     use_utc(spark)
-    return _two_run_facts(spark, root, "fact_purchases", purchase_facts, None, cutoff)
+    return _two_run_facts(spark, root, "fact_purchases", purchase_facts, None, cutoff,
+                          _checks_of("fact_purchases", quality.MART_CHECKS))
 
 
 # ---------------------------------------------------------------- checks
@@ -183,8 +223,6 @@ def funnel_mart(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF) ->
     out = new_run_dir(spark, "funnel_mart")
     staged = staged_events(spark, root)
     dim = snapshot_users(read_user_history(spark, root), staged, as_of)
-    mart = publish(conversion_funnel(event_facts(staged), dim), f"{out}/mart_conversion_funnel")
-    publish_table(quality.check_report({"mart_conversion_funnel": mart},
-                                       [quality.nn("mart_conversion_funnel", "utm_source")]), f"{out}/checks")
-    return mart
+    return publish_checked(conversion_funnel(event_facts(staged), dim), out, "mart_conversion_funnel",
+                           _checks_of("mart_conversion_funnel", quality.MART_CHECKS))
 

@@ -14,22 +14,6 @@ from eventmart.plans.common import delivered, staged_events, staged_revenue, use
 from eventmart.sources.tables import read_product_history
 
 
-# ---------------------------------------------------------------- staging
-
-def stage_clickstream(spark: SparkSession, root: str) -> DataFrame:
-    """Staged events: newest valid copy per event_id, session required, empty strings cleaned."""
-    staged = staged_events(spark, root)
-    staged.createOrReplaceTempView("stg_clickstream")
-    return staged
-
-
-def stage_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Landed revenue minutes with a user and a typed date."""
-    staged = staged_revenue(spark, root)
-    staged.createOrReplaceTempView("stg_total_revenue")
-    return staged
-
-
 # ---------------------------------------------------------------- funnels
 
 def conversion_funnel(spark: SparkSession, root: str) -> DataFrame:

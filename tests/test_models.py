@@ -8,14 +8,14 @@ from collections import defaultdict
 from conftest import data_root
 from eventmart.operators import models
 from eventmart.plans import models as jobs
-from eventmart.plans import reports
+from eventmart.plans import layers
 
 
 def test_propensity_ranks_purchasing_sessions_higher(spark):
     scored = jobs.purchase_propensity_model(spark, data_root("sf0.01"))
     assert scored.columns == ["session_id", "label", "score"]
     assert models.area_under_roc(scored) >= 0.60
-    staged = reports.stage_clickstream(spark, data_root("sf0.01"))
+    staged = layers.stage_clickstream(spark, data_root("sf0.01"))
     late = staged.groupBy("session_id").agg({"event_time": "min"}).withColumnRenamed("min(event_time)", "t")
     assert scored.count() == late.filter("t >= TIMESTAMP'2026-03-23 00:00:00'").count()
 
@@ -35,7 +35,7 @@ def test_recommendations_are_ten_distinct_ranked_products(spark):
 
 def test_segments_cover_every_user_once(spark):
     seg = jobs.user_behaviour_segments(spark, data_root("sf0.001")).collect()
-    staged = reports.stage_clickstream(spark, data_root("sf0.001"))
+    staged = layers.stage_clickstream(spark, data_root("sf0.001"))
     users = {r.user_id for r in staged.select("user_id").distinct().collect() if r.user_id is not None}
     assert sorted(r.user_id for r in seg) == sorted(users)
     assert {r.segment for r in seg} <= set(range(4))
@@ -89,7 +89,7 @@ def _python_removal_effects(staged_rows):
 def test_markov_attribution_matches_python(spark):
     root = data_root("sf0.001")
     got = {r.source: r for r in jobs.channel_attribution_markov(spark, root).collect()}
-    want = _python_removal_effects(reports.stage_clickstream(spark, root).collect())
+    want = _python_removal_effects(layers.stage_clickstream(spark, root).collect())
     assert set(got) == set(want)
     for source, effect in want.items():
         assert abs(got[source].removal_effect - effect) < 1e-6

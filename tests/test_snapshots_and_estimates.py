@@ -75,7 +75,7 @@ def test_estimates_stay_within_their_bounds(spark, sf001):
             window = values[max(rank - 1 - slack, 0): rank + slack]
             assert got in window
 
-    staged = reports.stage_clickstream(spark, sf001)
+    staged = layers.stage_clickstream(spark, sf001)
     views = staged.filter("event_name = 'view_item' AND product_id IS NOT NULL").groupBy("product_id").count().collect()
     total = sum(r["count"] for r in views)
     true = {r.product_id: r["count"] for r in views}
