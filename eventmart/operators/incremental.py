@@ -45,6 +45,33 @@ def newer_than(source: DataFrame, target: DataFrame | None, time_col: str = "eve
     return source.filter(mark.isNull() | (F.col(time_col) > mark))
 
 
+def mark_value(target: DataFrame | None, time_col: str = "event_time", lookback: str | None = None):
+    """The target's mark minus ``lookback`` as a Python value (None for a missing or empty target).
+
+    One aggregate value comes back to the driver, so it can be used as a literal that Spark
+    pushes into Parquet scans (row-group skipping, partition pruning).
+    """
+    if target is None:
+        return None
+    mark = F.max(time_col)
+    if lookback:
+        mark = mark - F.expr(f"INTERVAL {lookback}")
+    return target.agg(mark.alias("m")).first()["m"]
+
+
+def delivered_since(delivered: DataFrame, mark) -> DataFrame:
+    """Delivered copies with event time strictly after ``mark``, filtered before deduplication.
+
+    Exact for an incremental run: staging keeps each event's copy with the greatest event time,
+    so an event whose winning copy is after the mark keeps that copy, and an event with no copy
+    after the mark would be skipped by the mark anyway. The session filter still runs after
+    deduplication, inside staging.
+    """
+    if mark is None:
+        return delivered
+    return delivered.filter(F.timestamp_millis("event_timestamp") > F.lit(mark))
+
+
 def upsert(target: DataFrame | None, incoming: DataFrame, key: str = "event_id") -> DataFrame:
     """Incoming rows replace target rows with the same key; other target rows stay."""
     if target is None:

@@ -14,7 +14,10 @@ from pyspark.sql import types as T
 from eventmart.operators import quality
 from eventmart.operators.funnel import conversion_funnel
 from eventmart.operators.history import snapshot_products, snapshot_users
-from eventmart.operators.incremental import event_facts, purchase_facts, refresh_facts
+from eventmart.operators.incremental import (
+    delivered_since, event_facts, mark_value, purchase_facts, refresh_facts,
+)
+from eventmart.operators.staging import stage_events
 from eventmart.operators.ingest import valid_events
 from eventmart.plans.common import (
     MID_RUN_AS_OF, SNAPSHOT_AS_OF, delivered, product_dimension, staged_events, staged_revenue,
@@ -111,12 +114,17 @@ def _two_run_facts(spark: SparkSession, root: str, name: str, project, lookback:
     out = new_run_dir(spark, name)
     target_root = f"{out}/{name}"
     for seen in (cutoff, None):
-        staged = staged_events(spark, root, received_before=seen)
-        target = refresh_facts(read_current(spark, target_root), project(staged), lookback if seen is None else None)
+        current = read_current(spark, target_root)
+        run_lookback = lookback if seen is None else None
+        # Only copies newer than the mark can change the table; filter them before staging.
+        rows = delivered_since(delivered(spark, root, received_before=seen),
+                               mark_value(current, lookback=run_lookback))
+        staged = stage_events(rows)
+        target = refresh_facts(current, project(staged), run_lookback)
         publish_table(target, target_root)
         tables = {name: read_current(spark, target_root)}
         if any(c.kind == quality.RELATIONSHIP for c in checks):
-            tables["dim_products"] = product_dimension(spark, root, staged)
+            tables["dim_products"] = product_dimension(spark, root, staged_events(spark, root, received_before=seen))
         publish_table(quality.check_report(tables, checks), f"{out}/{name}_checks")
     return read_current(spark, target_root)
 
