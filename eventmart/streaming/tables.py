@@ -1,8 +1,7 @@
 """Continuously maintained tables fed by micro-batches.
 
-Each maintainer is a ``foreachBatch`` function that turns one micro-batch into a new version
-of a Parquet table (``sources.lake.publish_table``), so readers always see a complete table
-and a batch replayed after a restart yields the same version content:
+Each maintainer is a ``foreachBatch`` function. A batch replayed after a restart leaves the
+same table, and readers never see a half-written batch:
 
 * ``MinuteCounts``     events per event-time minute and event name; no watermark, so no row
                        is ever dropped for lateness (state lives in the streaming state store);
@@ -12,8 +11,9 @@ and a batch replayed after a restart yields the same version content:
 * ``StagedEvents``     the staged-events table, merged by event_id with staging's rules
 * ``SessionFunnel``    the session-source funnel, republished after each merge
 
-Plain Parquet has no MERGE, so the keyed tables rewrite their current version per batch; on a
-table format with MERGE the same batch logic becomes an in-place merge.
+The staged table and the funnel are published as new versions (``sources.lake.publish_table``).
+Plain Parquet has no MERGE, so those keyed tables rewrite their current version per batch; on
+a table format with MERGE the same batch logic becomes an in-place merge.
 """
 
 from __future__ import annotations
