@@ -8,7 +8,7 @@ from collections import defaultdict
 from conftest import data_root
 from eventmart.operators import models
 from eventmart.plans import models as jobs
-from eventmart.plans import layers
+from eventmart.plans import layers, reports
 
 
 def test_propensity_ranks_purchasing_sessions_higher(spark):
@@ -93,3 +93,18 @@ def test_markov_attribution_matches_python(spark):
     assert set(got) == set(want)
     for source, effect in want.items():
         assert abs(got[source].removal_effect - effect) < 1e-6
+
+
+def test_absorption_matches_iteration_on_the_table(spark):
+    root = data_root("sf0.01")
+    matrix = [(r.from_event, r.to_event, r.share) for r in reports.transition_matrix(spark, root).collect()]
+    p = defaultdict(float, {"purchase": 1.0})
+    for _ in range(5000):
+        nxt = defaultdict(float, {"purchase": 1.0})
+        for f, t, share in matrix:
+            if f != "purchase":
+                nxt[f] += share * p[t]
+        p = nxt
+    got = {r.from_event: r.p_purchase for r in reports.purchase_absorption_probability(spark, root).collect()}
+    assert set(got) == {f for f, _, _ in matrix} - {"purchase"}
+    assert all(abs(got[s] - p[s]) < 1e-9 for s in got)

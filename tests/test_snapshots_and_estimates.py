@@ -44,6 +44,14 @@ def test_product_snapshot_matches_sql(spark, sf001, duck):
     assert as_multiset(got) == expected
 
 
+def test_two_snapshot_runs_match_sql(spark, sf001, duck):
+    sql = compose("-- uses: stg_mid newest_user_mid dim_user_mid stg newest_user dim_user_two_runs\nSELECT "
+                  + ", ".join(USER_COLUMNS) + " FROM dim_user_two_runs")
+    expected = as_multiset(duck.execute(sql).fetchall())
+    dim = layers.snapshot_users_two_runs(spark, sf001)
+    assert as_multiset(dim.select(*USER_COLUMNS).collect()) == expected
+
+
 def test_two_snapshot_runs_keep_versions_apart(spark, sf001):
     from pyspark.sql import Window, functions as F
     dim = layers.snapshot_users_two_runs(spark, sf001)
