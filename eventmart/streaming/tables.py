@@ -8,12 +8,12 @@ same table, and readers never see a half-written batch:
                        partitioned by date, and a batch rewrites only the dates it touches
 * ``FirstCopies``      the first arriving copy of each valid event_id; append-only, one
                        partition per micro-batch
-* ``StagedEvents``     the staged-events table, merged by event_id with staging's rules
-* ``SessionFunnel``    the session-source funnel, republished after each merge
+* ``StagedEvents``     the staged events, merged by event_id with staging's rules; a batch
+                       rewrites only the first-seen dates of the events it carries
+* ``SessionFunnel``    the session-source funnel, republished as a new version after each merge
 
-The staged table and the funnel are published as new versions (``sources.lake.publish_table``).
-Plain Parquet has no MERGE, so those keyed tables rewrite their current version per batch; on
-a table format with MERGE the same batch logic becomes an in-place merge.
+Plain Parquet has no MERGE, so keyed updates rewrite whole date partitions; on a table format
+with MERGE the same batch logic becomes an in-place merge.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ FIRST_COPIES_SCHEMA = T.StructType([f for f in CLICKSTREAM_SCHEMA.fields if f.na
     T.StructField("ts", T.TimestampType()),
     T.StructField("batch_id", T.LongType()),
 ])
+KEPT_COPIES_SCHEMA = T.StructType(CLICKSTREAM_SCHEMA.fields + [T.StructField("first_seen_date", T.DateType())])
 MINUTE_COUNTS_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampNTZType()),
     T.StructField("event_name", T.StringType()),
@@ -119,26 +120,45 @@ class FirstCopies:
 class StagedEvents:
     """Keeps, per event_id, the copy staging would keep among all valid copies seen so far.
 
-    The kept copies (with their broker columns, even when they lack a session) are the state;
-    the published staged table drops copies without a session and cleans empty strings, so an
+    The kept copies (with their broker columns, even when they lack a session) are the state,
+    partitioned by the date an event was first seen; an event never changes partition, so a
+    partition only grows. A batch finds the partitions of the events it carries (a scan of the
+    event_id column), merges its copies into just those partitions and swaps them in by
+    dynamic partition overwrite. Its cost follows the batch and the dates it reaches, not the
+    whole table.
+
+    The staged table is the state with staging's session filter and cleaning applied, so an
     older copy arriving later can never stand in for a newer one without a session.
     """
 
     def __init__(self, root: str):
         self.state_root = f"{root}/kept_copies"
-        self.table_root = f"{root}/stg_clickstream"
 
     def merge(self, batch: DataFrame) -> DataFrame:
         spark = batch.sparkSession
-        rows = batch.filter(is_valid_event()).select(*CLICKSTREAM_SCHEMA.fieldNames())
-        current = read_current(spark, self.state_root, CLICKSTREAM_SCHEMA)
-        if current is not None:
-            rows = current.unionByName(rows)
-        kept = latest_per_key(rows, ["event_id"], copy_order())
-        publish_table(kept, self.state_root)
-        state = read_current(spark, self.state_root, CLICKSTREAM_SCHEMA)
-        publish_table(clean_staged(state), self.table_root)
-        return read_current(spark, self.table_root)
+        copies = batch.filter(is_valid_event()).select(*CLICKSTREAM_SCHEMA.fieldNames())
+        best = latest_per_key(copies, ["event_id"], copy_order())
+        arriving_date = F.to_date(event_time("event_timestamp"))
+        if path_exists(spark, f"{self.state_root}/{SUCCESS}"):
+            state = spark.read.schema(KEPT_COPIES_SCHEMA).parquet(self.state_root)
+            located = state.select("event_id", "first_seen_date").join(best.select("event_id"), "event_id", "left_semi")
+            keyed = best.join(located, "event_id", "left").withColumn(
+                "first_seen_date", F.coalesce(F.col("first_seen_date"), arriving_date))
+            touched = keyed.select("first_seen_date").distinct()
+            current = state.join(touched, "first_seen_date", "left_semi")
+            merged = latest_per_key(current.unionByName(keyed), ["event_id"], copy_order())
+            # The rows to write are cut from the partitions they replace before those are overwritten.
+            shared_dir(spark)
+            merged = merged.checkpoint(eager=True)
+        else:
+            merged = best.withColumn("first_seen_date", arriving_date)
+        land_partitioned(merged, self.state_root, "first_seen_date")
+        return self.current(spark)
+
+    def current(self, spark: SparkSession) -> DataFrame:
+        """The staged events: one row per event whose kept copy has a session, cleaned."""
+        state = spark.read.schema(KEPT_COPIES_SCHEMA).parquet(self.state_root)
+        return clean_staged(state.drop("first_seen_date"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.merge(batch)
@@ -149,7 +169,8 @@ class StagedEvents:
 
 
 class SessionFunnel(StagedEvents):
-    """Merges each batch into the staged table, then republishes the session-source funnel."""
+    """Merges each batch into the staged events, then republishes the session-source funnel
+    (a small table: one row per source) as a new version."""
 
     def __init__(self, root: str):
         super().__init__(root)

@@ -108,7 +108,7 @@ def test_maintained_tables_match_their_batch_definitions(spark):
     funnel = tables.SessionFunnel(f"{run}/tables")
     events = ingest.read_event_stream(spark, f"{run}/topic", max_files_per_trigger=1)
     ingest.await_all([funnel.start(events, f"{run}/_checkpoints/funnel", {"availableNow": True})])
-    assert as_multiset(tables.current_table(spark, funnel.table_root).collect()) == as_multiset(stage_events(everything).collect())
+    assert as_multiset(funnel.current(spark).collect()) == as_multiset(stage_events(everything).collect())
     assert as_multiset(tables.current_table(spark, funnel.funnel_root).collect()) == \
         as_multiset(funnel_by_session_source(stage_events(everything)).collect())
     first = tables.FirstCopies(f"{run}/tables/first")
@@ -138,6 +138,22 @@ def test_replayed_batches_leave_the_same_tables(spark):
         [(0, "view_item", 3), (1, "purchase", 1)]
 
 
+def test_replayed_merges_leave_the_same_staged_events(spark):
+    from eventmart.operators.staging import stage_events
+    run = new_run_dir(spark, "test-replay")
+    staged = tables.StagedEvents(f"{run}/tables")
+    b0 = [row("e1", 1), row("e2", 2), row("e3", 86_399)]
+    b1 = [row("e1", 3, session_id=None, kafka_offset=4), row("e3", 86_401, kafka_offset=5), row("e4", 5)]
+    b2 = [row("e1", 1, kafka_offset=6)]
+    for batch_id, batch in [(0, b0), (1, b1), (1, b1), (2, b2), (0, b0)]:
+        staged(frame(spark, batch), batch_id)
+    want = stage_events(frame(spark, b0 + b1 + b2))
+    assert as_multiset(staged.current(spark).collect()) == as_multiset(want.collect())
+    # e3's newest copy crosses midnight; it stays in the partition where it was first seen.
+    parts = spark.read.parquet(staged.state_root).groupBy("first_seen_date").count().collect()
+    assert sum(r["count"] for r in parts) == 4
+
+
 def dt_(minute: int):
     import datetime as dt
     return dt.datetime(2024, 1, 1, 0, minute)
