@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
+"""Expected-result SQL (DuckDB dialect) stating what many jobs return, used to test them.
 
 Each ``NAME.sql`` file states the result of the job registered as ``NAME`` over the input
 tables. Shared steps (staging, the newest user attributes, the snapshotted user dimension,
@@ -25,6 +25,6 @@ def compose(text: str) -> str:
     return f"WITH {ctes}\n{rest}"
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name to standalone SQL text."""
     return {p.stem: compose(p.read_text()) for p in sorted(HERE.glob("*.sql"))}

@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Each job with expected-result SQL returns the same rows as DuckDB running that SQL."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from eventmart.plans import lake, layers, reports, topic
-from eventmart.plans.sql import reference_sql
+from eventmart.plans.sql import expected_sql
 from rows import as_multiset
 
 TABLES = ["clickstream", "event_messages", "revenue_minutes", "user_history", "product_history"]
@@ -42,7 +42,7 @@ def odd_duck(odd_root):
 
 
 def compare(spark, con, root, name):
-    result = con.execute(reference_sql()[name])
+    result = con.execute(expected_sql()[name])
     cols = [d[0] for d in result.description]
     expected = as_multiset(result.fetchall())
     df = job(name)(spark, root)
@@ -52,11 +52,11 @@ def compare(spark, con, root, name):
     assert not missing and not extra, f"missing {list(missing.items())[:3]} extra {list(extra.items())[:3]}"
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_matches_reference_sql(spark, sf001, duck, name):
+@pytest.mark.parametrize("name", sorted(expected_sql()))
+def test_matches_expected_sql(spark, sf001, duck, name):
     compare(spark, duck, sf001, name)
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_matches_reference_sql_on_odd_rows(spark, odd_root, odd_duck, name):
+@pytest.mark.parametrize("name", sorted(expected_sql()))
+def test_matches_expected_sql_on_odd_rows(spark, odd_root, odd_duck, name):
     compare(spark, odd_duck, odd_root, name)
