@@ -69,7 +69,11 @@ def delivered_since(delivered: DataFrame, mark) -> DataFrame:
     """
     if mark is None:
         return delivered
-    return delivered.filter(F.timestamp_millis("event_timestamp") > F.lit(mark))
+    newer = delivered.filter(F.timestamp_millis("event_timestamp") > F.lit(mark))
+    if "event_date" in delivered.columns:
+        # Landed tables are partitioned by event_date: prune the partitions before the mark.
+        newer = newer.filter(F.col("event_date") >= F.to_date(F.lit(mark)))
+    return newer
 
 
 def upsert(target: DataFrame | None, incoming: DataFrame, key: str = "event_id") -> DataFrame:

@@ -63,3 +63,14 @@ def test_decoding_parses_each_body_once(spark, sf001):
 def test_refresh_reads_each_layer_from_what_it_wrote(spark, sf001):
     report = layers.refresh(spark, sf001, gated=False)
     assert report.count() == 24
+
+
+def test_incremental_reads_prune_landed_dates(spark, sf001):
+    import datetime as dt
+    from eventmart.operators.incremental import delivered_since
+    landed = new_run_dir(spark, "test-plan-lake")
+    lake.land_events(common.delivered(spark, sf001), landed)
+    raw = lake.read_raw_events(spark, landed)
+    text = plan(delivered_since(raw, dt.datetime(2026, 3, 20, 12, 0)))
+    assert "PartitionFilters: [isnotnull(event_date" in text and "2026-03-20" in text
+    assert "PushedFilters" in text
