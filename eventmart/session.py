@@ -39,9 +39,21 @@ def build_session(master: str | None = None, app_name: str = "eventmart",
     return builder.getOrCreate()
 
 
+# Settings every job applies to its session before building a plan: UTC times, and joins
+# broadcast only on sizes measured at run time. Planning-time estimates come from file sizes,
+# which understate decompressed data, so the static threshold is off and adaptive execution
+# converts a join to a broadcast only when a side's shuffle output is measured below the limit.
+JOB_CONF = {
+    "spark.sql.session.timeZone": UTC,
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+}
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC; every job calls this before building its plan."""
-    spark.conf.set("spark.sql.session.timeZone", UTC)
+    """Apply ``JOB_CONF`` (UTC time zone, measured broadcasts); every job calls this first."""
+    for key, value in JOB_CONF.items():
+        spark.conf.set(key, value)
     return spark
 
 
