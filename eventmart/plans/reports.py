@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.operators import funnel, reports, revenue, sessions
+from eventmart.operators import funnel, history, reports, revenue, sessions
 from eventmart.operators.history import user_version_churn as _churn
 from eventmart.operators.staging import stage_events
 from eventmart.plans.common import delivered, staged_events, staged_revenue, user_dimension
@@ -204,3 +204,13 @@ def purchase_absorption_probability(spark: SparkSession, root: str) -> DataFrame
 
 def sampled_funnel_estimate(spark: SparkSession, root: str) -> DataFrame:
     return sessions.sampled_funnel_estimate(staged_events(spark, root))
+
+
+def latest_users(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's attributes from their newest staged event: the source of a user snapshot."""
+    return history.latest_users(staged_events(spark, root))
+
+
+def latest_products(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's category and price from its newest staged event: the source of a product snapshot."""
+    return history.latest_products(staged_events(spark, root))
