@@ -80,7 +80,7 @@ def propensity_pipeline() -> Pipeline:
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         VectorAssembler(inputCols=encoded + numeric, outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01),
     ])
 
 
@@ -89,7 +89,9 @@ def propensity(staged: DataFrame, train_before: str) -> DataFrame:
 
     Output: session_id, label, score (probability of a purchase).
     """
-    examples = session_examples(staged)
+    # One row per session; checkpointed so the fitting passes read it instead of re-staging.
+    shared_dir(staged.sparkSession)
+    examples = session_examples(staged).checkpoint(eager=True)
     cutoff = F.lit(train_before).cast("timestamp")
     train = examples.filter(F.col("first_time") < cutoff)
     model = propensity_pipeline().fit(train)
@@ -142,7 +144,9 @@ def interactions(staged: DataFrame) -> DataFrame:
 
 def recommend(staged: DataFrame, top: int = 10, rank: int = 16, seed: int = 11) -> DataFrame:
     """Ten products per user by implicit ALS. Output: user_id, rank, product_id, score."""
-    ratings = interactions(staged)
+    # One row per (user, product); checkpointed so id assignment, training and lookup share it.
+    shared_dir(staged.sparkSession)
+    ratings = interactions(staged).checkpoint(eager=True)
     users = dense_ids(ratings, "user_id", "_user")
     products = dense_ids(ratings, "product_id", "_product")
     coded = ratings.join(users, "user_id").join(products, "product_id")
@@ -177,7 +181,8 @@ def user_activity(staged: DataFrame) -> DataFrame:
 
 def segment_users(staged: DataFrame, k: int = 4, seed: int = 5) -> DataFrame:
     """k-means segments over log-scaled, standardised activity. Output: user_id, segment, features."""
-    activity = user_activity(staged)
+    shared_dir(staged.sparkSession)
+    activity = user_activity(staged).checkpoint(eager=True)
     logged = activity.withColumns({f"_log_{c}": F.log1p(F.greatest(F.col(c), F.lit(0.0))) for c in SEGMENT_FEATURES})
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=[f"_log_{c}" for c in SEGMENT_FEATURES], outputCol="_raw"),
