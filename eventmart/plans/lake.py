@@ -125,12 +125,14 @@ def compact_raw_partitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def partition_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Land the clickstream and count valid rows and dead letters per landed event_date."""
     lake = new_run_dir(spark, "lake")
     land_events(delivered(spark, root), lake)
     return partition_counts(spark, lake)
 
 
 def retention_plan(spark: SparkSession, root: str, as_of: str = RETENTION_AS_OF) -> DataFrame:
+    """Land the clickstream and give each event_date partition its rows, age and storage class."""
     lake = new_run_dir(spark, "lake")
     land_events(delivered(spark, root), lake)
     return retention(spark, lake, as_of)
