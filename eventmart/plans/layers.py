@@ -23,7 +23,7 @@ from eventmart.plans.common import (
     MID_RUN_AS_OF, SNAPSHOT_AS_OF, delivered, product_dimension, staged_events, staged_revenue,
     user_dimension,
 )
-from eventmart.session import new_run_dir, use_utc
+from eventmart.session import new_run_dir, shared_dir, use_utc
 from eventmart.sources.lake import publish_table, read_current
 from eventmart.sources.tables import read_product_history, read_user_history
 
@@ -220,9 +220,28 @@ def refresh_all_layers(spark: SparkSession, root: str) -> DataFrame:
     return refresh(spark, root, gated=True)
 
 
+def layer_tables(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF) -> dict[str, DataFrame]:
+    """Every layer's table as a DataFrame, without publishing: staging is checkpointed to the
+    shared folder once and the dimensions, facts and mart are derived from it."""
+    use_utc(spark)
+    shared_dir(spark)
+    stg = staged_events(spark, root).checkpoint(eager=True)
+    dim_user = snapshot_users(read_user_history(spark, root), stg, as_of)
+    facts = event_facts(stg)
+    return {
+        "stg_clickstream": stg,
+        "stg_total_revenue": staged_revenue(spark, root),
+        "dim_user": dim_user,
+        "dim_products": snapshot_products(read_product_history(spark, root), stg, as_of),
+        "fact_events": facts,
+        "fact_purchases": purchase_facts(stg),
+        "mart_conversion_funnel": conversion_funnel(facts, dim_user),
+    }
+
+
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """All declared checks over every layer, built without gating."""
-    return refresh(spark, root, gated=False)
+    """All 24 declared checks over every layer's table, built without gating (full fact loads)."""
+    return quality.check_report(layer_tables(spark, root), quality.ALL_CHECKS)
 
 
 def funnel_mart(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
