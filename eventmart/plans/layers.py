@@ -248,7 +248,9 @@ def funnel_mart(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF) ->
     """Rebuild the funnel mart in full from a full event-fact load and the user snapshot."""
     use_utc(spark)
     out = new_run_dir(spark, "funnel_mart")
-    staged = staged_events(spark, root)
+    # Staging feeds both the user snapshot and the facts; checkpoint it once.
+    shared_dir(spark)
+    staged = staged_events(spark, root).checkpoint(eager=True)
     dim = snapshot_users(read_user_history(spark, root), staged, as_of)
     return publish_checked(conversion_funnel(event_facts(staged), dim), out, "mart_conversion_funnel",
                            _checks_of("mart_conversion_funnel", quality.MART_CHECKS))
