@@ -157,3 +157,12 @@ def test_replayed_merges_leave_the_same_staged_events(spark):
 def dt_(minute: int):
     import datetime as dt
     return dt.datetime(2024, 1, 1, 0, minute)
+
+
+def test_backfill_and_compaction_keep_every_valid_row(spark, sf001):
+    from eventmart.operators.ingest import valid_events
+    from eventmart.plans import lake as lake_jobs
+    from eventmart.sources.tables import read_clickstream
+    want = as_multiset(valid_events(read_clickstream(spark, sf001)).collect())
+    assert as_multiset(lake_jobs.backfill_raw_events(spark, sf001).collect()) == want
+    assert as_multiset(lake_jobs.compact_raw_partitions(spark, sf001).collect()) == want

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import struct
 
 import pytest
 
@@ -88,3 +89,41 @@ def test_rejects_match_a_python_reading_of_the_table(spark, scale):
     decodable = records.count() - sum(1 for v in want.values()
                                       if v in ("null_value", "bad_magic", "unknown_schema", "malformed_json"))
     assert topic.decode_events(records).count() == decodable
+
+
+def python_decode(value: bytes):
+    """The 17 fields of a decodable record by a plain-Python reading, or None."""
+    if value is None or len(value) < 5 or value[0] != 0 or int.from_bytes(value[1:5], "big") != 1:
+        return None
+    try:
+        body = json.loads(value[5:].decode("utf-8"))
+    except (UnicodeDecodeError, ValueError):
+        return None
+    if not isinstance(body, dict):
+        return None
+    out = []
+    for f in EVENT_FIELDS:
+        v = body.get(f.name)
+        if f.name in STRINGS:
+            out.append(v if isinstance(v, str) else None)
+        elif f.name in WHOLE:
+            out.append(v if isinstance(v, int) and not isinstance(v, bool) else None)
+        else:
+            ok = isinstance(v, (int, float)) and not isinstance(v, bool)
+            out.append(float(struct.unpack("f", struct.pack("f", v))[0]) if ok else None)
+    return tuple(out)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_decoded_fields_match_a_python_reading(spark, scale):
+    from collections import Counter
+
+    from conftest import data_root
+    records = read_event_messages(spark, data_root(scale))
+    want = Counter()
+    for r in records.collect():
+        fields = python_decode(None if r.kafka_value is None else bytes(r.kafka_value))
+        if fields is not None:
+            want[(r.kafka_partition, r.kafka_offset) + fields] += 1
+    got = Counter(tuple(r) for r in topic.decode_events(records).drop("kafka_ts").collect())
+    assert got == want
