@@ -72,7 +72,7 @@ def stage_revenue(revenue_minutes: DataFrame) -> DataFrame:
     """Landed revenue minutes with a user; the partition text becomes a date. Repeats stay."""
     return (revenue_minutes.filter(F.col("user_id").isNotNull())
             .select("window_start", "window_end", "user_id", "total_revenue",
-                    F.to_date("event_date", "yyyy-MM-dd").alias("event_date")))
+                    F.try_to_date(F.col("event_date"), "yyyy-MM-dd").alias("event_date")))
 
 
 def earliest(columns: Sequence[str], order: Sequence[str] = ("event_time", "event_id")) -> Column:

@@ -6,7 +6,7 @@ SELECT * FROM (VALUES
     (5, 'stg_clickstream', 'event_id', 'unique', 'error',
         (SELECT COUNT(*) FROM (SELECT event_id FROM stg WHERE event_id IS NOT NULL GROUP BY event_id HAVING COUNT(*) > 1))),
     (6, 'stg_total_revenue', 'event_date', 'not_null', 'error',
-        (SELECT COUNT(*) FROM revenue_minutes WHERE user_id IS NOT NULL AND event_date IS NULL)),
+        (SELECT COUNT(*) FROM revenue_minutes WHERE user_id IS NOT NULL AND TRY_CAST(event_date AS DATE) IS NULL)),
     (7, 'dim_products', 'product_id', 'not_null', 'error', (SELECT COUNT(*) FROM dim_products WHERE product_id IS NULL)),
     (8, 'dim_products', 'price', 'not_null', 'error', (SELECT COUNT(*) FROM dim_products WHERE price IS NULL)),
     (9, 'dim_products', 'price', 'expression', 'error', (SELECT COUNT(*) FROM dim_products WHERE price < 0)),
