@@ -59,8 +59,8 @@ def null_if_empty(c: str) -> Column:
 
 
 def cents(c: str | Column) -> Column:
-    """A float amount rounded to two decimals as an exact decimal."""
-    return col(c).cast(MONEY)
+    """A float amount rounded to two decimals as an exact decimal (NULL for NaN or infinity)."""
+    return col(c).try_cast(MONEY)
 
 
 def money_sum(c: str | Column) -> Column:
@@ -70,7 +70,7 @@ def money_sum(c: str | Column) -> Column:
 
 def line_value(price: str = "price", quantity: str = "quantity") -> Column:
     """price * quantity rounded to cents; a null factor makes the line 0."""
-    value = (col(price).cast("double") * col(quantity)).cast(MONEY)
+    value = (col(price).cast("double") * col(quantity)).try_cast(MONEY)
     return F.coalesce(value, F.lit(0).cast(MONEY))
 
 
