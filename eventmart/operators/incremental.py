@@ -88,3 +88,13 @@ def refresh_facts(target: DataFrame | None, facts: DataFrame, lookback: str | No
                   key: str = "event_id", time_col: str = "event_time") -> DataFrame:
     """The fact table after one incremental run over ``facts``."""
     return upsert(target, newer_than(facts, target, time_col, lookback), key)
+
+
+def refresh_fact_events(target: DataFrame | None, staged: DataFrame, lookback: str | None = None) -> DataFrame:
+    """The event fact table after one incremental run over staged events."""
+    return refresh_facts(target, event_facts(staged), lookback)
+
+
+def refresh_fact_purchases(target: DataFrame | None, staged: DataFrame) -> DataFrame:
+    """The purchase fact table after one incremental run, above its own mark."""
+    return refresh_facts(target, purchase_facts(staged))
