@@ -128,7 +128,7 @@ def first_touch_vs_current_source(staged: DataFrame, dim_user: DataFrame) -> Dat
              .agg(earliest(["utm_source"]).alias("_first"))
              .select("user_id", F.col("_first.utm_source").alias("first_source")))
     current = (dim_user.filter(F.col("valid_to").isNull()).groupBy("user_id")
-               .agg(F.count("*").alias("_open"), F.first("utm_source").alias("current_source"))
+               .agg(F.count("*").alias("_open"), F.max("utm_source").alias("current_source"))
                .filter(F.col("_open") == 1).drop("_open"))
     return (first.join(current, "user_id").groupBy("first_source", "current_source")
             .agg(F.count("*").alias("users")))
@@ -150,7 +150,7 @@ def purchase_price_vs_catalog(staged: DataFrame, product_history: DataFrame) ->
     joined = purchases.join(versions, matches, "left")
     return joined.groupBy("event_id", "product_id", "event_price").agg(
         F.count("_pid").alias("versions_matched"),
-        F.first("_price", ignorenulls=False).alias("_any_price"),
+        F.max("_price").alias("_any_price"),
     ).select("event_id", "product_id", "event_price", "versions_matched",
              F.when(F.col("versions_matched") == 1, F.col("_any_price")).alias("catalog_price"))
 
