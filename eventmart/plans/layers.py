@@ -59,18 +59,20 @@ def _checks_of(table: str, layer) -> list:
 
 # ---------------------------------------------------------------- staging
 
-def stage_clickstream(spark: SparkSession, root: str) -> DataFrame:
-    """Publish the staged events as a table and a view, with their checks."""
-    out = new_run_dir(spark, "stage_clickstream")
+def stage_clickstream(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Publish the staged events as a table and a view, with their checks.
+
+    Tables go under ``out`` (a warehouse folder; by default a fresh run folder)."""
+    out = out or new_run_dir(spark, "stage_clickstream")
     staged = publish_checked(staged_events(spark, root), out, "stg_clickstream",
                              _checks_of("stg_clickstream", quality.STAGING_CHECKS))
     staged.createOrReplaceTempView("stg_clickstream")
     return staged
 
 
-def stage_revenue(spark: SparkSession, root: str) -> DataFrame:
+def stage_revenue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish the staged revenue minutes as a table and a view, with their check."""
-    out = new_run_dir(spark, "stage_revenue")
+    out = out or new_run_dir(spark, "stage_revenue")
     staged = publish_checked(staged_revenue(spark, root), out, "stg_total_revenue",
                              _checks_of("stg_total_revenue", quality.STAGING_CHECKS))
     staged.createOrReplaceTempView("stg_total_revenue")
@@ -79,16 +81,18 @@ def stage_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- dimensions
 
-def snapshot_users_job(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+def snapshot_users_job(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF,
+                       out: str | None = None) -> DataFrame:
     """Publish the user history after one snapshot and record its check."""
-    out = new_run_dir(spark, "snapshot_users")
+    out = out or new_run_dir(spark, "snapshot_users")
     return publish_checked(user_dimension(spark, root, as_of=as_of), out, "dim_user",
                            _checks_of("dim_user", quality.DIMENSION_CHECKS))
 
 
-def snapshot_products_job(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+def snapshot_products_job(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF,
+                          out: str | None = None) -> DataFrame:
     """Publish the product history after one snapshot and record its checks."""
-    out = new_run_dir(spark, "snapshot_products")
+    out = out or new_run_dir(spark, "snapshot_products")
     return publish_checked(product_dimension(spark, root, as_of=as_of), out, "dim_products",
                            _checks_of("dim_products", quality.DIMENSION_CHECKS))
 
@@ -151,6 +155,26 @@ def refresh_fact_purchases(spark: SparkSession, root: str, cutoff: str = MID_RUN
                           _checks_of("fact_purchases", quality.MART_CHECKS))
 
 
+def incremental_facts(spark: SparkSession, root: str, warehouse: str, lookback: str | None = None) -> dict[str, DataFrame]:
+    """One scheduled incremental run of both fact tables in ``warehouse``.
+
+    Each table takes the delivered copies newer than its own mark (all of them when the table
+    is missing or empty), stages them, upserts by event_id, publishes a new version and checks
+    it. Returns the published tables by name.
+    """
+    use_utc(spark)
+    out = {}
+    for name, project in (("fact_events", event_facts), ("fact_purchases", purchase_facts)):
+        table_root = f"{warehouse}/{name}"
+        current = read_current(spark, table_root)
+        rows = delivered_since(delivered(spark, root), mark_value(current, lookback=lookback))
+        publish_table(refresh_facts(current, project(stage_events(rows)), lookback), table_root)
+        out[name] = read_current(spark, table_root)
+        checks = [c for c in _checks_of(name, quality.MART_CHECKS) if c.kind != quality.RELATIONSHIP]
+        publish_table(quality.check_report({name: out[name]}, checks), f"{warehouse}/{name}_checks")
+    return out
+
+
 # ---------------------------------------------------------------- checks
 
 def check_not_null_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -244,10 +268,10 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_report(layer_tables(spark, root), quality.ALL_CHECKS)
 
 
-def funnel_mart(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
+def funnel_mart(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF, out: str | None = None) -> DataFrame:
     """Rebuild the funnel mart in full from a full event-fact load and the user snapshot."""
     use_utc(spark)
-    out = new_run_dir(spark, "funnel_mart")
+    out = out or new_run_dir(spark, "funnel_mart")
     # Staging feeds both the user snapshot and the facts; checkpoint it once.
     shared_dir(spark)
     staged = staged_events(spark, root).checkpoint(eager=True)

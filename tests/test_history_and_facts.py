@@ -72,3 +72,13 @@ def test_incremental_lookback_takes_late_rows(spark):
     second = refresh_facts(first, event_facts(stage_events(frame(spark, run2))), lookback="1 MINUTE")
     assert sorted(r.event_id for r in second.collect()) == ["e1", "e2", "e4"]
     assert second.filter(F.col("event_id") == "e2").count() == 1
+
+
+def test_scheduled_incremental_runs_against_a_warehouse(spark, sf001):
+    from eventmart.plans import layers
+    from eventmart.session import new_run_dir
+    warehouse = new_run_dir(spark, "test-warehouse")
+    first = {k: v.count() for k, v in layers.incremental_facts(spark, sf001, warehouse).items()}
+    again = {k: v.count() for k, v in layers.incremental_facts(spark, sf001, warehouse).items()}
+    assert first == again and first["fact_events"] > first["fact_purchases"] > 0
+    assert layers.stage_clickstream(spark, sf001).count() == first["fact_events"]
