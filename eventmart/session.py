@@ -39,12 +39,15 @@ def build_session(master: str | None = None, app_name: str = "eventmart",
     return builder.getOrCreate()
 
 
-# Settings every job applies to its session before building a plan: UTC times, and joins
-# broadcast only on sizes measured at run time. Planning-time estimates come from file sizes,
+# Settings every job applies to its session before building a plan: UTC times; joins
+# broadcast only on sizes measured at run time (planning-time estimates come from file sizes,
 # which understate decompressed data, so the static threshold is off and adaptive execution
-# converts a join to a broadcast only when a side's shuffle output is measured below the limit.
+# converts a join to a broadcast only when a side's shuffle output is measured below the
+# limit); and JSON objects with a repeated key read as their last value, as JSON readers
+# commonly do, instead of failing to parse.
 JOB_CONF = {
     "spark.sql.session.timeZone": UTC,
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
 }

@@ -50,6 +50,8 @@ def framed(body: bytes, marker: int = 0, schema_id: int = 1) -> bytes:
 
 
 def test_reasons_on_made_up_records(spark):
+    from eventmart.session import use_utc
+    use_utc(spark)
     # Records made up for the test, one per contract rule.
     good = {"event_id": "e1", "event_timestamp": 1, "event_name": "view_item", "price": 1.5, "quantity": 2,
             "user_id": "u1", "extra": True}
@@ -66,6 +68,8 @@ def test_reasons_on_made_up_records(spark):
         (framed(json.dumps({**good, "quantity": "two"}).encode()), "type_mismatch"),
         (framed(json.dumps({**good, "event_timestamp": "2026-03-02T00:00:00Z"}).encode()), "type_mismatch"),
         (framed(json.dumps(good).encode()), None),
+        (framed(b'{"event_id": "e1", "event_timestamp": 1, "event_name": "x", "event_name": "view_item"}'), None),
+        (framed(b'{"event_id": "e1", "event_timestamp": 1, "event_name": "x", "event_name": null}'), "missing_required"),
     ]
     records = spark.createDataFrame([(0, i, None, v) for i, (v, _) in enumerate(cases)], TOPIC_SCHEMA)
     got = {r.kafka_offset: r.reason for r in topic.contract_rejects(records).collect()}
