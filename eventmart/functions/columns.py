@@ -1,7 +1,7 @@
 """Column expressions shared by batch and streaming code.
 
 All of them are built-in Spark expressions, so they stay inside whole-stage codegen.
-Time helpers assume the session time zone is UTC (see ``eventmart.session.use_utc``).
+Time helpers assume the session time zone is UTC (see ``eventmart.session.prepare_session``).
 """
 
 from __future__ import annotations

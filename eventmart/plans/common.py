@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventmart.operators.history import snapshot_products, snapshot_users
 from eventmart.operators.staging import stage_events, stage_revenue
-from eventmart.session import use_utc
+from eventmart.session import prepare_session
 from eventmart.sources.tables import (
     read_clickstream, read_product_history, read_revenue_minutes, read_user_history,
 )
@@ -26,7 +26,7 @@ RETENTION_AS_OF = "2026-04-10"
 
 def delivered(spark: SparkSession, root: str, received_before: str | None = None) -> DataFrame:
     """Clickstream rows, optionally only those the broker received before a UTC time."""
-    use_utc(spark)
+    prepare_session(spark)
     rows = read_clickstream(spark, root)
     if received_before is not None:
         rows = rows.filter(F.col("kafka_ts") < F.lit(received_before).cast("timestamp"))
@@ -39,7 +39,7 @@ def staged_events(spark: SparkSession, root: str, received_before: str | None =
 
 
 def staged_revenue(spark: SparkSession, root: str) -> DataFrame:
-    use_utc(spark)
+    prepare_session(spark)
     return stage_revenue(read_revenue_minutes(spark, root))
 
 

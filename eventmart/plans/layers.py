@@ -23,7 +23,7 @@ from eventmart.plans.common import (
     MID_RUN_AS_OF, SNAPSHOT_AS_OF, delivered, product_dimension, staged_events, staged_revenue,
     user_dimension,
 )
-from eventmart.session import new_run_dir, shared_dir, use_utc
+from eventmart.session import new_run_dir, shared_dir, prepare_session
 from eventmart.sources.lake import publish_table, read_current
 from eventmart.sources.tables import read_product_history, read_user_history
 
@@ -135,7 +135,7 @@ def _two_run_facts(spark: SparkSession, root: str, name: str, project, lookback:
 
 def refresh_fact_events(spark: SparkSession, root: str, cutoff: str = MID_RUN_AS_OF) -> DataFrame:
     """Event facts after a first load of rows received before ``cutoff`` and one incremental run."""
-    use_utc(spark)
+    prepare_session(spark)
     return _two_run_facts(spark, root, "fact_events", event_facts, None, cutoff,
                           _checks_of("fact_events", quality.MART_CHECKS))
 
@@ -143,14 +143,14 @@ def refresh_fact_events(spark: SparkSession, root: str, cutoff: str = MID_RUN_AS
 def refresh_fact_events_lookback(spark: SparkSession, root: str, cutoff: str = MID_RUN_AS_OF,
                                  lookback: str = "6 HOURS") -> DataFrame:
     """As ``refresh_fact_events`` with the incremental run reaching ``lookback`` before the mark."""
-    use_utc(spark)
+    prepare_session(spark)
     return _two_run_facts(spark, root, "fact_events", event_facts, lookback, cutoff,
                           [c for c in quality.MART_CHECKS if c.table == "fact_events" and c.kind == quality.UNIQUE])
 
 
 def refresh_fact_purchases(spark: SparkSession, root: str, cutoff: str = MID_RUN_AS_OF) -> DataFrame:
     """Purchase facts with their own mark, after a first load and one incremental run."""
-    use_utc(spark)
+    prepare_session(spark)
     return _two_run_facts(spark, root, "fact_purchases", purchase_facts, None, cutoff,
                           _checks_of("fact_purchases", quality.MART_CHECKS))
 
@@ -162,7 +162,7 @@ def incremental_facts(spark: SparkSession, root: str, warehouse: str, lookback:
     is missing or empty), stages them, upserts by event_id, publishes a new version and checks
     it. Returns the published tables by name.
     """
-    use_utc(spark)
+    prepare_session(spark)
     out = {}
     for name, project in (("fact_events", event_facts), ("fact_purchases", purchase_facts)):
         table_root = f"{warehouse}/{name}"
@@ -212,7 +212,7 @@ def refresh(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF, gated:
     error check is the last one built; warnings never stop the refresh. Tables already written
     stay. The report rows are one per declared check, so collecting them is bounded.
     """
-    use_utc(spark)
+    prepare_session(spark)
     out = out or new_run_dir(spark, "refresh")
     tables: dict[str, DataFrame] = {}
     collected: list = []
@@ -247,7 +247,7 @@ def refresh_all_layers(spark: SparkSession, root: str) -> DataFrame:
 def layer_tables(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF) -> dict[str, DataFrame]:
     """Every layer's table as a DataFrame, without publishing: staging is checkpointed to the
     shared folder once and the dimensions, facts and mart are derived from it."""
-    use_utc(spark)
+    prepare_session(spark)
     shared_dir(spark)
     stg = staged_events(spark, root).checkpoint(eager=True)
     dim_user = snapshot_users(read_user_history(spark, root), stg, as_of)
@@ -270,7 +270,7 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 def funnel_mart(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF, out: str | None = None) -> DataFrame:
     """Rebuild the funnel mart in full from a full event-fact load and the user snapshot."""
-    use_utc(spark)
+    prepare_session(spark)
     out = out or new_run_dir(spark, "funnel_mart")
     # Staging feeds both the user snapshot and the facts; checkpoint it once.
     shared_dir(spark)

@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.plans.layers import publish
-from eventmart.session import new_run_dir, use_utc
+from eventmart.session import new_run_dir, prepare_session
 from eventmart.sources import topic
 from eventmart.sources.tables import read_event_messages
 
 
 def decode_event_messages(spark: SparkSession, root: str) -> DataFrame:
     """Decodable topic records as event rows with their broker coordinates."""
-    use_utc(spark)
+    prepare_session(spark)
     return topic.decode_events(read_event_messages(spark, root))
 
 
 def contract_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Write the records that break the contract, with their reason, to a reject table."""
-    use_utc(spark)
+    prepare_session(spark)
     rejects = topic.contract_rejects(read_event_messages(spark, root))
     return publish(rejects, f"{new_run_dir(spark, 'contract_rejects')}/rejects")

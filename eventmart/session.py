@@ -1,7 +1,7 @@
 """Session settings and the shared work folder.
 
-All event times are UTC. Jobs pin the session time zone so dates, hours and wall-clock
-timestamps do not depend on where the driver runs.
+All event times are UTC. Jobs pin the session time zone (``prepare_session``) so dates, hours
+and wall-clock timestamps do not depend on where the driver runs.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 
 UTC = "UTC"
 
-# Settings a job session should carry; the first two are also set per job by ``use_utc``.
+# Settings for sessions created by ``build_session``; ``prepare_session`` applies the per-job
+# settings (``JOB_CONF``) to any session, including one created elsewhere.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": UTC,
     "spark.sql.adaptive.enabled": "true",
@@ -53,8 +54,9 @@ JOB_CONF = {
 }
 
 
-def use_utc(spark: SparkSession) -> SparkSession:
-    """Apply ``JOB_CONF`` (UTC time zone, measured broadcasts); every job calls this first."""
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Apply ``JOB_CONF`` (UTC time zone, measured broadcasts, repeated JSON keys); every job
+    calls this first."""
     for key, value in JOB_CONF.items():
         spark.conf.set(key, value)
     return spark

@@ -12,7 +12,7 @@ missing one, with built-in expressions only (no Python per record):
   ``cart_total`` and ``price`` numbers; a value of another type decodes to NULL;
 * unknown keys are ignored; strings are kept byte-exact;
 * a repeated key reads as its last value when the session allows repeated keys
-  (``eventmart.session.use_utc`` sets ``spark.sql.variant.allowDuplicateKeys``); otherwise
+  (``eventmart.session.prepare_session`` sets ``spark.sql.variant.allowDuplicateKeys``); otherwise
   such a body does not parse and counts as malformed.
 
 For Avro bodies, ``decode_avro_body`` applies ``from_avro`` when the ``spark-avro`` package is on

@@ -50,8 +50,8 @@ def framed(body: bytes, marker: int = 0, schema_id: int = 1) -> bytes:
 
 
 def test_reasons_on_made_up_records(spark):
-    from eventmart.session import use_utc
-    use_utc(spark)
+    from eventmart.session import prepare_session
+    prepare_session(spark)
     # Records made up for the test, one per contract rule.
     good = {"event_id": "e1", "event_timestamp": 1, "event_name": "view_item", "price": 1.5, "quantity": 2,
             "user_id": "u1", "extra": True}
