@@ -6,6 +6,8 @@ import json
 import struct
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from eventmart.schema import EVENT_FIELDS, TOPIC_SCHEMA
 from eventmart.sources import topic
@@ -131,3 +133,29 @@ def test_decoded_fields_match_a_python_reading(spark, scale):
             want[(r.kafka_partition, r.kafka_offset) + fields] += 1
     got = Counter(tuple(r) for r in topic.decode_events(records).drop("kafka_ts").collect())
     assert got == want
+
+
+json_value = st.one_of(
+    st.none(), st.booleans(), st.integers(-2**40, 2**40), st.floats(allow_nan=False, allow_infinity=False, width=32),
+    st.text(max_size=8), st.lists(st.integers(0, 3), max_size=2), st.dictionaries(st.text(max_size=3), st.integers(0, 3), max_size=2))
+record = st.tuples(
+    st.dictionaries(st.sampled_from([f.name for f in EVENT_FIELDS] + ["extra", "Event_ID"]), json_value, max_size=20),
+    st.sampled_from([0, 0, 0, 1]), st.sampled_from([1, 1, 1, 99]), st.sampled_from([None, None, None, 7]))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(record, min_size=1, max_size=30))
+def test_generated_records_match_a_python_reading(spark, records):
+    # Records are generated for the test; some are cut short to make broken bodies.
+    from eventmart.session import prepare_session
+    prepare_session(spark)
+    values = []
+    for body, marker, schema_id, cut in records:
+        raw = framed(json.dumps(body).encode(), marker=marker, schema_id=schema_id)
+        values.append(raw[:cut] if cut is not None else raw)
+    df = spark.createDataFrame([(0, i, None, v) for i, v in enumerate(values)], TOPIC_SCHEMA)
+    got = {r.kafka_offset: r.reason for r in topic.contract_rejects(df).collect()}
+    want = {i: expected_reason(v) for i, v in enumerate(values) if expected_reason(v)}
+    assert got == want
+    decoded = {r.kafka_offset: tuple(r)[3:] for r in topic.decode_events(df).collect()}
+    assert decoded == {i: python_decode(v) for i, v in enumerate(values) if python_decode(v) is not None}
