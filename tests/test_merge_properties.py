@@ -1,5 +1,6 @@
-"""The type 2 merge against a plain-Python statement of its rules, on generated histories
-(repeated open versions, nulls and absent keys included). All rows are made up."""
+"""The type 2 merge and the incremental upsert against plain-Python statements of their rules,
+on generated rows (repeated open versions, nulls, absent keys, ties with the mark). All rows
+are made up."""
 
 from __future__ import annotations
 
@@ -43,3 +44,30 @@ def test_merge_follows_its_rules(spark, history, source):
     assert got == python_merge(history, source)
     opened = [r for r in merged if r.valid_from == AS_OF]
     assert all(r.updated_at == AS_OF and r.valid_to is None and len(r.scd_id) == 32 for r in opened)
+
+
+fact = st.tuples(st.sampled_from(["e1", "e2", "e3", "e4", "e5"]), st.integers(0, 10), st.sampled_from(["a", "b"]))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(fact, max_size=6, unique_by=lambda f: f[0]), st.lists(fact, max_size=6, unique_by=lambda f: f[0]),
+       st.sampled_from([None, 3]))
+def test_incremental_upsert_follows_its_rules(spark, target, staged, lookback_s):
+    from eventmart.operators.incremental import refresh_facts
+    schema = "event_id string, event_time timestamp, event_name string"
+
+    def at(second):
+        return dt.datetime(2024, 1, 1, 0, 0, second, tzinfo=dt.timezone.utc)
+
+    tgt = spark.createDataFrame([(e, at(t), n) for e, t, n in target], schema) if target else None
+    src = spark.createDataFrame([(e, at(t), n) for e, t, n in staged], schema)
+    lookback = f"{lookback_s} SECONDS" if lookback_s else None
+    got = Counter((r.event_id, r.event_time.second, r.event_name) for r in refresh_facts(tgt, src, lookback).collect())
+    if target:
+        mark = max(t for _, t, _ in target) - (lookback_s or 0)
+        incoming = [f for f in staged if f[1] > mark]
+    else:
+        incoming = list(staged)
+    ids = {f[0] for f in incoming}
+    want = Counter([f for f in target if f[0] not in ids] + incoming)
+    assert got == want
