@@ -46,14 +46,14 @@ def publish(df: DataFrame, table_root: str) -> DataFrame:
 
 def publish_checked(df: DataFrame, out: str, name: str, checks, others: dict | None = None) -> DataFrame:
     """Publish ``df`` as table ``name`` under ``out``, run its checks on what was written and
-    publish their report beside it as ``{name}_checks``. Returns the published table."""
+    publish their report beside it as ``{name}_check_report``. Returns the published table."""
     table = publish(df, f"{out}/{name}")
     tables = {name: table, **(others or {})}
-    publish_table(quality.check_report(tables, checks), f"{out}/{name}_checks")
+    publish_table(quality.check_report(tables, checks), f"{out}/{name}_check_report")
     return table
 
 
-def _checks_of(table: str, layer) -> list:
+def _declared(table: str, layer) -> list:
     return [c for c in layer if c.table == table]
 
 
@@ -65,7 +65,7 @@ def stage_clickstream(spark: SparkSession, root: str, out: str | None = None) ->
     Tables go under ``out`` (a warehouse folder; by default a fresh run folder)."""
     out = out or new_run_dir(spark, "stage_clickstream")
     staged = publish_checked(staged_events(spark, root), out, "stg_clickstream",
-                             _checks_of("stg_clickstream", quality.STAGING_CHECKS))
+                             _declared("stg_clickstream", quality.STAGING_CHECKS))
     staged.createOrReplaceTempView("stg_clickstream")
     return staged
 
@@ -74,7 +74,7 @@ def stage_revenue(spark: SparkSession, root: str, out: str | None = None) -> Dat
     """Publish the staged revenue minutes as a table and a view, with their check."""
     out = out or new_run_dir(spark, "stage_revenue")
     staged = publish_checked(staged_revenue(spark, root), out, "stg_total_revenue",
-                             _checks_of("stg_total_revenue", quality.STAGING_CHECKS))
+                             _declared("stg_total_revenue", quality.STAGING_CHECKS))
     staged.createOrReplaceTempView("stg_total_revenue")
     return staged
 
@@ -86,7 +86,7 @@ def snapshot_users_job(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_
     """Publish the user history after one snapshot and record its check."""
     out = out or new_run_dir(spark, "snapshot_users")
     return publish_checked(user_dimension(spark, root, as_of=as_of), out, "dim_user",
-                           _checks_of("dim_user", quality.DIMENSION_CHECKS))
+                           _declared("dim_user", quality.DIMENSION_CHECKS))
 
 
 def snapshot_products_job(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF,
@@ -94,7 +94,7 @@ def snapshot_products_job(spark: SparkSession, root: str, as_of: str = SNAPSHOT_
     """Publish the product history after one snapshot and record its checks."""
     out = out or new_run_dir(spark, "snapshot_products")
     return publish_checked(product_dimension(spark, root, as_of=as_of), out, "dim_products",
-                           _checks_of("dim_products", quality.DIMENSION_CHECKS))
+                           _declared("dim_products", quality.DIMENSION_CHECKS))
 
 
 def snapshot_users_two_runs(spark: SparkSession, root: str, mid_as_of: str = MID_RUN_AS_OF,
@@ -129,7 +129,7 @@ def _two_run_facts(spark: SparkSession, root: str, name: str, project, lookback:
         tables = {name: read_current(spark, target_root)}
         if any(c.kind == quality.RELATIONSHIP for c in checks):
             tables["dim_products"] = product_dimension(spark, root, staged_events(spark, root, received_before=seen))
-        publish_table(quality.check_report(tables, checks), f"{out}/{name}_checks")
+        publish_table(quality.check_report(tables, checks), f"{out}/{name}_check_report")
     return read_current(spark, target_root)
 
 
@@ -137,7 +137,7 @@ def refresh_fact_events(spark: SparkSession, root: str, cutoff: str = MID_RUN_AS
     """Event facts after a first load of rows received before ``cutoff`` and one incremental run."""
     prepare_session(spark)
     return _two_run_facts(spark, root, "fact_events", event_facts, None, cutoff,
-                          _checks_of("fact_events", quality.MART_CHECKS))
+                          _declared("fact_events", quality.MART_CHECKS))
 
 
 def refresh_fact_events_lookback(spark: SparkSession, root: str, cutoff: str = MID_RUN_AS_OF,
@@ -152,7 +152,7 @@ def refresh_fact_purchases(spark: SparkSession, root: str, cutoff: str = MID_RUN
     """Purchase facts with their own mark, after a first load and one incremental run."""
     prepare_session(spark)
     return _two_run_facts(spark, root, "fact_purchases", purchase_facts, None, cutoff,
-                          _checks_of("fact_purchases", quality.MART_CHECKS))
+                          _declared("fact_purchases", quality.MART_CHECKS))
 
 
 def incremental_facts(spark: SparkSession, root: str, warehouse: str, lookback: str | None = None) -> dict[str, DataFrame]:
@@ -170,8 +170,8 @@ def incremental_facts(spark: SparkSession, root: str, warehouse: str, lookback:
         rows = delivered_since(delivered(spark, root), mark_value(current, lookback=lookback))
         publish_table(refresh_facts(current, project(stage_events(rows)), lookback), table_root)
         out[name] = read_current(spark, table_root)
-        checks = [c for c in _checks_of(name, quality.MART_CHECKS) if c.kind != quality.RELATIONSHIP]
-        publish_table(quality.check_report({name: out[name]}, checks), f"{warehouse}/{name}_checks")
+        checks = [c for c in _declared(name, quality.MART_CHECKS) if c.kind != quality.RELATIONSHIP]
+        publish_table(quality.check_report({name: out[name]}, checks), f"{warehouse}/{name}_check_report")
     return out
 
 
@@ -277,5 +277,5 @@ def funnel_mart(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF, out
     staged = staged_events(spark, root).checkpoint(eager=True)
     dim = snapshot_users(read_user_history(spark, root), staged, as_of)
     return publish_checked(conversion_funnel(event_facts(staged), dim), out, "mart_conversion_funnel",
-                           _checks_of("mart_conversion_funnel", quality.MART_CHECKS))
+                           _declared("mart_conversion_funnel", quality.MART_CHECKS))
 
