@@ -166,3 +166,12 @@ def test_backfill_and_compaction_keep_every_valid_row(spark, sf001):
     want = as_multiset(valid_events(read_clickstream(spark, sf001)).collect())
     assert as_multiset(lake_jobs.backfill_raw_events(spark, sf001).collect()) == want
     assert as_multiset(lake_jobs.compact_raw_partitions(spark, sf001).collect()) == want
+
+
+def test_storage_class_thresholds(spark):
+    from eventmart.plans.lake import storage_class
+    ages = [-1, 0, 29, 30, 89, 90, 749, 750, 2000]
+    df = spark.createDataFrame([(a,) for a in ages], "age_days int")
+    got = [r.c for r in df.select(storage_class().alias("c")).collect()]
+    assert got == ["standard", "standard", "standard", "infrequent", "infrequent", "archive", "archive",
+                   "expired", "expired"]
