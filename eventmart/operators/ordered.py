@@ -50,9 +50,13 @@ def neighbour_value(df: DataFrame, key: str, order: Sequence[str], value: str, o
     edge_row = F.max if step < 0 else F.min
     summary = df.groupBy(key, BUCKET).agg(
         edge_row(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))).alias("_e"))
-    carry = summary.select(key, BUCKET, shifted("_e._v").over(_across(key)).alias("_carry"))
+    # The neighbouring bucket's edge row as a whole struct: NULL only when there is no such
+    # bucket, so a NULL value in an existing row is kept rather than replaced by ``default``.
+    carry = summary.select(key, BUCKET, shifted("_e").over(_across(key)).alias("_carry"))
     joined = local.join(carry, [key, BUCKET], "left")
-    fallback = F.col("_carry") if default is None else F.coalesce(F.col("_carry"), default)
+    fallback = F.col("_carry._v")
+    if default is not None:
+        fallback = F.when(F.col("_carry").isNull(), default).otherwise(fallback)
     return joined.withColumn(out, F.when(F.col("_edge"), fallback).otherwise(F.col(out))).drop("_edge", "_carry")
 
 
@@ -67,7 +71,10 @@ def running_total(df: DataFrame, key: str, order: Sequence[str], amount: str, ou
     before = _across(key).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(key, BUCKET, F.sum("_t").over(before).alias("_offset"))
     joined = local.join(offsets, [key, BUCKET], "left")
-    return joined.withColumn(out, F.col(out) + F.coalesce(F.col("_offset"), F.lit(0))).drop("_offset")
+    # Like a plain running sum, the result is NULL only while every amount so far is NULL.
+    total = F.when(F.col(out).isNull() & F.col("_offset").isNull(), F.lit(None)).otherwise(
+        F.coalesce(F.col(out), F.lit(0)) + F.coalesce(F.col("_offset"), F.lit(0)))
+    return joined.withColumn(out, total).drop("_offset")
 
 
 def seen_before(df: DataFrame, key: str, order: Sequence[str], flag: str, out: str) -> DataFrame:

@@ -18,7 +18,8 @@ def sample(spark, seed: int = 3):
     for i in range(600):
         key = "hot" if rng.random() < 0.5 else f"k{rng.randrange(20)}"      # one dominant key
         t = base + dt.timedelta(seconds=rng.randrange(6 * 3600))            # spans six hourly buckets
-        rows.append((key, t, f"id{i:04d}", rng.randrange(5), rng.random() < 0.1))
+        value = None if rng.random() < 0.2 else rng.randrange(5)
+        rows.append((key, t, f"id{i:04d}", value, rng.random() < 0.1))
     df = spark.createDataFrame(rows, "k string, t timestamp, id string, v int, flag boolean")
     return df.withColumn("flag", F.col("flag").cast("int"))
 
