@@ -66,6 +66,11 @@ class Texts:
             yield first, Texts(self.data[start:end], self.bounds[first:last + 1] - start)
             first = last
 
+    def take(self, chosen: np.ndarray) -> Texts:
+        """The documents at the indices ``chosen``, in order."""
+        spans = [self.data[self.bounds[i]:self.bounds[i + 1]] for i in chosen]
+        return Texts(np.concatenate([self.data[:0], *spans]), np.concatenate([[0], np.cumsum([len(s) for s in spans])]).astype(np.int64))
+
 
 def texts_of(column: pa.Array) -> Texts:
     """The texts of an Arrow string column; null counts as empty."""
@@ -162,3 +167,38 @@ def ngram_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.nd
 def code_points(data: np.ndarray) -> np.ndarray:
     """Running count of code points before each byte (one entry more than bytes)."""
     return np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+
+
+def totals(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum of ``flags`` between consecutive ``bounds``."""
+    return np.diff(np.concatenate([[0], np.cumsum(flags, dtype=np.int64)])[bounds])
+
+
+def _within(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Hashes that differ between documents even for equal items."""
+    return mix(hashes + np.repeat(np.arange(len(first) - 1, dtype=np.uint64), np.diff(first)) * _ODD[14])
+
+
+SYMBOLS = np.isin(SAME, np.frombuffer(b"#*$%&|<>", np.uint8))
+
+
+def basic_counts(texts: Texts) -> dict[str, np.ndarray]:
+    """For each document: ``n_words``; ``word_chars``, the code points in them; ``n_symbols``,
+    characters of ``#*$%&|<>``; ``n_dup_lines``, lines with a word that equal an earlier line;
+    and ``n_repeat_words``, words in three-word windows found twice or more in the text."""
+    starts, ends, first = word_spans(texts)
+    chars = code_points(texts.data)
+    grams, at, gram_first = ngram_hashes(span_hashes(texts, starts, ends), first, 3)
+    repeated = np.zeros(len(starts), bool)
+    if len(grams):
+        _, inverse, counts = np.unique(_within(grams, gram_first), return_inverse=True, return_counts=True)
+        twice = at[counts[inverse] > 1]
+        for step in range(3):
+            repeated[twice + step] = True
+    line_starts, line_ends, line_first = line_spans(texts)
+    low, high = strip_spans(texts, line_starts, line_ends)
+    again = np.ones(len(line_starts), bool)
+    again[np.unique(_within(span_hashes(texts, line_starts, line_ends), line_first), return_index=True)[1]] = False
+    return {"n_words": np.diff(first), "word_chars": totals(chars[ends] - chars[starts], first),
+            "n_symbols": totals(SYMBOLS[texts.data], texts.bounds), "n_dup_lines": totals(again & (high > low), line_first),
+            "n_repeat_words": totals(repeated, first)}
