@@ -7,12 +7,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from eventmart.llm.text import mix, texts_of
 
 # Tasks pass their filters on in segments of so many bytes.
 SEGMENT = 1 << 16
+# A filter of fewer keys than this allows has at most a few false positives in a hundred.
+MOST_BITS = 1 << 29
+BITS_PER_KEY = 12
+FUNCTIONS = 3
 
 
 def bits_for(keys: int, per_key: int, most: int) -> int:
@@ -97,3 +104,25 @@ def seen(hashes: DataFrame, bits: int, functions: int, salt: int = 0) -> tuple[n
         part = slice(row.segment * size, (row.segment + 1) * size)
         once[part], twice[part] = np.frombuffer(row.once, np.uint8), np.frombuffer(row.twice, np.uint8)
     return once, twice
+
+
+def filter_of(keys: DataFrame) -> Broadcast:
+    """A filter of the only column of ``keys`` (longs), of at most ``MOST_BITS`` bits, shipped to
+    the tasks. They use it to leave out most rows that a join would drop, before they are moved."""
+    bitmap, _ = seen(keys, bits_for(keys.count(), BITS_PER_KEY, MOST_BITS), FUNCTIONS)
+    return keys.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def may_hold(shipped: Broadcast, hashes: np.ndarray, functions: int = FUNCTIONS, salt: int = 0) -> np.ndarray:
+    """Which hashes a shipped filter lets through."""
+    return contains(shipped.value, positions(hashes, len(shipped.value) * 8, functions, salt))
+
+
+def may_be_in(shipped: Broadcast, key: Column, functions: int = FUNCTIONS, salt: int = 0) -> Column:
+    """Whether a shipped filter lets the long ``key`` through."""
+
+    @F.arrow_udf(BooleanType())
+    def test(column: pa.Array) -> pa.Array:
+        return pa.array(may_hold(shipped, hashes_of(column), functions, salt))
+
+    return test(key)

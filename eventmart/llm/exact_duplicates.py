@@ -20,12 +20,15 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart.llm import bloom
 from eventmart.llm.frames import stored, unused
 from eventmart.session import new_run_dir
 
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Without it, every partition of the state claims megabytes of disk before it holds a row.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -98,7 +101,9 @@ def exact_duplicates(spark: SparkSession, path: str, index: str | None = None, i
     contents = spark.read.parquet(path).select(normalised(F.col(text_column)).alias("content"),
                                                F.col(id_column).cast("long").alias("doc_id"), *_locator())
     contents = contents.withColumn("digest", digest(F.col("content")))
-    mixed = (contents.join(groups.select("digest"), "digest").groupBy("digest")
+    # A Bloom filter of the hits keeps nearly all other texts from being moved.
+    hit = bloom.may_be_in(bloom.filter_of(groups.select(F.xxhash64("digest"))), F.xxhash64("digest"))
+    mixed = (contents.where(hit).groupBy("digest")
              .agg((F.min("content") != F.max("content")).alias("differ")).where("differ").select("digest"))
     mixed = stored(mixed, "mixed-digests")
     judged = prints.join(groups, "digest", "left")

@@ -13,7 +13,8 @@ threshold; linked documents form groups.
    only. The documents which that links need no comparison among themselves; the others are
    then compared with all members outside their own group. So lists of thousands of alike
    documents cost their length, not its square, and no link between groups is lost.
-4. A candidate has to agree on ``least`` coordinates and is confirmed on the full sets.
+4. A candidate has to agree on enough of a longer signature, of which one byte a coordinate is
+   kept, and is confirmed on the full sets.
 
 ``least`` follows from the threshold: the chance that a pair at exactly the threshold agrees on
 fewer coordinates is below ``MISS``.
@@ -26,15 +27,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
+from eventmart.llm import bloom
 from eventmart.llm.frames import connected_components, stored, table, unused
 from eventmart.llm.text import LOWER, Texts, mix, ngram_hashes, span_hashes, texts_of, word_spans
 
-COORDINATES = 40
+# Coordinates under which documents are posted, and all that candidates are compared on.
+COORDINATES = 64
+COMPARED = 96
 MISS = 1e-6
+# Documents of a list that one task compares with so many others at a time.
+BLOCK = 2048
 
 
 def least_matches(coordinates: int, percent: int) -> int:
@@ -69,8 +76,8 @@ def shingle_sets(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketch(words: int, coordinates: int):
-    """Map (id, text) batches to (id, n_shingles, set_a, set_b, signature)."""
-    factors = np.random.default_rng(3).integers(1, 2**63, (2, coordinates), dtype=np.uint64)
+    """Map (id, text) batches to (id, n_shingles, set_a, set_b, signature, bytes)."""
+    factors = np.random.default_rng(3).integers(1, 2**63, (2, COMPARED), dtype=np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,30 +85,32 @@ def _sketch(words: int, coordinates: int):
                 shingles, bounds = shingle_sets(texts, words)
                 sizes = np.diff(bounds)
                 some = sizes > 0
-                signatures = np.zeros((len(texts), coordinates), np.uint32)
+                signatures = np.zeros((len(texts), COMPARED), np.uint32)
                 prints = np.zeros((2, len(texts)), np.uint64)
                 if some.any():
                     at = bounds[:-1][some]
                     prints[0, some] = np.add.reduceat(shingles, at)
                     prints[1, some] = np.add.reduceat(mix(shingles), at)
-                    for k in range(coordinates):
+                    for k in range(COMPARED):
                         values = (shingles * (factors[0, k] | np.uint64(1)) + factors[1, k]) >> np.uint64(32)
                         signatures[some, k] = np.minimum.reduceat(values, at)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.arange(len(texts) + 1, dtype=np.int32) * coordinates),
-                    pa.array(signatures.view(np.int32).reshape(-1)))
+                posted = np.ascontiguousarray(signatures[:, :coordinates]).view(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * coordinates), pa.array(posted.reshape(-1)))
+                low_bytes = pa.array([row.tobytes() for row in signatures.astype(np.uint8)], pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(texts)), pa.array(sizes), *(pa.array(p.view(np.int64)) for p in prints), lists],
-                    ["id", "n_shingles", "set_a", "set_b", "signature"])
+                    [batch.column(0).slice(first, len(texts)), pa.array(sizes), *(pa.array(p.view(np.int64)) for p in prints), lists, low_bytes],
+                    ["id", "n_shingles", "set_a", "set_b", "signature", "bytes"])
 
     return run
 
 
-def _sets(words: int):
-    """Map (id, text) batches to (id, shingles): the sorted 64-bit hashes as bytes."""
+def _sets(words: int, wanted: Broadcast):
+    """Map (id, text) batches to (id, shingles), the sorted 64-bit hashes as bytes, for the ids
+    that the filter ``wanted`` lets through."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(bloom.may_hold(wanted, bloom.hashes_of(batch.column(0)))))
             for first, texts in texts_of(batch.column(1)).slices():
                 shingles, bounds = shingle_sets(texts, words)
                 packed = [shingles[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
@@ -110,11 +119,79 @@ def _sets(words: int):
     return run
 
 
+def _bytes(column: pa.Array) -> np.ndarray:
+    """Signature bytes, one row per document."""
+    return texts_of(column).data.reshape(-1, COMPARED)
+
+
 @F.arrow_udf(IntegerType())
-def matching_coordinates(a: pa.Array, b: pa.Array) -> pa.Array:
-    """On how many coordinates two signatures agree."""
-    left, right = (x.flatten().to_numpy(zero_copy_only=False).reshape(len(x), -1) for x in (a, b))
-    return pa.array((left == right).sum(axis=1), pa.int32())
+def equal_bytes(a: pa.Array, b: pa.Array) -> pa.Array:
+    """On how many coordinates two documents' signature bytes agree."""
+    return pa.array((_bytes(a) == _bytes(b)).sum(axis=1), pa.int32())
+
+
+def _similar_in_lists(percent: int):
+    """Map members and outsiders of lists, sorted by list, to pairs (a, b) of different groups
+    that may be similar. Only whole lists are compared; the last one waits for its next rows."""
+    least = least_matches(COMPARED, percent)
+
+    def pairs(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        ids, groups, sizes = (rows.column(name).to_numpy() for name in ("id", "group", "n_shingles"))
+        other = rows.column("outsider").to_numpy(zero_copy_only=False)
+        signatures = _bytes(rows.column("bytes"))
+        inner, outer = np.flatnonzero(~other), np.flatnonzero(other)
+        found = [np.zeros((0, 2), np.int64)]
+        for x in outer:
+            near = inner[(groups[inner] != groups[x]) & (100 * np.minimum(sizes[inner], sizes[x]) >= percent * np.maximum(sizes[inner], sizes[x]))]
+            near = near[(signatures[near] == signatures[x]).sum(axis=1) >= least]
+            found.append(np.stack([np.minimum(ids[near], ids[x]), np.maximum(ids[near], ids[x])], axis=1))
+        both = np.unique(np.concatenate(found), axis=0)
+        return both[:, 0], both[:, 1]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+
+        def compared(done: pa.RecordBatch) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in pairs(done)], ["a", "b"])
+
+        for batch in batches:
+            if not len(batch):
+                continue
+            lists = batch.column("list").to_numpy()
+            if waiting and waiting[-1].column("list")[-1].as_py() != lists[0]:
+                yield compared(pa.Table.from_batches(waiting).combine_chunks().to_batches()[0])
+                waiting = []
+            starts = np.concatenate([[0], np.flatnonzero(np.diff(lists)) + 1, [len(lists)]])
+            for start, end in zip(starts[:-1], starts[1:]):
+                part = batch.slice(start, end - start)
+                if waiting and end < len(lists):
+                    yield compared(pa.Table.from_batches([*waiting, part]).combine_chunks().to_batches()[0])
+                    waiting = []
+                elif end < len(lists):
+                    yield compared(part)
+                else:
+                    waiting.append(part)
+        if waiting:
+            yield compared(pa.Table.from_batches(waiting).combine_chunks().to_batches()[0])
+
+    return run
+
+
+def _across_groups(members: DataFrame, outsiders: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) that may be similar, of a member and an outsider of the same list in different
+    groups. Both sides have ``at``, ``value``, ``id`` and ``group``. Long lists are compared in
+    blocks, each by a task of its own."""
+    counts = [side.groupBy("at", "value").agg(F.ceil(F.count("*") / BLOCK).alias(name)) for side, name in ((members, "rows"), (outsiders, "columns"))]
+    blocks = counts[0].join(counts[1], ["at", "value"])
+    sides = []
+    for side, outsider, own, others in ((members, False, "rows", "columns"), (outsiders, True, "columns", "rows")):
+        block = F.pmod(F.xxhash64("id"), F.col(own))
+        placed = side.join(blocks, ["at", "value"]).withColumn("other", F.explode(F.sequence(F.lit(0), F.col(others) - 1)))
+        pair = (F.col("other"), block) if outsider else (block, F.col("other"))
+        sides.append(placed.join(compared, "id").select(F.xxhash64("at", "value", *pair).alias("list"), "id", "group", "n_shingles", "bytes",
+                                                        F.lit(outsider).alias("outsider")))
+    return (sides[0].union(sides[1]).repartition("list").sortWithinPartitions("list")
+            .mapInArrow(_similar_in_lists(percent), "a long, b long").distinct())
 
 
 @F.arrow_udf(LongType())
@@ -125,18 +202,16 @@ def common_shingles(a: pa.Array, b: pa.Array) -> pa.Array:
                                         assume_unique=True)) for x, y in pairs], pa.int64())
 
 
-def _confirmed(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, least: int, percent: int) -> DataFrame:
-    """Those of the distinct ``pairs`` (a, b) whose full sets are similar enough."""
-    def side(df: DataFrame, name: str) -> DataFrame:
-        return df.select(*(F.col(c).alias(name if c == "id" else f"{c}_{name}") for c in df.columns))
+def _side(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with ``id`` called ``name`` and the other columns ending in it."""
+    return df.select(*(F.col(c).alias(name if c == "id" else f"{c}_{name}") for c in df.columns))
 
-    small = sketches.select("id", "n_shingles", "signature")
-    alike = (pairs.join(side(small, "a"), "a").join(side(small, "b"), "b")
-             .where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
-             .where(matching_coordinates("signature_a", "signature_b") >= least)
-             .select("a", "b", (F.col("n_shingles_a") + F.col("n_shingles_b")).alias("both")))
-    return (alike.join(side(sets, "a"), "a").join(side(sets, "b"), "b")
-            .select("a", "b", "both", common_shingles("shingles_a", "shingles_b").alias("common"))
+
+def _confirmed(pairs: DataFrame, sizes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of the distinct ``pairs`` (a, b) whose full sets are similar enough."""
+    both = F.col("n_shingles_a") + F.col("n_shingles_b")
+    return (pairs.join(_side(sets.join(sizes, "id"), "a"), "a").join(_side(sets.join(sizes, "id"), "b"), "b")
+            .select("a", "b", both.alias("both"), common_shingles("shingles_a", "shingles_b").alias("common"))
             .where(100 * F.col("common") >= percent * (F.col("both") - F.col("common"))).select("a", "b"))
 
 
@@ -154,10 +229,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     least = least_matches(coordinates, percent)
     sketches = stored(texts.mapInArrow(_sketch(words, coordinates),
-                                       "id long, n_shingles long, set_a long, set_b long, signature array<int>"), "sketches")
+                                       "id long, n_shingles long, set_a long, set_b long, signature array<int>, bytes binary"), "sketches")
     same_set = ["set_a", "set_b", "n_shingles"]
     classes = stored(sketches.where("n_shingles > 0 AND id IS NOT NULL").groupBy(same_set)
-                     .agg(F.min("id").alias("id"), F.first("signature").alias("signature")), "classes")
+                     .agg(F.min("id").alias("id"), F.first("signature").alias("signature"), F.first("bytes").alias("bytes")), "classes")
+    compared = classes.select("id", "n_shingles", "bytes")
 
     # Posting lists: the rarest coordinate-value pairs of each signature, if anyone shares them.
     entries = classes.select("id", F.posexplode("signature").alias("at", "value"))
@@ -174,22 +250,23 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.max(F.struct("weight", (-F.col("id")).alias("id"))).alias("top"), F.count("*").alias("members")).where("members > 1")
     central = central.select("at", "value", (-F.col("top.id")).alias("centre"))
     listed = postings.join(central, ["at", "value"])
-    stars = stored(listed.where("id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
-                   .distinct(), "stars")
-    wanted = stars.select(F.col("a").alias("id")).union(stars.select("b")).distinct()
-    sets = stored(texts.join(wanted, "id").select("id", "text").mapInArrow(_sets(words), "id long, shingles binary"), "sets")
-    links = stored(_confirmed(stars, classes, sets, least, percent), "links")
+    stars = (listed.where("id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
+             .join(_side(compared, "a"), "a").join(_side(compared, "b"), "b")
+             .where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
+             .where(equal_bytes("bytes_a", "bytes_b") >= least_matches(COMPARED, percent)).select("a", "b"))
+    stars = stored(stars, "stars")
+    sets = stored(texts.mapInArrow(_sets(words, bloom.filter_of(postings.select("id").distinct())), "id long, shingles binary"), "sets")
+    sizes = classes.select("id", "n_shingles")
+    links = stored(_confirmed(stars, sizes, sets, percent), "links")
 
     # What a centre did not link is compared with all members of other groups.
     grouped = connected_components(links)
     labelled = stored(listed.join(grouped, "id", "left").select(
         "at", "value", "id", "centre", F.coalesce("component", "id").alias("group")), "labelled")
     hubs = grouped.select(F.col("id").alias("centre"), F.col("component").alias("hub"))
-    outside = (labelled.join(hubs, "centre", "left").where(F.col("group") != F.coalesce("hub", "centre"))
-               .select("at", "value", F.col("id").alias("other"), F.col("group").alias("other_group")))
-    rest = (labelled.where("id != centre").join(outside, ["at", "value"]).where("group != other_group")
-            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
-    links = links.union(_confirmed(rest, classes, sets, least, percent))
+    outside = labelled.join(hubs, "centre", "left").where(F.col("group") != F.coalesce("hub", "centre")).select("at", "value", "id", "group")
+    rest = _across_groups(labelled.where("id != centre").select("at", "value", "id", "group"), outside, compared, percent)
+    links = links.union(_confirmed(rest, sizes, sets, percent))
 
     groups = connected_components(links)
     members = classes.join(groups, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))

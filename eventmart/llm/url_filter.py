@@ -17,10 +17,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from eventmart.llm import bloom
 from eventmart.llm.frames import stored, table
@@ -50,17 +48,6 @@ class Cascade:
         return listed
 
 
-def _let_through(shipped: Broadcast, depth: int) -> Column:
-    """Whether the filter of this depth holds the column ``hash``."""
-
-    @F.arrow_udf(BooleanType())
-    def test(column: pa.Array) -> pa.Array:
-        at = bloom.positions(bloom.hashes_of(column), len(shipped.value) * 8, FUNCTIONS, depth)
-        return pa.array(bloom.contains(shipped.value, at))
-
-    return test("hash")
-
-
 def build_cascade(listed: DataFrame, others: DataFrame) -> Cascade:
     """Tell the hashes ``listed`` from ``others``: frames of one column ``hash``, without a hash
     in common. Both may be large; only the filters come to the driver."""
@@ -74,7 +61,8 @@ def build_cascade(listed: DataFrame, others: DataFrame) -> Cascade:
         per_key = 4 if depth else 4 + round(1.44 * max(0.0, math.log2(max(rest.count(), 1) / max(keys, 1))))
         bitmap, _ = bloom.seen(encoded, bloom.bits_for(keys, per_key, MOST_BITS), FUNCTIONS, depth)
         levels.append(bitmap)
-        mistaken = stored(rest.where(_let_through(rest.sparkSession.sparkContext.broadcast(bitmap), depth)), "let-through")
+        shipped = rest.sparkSession.sparkContext.broadcast(bitmap)
+        mistaken = stored(rest.where(bloom.may_be_in(shipped, F.col("hash"), FUNCTIONS, depth)), "let-through")
         if mistaken.isEmpty():
             return Cascade(levels)
         encoded, rest = mistaken, encoded
