@@ -10,11 +10,10 @@ threshold; linked documents form groups.
    share one of the ``k - least + 1`` rarest pairs of either: only that prefix is posted. Pairs
    held by many documents, such as those of a common passage, come last and are skipped.
 3. Within a posting list, every document is first compared with the list's most central one
-   only. The documents which that links need no comparison among themselves; the others are
-   then compared with all members outside their own group. So lists of thousands of alike
-   documents cost their length, not its square, and no link between groups is lost.
-4. A candidate has to agree on enough of a longer signature, of which one byte a coordinate is
-   kept, and is confirmed on the full sets.
+   only. It has to agree on ``least`` coordinates and is confirmed on the full sets. Documents
+   which that links need no comparison among themselves; the others are then compared, on their
+   full sets, with all that have the same central document and lie in another group. So lists of
+   thousands of alike documents cost their length, and no link between groups is lost.
 
 ``least`` follows from the threshold: the chance that a pair at exactly the threshold agrees on
 fewer coordinates is below ``MISS``.
@@ -36,12 +35,10 @@ from eventmart.llm import bloom
 from eventmart.llm.frames import connected_components, stored, table, unused
 from eventmart.llm.text import LOWER, Texts, mix, ngram_hashes, span_hashes, texts_of, word_spans
 
-# Coordinates under which documents are posted, and all that candidates are compared on.
 COORDINATES = 64
-COMPARED = 96
 MISS = 1e-6
 # Documents of a list that one task compares with so many others at a time.
-BLOCK = 2048
+BLOCK = 1024
 
 
 def least_matches(coordinates: int, percent: int) -> int:
@@ -76,8 +73,8 @@ def shingle_sets(texts: Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sketch(words: int, coordinates: int):
-    """Map (id, text) batches to (id, n_shingles, set_a, set_b, signature, bytes)."""
-    factors = np.random.default_rng(3).integers(1, 2**63, (2, COMPARED), dtype=np.uint64)
+    """Map (id, text) batches to (id, n_shingles, set_a, set_b, signature)."""
+    factors = np.random.default_rng(3).integers(1, 2**63, (2, coordinates), dtype=np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,21 +82,19 @@ def _sketch(words: int, coordinates: int):
                 shingles, bounds = shingle_sets(texts, words)
                 sizes = np.diff(bounds)
                 some = sizes > 0
-                signatures = np.zeros((len(texts), COMPARED), np.uint32)
+                signatures = np.zeros((len(texts), coordinates), np.uint32)
                 prints = np.zeros((2, len(texts)), np.uint64)
                 if some.any():
                     at = bounds[:-1][some]
                     prints[0, some] = np.add.reduceat(shingles, at)
                     prints[1, some] = np.add.reduceat(mix(shingles), at)
-                    for k in range(COMPARED):
+                    for k in range(coordinates):
                         values = (shingles * (factors[0, k] | np.uint64(1)) + factors[1, k]) >> np.uint64(32)
                         signatures[some, k] = np.minimum.reduceat(values, at)
-                posted = np.ascontiguousarray(signatures[:, :coordinates]).view(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * coordinates), pa.array(posted.reshape(-1)))
-                low_bytes = pa.array([row.tobytes() for row in signatures.astype(np.uint8)], pa.binary())
+                lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * coordinates), pa.array(signatures.view(np.int32).reshape(-1)))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, len(texts)), pa.array(sizes), *(pa.array(p.view(np.int64)) for p in prints), lists, low_bytes],
-                    ["id", "n_shingles", "set_a", "set_b", "signature", "bytes"])
+                    [batch.column(0).slice(first, len(texts)), pa.array(sizes), *(pa.array(p.view(np.int64)) for p in prints), lists],
+                    ["id", "n_shingles", "set_a", "set_b", "signature"])
 
     return run
 
@@ -119,33 +114,33 @@ def _sets(words: int, wanted: Broadcast):
     return run
 
 
-def _bytes(column: pa.Array) -> np.ndarray:
-    """Signature bytes, one row per document."""
-    return texts_of(column).data.reshape(-1, COMPARED)
-
-
 @F.arrow_udf(IntegerType())
-def equal_bytes(a: pa.Array, b: pa.Array) -> pa.Array:
-    """On how many coordinates two documents' signature bytes agree."""
-    return pa.array((_bytes(a) == _bytes(b)).sum(axis=1), pa.int32())
+def equal_coordinates(a: pa.Array, b: pa.Array) -> pa.Array:
+    """On how many coordinates two signatures agree."""
+    left, right = (x.flatten().to_numpy(zero_copy_only=False).reshape(len(x), -1) for x in (a, b))
+    return pa.array((left == right).sum(axis=1), pa.int32())
 
 
-def _similar_in_lists(percent: int):
-    """Map members and outsiders of lists, sorted by list, to pairs (a, b) of different groups
-    that may be similar. Only whole lists are compared; the last one waits for its next rows."""
-    least = least_matches(COMPARED, percent)
+def _linked_in_lists(percent: int):
+    """Map members and outsiders of lists, sorted by list, to similar pairs (a, b) of different
+    groups. Only whole lists are compared; the last one waits for its next rows."""
 
     def pairs(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        ids, groups, sizes = (rows.column(name).to_numpy() for name in ("id", "group", "n_shingles"))
+        ids, groups = (rows.column(name).to_numpy() for name in ("id", "group"))
         other = rows.column("outsider").to_numpy(zero_copy_only=False)
-        signatures = _bytes(rows.column("bytes"))
-        inner, outer = np.flatnonzero(~other), np.flatnonzero(other)
+        sets = texts_of(rows.column("shingles"))
+        starts, sizes = sets.bounds[:-1] // 8, np.diff(sets.bounds) // 8
+        _, codes = np.unique(sets.data.view(np.uint64), return_inverse=True)
+        own = np.zeros(codes.max() + 1, np.int32)
         found = [np.zeros((0, 2), np.int64)]
-        for x in outer:
-            near = inner[(groups[inner] != groups[x]) & (100 * np.minimum(sizes[inner], sizes[x]) >= percent * np.maximum(sizes[inner], sizes[x]))]
-            near = near[(signatures[near] == signatures[x]).sum(axis=1) >= least]
+        for x in np.flatnonzero(other):
+            mine = codes[starts[x]:starts[x] + sizes[x]]
+            own[mine] = 1
+            common = np.add.reduceat(own[codes], starts)
+            own[mine] = 0
+            near = np.flatnonzero(~other & (groups != groups[x]) & (100 * common >= percent * (sizes + sizes[x] - common)))
             found.append(np.stack([np.minimum(ids[near], ids[x]), np.maximum(ids[near], ids[x])], axis=1))
-        both = np.unique(np.concatenate(found), axis=0)
+        both = np.concatenate(found)
         return both[:, 0], both[:, 1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,21 +172,20 @@ def _similar_in_lists(percent: int):
     return run
 
 
-def _across_groups(members: DataFrame, outsiders: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that may be similar, of a member and an outsider of the same list in different
-    groups. Both sides have ``at``, ``value``, ``id`` and ``group``. Long lists are compared in
-    blocks, each by a task of its own."""
-    counts = [side.groupBy("at", "value").agg(F.ceil(F.count("*") / BLOCK).alias(name)) for side, name in ((members, "rows"), (outsiders, "columns"))]
-    blocks = counts[0].join(counts[1], ["at", "value"])
-    sides = []
-    for side, outsider, own, others in ((members, False, "rows", "columns"), (outsiders, True, "columns", "rows")):
-        block = F.pmod(F.xxhash64("id"), F.col(own))
-        placed = side.join(blocks, ["at", "value"]).withColumn("other", F.explode(F.sequence(F.lit(0), F.col(others) - 1)))
-        pair = (F.col("other"), block) if outsider else (block, F.col("other"))
-        sides.append(placed.join(compared, "id").select(F.xxhash64("at", "value", *pair).alias("list"), "id", "group", "n_shingles", "bytes",
-                                                        F.lit(outsider).alias("outsider")))
-    return (sides[0].union(sides[1]).repartition("list").sortWithinPartitions("list")
-            .mapInArrow(_similar_in_lists(percent), "a long, b long").distinct())
+def _linked_across_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between an outsider and any member of the same list in another group.
+    ``members`` has ``centre``, which names the list, ``id``, ``group`` and ``outsider``. Long lists
+    are compared in blocks, each by a task of its own."""
+    blocks = (members.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).alias("rows"), F.ceil(F.sum(F.col("outsider").cast("int")) / BLOCK).alias("columns"))
+              .where("columns > 0"))
+    placed = members.join(blocks, "centre")
+    block = F.xxhash64("id")
+    inner = placed.select("id", "group", "centre", F.pmod(block, "rows").alias("row"), F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"),
+                          F.lit(False).alias("outsider"))
+    outer = placed.where("outsider").select("id", "group", "centre", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"),
+                                            F.pmod(block, "columns").alias("column"), "outsider")
+    return (inner.union(outer).join(sets, "id").select(F.xxhash64("centre", "row", "column").alias("list"), "id", "group", "shingles", "outsider")
+            .repartition("list").sortWithinPartitions("list").mapInArrow(_linked_in_lists(percent), "a long, b long"))
 
 
 @F.arrow_udf(LongType())
@@ -229,11 +223,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
     least = least_matches(coordinates, percent)
     sketches = stored(texts.mapInArrow(_sketch(words, coordinates),
-                                       "id long, n_shingles long, set_a long, set_b long, signature array<int>, bytes binary"), "sketches")
+                                       "id long, n_shingles long, set_a long, set_b long, signature array<int>"), "sketches")
     same_set = ["set_a", "set_b", "n_shingles"]
     classes = stored(sketches.where("n_shingles > 0 AND id IS NOT NULL").groupBy(same_set)
-                     .agg(F.min("id").alias("id"), F.first("signature").alias("signature"), F.first("bytes").alias("bytes")), "classes")
-    compared = classes.select("id", "n_shingles", "bytes")
+                     .agg(F.min("id").alias("id"), F.first("signature").alias("signature")), "classes")
+    compared = classes.select("id", "n_shingles", "signature")
 
     # Posting lists: the rarest coordinate-value pairs of each signature, if anyone shares them.
     entries = classes.select("id", F.posexplode("signature").alias("at", "value"))
@@ -253,7 +247,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     stars = (listed.where("id != centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
              .join(_side(compared, "a"), "a").join(_side(compared, "b"), "b")
              .where(100 * F.least("n_shingles_a", "n_shingles_b") >= percent * F.greatest("n_shingles_a", "n_shingles_b"))
-             .where(equal_bytes("bytes_a", "bytes_b") >= least_matches(COMPARED, percent)).select("a", "b"))
+             .where(equal_coordinates("signature_a", "signature_b") >= least).select("a", "b"))
     stars = stored(stars, "stars")
     sets = stored(texts.mapInArrow(_sets(words, bloom.filter_of(postings.select("id").distinct())), "id long, shingles binary"), "sets")
     sizes = classes.select("id", "n_shingles")
@@ -261,12 +255,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     # What a centre did not link is compared with all members of other groups.
     grouped = connected_components(links)
-    labelled = stored(listed.join(grouped, "id", "left").select(
-        "at", "value", "id", "centre", F.coalesce("component", "id").alias("group")), "labelled")
     hubs = grouped.select(F.col("id").alias("centre"), F.col("component").alias("hub"))
-    outside = labelled.join(hubs, "centre", "left").where(F.col("group") != F.coalesce("hub", "centre")).select("at", "value", "id", "group")
-    rest = _across_groups(labelled.where("id != centre").select("at", "value", "id", "group"), outside, compared, percent)
-    links = links.union(_confirmed(rest, sizes, sets, percent))
+    group = F.coalesce("component", "id")
+    members = (listed.select("id", "centre").distinct().join(grouped, "id", "left").join(hubs, "centre", "left")
+               .select("id", "centre", group.alias("group"), (group != F.coalesce("hub", "centre")).alias("outsider")).where("id != centre"))
+    links = links.union(_linked_across_groups(stored(members, "members"), sets, percent))
 
     groups = connected_components(links)
     members = classes.join(groups, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))
