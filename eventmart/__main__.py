@@ -19,7 +19,6 @@ import argparse
 import sys
 
 from eventmart.plans import lake, layers, models, reports, topic
-from eventmart.plans.common import SNAPSHOT_AS_OF
 from eventmart.session import build_session
 from eventmart.streaming import ingest
 
@@ -41,7 +40,7 @@ def parser() -> argparse.ArgumentParser:
     r = sub.add_parser("refresh", help="gated layered refresh; prints the check report")
     r.add_argument("--root", required=True)
     r.add_argument("--out")
-    r.add_argument("--as-of", default=SNAPSHOT_AS_OF)
+    r.add_argument("--as-of", required=True, help="UTC time of the snapshots, such as 2026-04-01 00:00:00")
     c = sub.add_parser("checks", help="all declared checks without gating")
     c.add_argument("--root", required=True)
     f = sub.add_parser("facts", help="one incremental load of both fact tables")

@@ -14,7 +14,7 @@ HOUR_MS = 3_600_000
 
 # Money is rounded to cents as an exact decimal before summing, so totals do not depend on
 # row order the way float sums do; results leave as double.
-MONEY = "decimal(18,2)"
+MONEY = "decimal(28,2)"
 MONEY_SUM = "decimal(38,2)"
 
 

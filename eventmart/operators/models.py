@@ -13,7 +13,6 @@ Features are built with DataFrame aggregations; estimators are Spark ML's distri
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -25,9 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventmart.functions.columns import cents
+from eventmart.operators.components import absorbed
 from eventmart.operators.ordered import neighbour_value, with_time_bucket
 from eventmart.operators.staging import earliest
 from eventmart.schema import ADD_TO_CART, PURCHASE, VIEW_ITEM
+from eventmart.sources.lake import stored
 from eventmart.session import shared_dir
 
 FIRST_EVENTS = 3
@@ -196,69 +197,54 @@ def segment_users(staged: DataFrame, k: int = 4, seed: int = 5) -> DataFrame:
 # ---------------------------------------------------------------- channel attribution
 
 START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"
-MAX_CHANNELS = 1_000
 
 
 def user_paths(staged: DataFrame) -> DataFrame:
     """Transitions of users' journeys: start -> source of each session in time order -> conversion
     or null. Output: from_state, to_state, transitions.
 
-    A user converts when any of their sessions has a purchase. Sessions are ordered within a
-    user with the bucketed helpers, so a hot account is spread over its hours.
+    A journey ends with a session that has a purchase, and the next session starts a new one.
+    Each further purchase of a session is a journey of that session alone, so conversions are
+    purchases. Sessions after the last purchase end in null. Sessions are ordered within a user
+    with the bucketed helpers, so a hot account is spread over its hours.
     """
     sessions = (staged.filter(F.col("user_id").isNotNull()).groupBy("user_id", "session_id").agg(
-        earliest(["utm_source"]).alias("_first"),
-        F.max((F.col("event_name") == PURCHASE).cast("int")).alias("_bought"))
+        earliest(["utm_source"]).alias("_first"), F.count_if(_is(PURCHASE)).alias("_bought"))
         .select("user_id", "session_id", F.col("_first.event_time").alias("start"),
-                F.coalesce(F.col("_first.utm_source"), F.lit("(none)")).alias("source"), "_bought"))
-    converted = sessions.groupBy("user_id").agg(F.max("_bought").alias("_converted"))
+                F.struct(F.coalesce(F.col("_first.utm_source"), F.lit("(none)")).alias("source"), "_bought").alias("_session")))
     bucketed = with_time_bucket(sessions, "start")
     order = ["start", "session_id"]
-    steps = neighbour_value(bucketed, "user_id", order, "source", "_prev", step=-1, default=F.lit(START))
-    steps = neighbour_value(steps, "user_id", order, "source", "_next", step=1)
-    steps = steps.join(converted, "user_id")
-    ends = F.when(F.col("_converted") == 1, F.lit(CONVERSION)).otherwise(F.lit(NULL))
-    edges = steps.select(F.col("_prev").alias("from_state"), F.col("source").alias("to_state")).unionByName(
-        steps.filter(F.col("_next").isNull()).select(F.col("source").alias("from_state"), ends.alias("to_state")))
-    return edges.groupBy("from_state", "to_state").agg(F.count("*").alias("transitions"))
-
-
-def _conversion_probability(edges: list, removed: str | None) -> float:
-    states = sorted({e[0] for e in edges} | {e[1] for e in edges} - {CONVERSION, NULL})
-    index = {s: i for i, s in enumerate(states)}
-    out_total: dict = {}
-    for f, _, n in edges:
-        out_total[f] = out_total.get(f, 0) + n
-    a = np.eye(len(states))
-    b = np.zeros(len(states))
-    for f, t, n in edges:
-        if f == removed:
-            continue
-        share = n / out_total[f]
-        if t == CONVERSION:
-            b[index[f]] += share
-        elif t in index and t != removed:
-            a[index[f], index[t]] -= share
-    solution = np.linalg.lstsq(a, b, rcond=None)[0]
-    return float(solution[index[START]]) if START in index else 0.0
+    steps = neighbour_value(bucketed, "user_id", order, "_session", "_prev", step=-1)
+    steps = neighbour_value(steps, "user_id", order, "_session", "_next", step=1)
+    bought, source = F.col("_session._bought"), F.col("_session.source")
+    follows = F.when(F.col("_prev._bought") == 0, F.col("_prev.source")).otherwise(F.lit(START))
+    one = F.lit(1).cast("long")
+    edges = F.array(
+        F.struct(follows.alias("from_state"), source.alias("to_state"), one.alias("n")),
+        F.struct(F.lit(START).alias("from_state"), source.alias("to_state"), (bought - 1).alias("n")),
+        F.struct(source.alias("from_state"), F.lit(CONVERSION).alias("to_state"), bought.alias("n")),
+        F.struct(source.alias("from_state"), F.lit(NULL).alias("to_state"), F.when((bought == 0) & F.col("_next").isNull(), one).alias("n")))
+    return (steps.select(F.inline(edges)).where("n > 0").groupBy("from_state", "to_state").agg(F.sum("n").alias("transitions")))
 
 
 def channel_removal(staged: DataFrame) -> DataFrame:
     """Removal effect of each traffic source and the purchases credited to it.
 
-    The transition table has one row per observed state pair, bounded by the number of
-    sources squared; it is size-checked, brought to the driver and solved once per source.
-    Output: source, removal_effect, attributed_conversions.
+    The removal effect is the share of conversions lost when every journey through the source
+    ends there. The chains without each source are followed together, with the source left out
+    as a key. Output: source, removal_effect, attributed_conversions.
     """
-    spark = staged.sparkSession
-    rows = user_paths(staged).limit(MAX_CHANNELS * MAX_CHANNELS + 1).collect()
-    if len(rows) > MAX_CHANNELS * MAX_CHANNELS:
-        raise ValueError("too many traffic sources for a Markov attribution")
-    edges = [(r.from_state, r.to_state, r.transitions) for r in rows]
-    conversions = sum(n for _, t, n in edges if t == CONVERSION)
-    base = _conversion_probability(edges, None)
-    channels = sorted({e[0] for e in edges} - {START})
-    effects = {c: (1.0 - _conversion_probability(edges, c) / base) if base > 0 else 0.0 for c in channels}
-    total = sum(effects.values())
-    out = [(c, effects[c], conversions * effects[c] / total if total > 0 else 0.0) for c in channels]
-    return spark.createDataFrame(out, "source string, removal_effect double, attributed_conversions double")
+    paths = stored(user_paths(staged), "user-paths")
+    totals = paths.groupBy("from_state").agg(F.sum("transitions").alias("_all"))
+    shares = paths.join(totals, "from_state").where(F.col("to_state") != NULL).select(
+        "from_state", "to_state", (F.col("transitions") / F.col("_all")).alias("share"))
+    sources = totals.where(F.col("from_state") != START).select(F.col("from_state").alias("removed"))
+    kept = sources.union(sources.sparkSession.sql("SELECT ''")).join(
+        shares, (F.col("removed") != F.col("from_state")) & (F.col("removed") != F.col("to_state")))
+    chances = absorbed(kept, CONVERSION, keys=("removed",)).where(F.col("from_state") == START).select("removed", "chance")
+    base = F.lit(chances.where("removed = ''").agg(F.max("chance")).first()[0] or 0.0)
+    effects = sources.join(chances, "removed", "left").select(
+        F.col("removed").alias("source"), F.when(base > 0, 1.0 - F.coalesce("chance", F.lit(0.0)) / base).otherwise(0.0).alias("removal_effect"))
+    total = effects.agg(F.sum("removal_effect")).first()[0] or 0.0
+    conversions = paths.where(F.col("to_state") == CONVERSION).agg(F.sum("transitions")).first()[0] or 0
+    return effects.withColumn("attributed_conversions", F.col("removal_effect") * (conversions / total if total else 0.0))

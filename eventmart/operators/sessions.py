@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.columns import MONEY, cents, line_value, seconds_between
+from eventmart.operators.components import absorbed
 from eventmart.operators.funnel import count_funnel, funnel_by_session_source
 from eventmart.operators.ordered import neighbour_value, running_total, seen_before, with_time_bucket
 from eventmart.operators.staging import earliest
@@ -179,42 +179,18 @@ def repeat_purchasers(staged: DataFrame) -> DataFrame:
             .filter(F.col("purchase_sessions") >= 2))
 
 
-# The absorbing states of the step chain.
-ABSORBING = {PURCHASE: 1.0, DROP: 0.0}
-MAX_STATES = 1_000
-
-
 def absorption_probability(matrix: DataFrame) -> DataFrame:
     """Probability that a session at each step reaches a purchase before dropping.
 
     Reads the transition matrix as a Markov chain whose states are step names plus 'drop',
-    with 'purchase' and 'drop' absorbing. The matrix has one row per observed step pair, so it
-    is bounded by the number of distinct steps squared, whatever the event volume; it is
-    bounded by ``MAX_STATES`` squared rows when it is brought to the driver and solved as one
-    small linear system. States that cannot reach a purchase get 0.
+    with 'purchase' and 'drop' absorbing. States that cannot reach a purchase get 0.
     """
-    spark = matrix.sparkSession
-    edges = matrix.select("from_event", "to_event", "share").limit(MAX_STATES * MAX_STATES + 1).collect()
-    if len(edges) > MAX_STATES * MAX_STATES:
-        raise ValueError(f"more than {MAX_STATES} steps; the transition matrix is not a small table")
-    transient = sorted({r.from_event for r in edges} - set(ABSORBING))
-    index = {s: i for i, s in enumerate(transient)}
-    n = len(transient)
-    a = np.eye(n)
-    b = np.zeros(n)
-    for r in edges:
-        if r.from_event not in index:
-            continue
-        i = index[r.from_event]
-        if r.to_event in index:
-            a[i, index[r.to_event]] -= r.share
-        else:
-            b[i] += r.share * ABSORBING.get(r.to_event, 0.0)
-    # States with no path to an absorbing state make the system singular; least squares with
-    # those rows pinned to 0 keeps the solution exact for every other state.
-    solution = np.linalg.lstsq(a, b, rcond=None)[0] if n else b
-    rows = [(s, float(min(max(solution[index[s]], 0.0), 1.0))) for s in transient]
-    return spark.createDataFrame(rows, "from_event string, p_purchase double")
+    open_steps = matrix.where(~F.col("from_event").isin(PURCHASE, DROP))
+    chain = open_steps.where(F.col("to_event") != DROP).select(
+        F.col("from_event").alias("from_state"), F.col("to_event").alias("to_state"), "share")
+    reached = absorbed(chain, PURCHASE).withColumnRenamed("from_state", "from_event")
+    return open_steps.select("from_event").distinct().join(reached, "from_event", "left").select(
+        "from_event", F.least(F.coalesce("chance", F.lit(0.0)), F.lit(1.0)).alias("p_purchase"))
 
 
 def sampled_sessions(staged: DataFrame, fraction: float = 0.1, seed: int = 7) -> DataFrame:

@@ -210,7 +210,8 @@ def refresh(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF, gated:
 
     Returns the check report of every check that ran. With ``gated``, a layer with a failing
     error check is the last one built; warnings never stop the refresh. Tables already written
-    stay. The report rows are one per declared check, so collecting them is bounded.
+    stay. A warehouse folder ``out`` that already has dimensions or facts keeps their history:
+    snapshots merge into its own versions, and only facts above its marks are added. The report rows are one per declared check, so collecting them is bounded.
     """
     prepare_session(spark)
     out = out or new_run_dir(spark, "refresh")
@@ -226,13 +227,15 @@ def refresh(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF, gated:
     tables["stg_total_revenue"] = publish(staged_revenue(spark, root), f"{out}/stg_total_revenue")
     if not run_checks(quality.STAGING_CHECKS):
         stg = tables["stg_clickstream"]
-        tables["dim_user"] = publish(snapshot_users(read_user_history(spark, root), stg, as_of),
+        users = read_current(spark, f"{out}/dim_user")
+        products = read_current(spark, f"{out}/dim_products")
+        tables["dim_user"] = publish(snapshot_users(users if users is not None else read_user_history(spark, root), stg, as_of),
                                      f"{out}/dim_user")
-        tables["dim_products"] = publish(snapshot_products(read_product_history(spark, root), stg, as_of),
+        tables["dim_products"] = publish(snapshot_products(products if products is not None else read_product_history(spark, root), stg, as_of),
                                          f"{out}/dim_products")
         if not run_checks(quality.DIMENSION_CHECKS):
-            tables["fact_events"] = publish(refresh_facts(None, event_facts(stg)), f"{out}/fact_events")
-            tables["fact_purchases"] = publish(refresh_facts(None, purchase_facts(stg)), f"{out}/fact_purchases")
+            tables["fact_events"] = publish(refresh_facts(read_current(spark, f"{out}/fact_events"), event_facts(stg)), f"{out}/fact_events")
+            tables["fact_purchases"] = publish(refresh_facts(read_current(spark, f"{out}/fact_purchases"), purchase_facts(stg)), f"{out}/fact_purchases")
             tables["mart_conversion_funnel"] = publish(
                 conversion_funnel(tables["fact_events"], tables["dim_user"]), f"{out}/mart_conversion_funnel")
             run_checks(quality.MART_CHECKS)

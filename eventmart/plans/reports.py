@@ -7,11 +7,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.operators import funnel, history, reports, revenue, sessions
+from eventmart.operators import funnel, history, identity, reports, revenue, sessions
 from eventmart.operators.history import user_version_churn as _churn
 from eventmart.operators.staging import stage_events
 from eventmart.plans.common import delivered, staged_events, staged_revenue, user_dimension
-from eventmart.sources.tables import read_product_history
+from eventmart.sources.tables import read_product_history, read_user_history
 
 
 # ---------------------------------------------------------------- funnels
@@ -255,3 +255,8 @@ def latest_users(spark: SparkSession, root: str) -> DataFrame:
 def latest_products(spark: SparkSession, root: str) -> DataFrame:
     """Each product's category and price from its newest staged event: the source of a product snapshot."""
     return history.latest_products(staged_events(spark, root))
+
+
+def identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts grouped by shared clients, over staged events and all user versions."""
+    return identity.identity_groups(staged_events(spark, root), read_user_history(spark, root))

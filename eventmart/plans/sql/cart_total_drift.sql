@@ -1,8 +1,8 @@
 -- uses: stg
 SELECT event_id, session_id, CAST(reported AS DOUBLE) AS reported, CAST(recomputed AS DOUBLE) AS recomputed
-FROM (SELECT event_id, session_id, CAST(cart_total AS DECIMAL(18,2)) AS reported,
+FROM (SELECT event_id, session_id, CAST(cart_total AS DECIMAL(28,2)) AS reported,
              SUM(CASE WHEN event_name = 'add_to_cart'
-                      THEN COALESCE(CAST(CAST(price AS DOUBLE) * quantity AS DECIMAL(18,2)), 0) ELSE 0 END)
+                      THEN COALESCE(CAST(CAST(price AS DOUBLE) * quantity AS DECIMAL(28,2)), 0) ELSE 0 END)
                  OVER (PARTITION BY session_id ORDER BY event_time, event_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS recomputed
       FROM stg) t
 WHERE reported IS DISTINCT FROM recomputed

@@ -1,5 +1,5 @@
 WITH windows AS (
-    SELECT make_timestamp((event_timestamp // 60000) * 60000000) AS window_start, CAST(cart_total AS DECIMAL(18,2)) AS amount
+    SELECT make_timestamp((event_timestamp // 60000) * 60000000) AS window_start, CAST(cart_total AS DECIMAL(28,2)) AS amount
     FROM clickstream WHERE user_id IS NOT NULL AND cart_total IS NOT NULL AND event_name = 'purchase'),
 hourly AS (SELECT date_trunc('hour', window_start) AS hour, SUM(amount) AS revenue FROM windows GROUP BY 1),
 grid AS (SELECT unnest(generate_series(MIN(hour), MAX(hour), INTERVAL 1 HOUR)) AS hour FROM hourly),

@@ -66,9 +66,13 @@ def framed(df: DataFrame, value: str = "kafka_value") -> DataFrame:
     ``_type_<field>`` column with the JSON type of each event field."""
     v = F.col(value)
     long_enough = F.octet_length(v) >= HEADER_BYTES
-    body = F.substring(v, HEADER_BYTES + 1, 1 << 30)
-    text_ok = F.is_valid_utf8(body)
-    parsed = F.when(long_enough & text_ok, F.try_parse_json(body.cast("string")))
+    body = F.substr(v, F.lit(HEADER_BYTES + 1))
+    text = body.cast("string")
+    # The parser stops after the first value. Text after it breaks at least one of these frames,
+    # which close with different brackets.
+    whole = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit("}"))).isNotNull())
+    parsed = F.when(long_enough & F.is_valid_utf8(body), F.when(whole, F.try_parse_json(text)))
     with_body = df.withColumns({
         "_marker_ok": long_enough & (F.hex(F.substring(v, 1, 1)) == FORMAT_MARKER),
         "_schema_id": F.when(long_enough, F.conv(F.hex(F.substring(v, 2, 4)), 16, 10).cast("long")),
@@ -164,7 +168,7 @@ def decode_avro_body(records: DataFrame, avro_schema_json: str) -> DataFrame:
     """Decode Avro bodies of framed records with ``from_avro`` (needs the spark-avro package)."""
     from pyspark.sql.avro.functions import from_avro
 
-    body = F.substring(F.col("kafka_value"), HEADER_BYTES + 1, 1 << 30)
+    body = F.substr(F.col("kafka_value"), F.lit(HEADER_BYTES + 1))
     return records.select("kafka_partition", "kafka_offset", "kafka_ts",
                           from_avro(body, avro_schema_json).alias("event")).select(
         "kafka_partition", "kafka_offset", "kafka_ts", "event.*")

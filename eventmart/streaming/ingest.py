@@ -159,14 +159,14 @@ def start_ingest(events: DataFrame, paths: IngestPaths, trigger: dict | None = N
 def start_topic_ingest(records: DataFrame, paths: IngestPaths, trigger: dict | None = None,
                        max_records_per_file: int = FILE_ROLL_RECORDS) -> list[StreamingQuery]:
     """Decode a stream of framed topic records: rejects with their reason, then events routed
-    as in ``start_ingest`` (without revenue)."""
+    as in ``start_ingest``, revenue windows included."""
     trigger = trigger or {"processingTime": "1 minute"}
     routed = route_records(records)
     rejects = routed.filter(F.col("reason").isNotNull()).select(*records.columns, "reason")
     decoded = routed.filter(F.col("reason").isNull())
     return [
         _file_sink(rejects, paths.rejects, paths.checkpoint("rejects"), trigger, None, max_records_per_file),
-        *start_ingest(decoded, paths, trigger, max_records_per_file, revenue=False),
+        *start_ingest(decoded, paths, trigger, max_records_per_file),
     ]
 
 

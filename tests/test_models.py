@@ -49,11 +49,11 @@ def _python_removal_effects(staged_rows):
         key = (r.user_id, r.session_id)
         first = sessions.get(key)
         if first is None or (r.event_time, r.event_id) < first[0]:
-            bought = first[2] if first else False
+            bought = first[2] if first else 0
             sessions[key] = ((r.event_time, r.event_id), r.utm_source if r.utm_source is not None else "(none)", bought)
         if r.event_name == "purchase":
             t, s, _ = sessions[key]
-            sessions[key] = (t, s, True)
+            sessions[key] = (t, s, sessions[key][2] + 1)
     journeys = defaultdict(list)
     for (user, sid), (t, source, bought) in sessions.items():
         journeys[user].append((t[0], sid, source, bought))
@@ -61,10 +61,14 @@ def _python_removal_effects(staged_rows):
     for steps in journeys.values():
         steps.sort()
         prev = "(start)"
-        for _, _, source, _ in steps:
+        for _, _, source, bought in steps:
             edges[(prev, source)] += 1
-            prev = source
-        edges[(prev, "(conversion)" if any(b for *_, b in steps) else "(null)")] += 1
+            if bought:
+                edges[(source, "(conversion)")] += bought
+                edges[("(start)", source)] += bought - 1
+            prev = "(start)" if bought else source
+        if prev != "(start)":
+            edges[(prev, "(null)")] += 1
 
     def p_conv(removed):
         out = defaultdict(int)
@@ -89,7 +93,10 @@ def _python_removal_effects(staged_rows):
 def test_markov_attribution_matches_python(spark):
     root = data_root("sf0.001")
     got = {r.source: r for r in jobs.channel_attribution_markov(spark, root).collect()}
-    want = _python_removal_effects(layers.stage_clickstream(spark, root).collect())
+    staged = layers.stage_clickstream(spark, root)
+    want = _python_removal_effects(staged.collect())
+    purchases = staged.where("event_name = 'purchase' AND user_id IS NOT NULL").count()
+    assert abs(sum(r.attributed_conversions for r in got.values()) - purchases) < 1e-6
     assert set(got) == set(want)
     for source, effect in want.items():
         assert abs(got[source].removal_effect - effect) < 1e-6
