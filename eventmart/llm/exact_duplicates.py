@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.llm import bloom
-from eventmart.llm.frames import stored, unused
+from eventmart.llm.frames import unused
 from eventmart.session import new_run_dir
+from eventmart.sources.lake import stored
 
 STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

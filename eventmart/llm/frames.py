@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from eventmart.session import new_run_dir
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -13,48 +10,9 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to a fresh folder in the shared work folder and read back.
-
-    Later steps then start from files that every executor can read, so losing an executor
-    costs a task and not the steps before it.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def unused(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it (columns ignore case)."""
     taken = {column.lower() for column in df.columns}
     while name.lower() in taken:
         name += "_"
     return name
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """The smallest id each linked id can reach.
-
-    ``links`` has the long columns ``a`` and ``b``, in any order and with repeats. Returns
-    ``id`` and ``component`` for every id that is linked with a smaller one; the smallest id of
-    a component has no row.
-
-    Alternates two rewirings of the edges until nothing moves: every larger neighbour of an id
-    is tied to the id's smallest neighbour, then every smaller one. The edge set never grows,
-    and a busy id is handled by an aggregation and a join, never as one list.
-    """
-    edges = links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
-    while True:
-        edges = stored(edges, "components")
-        state = tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
-        if state == before:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-        before = state
-        both = edges.union(edges.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        larger = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
-        edges = (larger.join(lowest, "a")
-                 .select(F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b")).alias("a"),
-                         F.col("low").alias("b")).distinct())
