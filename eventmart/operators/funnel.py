@@ -65,16 +65,6 @@ def current_versions(dim_user: DataFrame, columns: Sequence[str]) -> DataFrame:
             .select("client_id", *columns))
 
 
-def attribute_events(facts: DataFrame, dim_user: DataFrame, columns: Sequence[str] = ("utm_source",)) -> DataFrame:
-    """Event facts joined to every open user version with the same non-null client_id.
-
-    The dimension grows with traffic, so no broadcast is forced; adaptive execution chooses
-    one only when the measured side is small.
-    """
-    current = current_versions(dim_user, list(columns))
-    return facts.filter(F.col("client_id").isNotNull()).join(current, "client_id", "inner")
-
-
 def attributed_sessions(facts: DataFrame, dim_user: DataFrame, by: str = "utm_source",
                         event_keys: Sequence[str] = ()) -> DataFrame:
     """Sessions of facts joined to every open user version with the same non-null client_id.

@@ -114,11 +114,6 @@ def snapshot_products(history: DataFrame, staged: DataFrame, as_of: str | dt.dat
                       materialize_source=True)
 
 
-def current_rows(dim: DataFrame) -> DataFrame:
-    """The open version of each dimension row."""
-    return dim.filter(F.col("valid_to").isNull())
-
-
 def user_version_churn(history: DataFrame) -> DataFrame:
     """Per user: versions, open versions and the first and last valid_from; nothing is repaired."""
     return history.groupBy("user_id").agg(

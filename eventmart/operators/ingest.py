@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from eventmart.functions.columns import event_time, is_valid_event, utc_date
-from eventmart.schema import EVENT_COLUMNS
+from eventmart.schema import BROKER_COLUMNS, EVENT_COLUMNS
 
 
 def with_event_time(df: DataFrame) -> DataFrame:
@@ -25,12 +25,12 @@ def valid_events(df: DataFrame) -> DataFrame:
     return with_event_time(df.filter(is_valid_event()).select(*EVENT_COLUMNS))
 
 
+def landed_events(df: DataFrame) -> DataFrame:
+    """``valid_events`` with the broker position of each record, as the lake stores them."""
+    return with_event_time(df.filter(is_valid_event()).select(*EVENT_COLUMNS, *BROKER_COLUMNS))
+
+
 def dead_letters(df: DataFrame) -> DataFrame:
     """The exact complement of ``valid_events``: 17 fields and event_date, without ts."""
     routed = df.filter(~is_valid_event()).select(*EVENT_COLUMNS)
     return routed.withColumn("event_date", utc_date(event_time("event_timestamp")))
-
-
-def split_events(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows, dead letters) of one input."""
-    return valid_events(df), dead_letters(df)

@@ -79,11 +79,6 @@ ALL_CHECKS = STAGING_CHECKS + DIMENSION_CHECKS + MART_CHECKS
 
 # ---------------------------------------------------------------- violating rows
 
-def not_null(df: DataFrame, column: str) -> DataFrame:
-    """Rows where ``column`` is null."""
-    return df.filter(F.col(column).isNull())
-
-
 def not_null_violations(df: DataFrame, columns: Sequence[str], id_column: str) -> DataFrame:
     """One row per (column_name, id) where that column is null."""
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).isNull().alias("_null"))

@@ -38,16 +38,6 @@ def newest_copies(delivered: DataFrame, order_by: Sequence[Column] | None = None
     return latest_per_key(delivered.filter(is_valid_event()), ["event_id"], order_by or copy_order())
 
 
-def dedup_events(raw: DataFrame) -> DataFrame:
-    """The newest copy of each event_id among landed raw events (no session filter).
-
-    Landed raw events carry no broker columns, so copies are ordered by event time alone;
-    copies equal on it are exact repeats or interchangeable redeliveries.
-    """
-    order = [F.col("ts").desc()] if "ts" in raw.columns else [F.col("event_timestamp").desc()]
-    return latest_per_key(raw, ["event_id"], order)
-
-
 def clean_staged(kept: DataFrame) -> DataFrame:
     """Drop events whose kept copy lacks a session and shape the staged columns."""
     cleaned = {c: null_if_empty(c) for c in EMPTY_AS_NULL}

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from eventmart.operators import quality
+from eventmart.operators.automation import split_automated
 from eventmart.operators.funnel import conversion_funnel
 from eventmart.operators.history import snapshot_products, snapshot_users
 from eventmart.operators.incremental import (
@@ -20,12 +21,12 @@ from eventmart.operators.incremental import (
 from eventmart.operators.ingest import valid_events
 from eventmart.operators.staging import stage_events
 from eventmart.plans.common import (
-    MID_RUN_AS_OF, SNAPSHOT_AS_OF, delivered, product_dimension, staged_events, staged_revenue,
+    MID_RUN_AS_OF, SNAPSHOT_AS_OF, delivered, product_dimension, stageable, staged_events, staged_revenue,
     user_dimension,
 )
 from eventmart.session import new_run_dir, shared_dir, prepare_session
 from eventmart.sources.lake import publish_table, read_current
-from eventmart.sources.tables import read_product_history, read_user_history
+from eventmart.sources.tables import read_product_history, read_shop_clicks, read_user_history
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -70,6 +71,18 @@ def stage_clickstream(spark: SparkSession, root: str, out: str | None = None) ->
     return staged
 
 
+def filter_automated_sessions(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Stage the clicks of all visitors and publish people's sessions and automated ones apart.
+
+    Returns the events of people's sessions."""
+    prepare_session(spark)
+    out = out or new_run_dir(spark, "filter_automated_sessions")
+    staged = publish(stage_events(read_shop_clicks(spark, root)), f"{out}/stg_shop_clicks")
+    people, automated = split_automated(staged)
+    publish_table(automated, f"{out}/automated_events")
+    return publish(people, f"{out}/visitor_events")
+
+
 def stage_revenue(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Publish the staged revenue minutes as a table and a view, with their check."""
     out = out or new_run_dir(spark, "stage_revenue")
@@ -121,7 +134,7 @@ def _two_run_facts(spark: SparkSession, root: str, name: str, project, lookback:
         current = read_current(spark, target_root)
         run_lookback = lookback if seen is None else None
         # Only copies newer than the mark can change the table; filter them before staging.
-        rows = delivered_since(delivered(spark, root, received_before=seen),
+        rows = delivered_since(stageable(spark, root, received_before=seen),
                                mark_value(current, lookback=run_lookback))
         staged = stage_events(rows)
         target = refresh_facts(current, project(staged), run_lookback)
@@ -167,11 +180,13 @@ def incremental_facts(spark: SparkSession, root: str, warehouse: str, lookback:
     for name, project in (("fact_events", event_facts), ("fact_purchases", purchase_facts)):
         table_root = f"{warehouse}/{name}"
         current = read_current(spark, table_root)
-        rows = delivered_since(delivered(spark, root), mark_value(current, lookback=lookback))
+        rows = delivered_since(stageable(spark, root), mark_value(current, lookback=lookback))
         publish_table(refresh_facts(current, project(stage_events(rows)), lookback), table_root)
         out[name] = read_current(spark, table_root)
-        checks = [c for c in _declared(name, quality.MART_CHECKS) if c.kind != quality.RELATIONSHIP]
-        publish_table(quality.check_report({name: out[name]}, checks), f"{warehouse}/{name}_check_report")
+        # Products are checked against the stored dimension, once a refresh has written it.
+        products = read_current(spark, f"{warehouse}/dim_products")
+        checks = [c for c in _declared(name, quality.MART_CHECKS) if c.kind != quality.RELATIONSHIP or products is not None]
+        publish_table(quality.check_report({name: out[name], "dim_products": products}, checks), f"{warehouse}/{name}_check_report")
     return out
 
 
@@ -204,6 +219,36 @@ def check_expression_violations(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- refresh
 
+def publish_dimensions(staged: DataFrame, histories: dict[str, DataFrame], as_of: str, out: str) -> dict[str, DataFrame]:
+    """Merge the newest attributes into the warehouse's own dimensions and publish them.
+
+    ``histories`` names the dimensions to build (dim_user, dim_products), each with the history
+    that a warehouse without that dimension starts from.
+    """
+    merges = {"dim_user": snapshot_users, "dim_products": snapshot_products}
+    tables = {}
+    for name, history in histories.items():
+        own = read_current(staged.sparkSession, f"{out}/{name}")
+        tables[name] = publish(merges[name](history if own is None else own, staged, as_of), f"{out}/{name}")
+    return tables
+
+
+def publish_marts(staged: DataFrame, dim_user: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Load both fact tables above their own marks and rebuild the funnel; publish all three."""
+    tables = {}
+    for name, project in (("fact_events", event_facts), ("fact_purchases", purchase_facts)):
+        own = read_current(staged.sparkSession, f"{out}/{name}")
+        tables[name] = publish(refresh_facts(own, project(staged)), f"{out}/{name}")
+    tables["mart_conversion_funnel"] = publish(conversion_funnel(tables["fact_events"], dim_user),
+                                               f"{out}/mart_conversion_funnel")
+    return tables
+
+
+def given_histories(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The histories that a new warehouse's dimensions start from."""
+    return {"dim_user": read_user_history(spark, root), "dim_products": read_product_history(spark, root)}
+
+
 def refresh(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF, gated: bool = True,
             out: str | None = None) -> DataFrame:
     """Build staging, dimensions, facts and the funnel mart in layer order with checks.
@@ -211,7 +256,8 @@ def refresh(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF, gated:
     Returns the check report of every check that ran. With ``gated``, a layer with a failing
     error check is the last one built; warnings never stop the refresh. Tables already written
     stay. A warehouse folder ``out`` that already has dimensions or facts keeps their history:
-    snapshots merge into its own versions, and only facts above its marks are added. The report rows are one per declared check, so collecting them is bounded.
+    snapshots merge into its own versions, and only facts above its marks are added. The report
+    has one row per declared check, so collecting it is bounded.
     """
     prepare_session(spark)
     out = out or new_run_dir(spark, "refresh")
@@ -227,17 +273,9 @@ def refresh(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF, gated:
     tables["stg_total_revenue"] = publish(staged_revenue(spark, root), f"{out}/stg_total_revenue")
     if not run_checks(quality.STAGING_CHECKS):
         stg = tables["stg_clickstream"]
-        users = read_current(spark, f"{out}/dim_user")
-        products = read_current(spark, f"{out}/dim_products")
-        tables["dim_user"] = publish(snapshot_users(users if users is not None else read_user_history(spark, root), stg, as_of),
-                                     f"{out}/dim_user")
-        tables["dim_products"] = publish(snapshot_products(products if products is not None else read_product_history(spark, root), stg, as_of),
-                                         f"{out}/dim_products")
+        tables.update(publish_dimensions(stg, given_histories(spark, root), as_of, out))
         if not run_checks(quality.DIMENSION_CHECKS):
-            tables["fact_events"] = publish(refresh_facts(read_current(spark, f"{out}/fact_events"), event_facts(stg)), f"{out}/fact_events")
-            tables["fact_purchases"] = publish(refresh_facts(read_current(spark, f"{out}/fact_purchases"), purchase_facts(stg)), f"{out}/fact_purchases")
-            tables["mart_conversion_funnel"] = publish(
-                conversion_funnel(tables["fact_events"], tables["dim_user"]), f"{out}/mart_conversion_funnel")
+            tables.update(publish_marts(stg, tables["dim_user"], out))
             run_checks(quality.MART_CHECKS)
     return spark.createDataFrame([tuple(r) for r in collected], REPORT_SCHEMA)
 

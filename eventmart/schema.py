@@ -42,6 +42,7 @@ BROKER_FIELDS = [
     T.StructField("kafka_offset", T.LongType()),
     T.StructField("kafka_ts", T.TimestampType()),
 ]
+BROKER_COLUMNS = [f.name for f in BROKER_FIELDS]
 CLICKSTREAM_SCHEMA = T.StructType(EVENT_FIELDS + BROKER_FIELDS)
 
 # Raw records of the event topic before decoding.
@@ -52,6 +53,11 @@ RAW_EVENT_SCHEMA = T.StructType(EVENT_FIELDS + [
     T.StructField("ts", T.TimestampType()),
     T.StructField("event_date", T.DateType()),
 ])
+# The same rows as the lake stores them: staging needs the broker position to pick between copies.
+LANDED_EVENT_SCHEMA = T.StructType(EVENT_FIELDS + BROKER_FIELDS + [
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("event_date", T.DateType()),
+])
 DEAD_LETTER_SCHEMA = T.StructType(EVENT_FIELDS + [T.StructField("event_date", T.DateType())])
 
 # Per-user revenue of closed one-minute windows, as landed by the stream.
@@ -114,6 +120,7 @@ DROP = "drop"
 
 TABLE_SCHEMAS = {
     "clickstream": CLICKSTREAM_SCHEMA,
+    "shop_clicks": CLICKSTREAM_SCHEMA,
     "event_messages": TOPIC_SCHEMA,
     "revenue_minutes": REVENUE_MINUTES_SCHEMA,
     "user_history": USER_HISTORY_SCHEMA,

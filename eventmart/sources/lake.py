@@ -36,14 +36,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """Bytes under ``path`` (0 when missing); used to size rewrites without reading data."""
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
-        return 0
-    return int(fs.getContentSummary(hpath).getLength())
-
-
 def _versions(spark: SparkSession, table_root: str) -> list[tuple[int, str, bool]]:
     fs, hpath = _fs(spark, table_root)
     if not fs.exists(hpath):
@@ -135,6 +127,13 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> Data
     return spark.read.schema(schema).parquet(path)
 
 
+def landed_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """A date-partitioned table in its newest version, or as a stream fills it; None if missing."""
+    if not path_exists(spark, path):
+        return None
+    return read_partitioned(spark, current_version(spark, path) or path, schema)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to a fresh folder in the shared work folder and read back.
 

@@ -156,14 +156,6 @@ def route_records(records: DataFrame) -> DataFrame:
     return checked.select(*records.columns, "reason", *[f.name for f in EVENT_FIELDS])
 
 
-def enforce_contract(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(decoded events that keep the contract, rejected records with their reason)."""
-    routed = route_records(records)
-    ok = routed.filter(F.col("reason").isNull()).drop("reason", "kafka_value")
-    rejected = routed.filter(F.col("reason").isNotNull()).select(*records.columns, "reason")
-    return ok, rejected
-
-
 def decode_avro_body(records: DataFrame, avro_schema_json: str) -> DataFrame:
     """Decode Avro bodies of framed records with ``from_avro`` (needs the spark-avro package)."""
     from pyspark.sql.avro.functions import from_avro

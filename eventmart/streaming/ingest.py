@@ -1,6 +1,6 @@
 """Streaming ingest: one event source fanned out to three checkpointed Parquet sinks.
 
-* raw events    valid rows (user_id and cart_total present), 17 fields + ts, by event_date
+* raw events    valid rows (user_id and cart_total present) with their broker position, by event_date
 * dead letters  the exact complement, 17 fields, by event_date
 * revenue       closed one-minute windows of purchase cart totals per user
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.functions.columns import cents, is_valid_event
-from eventmart.operators.ingest import dead_letters, valid_events, with_event_time
+from eventmart.operators.ingest import dead_letters, landed_events, with_event_time
 from eventmart.schema import CLICKSTREAM_SCHEMA, PURCHASE, TOPIC_SCHEMA
 from eventmart.sources.topic import route_records
 
@@ -121,7 +121,7 @@ def with_watermark(events: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame
 def write_events(events: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
                  max_records_per_file: int = FILE_ROLL_RECORDS) -> StreamingQuery:
     """Append valid events to date-partitioned Parquet."""
-    return _file_sink(valid_events(events), path, checkpoint, trigger or {"processingTime": "1 minute"},
+    return _file_sink(landed_events(events), path, checkpoint, trigger or {"processingTime": "1 minute"},
                       "event_date", max_records_per_file)
 
 

@@ -9,7 +9,7 @@ from eventmart.plans import lake, layers, reports, topic
 from eventmart.plans.sql import expected_sql
 from rows import as_multiset
 
-TABLES = ["clickstream", "event_messages", "revenue_minutes", "user_history", "product_history"]
+TABLES = ["clickstream", "shop_clicks", "event_messages", "revenue_minutes", "user_history", "product_history"]
 # Jobs whose registered name differs from their function name.
 RENAMED = {"conversion_funnel": layers.funnel_mart}
 
