@@ -1,21 +1,18 @@
-"""Incremental fact tables: high-water marks and keyed upserts.
+"""Incremental fact tables: high-water marks and newest-run-wins keys.
 
-A refresh takes the staged rows strictly newer than the target's own mark (the greatest
-event_time it holds), optionally minus a lookback, and upserts them by event_id: an
-incoming row replaces the target row with the same key, other incoming rows are added, and
-no target row is ever deleted. A missing or empty target means a full load.
-
-The mark is a scalar subquery (``DataFrame.scalar``), so the filter stays lazy and is
-evaluated once by Spark; the upsert is an anti join plus a union. Callers publish the result
-as a new table version so readers never see a half-written table.
+A load takes the staged rows strictly newer than the table's own mark (the greatest event_time it
+holds), optionally minus a lookback. An incoming row replaces the row with the same event_id,
+other incoming rows are added, and no row is ever deleted. An empty table means a full load.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.operators.staging import latest_per_key
 from eventmart.schema import FACT_EVENT_COLUMNS, FACT_PURCHASE_COLUMNS, PURCHASE
+from eventmart.sources.lake import RUN
 
 
 def event_facts(staged: DataFrame) -> DataFrame:
@@ -29,22 +26,6 @@ def purchase_facts(staged: DataFrame) -> DataFrame:
     return staged.filter(F.col("event_name") == PURCHASE).select(*FACT_PURCHASE_COLUMNS)
 
 
-def high_water_mark(target: DataFrame, time_col: str = "event_time") -> Column:
-    """The target's greatest ``time_col`` as a lazy scalar (NULL for an empty target)."""
-    return target.select(F.max(time_col)).scalar()
-
-
-def newer_than(source: DataFrame, target: DataFrame | None, time_col: str = "event_time",
-               lookback: str | None = None) -> DataFrame:
-    """Source rows strictly after the target's mark (minus ``lookback``); all rows without a mark."""
-    if target is None:
-        return source
-    mark = high_water_mark(target, time_col)
-    if lookback:
-        mark = mark - F.expr(f"INTERVAL {lookback}")
-    return source.filter(mark.isNull() | (F.col(time_col) > mark))
-
-
 def mark_value(target: DataFrame | None, time_col: str = "event_time", lookback: str | None = None):
     """The target's mark minus ``lookback`` as a Python value (None for a missing or empty target).
 
@@ -76,25 +57,11 @@ def delivered_since(delivered: DataFrame, mark) -> DataFrame:
     return newer
 
 
-def upsert(target: DataFrame | None, incoming: DataFrame, key: str = "event_id") -> DataFrame:
-    """Incoming rows replace target rows with the same key; other target rows stay."""
-    if target is None:
-        return incoming
-    kept = target.join(incoming.select(key), key, "left_anti").select(*target.columns)
-    return kept.unionByName(incoming.select(*target.columns))
-
-
-def refresh_facts(target: DataFrame | None, facts: DataFrame, lookback: str | None = None,
-                  key: str = "event_id", time_col: str = "event_time") -> DataFrame:
-    """The fact table after one incremental run over ``facts``."""
-    return upsert(target, newer_than(facts, target, time_col, lookback), key)
-
-
-def refresh_fact_events(target: DataFrame | None, staged: DataFrame, lookback: str | None = None) -> DataFrame:
-    """The event fact table after one incremental run over staged events."""
-    return refresh_facts(target, event_facts(staged), lookback)
+def above(facts: DataFrame, mark) -> DataFrame:
+    """Facts strictly after ``mark``; all of them without one."""
+    return facts if mark is None else facts.filter(F.col("event_time") > F.lit(mark))
 
 
-def refresh_fact_purchases(target: DataFrame | None, staged: DataFrame) -> DataFrame:
-    """The purchase fact table after one incremental run, above its own mark."""
-    return refresh_facts(target, purchase_facts(staged))
+def newest_run(rows: DataFrame) -> DataFrame:
+    """One row per event_id: that of the newest load."""
+    return latest_per_key(rows, ["event_id"], [F.col(RUN).desc()])

@@ -16,7 +16,7 @@ from eventmart.operators.automation import split_automated
 from eventmart.operators.funnel import conversion_funnel
 from eventmart.operators.history import snapshot_products, snapshot_users
 from eventmart.operators.incremental import (
-    delivered_since, event_facts, mark_value, purchase_facts, refresh_facts,
+    above, delivered_since, event_facts, mark_value, newest_run, purchase_facts,
 )
 from eventmart.operators.ingest import valid_events
 from eventmart.operators.staging import stage_events
@@ -25,7 +25,7 @@ from eventmart.plans.common import (
     user_dimension,
 )
 from eventmart.session import new_run_dir, shared_dir, prepare_session
-from eventmart.sources.lake import publish_table, read_current
+from eventmart.sources.lake import add_run, publish_table, read_current, read_runs, stored_runs
 from eventmart.sources.tables import read_product_history, read_shop_clicks, read_user_history
 
 REPORT_SCHEMA = T.StructType([
@@ -124,26 +124,40 @@ def snapshot_users_two_runs(spark: SparkSession, root: str, mid_as_of: str = MID
 
 # ---------------------------------------------------------------- facts
 
+def fact_mark(spark: SparkSession, table_root: str, lookback: str | None = None):
+    """The greatest event_time of a fact table minus ``lookback``; None for an empty table.
+
+    Replaced rows count too: staging never moves an event to an earlier time.
+    """
+    return mark_value(stored_runs(spark, table_root), lookback=lookback)
+
+
+def read_facts(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """A fact table, one row per event; None if never loaded."""
+    return read_runs(spark, table_root, newest_run)
+
+
+def load_facts(facts: DataFrame, table_root: str, mark) -> DataFrame:
+    """Add the facts after ``mark`` to a fact table and return the table. Only they are written."""
+    add_run(above(facts, mark), table_root, newest_run)
+    return read_facts(facts.sparkSession, table_root)
+
+
 def _two_run_facts(spark: SparkSession, root: str, name: str, project, lookback: str | None,
                    cutoff: str, checks) -> DataFrame:
-    """Run 1 sees rows received before ``cutoff``, run 2 sees all; each run upserts above the
-    table's own mark, publishes a new version and checks it."""
+    """Run 1 sees rows received before ``cutoff``, run 2 sees all; each run loads above the
+    table's own mark and checks the table."""
     out = new_run_dir(spark, name)
     target_root = f"{out}/{name}"
     for seen in (cutoff, None):
-        current = read_current(spark, target_root)
-        run_lookback = lookback if seen is None else None
+        mark = fact_mark(spark, target_root, lookback if seen is None else None)
         # Only copies newer than the mark can change the table; filter them before staging.
-        rows = delivered_since(stageable(spark, root, received_before=seen),
-                               mark_value(current, lookback=run_lookback))
-        staged = stage_events(rows)
-        target = refresh_facts(current, project(staged), run_lookback)
-        publish_table(target, target_root)
-        tables = {name: read_current(spark, target_root)}
+        staged = stage_events(delivered_since(stageable(spark, root, received_before=seen), mark))
+        tables = {name: load_facts(project(staged), target_root, mark)}
         if any(c.kind == quality.RELATIONSHIP for c in checks):
             tables["dim_products"] = product_dimension(spark, root, staged_events(spark, root, received_before=seen))
         publish_table(quality.check_report(tables, checks), f"{out}/{name}_check_report")
-    return read_current(spark, target_root)
+    return read_facts(spark, target_root)
 
 
 def refresh_fact_events(spark: SparkSession, root: str, cutoff: str = MID_RUN_AS_OF) -> DataFrame:
@@ -172,17 +186,14 @@ def incremental_facts(spark: SparkSession, root: str, warehouse: str, lookback:
     """One scheduled incremental run of both fact tables in ``warehouse``.
 
     Each table takes the delivered copies newer than its own mark (all of them when the table
-    is missing or empty), stages them, upserts by event_id, publishes a new version and checks
-    it. Returns the published tables by name.
+    is missing or empty), stages them, adds them by event_id and checks the table. Returns the published tables by name.
     """
     prepare_session(spark)
     out = {}
     for name, project in (("fact_events", event_facts), ("fact_purchases", purchase_facts)):
         table_root = f"{warehouse}/{name}"
-        current = read_current(spark, table_root)
-        rows = delivered_since(stageable(spark, root), mark_value(current, lookback=lookback))
-        publish_table(refresh_facts(current, project(stage_events(rows)), lookback), table_root)
-        out[name] = read_current(spark, table_root)
+        mark = fact_mark(spark, table_root, lookback)
+        out[name] = load_facts(project(stage_events(delivered_since(stageable(spark, root), mark))), table_root, mark)
         # Products are checked against the stored dimension, once a refresh has written it.
         products = read_current(spark, f"{warehouse}/dim_products")
         checks = [c for c in _declared(name, quality.MART_CHECKS) if c.kind != quality.RELATIONSHIP or products is not None]
@@ -234,11 +245,11 @@ def publish_dimensions(staged: DataFrame, histories: dict[str, DataFrame], as_of
 
 
 def publish_marts(staged: DataFrame, dim_user: DataFrame, out: str) -> dict[str, DataFrame]:
-    """Load both fact tables above their own marks and rebuild the funnel; publish all three."""
+    """Load both fact tables above their own marks and rebuild the funnel."""
     tables = {}
     for name, project in (("fact_events", event_facts), ("fact_purchases", purchase_facts)):
-        own = read_current(staged.sparkSession, f"{out}/{name}")
-        tables[name] = publish(refresh_facts(own, project(staged)), f"{out}/{name}")
+        mark = fact_mark(staged.sparkSession, f"{out}/{name}")
+        tables[name] = load_facts(project(staged), f"{out}/{name}", mark)
     tables["mart_conversion_funnel"] = publish(conversion_funnel(tables["fact_events"], dim_user),
                                                f"{out}/mart_conversion_funnel")
     return tables

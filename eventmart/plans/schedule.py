@@ -1,8 +1,8 @@
 """The batch refresh on its schedule: run after run into one warehouse.
 
 A run sees what the broker had received by its time. It stages that, merges the dimensions, loads
-the facts above their marks and rebuilds the funnel. Every table is published as a new version, so
-readers see the old or the new one, never a mix. Checks are stored beside the tables and stop
+the facts above their marks and rebuilds the funnel. Each write becomes visible as a whole, so
+readers see a table before or after it, never a mix. Checks are stored beside the tables and stop
 nothing here; ``layers.refresh`` is the gated form.
 """
 
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventmart.operators import quality
 from eventmart.plans.common import SNAPSHOT_AS_OF, staged_events
-from eventmart.plans.layers import given_histories, publish, publish_dimensions, publish_marts
+from eventmart.plans.layers import given_histories, publish, publish_dimensions, publish_marts, read_facts
 from eventmart.session import new_run_dir, prepare_session
 from eventmart.sources.lake import publish_table, read_current
 
@@ -50,7 +50,7 @@ def scheduled_run(spark: SparkSession, root: str, warehouse: str, as_of: str,
                   received_before: str | None) -> list[tuple]:
     """One run at ``as_of``; returns (as_of, table, rows, added, changed) per table it keeps."""
     histories = given_histories(spark, root)
-    before = {name: read_current(spark, f"{warehouse}/{name}") for name in KEYS}
+    before = {name: (read_facts if name.startswith("fact_") else read_current)(spark, f"{warehouse}/{name}") for name in KEYS}
     before |= {name: history for name, history in histories.items() if before[name] is None}
 
     tables = {"stg_clickstream": publish(staged_events(spark, root, received_before), f"{warehouse}/stg_clickstream")}

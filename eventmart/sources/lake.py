@@ -6,6 +6,10 @@ after every file of a version is in place, and readers always open the newest ve
 has it. Readers therefore see the old or the new version, never a mix, and a failed write
 leaves the previous version current. Old versions stay until an operator expires them.
 
+A keyed table that grows is kept as runs: every load adds its own rows in a folder of their own
+and touches nothing else (``add_run``). Readers resolve rows with the same key (``read_runs``).
+After ``MOST_RUNS`` loads the resolved table is published as a version, and new runs follow it.
+
 Raw landing tables are date-partitioned (``event_date=YYYY-MM-DD``) and are written with
 dynamic partition overwrite, so re-landing the same input replaces the dates it touches
 instead of appending copies.
@@ -14,8 +18,10 @@ instead of appending copies.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventmart.session import new_run_dir
@@ -23,6 +29,9 @@ from eventmart.session import new_run_dir
 VERSION_PREFIX = "version-"
 _VERSION = re.compile(r"version-(\d+)$")
 SUCCESS = "_SUCCESS"
+# Column of a keyed table with the number of the load that wrote the row.
+RUN = "_run"
+MOST_RUNS = 32
 
 
 def _fs(spark: SparkSession, path: str):
@@ -95,6 +104,35 @@ def read_current(spark: SparkSession, table_root: str, schema: StructType | None
     return reader.parquet(path)
 
 
+def _runs(spark: SparkSession, table_root: str) -> tuple[str | None, str, list[str]]:
+    """A keyed table's full version, the folder of the runs after it, and those runs."""
+    full = current_version(spark, table_root)
+    after = f"{table_root.rstrip('/')}/after-{full.rsplit('-', 1)[1] if full else '000000'}"
+    return full, after, [path for _, path, done in _versions(spark, after) if done]
+
+
+def stored_runs(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """All rows of a keyed table with their ``RUN``, replaced ones too; None if never written."""
+    full, _, runs = _runs(spark, table_root)
+    paths = [full, *runs] if full else runs
+    return spark.read.parquet(*paths) if paths else None
+
+
+def read_runs(spark: SparkSession, table_root: str, resolve: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
+    """A keyed table; ``resolve`` turns all its rows into one row per key."""
+    rows = stored_runs(spark, table_root)
+    return None if rows is None else resolve(rows).drop(RUN)
+
+
+def add_run(df: DataFrame, table_root: str, resolve: Callable[[DataFrame], DataFrame]) -> None:
+    """Add the rows of one load to a keyed table. Only every ``MOST_RUNS``-th load rewrites it."""
+    spark = df.sparkSession
+    _, after, runs = _runs(spark, table_root)
+    publish_table(df.withColumn(RUN, F.lit(len(runs) + 1)), after)
+    if len(runs) + 1 >= MOST_RUNS:
+        publish_table(read_runs(spark, table_root, resolve).withColumn(RUN, F.lit(0)), table_root)
+
+
 def mark_complete(spark: SparkSession, path: str) -> None:
     """Write the ``_SUCCESS`` marker of a folder this job has finished writing."""
     fs, _ = _fs(spark, path)

@@ -4,16 +4,14 @@ Each maintainer is a ``foreachBatch`` function. A batch replayed after a restart
 same table, and readers never see a half-written batch:
 
 * ``MinuteCounts``     events per event-time minute and event name; no watermark, so no row
-                       is ever dropped for lateness (state lives in the streaming state store);
-                       partitioned by date, and a batch rewrites only the dates it touches
+                       is ever dropped for lateness (state lives in the streaming state store)
 * ``FirstCopies``      the first arriving copy of each valid event_id; append-only, one
                        partition per micro-batch
-* ``StagedEvents``     the staged events, merged by event_id with staging's rules; a batch
-                       rewrites only the first-seen dates of the events it carries
+* ``StagedEvents``     the staged events, merged by event_id with staging's rules
 * ``SessionFunnel``    the session-source funnel, republished as a new version after each merge
 
-Plain Parquet has no MERGE, so keyed updates rewrite whole date partitions; on a table format
-with MERGE the same batch logic becomes an in-place merge.
+Keyed tables are kept as runs: a batch adds its own rows and overwrites none, so a crash at any
+point loses nothing, and readers resolve the rows by key.
 """
 
 from __future__ import annotations
@@ -27,21 +25,13 @@ from eventmart.functions.columns import MINUTE_MS, event_time, floor_millis, is_
 from eventmart.operators.funnel import funnel_by_session_source
 from eventmart.operators.staging import clean_staged, copy_order, latest_per_key
 from eventmart.schema import CLICKSTREAM_SCHEMA, EVENT_COLUMNS
-from eventmart.session import shared_dir
-from eventmart.sources.lake import SUCCESS, land_partitioned, path_exists, publish_table, read_current
+from eventmart.sources.lake import SUCCESS, add_run, land_partitioned, path_exists, publish_table, read_current, read_runs
 
 ARRIVAL_ORDER = ["kafka_ts", "kafka_partition", "kafka_offset"]
 FIRST_COPIES_SCHEMA = T.StructType([f for f in CLICKSTREAM_SCHEMA.fields if f.name in EVENT_COLUMNS] + [
     T.StructField("ts", T.TimestampType()),
     T.StructField("batch_id", T.LongType()),
 ])
-KEPT_COPIES_SCHEMA = T.StructType(CLICKSTREAM_SCHEMA.fields + [T.StructField("first_seen_date", T.DateType())])
-MINUTE_COUNTS_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampNTZType()),
-    T.StructField("event_name", T.StringType()),
-    T.StructField("events", T.LongType()),
-    T.StructField("event_date", T.DateType()),
-])
 
 
 def minute_counts(events: DataFrame) -> DataFrame:
@@ -51,31 +41,23 @@ def minute_counts(events: DataFrame) -> DataFrame:
             .select(minute_start_ntz("_start_ms").alias("window_start"), "event_name", "events"))
 
 
+def _latest_counts(rows: DataFrame) -> DataFrame:
+    """One row per window and event name; counts only grow, so the largest is the newest."""
+    return rows.groupBy("window_start", "event_name").agg(F.max("events").alias("events"))
+
+
 class MinuteCounts:
-    """Upserts the changed (window_start, event_name) counts of each update-mode batch.
+    """Keeps the changed (window_start, event_name) counts of each update-mode batch.
 
-    The table is partitioned by the UTC date of window_start. A batch rewrites only the dates
-    it touches: their current rows are read, the changed windows replace theirs, and the dates
-    are swapped in by dynamic partition overwrite. A batch's cost follows how far back its
-    late rows reach, not the size of the table.
+    A batch writes just what it changed, however far back its late rows reach; a replayed one
+    adds the same counts again, which changes nothing.
     """
 
     def __init__(self, table_root: str):
         self.table_root = table_root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.select("window_start", "event_name", "events",
-                               F.to_date("window_start").alias("event_date"))
-        if path_exists(spark, f"{self.table_root}/{SUCCESS}"):
-            current = spark.read.schema(MINUTE_COUNTS_SCHEMA).parquet(self.table_root)
-            touched = changed.select("event_date").distinct()
-            kept = (current.join(touched, "event_date", "left_semi")
-                    .join(changed.select("window_start", "event_name"), ["window_start", "event_name"], "left_anti"))
-            # The rows to write are cut from the table they replace before it is overwritten.
-            shared_dir(spark)
-            changed = kept.unionByName(changed).checkpoint(eager=True)
-        land_partitioned(changed, self.table_root)
+        add_run(batch.select("window_start", "event_name", "events"), self.table_root, _latest_counts)
 
     def start(self, events: DataFrame, checkpoint: str, trigger: dict) -> StreamingQuery:
         return (minute_counts(events).writeStream.outputMode("update")
@@ -83,7 +65,7 @@ class MinuteCounts:
                 .trigger(**trigger).start())
 
     def current(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MINUTE_COUNTS_SCHEMA).parquet(self.table_root).drop("event_date")
+        return read_runs(spark, self.table_root, _latest_counts)
 
 
 class FirstCopies:
@@ -117,17 +99,19 @@ class FirstCopies:
         return spark.read.schema(FIRST_COPIES_SCHEMA).parquet(self.table_root).drop("batch_id")
 
 
+def _kept_copies(rows: DataFrame) -> DataFrame:
+    """The copy of each event that staging keeps."""
+    return latest_per_key(rows, ["event_id"], copy_order())
+
+
 class StagedEvents:
     """Keeps, per event_id, the copy staging would keep among all valid copies seen so far.
 
-    The kept copies (with their broker columns, even when they lack a session) are the state,
-    partitioned by the date an event was first seen; an event never changes partition, so a
-    partition only grows. A batch finds the partitions of the events it carries (a scan of the
-    event_id column), merges its copies into just those partitions and swaps them in by
-    dynamic partition overwrite. Its cost follows the batch and the dates it reaches, not the
-    whole table.
+    A batch writes the best of its own copies, with their broker columns and even when they lack
+    a session, and reads nothing. Which copy wins does not depend on when it came, so a replayed
+    batch changes nothing.
 
-    The staged table is the state with staging's session filter and cleaning applied, so an
+    The staged table is those copies with staging's session filter and cleaning applied, so an
     older copy arriving later can never stand in for a newer one without a session.
     """
 
@@ -135,30 +119,13 @@ class StagedEvents:
         self.state_root = f"{root}/kept_copies"
 
     def merge(self, batch: DataFrame) -> DataFrame:
-        spark = batch.sparkSession
         copies = batch.filter(is_valid_event()).select(*CLICKSTREAM_SCHEMA.fieldNames())
-        best = latest_per_key(copies, ["event_id"], copy_order())
-        arriving_date = F.to_date(event_time("event_timestamp"))
-        if path_exists(spark, f"{self.state_root}/{SUCCESS}"):
-            state = spark.read.schema(KEPT_COPIES_SCHEMA).parquet(self.state_root)
-            located = state.select("event_id", "first_seen_date").join(best.select("event_id"), "event_id", "left_semi")
-            keyed = best.join(located, "event_id", "left").withColumn(
-                "first_seen_date", F.coalesce(F.col("first_seen_date"), arriving_date))
-            touched = keyed.select("first_seen_date").distinct()
-            current = state.join(touched, "first_seen_date", "left_semi")
-            merged = latest_per_key(current.unionByName(keyed), ["event_id"], copy_order())
-            # The rows to write are cut from the partitions they replace before those are overwritten.
-            shared_dir(spark)
-            merged = merged.checkpoint(eager=True)
-        else:
-            merged = best.withColumn("first_seen_date", arriving_date)
-        land_partitioned(merged, self.state_root, "first_seen_date")
-        return self.current(spark)
+        add_run(_kept_copies(copies), self.state_root, _kept_copies)
+        return self.current(batch.sparkSession)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The staged events: one row per event whose kept copy has a session, cleaned."""
-        state = spark.read.schema(KEPT_COPIES_SCHEMA).parquet(self.state_root)
-        return clean_staged(state.drop("first_seen_date"))
+        return clean_staged(read_runs(spark, self.state_root, _kept_copies))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.merge(batch)

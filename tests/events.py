@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from eventmart.plans import layers
 from eventmart.schema import CLICKSTREAM_SCHEMA
+from eventmart.session import new_run_dir
 
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 BASE_MS = int(BASE.timestamp() * 1000)
@@ -28,3 +30,12 @@ def row(event_id: str, t: float, **fields) -> dict:
 def frame(spark, rows: list[dict]):
     names = CLICKSTREAM_SCHEMA.fieldNames()
     return spark.createDataFrame([tuple(r[n] for n in names) for r in rows], CLICKSTREAM_SCHEMA)
+
+
+def loaded_facts(spark, *loads):
+    """The fact table after each of ``loads``: facts with an optional lookback."""
+    table = f"{new_run_dir(spark, 'test-facts')}/facts"
+    after = []
+    for facts, *lookback in loads:
+        after.append(layers.load_facts(facts, table, layers.fact_mark(spark, table, *lookback)))
+    return after

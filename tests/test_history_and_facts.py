@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from eventmart.operators.history import scd2_merge
-from eventmart.operators.incremental import event_facts, refresh_facts
+from eventmart.operators.incremental import event_facts
 from eventmart.operators.staging import stage_events
 from eventmart.schema import PRODUCT_HISTORY_SCHEMA
-from events import frame, row
+from events import frame, loaded_facts, row
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -57,19 +57,15 @@ def test_incremental_facts_skip_at_or_before_the_mark_and_upsert(spark):
     run1 = [row("e1", 1), row("e2", 80)]
     run2 = run1 + [row("e3", 80), row("e4", 75, event_name="purchase"), row("e5", 120),
                    row("e2", 200, event_name="view_item", kafka_offset=3)]
-    first = refresh_facts(None, event_facts(stage_events(frame(spark, run1))))
-    first = spark.createDataFrame(first.collect(), first.schema)
-    second = refresh_facts(first, event_facts(stage_events(frame(spark, run2)))).collect()
-    got = {r.event_id: r.event_name for r in second}
+    _, second = loaded_facts(spark, *([event_facts(stage_events(frame(spark, run)))] for run in (run1, run2)))
+    got = {r.event_id: r.event_name for r in second.collect()}
     assert got == {"e1": "page_view", "e2": "view_item", "e5": "page_view"}
 
 
 def test_incremental_lookback_takes_late_rows(spark):
     run1 = [row("e1", 1), row("e2", 80)]
     run2 = run1 + [row("e4", 75)]
-    first = refresh_facts(None, event_facts(stage_events(frame(spark, run1))))
-    first = spark.createDataFrame(first.collect(), first.schema)
-    second = refresh_facts(first, event_facts(stage_events(frame(spark, run2))), lookback="1 MINUTE")
+    _, second = loaded_facts(spark, [event_facts(stage_events(frame(spark, run1)))], [event_facts(stage_events(frame(spark, run2))), "1 MINUTE"])
     assert sorted(r.event_id for r in second.collect()) == ["e1", "e2", "e4"]
     assert second.filter(F.col("event_id") == "e2").count() == 1
 

@@ -149,9 +149,6 @@ def test_replayed_merges_leave_the_same_staged_events(spark):
         staged(frame(spark, batch), batch_id)
     want = stage_events(frame(spark, b0 + b1 + b2))
     assert as_multiset(staged.current(spark).collect()) == as_multiset(want.collect())
-    # e3's newest copy crosses midnight; it stays in the partition where it was first seen.
-    parts = spark.read.parquet(staged.state_root).groupBy("first_seen_date").count().collect()
-    assert sum(r["count"] for r in parts) == 4
 
 
 def dt_(minute: int):

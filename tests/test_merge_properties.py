@@ -53,7 +53,7 @@ fact = st.tuples(st.sampled_from(["e1", "e2", "e3", "e4", "e5"]), st.integers(0,
 @given(st.lists(fact, max_size=6, unique_by=lambda f: f[0]), st.lists(fact, max_size=6, unique_by=lambda f: f[0]),
        st.sampled_from([None, 3]))
 def test_incremental_upsert_follows_its_rules(spark, target, staged, lookback_s):
-    from eventmart.operators.incremental import refresh_facts
+    from events import loaded_facts
     schema = "event_id string, event_time timestamp, event_name string"
 
     def at(second):
@@ -62,7 +62,7 @@ def test_incremental_upsert_follows_its_rules(spark, target, staged, lookback_s)
     tgt = spark.createDataFrame([(e, at(t), n) for e, t, n in target], schema) if target else None
     src = spark.createDataFrame([(e, at(t), n) for e, t, n in staged], schema)
     lookback = f"{lookback_s} SECONDS" if lookback_s else None
-    got = Counter((r.event_id, r.event_time.second, r.event_name) for r in refresh_facts(tgt, src, lookback).collect())
+    got = Counter((r.event_id, r.event_time.second, r.event_name) for r in loaded_facts(spark, *([[tgt]] if target else []), [src, lookback])[-1].collect())
     if target:
         mark = max(t for _, t, _ in target) - (lookback_s or 0)
         incoming = [f for f in staged if f[1] > mark]

@@ -9,14 +9,14 @@ import pytest
 
 from eventmart.operators import funnel
 from eventmart.operators.history import snapshot_products, snapshot_users
-from eventmart.operators.incremental import event_facts, purchase_facts, refresh_facts
+from eventmart.operators.incremental import event_facts, purchase_facts
 from eventmart.operators.ingest import dead_letters, valid_events
 from eventmart.operators.revenue import revenue_by_window
 from eventmart.operators.staging import stage_events
 from eventmart.plans import layers
 from eventmart.schema import PRODUCT_HISTORY_SCHEMA, USER_HISTORY_SCHEMA
 from eventmart.session import new_run_dir
-from events import frame, row
+from events import frame, loaded_facts, row
 
 
 def ev(eid, t, session, client, user, source, name, product=None, price=None, cart=0.0, **kw):
@@ -64,11 +64,9 @@ def test_two_runs(spark):
     assert sorted(r.event_id for r in s1.collect()) == ["e1", "e2", "e3", "e4", "e5", "e9"]
     assert sorted(r.event_id for r in s2.collect()) == ["e1", "e10", "e11", "e12", "e2", "e3", "e4", "e5", "e9"]
 
-    events1 = materialize(refresh_facts(None, event_facts(s1)))
-    events2 = refresh_facts(events1, event_facts(s2))
+    events1, events2 = loaded_facts(spark, [event_facts(s1)], [event_facts(s2)])
     assert sorted(r.event_id for r in events2.collect()) == ["e1", "e12", "e2", "e3", "e4", "e5", "e9"]
-    buys1 = materialize(refresh_facts(None, purchase_facts(s1)))
-    buys2 = refresh_facts(buys1, purchase_facts(s2))
+    buys1, buys2 = loaded_facts(spark, [purchase_facts(s1)], [purchase_facts(s2)])
     assert sorted(r.event_id for r in buys1.collect()) == ["e4", "e5"]
     assert sorted(r.event_id for r in buys2.collect()) == ["e11", "e4", "e5"]
 
