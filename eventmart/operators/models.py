@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from eventmart.functions.columns import cents
 from eventmart.operators.components import absorbed
-from eventmart.operators.ordered import neighbour_value, with_time_bucket
+from eventmart.operators.ordered import in_buckets, neighbour_value
 from eventmart.operators.staging import earliest
 from eventmart.schema import ADD_TO_CART, PURCHASE, VIEW_ITEM
 from eventmart.sources.lake import stored
@@ -206,14 +206,14 @@ def user_paths(staged: DataFrame) -> DataFrame:
     A journey ends with a session that has a purchase, and the next session starts a new one.
     Each further purchase of a session is a journey of that session alone, so conversions are
     purchases. Sessions after the last purchase end in null. Sessions are ordered within a user
-    with the bucketed helpers, so a hot account is spread over its hours.
+    with the bucketed helpers, so a hot account is spread over tasks.
     """
     sessions = (staged.filter(F.col("user_id").isNotNull()).groupBy("user_id", "session_id").agg(
         earliest(["utm_source"]).alias("_first"), F.count_if(_is(PURCHASE)).alias("_bought"))
         .select("user_id", "session_id", F.col("_first.event_time").alias("start"),
                 F.struct(F.coalesce(F.col("_first.utm_source"), F.lit("(none)")).alias("source"), "_bought").alias("_session")))
-    bucketed = with_time_bucket(sessions, "start")
     order = ["start", "session_id"]
+    bucketed = in_buckets(sessions, "user_id", order)
     steps = neighbour_value(bucketed, "user_id", order, "_session", "_prev", step=-1)
     steps = neighbour_value(steps, "user_id", order, "_session", "_next", step=1)
     bought, source = F.col("_session._bought"), F.col("_session.source")

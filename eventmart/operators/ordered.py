@@ -1,17 +1,17 @@
 """Order-dependent values within a key (previous, next, running totals) that survive hot keys.
 
 A plain window ``partitionBy(key).orderBy(t)`` sends every row of a key to one task, so one
-dominant product or session would be sorted by a single task. These helpers partition the
-window by (key, time bucket) instead and repair the bucket edges from a per-(key, bucket)
-summary:
+dominant product or session would be sorted by a single task. Here all rows are first cut into
+buckets of about equal size, in the order of key and time (``in_buckets``). The helpers use windows
+over (key, bucket) and repair the bucket edges from a per-(key, bucket) summary:
 
 * the summary is an aggregation (one row per key and bucket, folded map-side);
-* a window over the summary carries values across buckets; it holds one row per bucket of a
-  key, so its size follows the time span, not the row count;
+* a window over the summary carries values across buckets; a key has at most as many rows in it
+  as there are buckets;
 * the summary joins back on (key, bucket), the partitioning the row-level window already
   has, so only the small side moves.
 
-A key's rows are then spread over as many tasks as it has buckets.
+A key's rows are then spread over as many tasks as they need, also when all lie in one second.
 """
 
 from __future__ import annotations
@@ -21,13 +21,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-HOUR_MS = 3_600_000
+from eventmart.sources.lake import stored
+
 BUCKET = "_bucket"
 
 
-def with_time_bucket(df: DataFrame, time_col: str, bucket_ms: int = HOUR_MS) -> DataFrame:
-    """Add ``_bucket``: the epoch-aligned bucket of ``time_col`` (an instant)."""
-    return df.withColumn(BUCKET, F.floor(F.unix_millis(F.col(time_col)) / F.lit(bucket_ms)))
+def in_buckets(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """``df`` with ``_bucket``: its range of rows in the order of ``key`` and ``order``.
+
+    Ranges are cut by sampling, so the rows are stored with their bucket: every later step, and
+    every task that runs again, then sees the same ones.
+    """
+    ranges = df.repartitionByRange(key, *order).withColumn(BUCKET, F.spark_partition_id())
+    return stored(ranges, "ordered-rows")
 
 
 def _within(key: str, order: Sequence[str]) -> Window:

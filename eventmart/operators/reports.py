@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions.columns import HOUR_MS, event_time, hour_start_ntz, is_valid_event, utc_date, utc_wall_clock
-from eventmart.operators.ordered import neighbour_value, with_time_bucket
+from eventmart.operators.ordered import in_buckets, neighbour_value
 from eventmart.operators.staging import earliest
 from eventmart.schema import PURCHASE, VIEW_ITEM
 
@@ -110,12 +110,11 @@ def transaction_id_collisions(staged: DataFrame) -> DataFrame:
 def observed_price_changes(staged: DataFrame) -> DataFrame:
     """Each event whose price differs from the product's previous observed price.
 
-    The previous price comes from a window per (product, hour) with the hour edges repaired,
-    so a product that dominates the catalogue is not sorted in one task.
+    The previous price comes from windows over buckets of rows with their edges repaired, so a product that dominates the catalogue is not sorted in one task.
     """
-    priced = with_time_bucket(
+    priced = in_buckets(
         staged.filter(F.col("product_id").isNotNull() & F.col("price").isNotNull())
-        .select("product_id", "event_id", "event_time", "price"), "event_time")
+        .select("product_id", "event_id", "event_time", "price"), "product_id", ["event_time", "event_id"])
     with_prev = neighbour_value(priced, "product_id", ["event_time", "event_id"], "price", "old_price", step=-1)
     with_prev = with_prev.select("product_id", "event_id", F.col("event_time").alias("changed_at"),
                                  "old_price", F.col("price").alias("new_price"))

@@ -6,7 +6,7 @@ summed exactly, then returned as double (``functions.columns.money_sum``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.columns import (
@@ -92,33 +92,35 @@ def daily_revenue_by_source(staged: DataFrame) -> DataFrame:
 
 
 def hourly_revenue(windows: DataFrame) -> DataFrame:
-    """Exact revenue per UTC hour of window_start, with 0 for empty hours in between.
-
-    The hour grid spans the data's time range (hours, not rows), so it stays small however
-    many windows there are.
-    """
-    sums = (windows.groupBy(F.date_trunc("hour", F.col("window_start")).cast("timestamp_ntz").alias("hour"))
-            .agg(F.sum(F.col("total_revenue").cast(MONEY_SUM)).alias("revenue")))
-    grid = (sums.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-            .select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour")))
-    return (grid.join(sums, "hour", "left")
-            .select("hour", F.coalesce("revenue", F.lit(0).cast(MONEY_SUM)).cast("double").alias("revenue")))
+    """Exact revenue per UTC hour of window_start, for hours with any window."""
+    return (windows.groupBy(F.date_trunc("hour", F.col("window_start")).cast("timestamp_ntz").alias("hour"))
+            .agg(F.coalesce(F.sum(F.col("total_revenue").cast(MONEY_SUM)).cast("double"), F.lit(0.0)).alias("revenue")))
 
 
 def revenue_anomaly_flags(windows: DataFrame, lookback_hours: int = 24, sigmas: float = 3.0) -> DataFrame:
     """Hours whose revenue is more than ``sigmas`` population deviations from the previous
-    ``lookback_hours`` hours' mean. Hours without a full lookback are not judged."""
+    ``lookback_hours`` hours' mean. Hours without a full lookback are not judged.
+
+    Hours without a window count 0. Where all hours before are 0 there is no deviation, so only
+    the hours soon after one with revenue are judged, however long the gaps in between.
+    """
     hours = hourly_revenue(windows)
-    prior = Window.orderBy("hour").rowsBetween(-lookback_hours, -1)
-    stats = hours.select(
-        "hour", "revenue",
-        F.count("revenue").over(prior).alias("_n"),
-        F.avg("revenue").over(prior).alias("mean_24h"),
-        F.stddev_pop("revenue").over(prior).alias("sd_24h"),
-    )
-    flagged = stats.filter((F.col("_n") == lookback_hours) & (F.col("sd_24h") > 0)
-                           & (F.abs(F.col("revenue") - F.col("mean_24h")) > sigmas * F.col("sd_24h")))
-    return flagged.select("hour", "revenue", "mean_24h", "sd_24h")
+    later = F.explode(F.sequence(F.lit(1), F.lit(lookback_hours))).alias("_later")
+    before = (hours.select("hour", "revenue", later)
+              .groupBy(F.expr("hour + make_dt_interval(0, _later)").alias("hour"))
+              .agg(F.sort_array(F.collect_list("revenue")).alias("_seen")))
+    first, last = hours.select(F.min("hour")).scalar(), hours.select(F.max("hour")).scalar()
+    judged = (before.filter((F.col("hour") >= first + F.expr(f"make_dt_interval(0, {lookback_hours})")) & (F.col("hour") <= last))
+              .withColumn("_prior", F.concat("_seen", F.array_repeat(F.lit(0.0), F.lit(lookback_hours) - F.size("_seen"))))
+              .filter(F.array_min("_prior") != F.array_max("_prior")))
+
+    def mean(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda total, x: total + x) / lookback_hours
+
+    stats = (judged.join(hours, "hour", "left").withColumn("mean_24h", mean(F.col("_prior")))
+             .withColumn("sd_24h", F.sqrt(mean(F.transform("_prior", lambda x: (x - F.col("mean_24h")) * (x - F.col("mean_24h"))))))
+             .select("hour", F.coalesce("revenue", F.lit(0.0)).alias("revenue"), "mean_24h", "sd_24h"))
+    return stats.filter(F.abs(F.col("revenue") - F.col("mean_24h")) > sigmas * F.col("sd_24h"))
 
 
 def revenue_vs_purchases_reconcile(windows: DataFrame, staged: DataFrame) -> DataFrame:

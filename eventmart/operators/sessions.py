@@ -4,8 +4,7 @@ Per-session facts that need no order (first event, counts, largest cart) are one
 ``groupBy("session_id")`` with map-side partial aggregation. Facts that depend on the order of
 a session's events (running cart, next step, ordered funnel) follow (event_time, event_id) — a
 total order, since event_id is unique in staging — through the bucketed helpers of
-``operators.ordered``, so even a session holding a large share of all events is spread over
-one task per hour it spans.
+``operators.ordered``, so even a session holding a large share of all events is spread over tasks.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from eventmart.functions.columns import MONEY, cents, line_value, seconds_between
 from eventmart.operators.components import absorbed
 from eventmart.operators.funnel import count_funnel, funnel_by_session_source
-from eventmart.operators.ordered import neighbour_value, running_total, seen_before, with_time_bucket
+from eventmart.operators.ordered import in_buckets, neighbour_value, running_total, seen_before
 from eventmart.operators.staging import earliest
 from eventmart.schema import ADD_TO_CART, DROP, PURCHASE, VIEW_ITEM
 
@@ -52,17 +51,29 @@ def session_summary(staged: DataFrame) -> DataFrame:
     )
 
 
-def duration_percentiles(summary: DataFrame) -> DataFrame:
+def duration_percentiles(summary: DataFrame, slot_s: int = 60) -> DataFrame:
     """Exact nearest-rank median and 90th percentile of session duration per source.
 
-    ``percentile_disc`` returns the smallest value whose cumulative share reaches p, i.e. the
-    value at rank ceil(p * n). Its buffer holds one count per distinct duration, merged
-    map-side, so a large source does not have to be sorted in one task.
+    Sessions are counted per slot of ``slot_s`` seconds first, which shows the slot that holds each
+    rank. Only that slot's distinct durations are then put in order, so no task orders a source.
     """
-    return summary.groupBy("source").agg(
-        F.count("*").alias("sessions"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY duration_s)").cast("double").alias("median_s"),
-        F.expr("percentile_disc(0.9) WITHIN GROUP (ORDER BY duration_s)").cast("double").alias("p90_s"),
+    counts = (summary.groupBy("source", "duration_s").agg(F.count("*").alias("_n"))
+              .withColumn("_slot", F.floor(F.col("duration_s") / slot_s)))
+    of_source = Window.partitionBy("source")
+    slots = counts.groupBy("source", "_slot").agg(F.sum("_n").alias("_n")).select(
+        "source", "_slot", F.sum("_n").over(of_source).alias("sessions"),
+        (F.sum("_n").over(of_source.orderBy("_slot")) - F.col("_n")).alias("_before"), "_n")
+    holding = (slots.withColumn("_percent", F.explode(F.array(F.lit(50), F.lit(90))))
+               .withColumn("_rank", F.ceil(F.col("sessions") * F.col("_percent") / 100) - F.col("_before"))
+               .filter((F.col("_rank") > 0) & (F.col("_rank") <= F.col("_n")))
+               .select(F.col("source").alias("_source"), F.col("_slot").alias("_at"), "sessions", "_percent", "_rank"))
+    in_slot = Window.partitionBy("source", "_percent").orderBy("duration_s")
+    reached = (counts.join(holding, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_slot") == F.col("_at")))
+               .withColumn("_upto", F.sum("_n").over(in_slot)).filter(F.col("_upto") >= F.col("_rank")))
+    return reached.groupBy("source").agg(
+        F.max("sessions").alias("sessions"),
+        F.min(F.when(F.col("_percent") == 50, F.col("duration_s"))).alias("median_s"),
+        F.min(F.when(F.col("_percent") == 90, F.col("duration_s"))).alias("p90_s"),
     )
 
 
@@ -79,8 +90,7 @@ def approx_duration_percentiles(summary: DataFrame, accuracy: int = 10_000) -> D
 
 def _with_running_cart(staged: DataFrame, columns: Sequence[str]) -> DataFrame:
     line = F.when(_is(ADD_TO_CART), line_value()).otherwise(F.lit(0).cast(MONEY))
-    lines = with_time_bucket(staged.select(*columns, "event_name", "price", "quantity")
-                             .withColumn("_line", line), "event_time")
+    lines = in_buckets(staged.select(*columns, line.alias("_line")), "session_id", EVENT_ORDER)
     return running_total(lines, "session_id", EVENT_ORDER, "_line", "_cart")
 
 
@@ -104,7 +114,7 @@ def cart_total_drift(staged: DataFrame) -> DataFrame:
 
 def transitions(staged: DataFrame) -> DataFrame:
     """(from_event, to_event) per staged event; a session's last event goes to 'drop'."""
-    steps = with_time_bucket(staged.select("session_id", "event_time", "event_id", "event_name"), "event_time")
+    steps = in_buckets(staged.select("session_id", "event_time", "event_id", "event_name"), "session_id", EVENT_ORDER)
     nxt = neighbour_value(steps, "session_id", EVENT_ORDER, "event_name", "to_event", step=1, default=F.lit(DROP))
     return nxt.select(F.col("event_name").alias("from_event"), "to_event")
 
@@ -124,8 +134,8 @@ def ordered_funnel(staged: DataFrame) -> DataFrame:
 
     Steps count only in (event_time, event_id) order within the session.
     """
-    steps = with_time_bucket(staged.select("session_id", "event_time", "event_id", "event_name", "utm_source")
-                             .withColumn("_view", _is(VIEW_ITEM).cast("int")), "event_time")
+    steps = in_buckets(staged.select("session_id", "event_time", "event_id", "event_name", "utm_source")
+                       .withColumn("_view", _is(VIEW_ITEM).cast("int")), "session_id", EVENT_ORDER)
     step1 = seen_before(steps, "session_id", EVENT_ORDER, "_view", "_viewed_before")
     cart_after_view = (_is(ADD_TO_CART) & (F.col("_viewed_before") == 1)).cast("int")
     step2 = seen_before(step1.withColumn("_cart", cart_after_view), "session_id", EVENT_ORDER, "_cart", "_carted_before")

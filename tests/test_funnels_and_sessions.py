@@ -81,3 +81,19 @@ def test_session_sample_keeps_whole_sessions(spark):
     staged = stage_events(frame(spark, [row(f"e{i}", i, session_id=f"s{i % 40}") for i in range(400)]))
     kept = sessions.sampled_sessions(staged, 0.5).groupBy("session_id").count().collect()
     assert all(r["count"] == 10 for r in kept) and 5 < len(kept) < 35
+
+
+def test_a_purchase_with_a_broken_clock_changes_no_anomaly(spark):
+    """Two days of revenue with one odd hour, and one purchase from 1970."""
+    import datetime as dt
+    from eventmart.operators.revenue import revenue_anomaly_flags
+    start = dt.datetime(2024, 1, 1)
+    amounts = [(start + dt.timedelta(hours=h), 500.0 if h == 30 else 10.0 + h % 3) for h in range(48)]
+
+    def flags(rows):
+        frame = spark.createDataFrame(rows, "window_start timestamp_ntz, total_revenue double")
+        return {r.hour: r.revenue for r in revenue_anomaly_flags(frame).collect()}
+
+    assert flags(amounts) == {start + dt.timedelta(hours=30): 500.0}
+    late = flags([(dt.datetime(1970, 1, 1), 5.0), *amounts])
+    assert late[start + dt.timedelta(hours=30)] == 500.0 and min(late) >= start
