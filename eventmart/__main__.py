@@ -18,11 +18,11 @@ from __future__ import annotations
 import argparse
 import sys
 
-from eventmart.plans import lake, layers, models, reports, topic
+from eventmart.plans import lake, layers, models, reports, schedule, topic
 from eventmart.session import build_session
 from eventmart.streaming import ingest
 
-JOB_MODULES = (reports, layers, lake, topic, models)
+JOB_MODULES = (reports, layers, lake, topic, models, schedule)
 
 
 def find_job(name: str):
