@@ -3,7 +3,6 @@ funnel, and the gating of a refresh on failing checks. All rows are made up for
 
 from __future__ import annotations
 
-import datetime as dt
 
 import pytest
 
