@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, root)``, where ``root`` is the folder of the input tables, and
 returns what it keeps. ``run`` writes every stage's result as Parquet to the shared work folder
-and hands it to the next one.
+and hands it to the next one. The rows of the result come in any order; sorted by ``position``,
+they are in the order of the mix.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.llm.byte_bpe import read_ranks, with_token_ids
 from eventmart.llm.exact_duplicates import distinct_documents
-from eventmart.llm.frames import table
+from eventmart.llm.frames import table, unused
 from eventmart.llm.near_duplicates import one_of_each_group
 from eventmart.llm.quality_model import good_documents
 from eventmart.llm.source_mix import mixed_documents
@@ -34,8 +35,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, in an order that mixes the sources to their weights."""
-    return mixed_documents(docs)
+    """All documents, in an order that mixes the sources to their weights; ``position`` keeps it."""
+    return mixed_documents(docs, position=unused(docs, "position"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -95,10 +95,16 @@ def scheduled(docs: DataFrame, weights: dict[str | None, float] | None = None, b
     return mixed.select(*docs.columns, *names, place), [*names, place]
 
 
-def mixed_documents(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` in the order of the mix; columns stay."""
+def mixed_documents(docs: DataFrame, position: str | None = None, **settings) -> DataFrame:
+    """``docs`` in the order of the mix; columns stay.
+
+    Files are not read back in the order of their rows. ``position`` names a further column that
+    keeps it: a number that rises from row to row, with gaps.
+    """
     rows, (_, slot, _, _, place) = scheduled(docs, **settings)
-    return rows.orderBy(slot, place).select(*docs.columns)
+    size = settings.get("block_rows", BLOCK_ROWS)
+    kept = [] if position is None else [(F.col(slot) * size + F.col(place) % size).alias(position)]
+    return rows.orderBy(slot, place).select(*docs.columns, *kept)
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:

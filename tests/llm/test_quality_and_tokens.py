@@ -11,9 +11,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from corpora import SCHEMA, odd_documents, odd_texts, words
 from eventmart.llm import byte_bpe, quality_model, quality_rules, source_mix
 from eventmart.llm.boosted_trees import fit
+from eventmart.sources.lake import stored
 
 
 def plain_counts(text: str | None) -> tuple[int, ...]:
@@ -93,6 +95,24 @@ def test_every_source_stays_within_a_block_of_its_share():
         assert served == shares
 
 
+def test_the_order_of_the_mix_outlives_files(spark, ranks, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "read_ranks", lambda: ranks)
+    # Ranges of the sort hold like numbers of rows; long texts come in its middle and make files unequal.
+    docs = spark.range(2000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 'a', 'b') AS source", "repeat(concat(id, ' '), IF(id % 7 = 0, 90, 1)) AS text")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        mixed = corpus_pipeline.mix_sources(spark, docs, "")
+        wanted = [r.doc_id for r in mixed.collect()]
+        parts = stored(mixed.where("position % 8 < 4 OR position > 900"), "mixed")
+        tokens = stored(corpus_pipeline.encode_texts(spark, parts, ""), "tokens")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    kept = {r.doc_id for r in parts.select("doc_id").collect()}
+    assert len(parts.inputFiles()) > 2
+    assert [r.doc_id for r in tokens.collect()] != [i for i in wanted if i in kept]
+    assert [r.doc_id for r in tokens.orderBy("position").collect()] == [i for i in wanted if i in kept]
+
+
 def test_mix_keeps_every_row_once_and_follows_the_weights(spark):
     sources = ["big"] * 900 + ["small"] * 200 + [None] * 100
     docs = spark.createDataFrame([(i, f"t{i}", None, s, None) for i, s in enumerate(sources)], SCHEMA)
