@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import islice
 
 import numpy as np
 import pytest
@@ -88,13 +89,42 @@ def test_every_source_stays_within_a_block_of_its_share():
     for _ in range(100):
         shares = {f"s{i}": draw.randint(1, 20) for i in range(draw.randint(1, 9))}
         served, length = Counter(), sum(shares.values())
-        for turn in source_mix.one_cycle(shares):
-            served[turn["source"]] += 1
-            assert turn["release"] <= turn["slot"] < turn["deadline"]
-            assert all(abs(served[s] - share * (turn["slot"] + 1) / length) < 1 for s, share in shares.items())
+        for source, _, slot, release, deadline in source_mix.planned(shares, shares):
+            served[source] += 1
+            assert release <= slot < deadline
+            assert all(abs(served[s] - share * (slot + 1) / length) < 1 for s, share in shares.items())
         assert served == shares
 
 
+@pytest.mark.parametrize("weights", [{"a": 2, "b": 1}, {"big": 1000.0} | {f"s{i}": 1000**0.5 for i in range(300)}])
+def test_long_runs_stay_within_a_block_of_the_given_weights(weights):
+    total, served = sum(weights.values()), Counter()
+    plan = source_mix.planned(weights, dict.fromkeys(weights, 4000))
+    for source, number, slot, _, _ in islice(plan, 5000):
+        assert number == served[source]
+        served[source] += 1
+        assert all(abs(served[s] - weights[s] * (slot + 1) / total) < 1 for s in (source, *list(weights)[:2]))
+    assert all(abs(served[s] - weight * 5000 / total) < 1 for s, weight in weights.items())
+
+
+def test_scheduled_rows_follow_weights_that_no_short_cycle_holds(spark):
+    docs = spark.range(9000).selectExpr("id AS doc_id", "IF(id < 6000, 'a', 'b') AS source")
+    rows, _ = source_mix.scheduled(docs, weights={"a": 2, "b": 1, "unused": 0.5}, block_rows=2)
+    slots = {(r.slot, r.block, r.source) for r in rows.collect()}
+    assert len(slots) == 4500 and rows.count() == 9000
+    served = Counter()
+    for slot, block, source in sorted(slots):
+        assert block == served[source]
+        served[source] += 1
+        assert abs(served["a"] - 2 * (slot + 1) / 3) < 1
+
+
+def test_sources_of_no_weight_come_last():
+    plan = list(source_mix.planned({"a": 1, "b": 0, "c": 0}, {"a": 3, "b": 2, "c": 1}))
+    assert [p[0] for p in plan[:3]] == ["a"] * 3 and Counter(p[0] for p in plan) == {"a": 3, "b": 2, "c": 1}
+    assert [p[2] for p in plan[:5]] == list(range(5)) and all(p[3] <= p[2] < p[4] for p in plan)
+
+
 def test_the_order_of_the_mix_outlives_files(spark, ranks, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "read_ranks", lambda: ranks)
     # Ranges of the sort hold like numbers of rows; long texts come in its middle and make files unequal.
