@@ -75,6 +75,14 @@ def test_main_text_by_markup_and_by_neighbours(spark):
     assert page_text.main_text(pages(spark, rows).limit(0)).count() == 0
 
 
+def test_titles_as_ids_do_not_hide_article_text():
+    page = ('<article><section id="related-work"><h2 id="search-methods">Search methods</h2><p class="notice-of-law">Law</p></section>'
+            '<section id="search"><h2 id="search">Search</h2><div class="section" id="comments"><p id="notice">Found</div></section>'
+            '<div class="ad-slot-2">Buy</div><ul class="share_buttons"><li>Send</ul><div id="comments">Me too</div><div role="search">Go</div></article>')
+    assert page_text.page_lines(page) == (["Search methods", "Law", "Search", "Found"], True)
+    assert page_text.page_lines('<h2 id="search">Search</h2><div id="sidebar">Menu</div>') == (["Search"], False)
+
+
 def test_archive_round_trip_and_lookup(spark, monkeypatch):
     monkeypatch.setattr(web_archive, "BLOCK_LINES", 3)
     rows = [(i, f"http://h{i % 5}.org/{i % 7}", f"page {i % 9} é") for i in range(40)]
