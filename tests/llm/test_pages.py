@@ -83,6 +83,20 @@ def test_titles_as_ids_do_not_hide_article_text():
     assert page_text.page_lines('<h2 id="search">Search</h2><div id="sidebar">Menu</div>') == (["Search"], False)
 
 
+@pytest.mark.parametrize("html, lines", [
+    ('<article><p class="notice">Note<p>Story</p><p>More</p></article>', ["Story", "More"]),
+    ('<article><div><p class="notice">Note</div>Story<h2>Title</h2></article>', ["Story", "Title"]),
+    ('<article><ul><li class="ad">Buy<ul><li>now</ul><li>One<li>Two</ul><p>Story</article>', ["One", "Two", "Story"]),
+    ('<article><ul><li>One<li class="ad">Buy</ul>Story</article>', ["One", "Story"]),
+    ('<article><table><tr><td class="ad">Buy<td>One<tr><td>Two</table>Story</article>', ["One", "Two", "Story"]),
+    ('<article><p>One <span class="ad"><b>Buy</span> two</b></p></div>Story</article><p>Site', ["One", "two", "Story"]),
+    ('<head><title>t</title><body><p class="ad">Buy<button><p>now</p></button> here<p>Story', ["Story"]),
+    ('<article><aside><p>Aside</aside><p>Story</article><nav>Menu', ["Story"]),
+])
+def test_elements_without_end_tags_hide_only_themselves(html, lines):
+    assert page_text.page_lines(html)[0] == lines
+
+
 def test_archive_round_trip_and_lookup(spark, monkeypatch):
     monkeypatch.setattr(web_archive, "BLOCK_LINES", 3)
     rows = [(i, f"http://h{i % 5}.org/{i % 7}", f"page {i % 9} é") for i in range(40)]
