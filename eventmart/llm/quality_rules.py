@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.llm.frames import table
-from eventmart.llm.text import SAME, SYMBOLS, Texts, basic_counts, code_points, line_spans, span_hashes, texts_of, totals, word_spans
+from eventmart.llm.text import SAME, SYMBOLS, Texts, basic_counts, code_points, line_spans, span_hashes, strip_spans, texts_of, totals, word_spans
 
 SAMPLE_ROWS = 2000
 MIN_WORDS = 50
@@ -61,9 +61,11 @@ def few_words_with_letters(texts: Texts, words: np.ndarray) -> np.ndarray:
 
 
 def mostly_repeated_lines(texts: Texts, words: np.ndarray) -> np.ndarray:
-    """Fewer than four in ten lines are different ones."""
+    """Fewer than four in ten lines are different ones; lines without a word don't count."""
     starts, ends, first = line_spans(texts)
-    hashes = span_hashes(texts, starts, ends)
+    low, high = strip_spans(texts, starts, ends)
+    solid = high > low
+    hashes, first = span_hashes(texts, starts, ends)[solid], np.concatenate([[0], np.cumsum(solid)])[first]
     different = np.array([len(np.unique(hashes[a:b])) for a, b in zip(first[:-1], first[1:])], np.int64)
     return 10 * different < 4 * np.diff(first)
 

@@ -10,12 +10,14 @@ from collections import Counter
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from corpora import SCHEMA, odd_documents, odd_texts, words
 from eventmart.llm import byte_bpe, quality_model, quality_rules, source_mix
 from eventmart.llm.boosted_trees import fit
+from eventmart.llm.text import texts_of
 from eventmart.sources.lake import stored
 
 
@@ -53,6 +55,15 @@ def test_the_order_of_rules_does_not_change_the_verdict(spark):
     assert quality_rules.judge_quality(docs.limit(0)).count() == 0
 
 
+def test_blank_lines_are_no_repeated_lines(spark):
+    spaced = "\n\n\n".join(" ".join(words(9, i)) for i in range(20))
+    repeated = "\n".join(" ".join(words(3, i % 7)) for i in range(20))
+    texts = texts_of(pa.array([spaced, repeated, "", spaced.replace("\n\n", "\n \t\n")]))
+    assert quality_rules.mostly_repeated_lines(texts, np.zeros(4)).tolist() == [False, True, False, False]
+    docs = spark.createDataFrame([(1, spaced, None, None, None)], SCHEMA)
+    assert quality_rules.judge_quality(docs).first().kept
+
+
 def test_trees_learn_a_rule_and_score_like_a_walk_by_hand():
     draw = np.random.default_rng(1)
     rows = draw.random((3000, 5))
