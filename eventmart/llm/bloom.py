@@ -45,9 +45,11 @@ def contains(bitmap: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def hashes_of(column: pa.Array) -> np.ndarray:
-    """Hashes from a column of longs, or of bytes with eight for each hash."""
+    """Hashes from a column of longs, or of bytes with eight for each hash; a null long
+    counts as 0."""
     if pa.types.is_integer(column.type):
-        return column.to_numpy(zero_copy_only=False).astype(np.int64, copy=False).view(np.uint64)
+        # With nulls, numpy would get floats, which round large values.
+        return column.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64, copy=False).view(np.uint64)
     return np.frombuffer(texts_of(column).data, np.uint64)
 
 

@@ -107,6 +107,7 @@ def _sets(words: int, wanted: Broadcast):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(batch.column(0).is_valid())
             batch = batch.filter(pa.array(bloom.may_hold(wanted, bloom.hashes_of(batch.column(0)))))
             for first, texts in texts_of(batch.column(1)).slices():
                 shingles, bounds = shingle_sets(texts, words)

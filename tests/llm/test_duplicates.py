@@ -66,6 +66,14 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_large_ids_beside_a_missing_one(spark):
+    ids = [2**62 + 12345 * i + 1 for i in range(40)]
+    texts = [" ".join([*words(60, i // 2), "end"][:60 + i % 2]) for i in range(40)]
+    docs = spark.createDataFrame([(None, "no id"), *zip(ids, texts)], "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: r.component_id for r in near.near_duplicates(docs).collect()}
+    assert got == {None: None} | {i: ids[k // 2 * 2] for k, i in enumerate(ids)}
+
+
 def weak_digest(text):
     """So few values that different texts often share one."""
     return (F.crc32(text) % 3).cast("string")
