@@ -31,6 +31,8 @@ STATE_CONF = {
     # Without it, every partition of the state claims megabytes of disk before it holds a row.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
+# Streams pass over files that are older than the newest one by more than this; none is.
+FILE_AGE = {"maxFileAge": "365000d"}
 
 
 def normalised(text: Column) -> Column:
@@ -63,7 +65,7 @@ def _remember(spark: SparkSession, path: str, index: str, id_column: str, text_c
               digest: Callable[[Column], Column]) -> None:
     """Bring the index up to date with the files in ``path``."""
     # The stream takes a table in a single file only as a pattern, so the last letter becomes one.
-    arrivals = spark.readStream.schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[{path[-1]}]")
+    arrivals = spark.readStream.options(**FILE_AGE).schema(spark.read.parquet(path).schema).parquet(f"{path[:-1]}[{path[-1]}]")
     prints = arrivals.select(digest(normalised(F.col(text_column))).alias("digest"),
                              F.col(id_column).cast("long").alias("doc_id"), *_locator())
     (prints.writeStream.format("parquet").option("path", f"{index}/prints")
@@ -73,7 +75,7 @@ def _remember(spark: SparkSession, path: str, index: str, id_column: str, text_c
         groups.where("group_size > 1").write.mode("overwrite").parquet(f"{index}/hits/batch={batch}")
 
     with _state_on_disk(spark):
-        seen = (spark.readStream.schema(prints.schema).parquet(f"{index}/prints").groupBy("digest")
+        seen = (spark.readStream.options(**FILE_AGE).schema(prints.schema).parquet(f"{index}/prints").groupBy("digest")
                 .agg(F.count("*").alias("group_size"), F.max(F.struct("doc_id", "file", "row")).alias("stays")))
         (seen.writeStream.outputMode("update").foreachBatch(keep_hits)
          .option("checkpointLocation", f"{index}/seen-state").trigger(availableNow=True).start().awaitTermination())

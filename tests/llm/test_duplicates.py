@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,6 +107,17 @@ def test_exact_duplicates_remember_earlier_arrivals(spark):
     assert got == {(i, 10 + i % 10, 2) for i in (0, 1, 2, 10, 11, 12)}
 
 
+def test_exact_duplicates_see_added_files_of_any_age(spark):
+    path, index = new_run_dir(spark, "arrivals"), new_run_dir(spark, "memory")
+    for start in (0, 10):
+        before = set(Path(path.removeprefix("file:")).glob("*.parquet"))
+        spark.createDataFrame([(start, "text", None, None, None)], SCHEMA).write.mode("append").parquet(path)
+        for file in set(Path(path.removeprefix("file:")).glob("*.parquet")) - before if start else ():
+            os.utime(file, (10**9, 10**9))
+        got = {(r.doc_id, r.keep_id, r.group_size) for r in exact_duplicates(spark, path, index).collect()}
+    assert got == {(0, 10, 2), (10, 10, 2)}
+
+
 def test_exact_duplicates_of_an_empty_table(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert distinct_documents(empty).count() == 0
