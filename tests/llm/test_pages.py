@@ -97,6 +97,28 @@ def test_elements_without_end_tags_hide_only_themselves(html, lines):
     assert page_text.page_lines(html)[0] == lines
 
 
+@pytest.mark.parametrize("parts", [1, 9])
+def test_long_templates_go_and_copies_are_passed_over(spark, parts):
+    site = "".join(f"<p>Menu {i}" for i in range(20))
+    def page(name):
+        return site + "".join(f"<p>{name} {i}" for i in range(5))
+    rows = [(i, f"http://a.org/{i:02}", page(f"Story {i}")) for i in range(10)]
+    rows += [(10 + i, f"http://a.org/5/{i:02}", page("Copy")) for i in range(30)]
+    rows += [(40 + i, "http://a.org/again", page("Again") + f"<p>Seen {i}") for i in range(30)]
+    rows += [(70 + i, f"http://b.org/{i}", page("Only")) for i in range(3)]
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {r.page_id: r.text.split("\n") for r in page_text.main_text(pages(spark, rows)).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    names = [f"Story {i}" for i in range(10)] + ["Copy"] * 30 + ["Again"] * 30
+    for i, name in enumerate(names):
+        assert got[i] == [f"{name} {k}" for k in range(5)] + [f"Seen {i - 40}"] * (i >= 40)
+    assert all(len(got[i]) == 25 for i in (70, 71, 72))
+
+
 def test_archive_round_trip_and_lookup(spark, monkeypatch):
     monkeypatch.setattr(web_archive, "BLOCK_LINES", 3)
     rows = [(i, f"http://h{i % 5}.org/{i % 7}", f"page {i % 9} é") for i in range(40)]
