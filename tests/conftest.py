@@ -9,6 +9,7 @@ import time
 import pytest
 
 from eventmart.session import build_session
+from sample_tables import data_root
 
 os.environ["TZ"] = "UTC"
 time.tzset()
@@ -27,14 +28,6 @@ def spark():
     session.stop()
 
 
-def data_root(sf: str) -> str:
-    """Folder of one scale of the test tables, from TEST_DATA_DIR."""
-    base = os.environ.get("TEST_DATA_DIR")
-    if not base:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return f"{base.rstrip('/')}/{sf}"
-
-
 @pytest.fixture(scope="session")
 def sf001():
     return data_root("sf0.01")

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from conftest import data_root
+from sample_tables import data_root
 from eventmart.operators import models
 from eventmart.plans import models as jobs
 from eventmart.plans import layers, reports

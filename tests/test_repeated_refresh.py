@@ -6,7 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from sample_tables import data_root
 from eventmart.functions.columns import money_sum
 from eventmart.plans import layers
 from eventmart.session import new_run_dir

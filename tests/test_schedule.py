@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_root
+from sample_tables import data_root
 from eventmart.operators.automation import automated_sessions
 from eventmart.operators.staging import stage_events
 from eventmart.plans import lake, layers, reports, schedule

@@ -83,7 +83,7 @@ def test_reasons_on_made_up_records(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
 def test_rejects_match_a_python_reading_of_the_table(spark, scale):
-    from conftest import data_root
+    from sample_tables import data_root
     records = read_event_messages(spark, data_root(scale))
     want = {}
     for r in records.collect():
@@ -124,7 +124,7 @@ def python_decode(value: bytes):
 def test_decoded_fields_match_a_python_reading(spark, scale):
     from collections import Counter
 
-    from conftest import data_root
+    from sample_tables import data_root
     records = read_event_messages(spark, data_root(scale))
     want = Counter()
     for r in records.collect():
