@@ -1,9 +1,7 @@
-"""Streaming queries over the test tables.
+"""Stream jobs over stored tables, which are replayed in the order in which the broker got them.
 
-The tables are static Parquet files, so each query first replays its table as a topic: the
-rows are written, in arrival order (kafka_ts, kafka_partition, kafka_offset), as a sequence
-of files whose modification times follow that order. The library's file-stream source then
-reads them one file per micro-batch. Everything after the replay is library code.
+Each job replays its table as files that arrive one after the other and runs the streaming ingest
+or a continuously maintained table over them.
 """
 
 from __future__ import annotations
@@ -18,75 +16,59 @@ from eventmart.schema import DEAD_LETTER_SCHEMA, RAW_EVENT_SCHEMA
 from eventmart.session import new_run_dir, prepare_session
 from eventmart.sources.tables import read_clickstream, read_event_messages, read_user_history
 from eventmart.streaming import ingest, tables
+from eventmart.streaming.replay import replay
 
-ARRIVAL = ["kafka_ts", "kafka_partition", "kafka_offset"]
-REPLAY_FILES = 8
 AVAILABLE_NOW = {"availableNow": True}
 
 
-def replay(df: DataFrame, folder: str, files: int = REPLAY_FILES) -> str:
-    """Write ``df`` as ``files`` Parquet files in arrival order; file i arrives before file i+1."""
-    spark = df.sparkSession
-    ordered = df.repartitionByRange(files, *[F.col(c).asc_nulls_first() for c in ARRIVAL]).sortWithinPartitions(*ARRIVAL)
-    ordered.write.parquet(folder)
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parts = sorted(s.getPath().toString() for s in fs.listStatus(path) if s.getPath().getName().endswith(".parquet"))
-    base = int(time.time() * 1000) - 10_000_000
-    for i, p in enumerate(parts):
-        fs.setTimes(jvm.org.apache.hadoop.fs.Path(p), base + i * 1000, -1)
-    return folder
-
-
-def _replayed_clickstream(spark: SparkSession, sf_dir: str) -> tuple[str, str]:
+def _replayed_clickstream(spark: SparkSession, root: str) -> tuple[str, str]:
     prepare_session(spark)
     run = new_run_dir(spark, "stream")
-    return run, replay(read_clickstream(spark, sf_dir), f"{run}/topic")
+    return run, replay(read_clickstream(spark, root), f"{run}/topic")
 
 
-def _run_ingest(spark: SparkSession, sf_dir: str) -> ingest.IngestPaths:
-    run, source = _replayed_clickstream(spark, sf_dir)
+def _run_ingest(spark: SparkSession, root: str) -> ingest.IngestPaths:
+    run, source = _replayed_clickstream(spark, root)
     paths = ingest.IngestPaths(f"{run}/lake")
     events = ingest.read_event_stream(spark, source, max_files_per_trigger=1)
     ingest.await_all(ingest.start_ingest(events, paths, AVAILABLE_NOW))
     return paths
 
 
-def stream_ingest_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_ingest_events(spark: SparkSession, root: str) -> DataFrame:
     """Stream the replayed clickstream through the ingest; return the landed raw events."""
-    paths = _run_ingest(spark, sf_dir)
+    paths = _run_ingest(spark, root)
     return spark.read.schema(RAW_EVENT_SCHEMA).parquet(paths.raw_events)
 
 
-def stream_dead_letters(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     """Stream the replayed clickstream through the ingest; return the landed dead letters."""
-    paths = _run_ingest(spark, sf_dir)
+    paths = _run_ingest(spark, root)
     return spark.read.schema(DEAD_LETTER_SCHEMA).parquet(paths.dead_letters)
 
 
-def stream_revenue_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_revenue_windows(spark: SparkSession, root: str) -> DataFrame:
     """Stream the replayed clickstream through the ingest; return the closed revenue windows."""
-    paths = _run_ingest(spark, sf_dir)
+    paths = _run_ingest(spark, root)
     return lake.read_raw_revenue(spark, paths.revenue)
 
 
-def topic_revenue_windows(spark: SparkSession, sf_dir: str) -> DataFrame:
+def topic_revenue_windows(spark: SparkSession, root: str) -> DataFrame:
     """Stream the replayed raw topic through the ingest; return the closed revenue windows."""
     prepare_session(spark)
     run = new_run_dir(spark, "topic-revenue")
-    source = replay(read_event_messages(spark, sf_dir), f"{run}/topic")
+    source = replay(read_event_messages(spark, root), f"{run}/topic")
     paths = ingest.IngestPaths(f"{run}/lake")
     records = ingest.read_topic_stream(spark, source, max_files_per_trigger=1)
     ingest.await_all(ingest.start_topic_ingest(records, paths, AVAILABLE_NOW))
     return lake.read_raw_revenue(spark, paths.revenue)
 
 
-def topic_to_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
+def topic_to_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Land the replayed raw topic, stopping the stream once, and build the funnel from the lake."""
     prepare_session(spark)
     run = new_run_dir(spark, "topic-funnel")
-    source = replay(read_event_messages(spark, sf_dir), f"{run}/topic")
+    source = replay(read_event_messages(spark, root), f"{run}/topic")
     paths = ingest.IngestPaths(f"{run}/lake")
     records = ingest.read_topic_stream(spark, source, max_files_per_trigger=2)
     stopped = ingest.start_topic_ingest(records, paths, {"processingTime": "0 seconds"})
@@ -96,12 +78,12 @@ def topic_to_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
     for query in stopped:
         query.stop()
     ingest.await_all(ingest.start_topic_ingest(records, paths, AVAILABLE_NOW))
-    return schedule.lake_funnel(spark, paths.root, read_user_history(spark, sf_dir), f"{run}/warehouse")
+    return schedule.lake_funnel(spark, paths.root, read_user_history(spark, root), f"{run}/warehouse")
 
 
-def stream_restart_recovery(spark: SparkSession, sf_dir: str, stops: int = 2) -> DataFrame:
+def stream_restart_recovery(spark: SparkSession, root: str, stops: int = 2) -> DataFrame:
     """Run the ingest, stopping it after a few micro-batches ``stops`` times, then drain it."""
-    run, source = _replayed_clickstream(spark, sf_dir)
+    run, source = _replayed_clickstream(spark, root)
     paths = ingest.IngestPaths(f"{run}/lake")
     for _ in range(stops):
         events = ingest.read_event_stream(spark, source, max_files_per_trigger=1)
@@ -120,19 +102,19 @@ def stream_restart_recovery(spark: SparkSession, sf_dir: str, stops: int = 2) ->
     return counts[0].unionByName(counts[1]).select("sink", "event_date", F.col("count").alias("rows"))
 
 
-def ingest_raw_topic(spark: SparkSession, sf_dir: str) -> DataFrame:
+def ingest_raw_topic(spark: SparkSession, root: str) -> DataFrame:
     """Stream the replayed raw topic: rejects, dead letters and raw events; return the raw events."""
     prepare_session(spark)
     run = new_run_dir(spark, "topic_stream")
-    source = replay(read_event_messages(spark, sf_dir), f"{run}/topic")
+    source = replay(read_event_messages(spark, root), f"{run}/topic")
     paths = ingest.IngestPaths(f"{run}/lake")
     records = ingest.read_topic_stream(spark, source, max_files_per_trigger=1)
     ingest.await_all(ingest.start_topic_ingest(records, paths, AVAILABLE_NOW))
     return spark.read.schema(RAW_EVENT_SCHEMA).parquet(paths.raw_events)
 
 
-def _maintained(spark: SparkSession, sf_dir: str, make) -> tuple[object, str]:
-    run, source = _replayed_clickstream(spark, sf_dir)
+def _maintained(spark: SparkSession, root: str, make) -> tuple[object, str]:
+    run, source = _replayed_clickstream(spark, root)
     events = ingest.read_event_stream(spark, source, max_files_per_trigger=1)
     maintainer = make(f"{run}/tables")
     query = maintainer.start(events, f"{run}/_checkpoints/table", AVAILABLE_NOW)
@@ -140,25 +122,25 @@ def _maintained(spark: SparkSession, sf_dir: str, make) -> tuple[object, str]:
     return maintainer, run
 
 
-def stream_event_counts_per_minute(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_event_counts_per_minute(spark: SparkSession, root: str) -> DataFrame:
     """Maintain per-minute event counts over the replayed stream; return the final table."""
-    maintainer, _ = _maintained(spark, sf_dir, lambda root: tables.MinuteCounts(f"{root}/minute_counts"))
+    maintainer, _ = _maintained(spark, root, lambda root: tables.MinuteCounts(f"{root}/minute_counts"))
     return maintainer.current(spark)
 
 
-def stream_dedup_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_dedup_events(spark: SparkSession, root: str) -> DataFrame:
     """Keep the first arriving copy of each valid event over the replayed stream."""
-    maintainer, _ = _maintained(spark, sf_dir, lambda root: tables.FirstCopies(f"{root}/first_copies"))
+    maintainer, _ = _maintained(spark, root, lambda root: tables.FirstCopies(f"{root}/first_copies"))
     return maintainer.current(spark)
 
 
-def stream_merge_staged_events(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_merge_staged_events(spark: SparkSession, root: str) -> DataFrame:
     """Maintain the staged events over the replayed stream by merging each micro-batch."""
-    maintainer, _ = _maintained(spark, sf_dir, tables.StagedEvents)
+    maintainer, _ = _maintained(spark, root, tables.StagedEvents)
     return maintainer.current(spark)
 
 
-def stream_session_funnel(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_session_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Maintain the session-source funnel over the replayed stream."""
-    maintainer, _ = _maintained(spark, sf_dir, tables.SessionFunnel)
+    maintainer, _ = _maintained(spark, root, tables.SessionFunnel)
     return tables.current_table(spark, maintainer.funnel_root)

@@ -2,37 +2,17 @@
 
 from __future__ import annotations
 
-import importlib
-import os
-import sys
-import tempfile
-from pathlib import Path
-
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
-os.environ["TZ"] = "UTC"
-sys.path.insert(0, str(Path(__file__).resolve().parents[2]))
-streams = importlib.import_module("_checks.eventmart.streams")
-session_module = importlib.import_module("eventmart.session")
-F = importlib.import_module("pyspark.sql.functions")
-Window = importlib.import_module("pyspark.sql").Window
-
-
-@pytest.fixture(scope="module")
-def spark():
-    s = session_module.build_session("local[4]", shuffle_partitions=8, extra={
-        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="run-streams-"), "spark.ui.showConsoleProgress": "false"})
-    s.sparkContext.setLogLevel("ERROR")
-    yield s
-    s.stop()
+from eventmart.plans import streams
+from sample_tables import data_root
 
 
 @pytest.fixture(scope="module")
 def root():
-    base = os.environ.get("TEST_DATA_DIR")
-    if not base:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return f"{base}/sf0.01"
+    return data_root("sf0.01")
 
 
 def bag(df):
