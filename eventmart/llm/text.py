@@ -7,7 +7,6 @@ bytes outside ``\\x20\\x09-\\x0D``; only ``A-Z`` are lower-cased where folding i
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,23 +20,9 @@ LOWER = SAME.copy()
 LOWER[65:91] += 32
 NEWLINE = 10
 
-# Bytes hashed at a time; prefix sums take 8 bytes for each. Longer spans are digested singly.
-PIECE = 1 << 20
-_BASE = 0x9E3779B97F4A7C1B
-_BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ODD = np.random.default_rng(11).integers(1, 2**63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
-def _powers(base: int) -> np.ndarray:
-    steps = np.full(PIECE + 1, base, np.uint64)
-    steps[0] = 1
-    return np.cumprod(steps)
-
-
-_POWERS = _powers(_BASE)
-_INVERSES = _powers(pow(_BASE, -1, 1 << 64))
-
-
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every output bit depends on every input bit."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -127,29 +112,26 @@ def strip_spans(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
 
 
 def span_hashes(texts: Texts, starts: np.ndarray, ends: np.ndarray, fold: np.ndarray = SAME) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span; spans are in order and don't overlap.
+    """A 64-bit hash of the bytes of each span.
 
-    ``fold`` maps bytes before hashing (``LOWER`` ignores the case of A-Z). Polynomial prefix
-    sums give the hash of any span from two look-ups.
+    ``fold`` maps bytes before hashing (``LOWER`` ignores the case of A-Z). Spans are read eight
+    bytes at a time; each eight are scrambled together with their place in the span, and summed.
     """
-    values = _BYTE_VALUES[fold]
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    padded = np.concatenate([texts.data if fold is SAME else fold[texts.data], np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(texts.data) + 1, "<u8", padded, strides=(1,))
     lengths = ends - starts
-    hashes = np.zeros(len(starts), np.uint64)
-    low = 0
-    while low < len(starts):
-        if lengths[low] > PIECE:
-            digest = hashlib.blake2b(fold[texts.data[starts[low]:ends[low]]].tobytes(), digest_size=8).digest()
-            hashes[low] = int.from_bytes(digest, "little")
-            low += 1
-            continue
-        high = max(low + 1, int(np.searchsorted(ends, starts[low] + PIECE, "right")))
-        origin, stop = starts[low], ends[high - 1]
-        sums = np.zeros(stop - origin + 1, np.uint64)
-        np.cumsum(values[texts.data[origin:stop]] * _POWERS[:stop - origin], out=sums[1:])
-        begin = starts[low:high] - origin
-        hashes[low:high] = (sums[ends[low:high] - origin] - sums[begin]) * _INVERSES[begin]
-        low = high
-    return mix(hashes + lengths.astype(np.uint64) * _ODD[15])
+    counts = np.maximum((lengths + 7) // 8, 1)
+    first = np.cumsum(counts) - counts
+    place = np.arange(counts.sum()) - np.repeat(first, counts)
+    values = eights[np.repeat(starts, counts) + 8 * place]
+    # The last eight bytes of a span may reach beyond it.
+    over = (8 * counts - lengths).astype(np.uint64)
+    last = first + counts - 1
+    values[last] = np.where(over < 8, values[last] << (np.uint64(8) * (over & np.uint64(7))), 0)
+    sums = np.add.reduceat(mix(values + place.astype(np.uint64) * _ODD[13]), first)
+    return mix(sums + lengths.astype(np.uint64) * _ODD[15])
 
 
 def ngram_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
