@@ -1,8 +1,9 @@
 """Decoding and contract checks for framed records of the event topic.
 
-A record's value is framed as: byte 0 a format marker (0), bytes 1-4 a big-endian schema id
-(1 is the registered event schema), then the body. Bodies registered under schema 1 are
-UTF-8 JSON objects with the 17 event fields.
+A record's value is framed as: byte 0 a format marker (0), bytes 1-4 a big-endian schema id, then
+the body, a UTF-8 JSON object. Schema 1 has the 17 event fields. A topic whose producers moved on
+holds records of several schemas; a ``Reader`` names the fields that come out and says where each
+registered schema has them (``eventmart.sources.schemas`` keeps that apart from the code).
 
 The body is parsed once into a ``VARIANT`` (``try_parse_json``), which keeps each value's
 JSON type. That lets one pass both decode the fields and tell a wrong JSON type from a
@@ -21,11 +22,14 @@ the classpath.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from dataclasses import dataclass, field
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventmart.schema import EVENT_FIELDS, REQUIRED_EVENT_COLUMNS
+from eventmart.schema import BROKER_COLUMNS, EVENT_COLUMNS, EVENT_FIELDS, REQUIRED_EVENT_COLUMNS
 
 FORMAT_MARKER = "00"
 EVENT_SCHEMA_ID = 1
@@ -39,12 +43,50 @@ MALFORMED_JSON = "malformed_json"
 MISSING_REQUIRED = "missing_required"
 TYPE_MISMATCH = "type_mismatch"
 
+@dataclass(frozen=True)
+class Version:
+    """Where the records of one schema have the reader's fields. A field without a name in the
+    records takes its default, or NULL."""
+
+    names: dict[str, str]
+    defaults: dict[str, str] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Reader:
+    """The fields that decoding returns, and the registered schemas by id."""
+
+    fields: tuple[T.StructField, ...]
+    versions: dict[int, Version]
+
+    def sources(self, name: str) -> dict[str, list[int]]:
+        """The names that the reader's field ``name`` has in records, with the schemas that use each."""
+        found = defaultdict(list)
+        for schema_id, version in self.versions.items():
+            if name in version.names:
+                found[version.names[name]].append(schema_id)
+        return found
+
+
+EVENTS = Reader(tuple(EVENT_FIELDS), {EVENT_SCHEMA_ID: Version({name: name for name in EVENT_COLUMNS})})
+
 _WHOLE = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def _json_type(v: Column, name: str) -> Column:
-    """The JSON type of one key of a parsed object ('VOID' for JSON null, NULL when absent)."""
-    return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
+def _by_version(reader: Reader, name: str, get) -> Column:
+    """``get(key)`` for the key under which the record's schema has the field ``name``; NULL without one."""
+    sources = reader.sources(name)
+    if len(sources) == 1 and len(reader.versions) == len(next(iter(sources.values()))):
+        return get(next(iter(sources)))
+    value = F.lit(None)
+    for key, schema_ids in sources.items():
+        value = F.when(F.col("_schema_id").isin(schema_ids), get(key)).otherwise(value)
+    return value
+
+
+def _json_type(reader: Reader, name: str) -> Column:
+    """The JSON type of one field of a parsed object ('VOID' for JSON null, NULL when absent)."""
+    return _by_version(reader, name, lambda key: F.schema_of_variant(F.variant_get(F.col("_json"), f"$.{key}", "variant")))
 
 
 def _type_col(name: str) -> Column:
@@ -61,7 +103,7 @@ def _fits(field: T.StructField, kind: Column) -> Column:
     return kind.isin(*_WHOLE, "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
 
 
-def framed(df: DataFrame, value: str = "kafka_value") -> DataFrame:
+def framed(df: DataFrame, value: str = "kafka_value", reader: Reader = EVENTS) -> DataFrame:
     """Add the frame parts: ``_marker_ok``, ``_schema_id``, ``_json`` (the body as VARIANT) and a
     ``_type_<field>`` column with the JSON type of each event field."""
     v = F.col(value)
@@ -79,14 +121,14 @@ def framed(df: DataFrame, value: str = "kafka_value") -> DataFrame:
         "_json": parsed,
     })
     # One projection computes each field's JSON type once; the checks and the decoder read it.
-    return with_body.withColumns({f"_type_{f.name}": _json_type(F.col("_json"), f.name) for f in EVENT_FIELDS})
+    return with_body.withColumns({f"_type_{f.name}": _json_type(reader, f.name).cast("string") for f in reader.fields})
 
 
 def _is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
-def break_reason(value: str = "kafka_value") -> Column:
+def break_reason(value: str = "kafka_value", reader: Reader = EVENTS) -> Column:
     """The first contract rule a framed record breaks, or NULL. Needs the columns of ``framed``."""
     v = F.col("_json")
     missing = [(_type_col(c).isNull() | (_type_col(c) == "VOID")) for c in REQUIRED_EVENT_COLUMNS]
@@ -94,7 +136,7 @@ def break_reason(value: str = "kafka_value") -> Column:
     for m in missing[1:]:
         any_missing = any_missing | m
     mismatches = []
-    for field in EVENT_FIELDS:
+    for field in reader.fields:
         kind = _type_col(field.name)
         present = kind.isNotNull() & (kind != "VOID")
         mismatches.append(present & ~_fits(field, kind))
@@ -103,38 +145,42 @@ def break_reason(value: str = "kafka_value") -> Column:
         any_mismatch = any_mismatch | m
     return (F.when(F.col(value).isNull(), NULL_VALUE)
             .when(~F.col("_marker_ok"), BAD_MAGIC)
-            .when(F.col("_schema_id") != EVENT_SCHEMA_ID, UNKNOWN_SCHEMA)
+            .when(~F.col("_schema_id").isin(list(reader.versions)), UNKNOWN_SCHEMA)
             .when(~_is_object(v), MALFORMED_JSON)
             .when(any_missing, MISSING_REQUIRED)
             .when(any_mismatch, TYPE_MISMATCH))
 
 
-def decodable() -> Column:
-    """Framing intact, schema 1 and a UTF-8 JSON object body. Needs the columns of ``framed``."""
+def decodable(reader: Reader = EVENTS) -> Column:
+    """Framing intact, a registered schema and a UTF-8 JSON object body. Needs the columns of ``framed``."""
     return (F.coalesce(F.col("_marker_ok"), F.lit(False))
-            & (F.col("_schema_id") == EVENT_SCHEMA_ID) & _is_object(F.col("_json")))
+            & F.col("_schema_id").isin(list(reader.versions)) & _is_object(F.col("_json")))
 
 
-def event_fields() -> list[Column]:
-    """The 17 event fields from the parsed body; values of the wrong JSON type become NULL."""
-    v = F.col("_json")
+def event_fields(reader: Reader = EVENTS) -> list[Column]:
+    """The reader's fields from the parsed body; values of the wrong JSON type become NULL."""
     out = []
-    for field in EVENT_FIELDS:
-        kind = _type_col(field.name)
-        value = F.try_variant_get(v, f"$.{field.name}", field.dataType.simpleString())
-        out.append(F.when(_fits(field, kind), value).alias(field.name))
+    for field in reader.fields:
+        kind = field.dataType.simpleString()
+        value = _by_version(reader, field.name, lambda key: F.try_variant_get(F.col("_json"), f"$.{key}", kind)).cast(field.dataType)
+        value = F.when(_fits(field, _type_col(field.name)), value)
+        for schema_id, version in reader.versions.items():
+            if field.name in version.defaults:
+                value = F.when(F.col("_schema_id") == schema_id, F.lit(version.defaults[field.name]).cast(field.dataType)).otherwise(value)
+        out.append(value.alias(field.name))
     return out
 
 
-def _checked(records: DataFrame, keep: list[str]) -> DataFrame:
-    """``keep`` columns, ``reason``, ``_decodable`` and the 17 decoded fields, one row per record.
+def _checked(records: DataFrame, keep: list[str], reader: Reader = EVENTS) -> DataFrame:
+    """``keep`` columns, ``reason``, ``_decodable``, ``schema_id`` and the decoded fields, one row per record.
 
     The derived columns come out of a one-element ``inline`` generator. A filter on them then
     stays above the generator instead of being pushed into the scan with the whole decoding
     expression copied into it, so each body is parsed once.
     """
-    parsed = framed(records)
-    derived = F.struct(break_reason().alias("reason"), decodable().alias("_decodable"), *event_fields())
+    parsed = framed(records, reader=reader)
+    derived = F.struct(break_reason(reader=reader).alias("reason"), decodable(reader).alias("_decodable"),
+                       F.col("_schema_id").alias("schema_id"), *event_fields(reader))
     return parsed.select(*keep, F.inline(F.array(derived)))
 
 
@@ -156,6 +202,18 @@ def route_records(records: DataFrame) -> DataFrame:
     return checked.select(*records.columns, "reason", *[f.name for f in EVENT_FIELDS])
 
 
+def split_versions(records: DataFrame, reader: Reader) -> tuple[DataFrame, DataFrame]:
+    """Records of several schemas as rows of the reader's fields, and those that break the contract.
+
+    The first has the broker columns, ``schema_id`` and the fields; the second the unchanged records
+    with their ``reason``. Every record is in one of them.
+    """
+    checked = _checked(records, records.columns, reader)
+    rows = checked.filter(F.col("reason").isNull()).select(
+        *BROKER_COLUMNS, F.col("schema_id").cast("int").alias("schema_id"), *[f.name for f in reader.fields])
+    return rows, checked.filter(F.col("reason").isNotNull()).select(*records.columns, "reason")
+
+
 def decode_avro_body(records: DataFrame, avro_schema_json: str) -> DataFrame:
     """Decode Avro bodies of framed records with ``from_avro`` (needs the spark-avro package)."""
     from pyspark.sql.avro.functions import from_avro
