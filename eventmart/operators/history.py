@@ -68,10 +68,13 @@ def scd2_merge(history: DataFrame, source: DataFrame, key: str, check_cols: Sequ
         F.when(closing, stamp).otherwise(F.col("valid_to")).alias("valid_to") if c == "valid_to"
         else history[c] for c in history.columns])
 
-    # Open a version unless an open version already equals the source.
-    open_rows = (history.filter(F.col("valid_to").isNull())
-                 .select(*[F.col(c).alias(f"_open_{c}") for c in compared]))
-    opening = src.join(open_rows, _all_equal(src, open_rows, compared, "_open_"), "left_anti")
+    return kept.unionByName(_opened(history.filter(F.col("valid_to").isNull()), src, key, compared, stamp))
+
+
+def _opened(open_versions: DataFrame, source: DataFrame, key: str, compared: Sequence[str], stamp: Column) -> DataFrame:
+    """New versions for the rows of ``source`` that no open version equals."""
+    there = open_versions.select(*[F.col(c).alias(f"_open_{c}") for c in compared])
+    opening = source.join(there, _all_equal(source, there, compared, "_open_"), "left_anti")
     added = opening.select(
         *[F.col(c) for c in compared],
         version_id(key, stamp).alias("scd_id"),
@@ -79,7 +82,22 @@ def scd2_merge(history: DataFrame, source: DataFrame, key: str, check_cols: Sequ
         stamp.alias("valid_from"),
         F.lit(None).cast("timestamp_ntz").alias("valid_to"),
     )
-    return kept.unionByName(added.select(*history.columns))
+    return added.select(*open_versions.columns)
+
+
+def version_changes(open_versions: DataFrame, source: DataFrame, key: str, check_cols: Sequence[str],
+                    as_of: str | dt.datetime) -> DataFrame:
+    """What ``scd2_merge`` would change, from the open versions alone: those it closes, with their
+    ``valid_to``, and those it opens. Closed versions never change, so they need not be read."""
+    stamp = as_of_literal(as_of)
+    compared = [key, *[c for c in check_cols if c != key]]
+    shared_dir(source.sparkSession)
+    src = source.select(*compared).checkpoint(eager=True)
+    tagged = src.select(*[F.col(c).alias(f"_src_{c}") for c in compared])
+    closing = (open_versions.join(tagged, open_versions[key] == tagged[f"_src_{key}"])
+               .filter(~_all_equal(open_versions, tagged, compared, "_src_")).select(*open_versions.columns)
+               .withColumn("valid_to", stamp))
+    return closing.unionByName(_opened(open_versions, src, key, compared, stamp))
 
 
 def latest_attributes(staged: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

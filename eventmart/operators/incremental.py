@@ -1,7 +1,7 @@
-"""Incremental fact tables: high-water marks and newest-run-wins keys.
+"""Incremental fact tables: rows above a high-water mark.
 
 A load takes the staged rows strictly newer than the table's own mark (the greatest event_time it
-holds), optionally minus a lookback. An incoming row replaces the row with the same event_id,
+holds, in epoch milliseconds), optionally minus a lookback. An incoming row replaces the row with the same event_id,
 other incoming rows are added, and no row is ever deleted. An empty table means a full load.
 """
 
@@ -10,9 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.operators.staging import latest_per_key
 from eventmart.schema import FACT_EVENT_COLUMNS, FACT_PURCHASE_COLUMNS, PURCHASE
-from eventmart.sources.lake import RUN
 
 
 def event_facts(staged: DataFrame) -> DataFrame:
@@ -26,23 +24,11 @@ def purchase_facts(staged: DataFrame) -> DataFrame:
     return staged.filter(F.col("event_name") == PURCHASE).select(*FACT_PURCHASE_COLUMNS)
 
 
-def mark_value(target: DataFrame | None, time_col: str = "event_time", lookback: str | None = None):
-    """The target's mark minus ``lookback`` as a Python value (None for a missing or empty target).
-
-    One aggregate value comes back to the driver, so it can be used as a literal that Spark
-    pushes into Parquet scans (row-group skipping, partition pruning).
-    """
-    if target is None:
-        return None
-    mark = F.max(time_col)
-    if lookback:
-        mark = mark - F.expr(f"INTERVAL {lookback}")
-    return target.agg(mark.alias("m")).first()["m"]
-
-
-def delivered_since(delivered: DataFrame, mark) -> DataFrame:
+def delivered_since(delivered: DataFrame, mark: int | None) -> DataFrame:
     """Delivered copies with event time strictly after ``mark``, filtered before deduplication.
 
+    The stored milliseconds are compared as they are, so the scan skips row groups without later events.
+
     Exact for an incremental run: staging keeps each event's copy with the greatest event time,
     so an event whose winning copy is after the mark keeps that copy, and an event with no copy
     after the mark would be skipped by the mark anyway. The session filter still runs after
@@ -50,18 +36,13 @@ def delivered_since(delivered: DataFrame, mark) -> DataFrame:
     """
     if mark is None:
         return delivered
-    newer = delivered.filter(F.timestamp_millis("event_timestamp") > F.lit(mark))
+    newer = delivered.filter(F.col("event_timestamp") > F.lit(mark))
     if "event_date" in delivered.columns:
         # Landed tables are partitioned by event_date: prune the partitions before the mark.
-        newer = newer.filter(F.col("event_date") >= F.to_date(F.lit(mark)))
+        newer = newer.filter(F.col("event_date") >= F.to_date(F.timestamp_millis(F.lit(mark))))
     return newer
 
 
-def above(facts: DataFrame, mark) -> DataFrame:
+def above(facts: DataFrame, mark: int | None) -> DataFrame:
     """Facts strictly after ``mark``; all of them without one."""
-    return facts if mark is None else facts.filter(F.col("event_time") > F.lit(mark))
-
-
-def newest_run(rows: DataFrame) -> DataFrame:
-    """One row per event_id: that of the newest load."""
-    return latest_per_key(rows, ["event_id"], [F.col(RUN).desc()])
+    return facts if mark is None else facts.filter(F.col("event_time") > F.timestamp_millis(F.lit(mark)))

@@ -1,23 +1,30 @@
 """The layered batch refresh: staging, dimension snapshots, facts and the funnel mart.
 
-Every table is published as a new version under a run folder in the shared work folder, and
-the next layer reads what the previous one wrote, so staging is computed once per refresh
-and the lineage of later layers starts at a Parquet scan. After each layer its declared checks
-run; with gating, a failing ``error`` check stops the refresh before the next layer.
+A refresh is a run of the warehouse (``eventmart.sources.warehouse``). Each layer reads what the
+previous one wrote, so staging is computed once and the lineage of later layers starts at a Parquet
+scan. After each layer its declared checks run; with gating, a failing ``error`` check stops the
+refresh before the next layer. Readers see the tables of a run once all of them are written, and a
+refresh that was stopped goes on after its last finished layer.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import functions as F
 
 from eventmart.operators import quality
 from eventmart.operators.automation import split_automated
-from eventmart.operators.funnel import conversion_funnel
-from eventmart.operators.history import snapshot_products, snapshot_users
-from eventmart.operators.incremental import (
-    above, delivered_since, event_facts, mark_value, newest_run, purchase_facts,
+from eventmart.operators.funnel import FUNNEL_COUNTS, conversion_funnel
+from eventmart.operators.funnel_changes import (
+    CLIENT_SESSION, CLIENT_SESSIONS, EVENTS, SOURCE_SESSION, SOURCE_SESSIONS, changed_sources, client_sessions, client_sources, funnel_changes,
+)
+from eventmart.operators.history import (
+    as_of_literal, latest_products, latest_users, snapshot_products, snapshot_users, version_changes,
 )
+from eventmart.operators.incremental import above, delivered_since, event_facts, purchase_facts
 from eventmart.operators.ingest import valid_events
 from eventmart.operators.staging import stage_events
 from eventmart.plans.common import (
@@ -25,17 +32,17 @@ from eventmart.plans.common import (
     user_dimension,
 )
 from eventmart.session import new_run_dir, shared_dir, prepare_session
-from eventmart.sources.lake import add_run, publish_table, read_current, read_runs, stored_runs
+from eventmart.schema import PRODUCT_ATTRIBUTES, USER_ATTRIBUTES
+from eventmart.sources.lake import publish_table, read_current, stored
 from eventmart.sources.tables import read_product_history, read_shop_clicks, read_user_history
+from eventmart.sources.warehouse import Run, Warehouse
 
-REPORT_SCHEMA = T.StructType([
-    T.StructField("table_name", T.StringType()),
-    T.StructField("column_name", T.StringType()),
-    T.StructField("check_name", T.StringType()),
-    T.StructField("severity", T.StringType()),
-    T.StructField("failures", T.LongType()),
-    T.StructField("status", T.StringType()),
-])
+# How staged events become each fact table.
+FACTS = {"fact_events": event_facts, "fact_purchases": purchase_facts}
+# Key, checked columns and source of each dimension.
+DIMENSIONS = {"dim_user": ("user_id", USER_ATTRIBUTES, latest_users), "dim_products": ("product_id", PRODUCT_ATTRIBUTES, latest_products)}
+FUNNEL_MART = "mart_conversion_funnel"
+CHANGES = f"as_of timestamp_ntz, utm_source string, {', '.join(f'{c} long' for c in [*FUNNEL_COUNTS, 'gained', 'lost'])}"
 
 
 def publish(df: DataFrame, table_root: str) -> DataFrame:
@@ -124,46 +131,43 @@ def snapshot_users_two_runs(spark: SparkSession, root: str, mid_as_of: str = MID
 
 # ---------------------------------------------------------------- facts
 
-def fact_mark(spark: SparkSession, table_root: str, lookback: str | None = None):
-    """The greatest event_time of a fact table minus ``lookback``; None for an empty table.
+def fact_mark(warehouse: Warehouse, name: str, lookback: str | None = None) -> int | None:
+    """The greatest event_time of a fact table minus ``lookback``, in epoch milliseconds; None for an empty table.
 
     Replaced rows count too: staging never moves an event to an earlier time.
     """
-    return mark_value(stored_runs(spark, table_root), lookback=lookback)
-
-
-def read_facts(spark: SparkSession, table_root: str) -> DataFrame | None:
-    """A fact table, one row per event; None if never loaded."""
-    return read_runs(spark, table_root, newest_run)
+    newest = warehouse.newest(name)
+    if newest is None or not lookback:
+        return newest
+    return warehouse.spark.range(1).select(F.unix_millis(F.timestamp_millis(F.lit(newest)) - F.expr(f"INTERVAL {lookback}"))).first()[0]
 
 
-def load_facts(facts: DataFrame, table_root: str, mark) -> DataFrame:
-    """Add the facts after ``mark`` to a fact table and return the table. Only they are written."""
-    add_run(above(facts, mark), table_root, newest_run)
-    return read_facts(facts.sparkSession, table_root)
+def load_facts(run: Run, name: str, facts: DataFrame, mark: int | None) -> DataFrame:
+    """Add the facts after ``mark`` to a fact table. Only they are written, and returned."""
+    return run.add(name, above(facts, mark), keys=["event_id"], time="event_time")
 
 
-def _two_run_facts(spark: SparkSession, root: str, name: str, project, lookback: str | None,
-                   cutoff: str, checks) -> DataFrame:
+def _two_run_facts(spark: SparkSession, root: str, name: str, lookback: str | None, cutoff: str, checks) -> DataFrame:
     """Run 1 sees rows received before ``cutoff``, run 2 sees all; each run loads above the
     table's own mark and checks the table."""
     out = new_run_dir(spark, name)
-    target_root = f"{out}/{name}"
     for seen in (cutoff, None):
-        mark = fact_mark(spark, target_root, lookback if seen is None else None)
+        run = Run(spark, out, seen or SNAPSHOT_AS_OF)
+        mark = fact_mark(run, name, lookback if seen is None else None)
         # Only copies newer than the mark can change the table; filter them before staging.
-        staged = stage_events(delivered_since(stageable(spark, root, received_before=seen), mark))
-        tables = {name: load_facts(project(staged), target_root, mark)}
+        load_facts(run, name, FACTS[name](stage_events(delivered_since(stageable(spark, root, received_before=seen), mark))), mark)
+        tables = {name: run.read(name)}
         if any(c.kind == quality.RELATIONSHIP for c in checks):
             tables["dim_products"] = product_dimension(spark, root, staged_events(spark, root, received_before=seen))
-        publish_table(quality.check_report(tables, checks), f"{out}/{name}_check_report")
-    return read_facts(spark, target_root)
+        run.replace(f"{name}_check_report", quality.check_report(tables, checks))
+        run.finish()
+    return Warehouse(spark, out).read(name)
 
 
 def refresh_fact_events(spark: SparkSession, root: str, cutoff: str = MID_RUN_AS_OF) -> DataFrame:
     """Event facts after a first load of rows received before ``cutoff`` and one incremental run."""
     prepare_session(spark)
-    return _two_run_facts(spark, root, "fact_events", event_facts, None, cutoff,
+    return _two_run_facts(spark, root, "fact_events", None, cutoff,
                           _declared("fact_events", quality.MART_CHECKS))
 
 
@@ -171,14 +175,14 @@ def refresh_fact_events_lookback(spark: SparkSession, root: str, cutoff: str = M
                                  lookback: str = "6 HOURS") -> DataFrame:
     """As ``refresh_fact_events`` with the incremental run reaching ``lookback`` before the mark."""
     prepare_session(spark)
-    return _two_run_facts(spark, root, "fact_events", event_facts, lookback, cutoff,
+    return _two_run_facts(spark, root, "fact_events", lookback, cutoff,
                           [c for c in quality.MART_CHECKS if c.table == "fact_events" and c.kind == quality.UNIQUE])
 
 
 def refresh_fact_purchases(spark: SparkSession, root: str, cutoff: str = MID_RUN_AS_OF) -> DataFrame:
     """Purchase facts with their own mark, after a first load and one incremental run."""
     prepare_session(spark)
-    return _two_run_facts(spark, root, "fact_purchases", purchase_facts, None, cutoff,
+    return _two_run_facts(spark, root, "fact_purchases", None, cutoff,
                           _declared("fact_purchases", quality.MART_CHECKS))
 
 
@@ -189,16 +193,16 @@ def incremental_facts(spark: SparkSession, root: str, warehouse: str, lookback:
     is missing or empty), stages them, adds them by event_id and checks the table. Returns the published tables by name.
     """
     prepare_session(spark)
-    out = {}
-    for name, project in (("fact_events", event_facts), ("fact_purchases", purchase_facts)):
-        table_root = f"{warehouse}/{name}"
-        mark = fact_mark(spark, table_root, lookback)
-        out[name] = load_facts(project(stage_events(delivered_since(stageable(spark, root), mark))), table_root, mark)
+    run = Run(spark, warehouse, f"facts {dt.datetime.now(dt.timezone.utc).isoformat()}")
+    for name, project in FACTS.items():
+        mark = fact_mark(run, name, lookback)
+        load_facts(run, name, project(stage_events(delivered_since(stageable(spark, root), mark))), mark)
         # Products are checked against the stored dimension, once a refresh has written it.
-        products = read_current(spark, f"{warehouse}/dim_products")
+        products = read_table(run, "dim_products")
         checks = [c for c in _declared(name, quality.MART_CHECKS) if c.kind != quality.RELATIONSHIP or products is not None]
-        publish_table(quality.check_report({name: out[name], "dim_products": products}, checks), f"{warehouse}/{name}_check_report")
-    return out
+        run.replace(f"{name}_check_report", quality.check_report({name: run.read(name), "dim_products": products}, checks))
+    run.finish()
+    return {name: run.read(name) for name in FACTS}
 
 
 # ---------------------------------------------------------------- checks
@@ -230,34 +234,102 @@ def check_expression_violations(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- refresh
 
-def publish_dimensions(staged: DataFrame, histories: dict[str, DataFrame], as_of: str, out: str) -> dict[str, DataFrame]:
-    """Merge the newest attributes into the warehouse's own dimensions and publish them.
+def read_table(warehouse: Warehouse, name: str) -> DataFrame | None:
+    """A table of the warehouse by its name; None if it was never written.
+
+    Dimensions keep their open versions apart from the closed ones, which never change."""
+    if name not in DIMENSIONS:
+        return warehouse.read(name)
+    versions = warehouse.read(f"{name}_open")
+    return None if versions is None else versions.unionByName(warehouse.read(f"{name}_closed"))
+
+
+def snapshot_dimension(run: Run, name: str, history: DataFrame, staged: DataFrame, as_of: str) -> None:
+    """Merge the newest attributes into a dimension. Writes the versions that it closes and opens,
+    and reads the open ones only. A new dimension starts from ``history``."""
+    key, columns, newest = DIMENSIONS[name]
+    start = run.read(f"{name}_open") is None
+    if start:
+        run.add(f"{name}_closed", history.where("valid_to IS NOT NULL"))
+        run.add(f"{name}_open", history.where("valid_to IS NULL"), keys=["scd_id"])
+    before = run.read(f"{name}_open")
+    changes = stored(version_changes(before, newest(staged), key, columns, as_of), f"{name}-changes")
+    closed = changes.where("valid_to IS NOT NULL")
+    run.replace(f"{name}_changes", changes.unionByName(before) if start else changes)
+    run.add(f"{name}_closed", closed)
+    run.add(f"{name}_open", changes.where("valid_to IS NULL"), keys=["scd_id"], gone=closed)
+
+
+def update_funnel(run: Run, before: DataFrame | None, facts: DataFrame, as_of: str) -> None:
+    """Bring the funnel up to date with new ``facts`` and the last snapshot's changed users.
+
+    ``before`` is the fact table without the new facts. What changed goes to the table ``funnel_changes``."""
+    empty = run.spark.createDataFrame
+    replaced = facts.limit(0) if before is None else before.join(facts.select("event_id"), "event_id", "left_semi")
+    old_sessions, old_sources = run.read("client_sessions"), run.read("source_sessions")
+    old_sessions = empty([], CLIENT_SESSIONS) if old_sessions is None else old_sessions
+    old_sources = empty([], SOURCE_SESSIONS) if old_sources is None else old_sources
+    funnel = run.read(FUNNEL_MART)
+    funnel = empty([], f"utm_source string, {', '.join(f'{c} long' for c in FUNNEL_COUNTS)}") if funnel is None else funnel
+
+    sessions = run.add("client_sessions", client_sessions(facts, replaced), CLIENT_SESSION, EVENTS)
+    changes = run.add("source_sessions", changed_sources(
+        sessions, old_sessions, client_sources(run.read("dim_user_open")), client_sources(run.read("dim_user_changes"))), SOURCE_SESSION, EVENTS)
+    changed = run.add("funnel_changes", funnel_changes(funnel, old_sources, changes).select(as_of_literal(as_of).alias("as_of"), "utm_source", *FUNNEL_COUNTS, "gained", "lost"))
+    run.replace(FUNNEL_MART, changed.where("total_sessions > 0").select("utm_source", *FUNNEL_COUNTS))
+
+
+def publish_marts(run: Run, staged: DataFrame, as_of: str) -> None:
+    """Load both fact tables above their own marks and update the funnel."""
+    for name, project in FACTS.items():
+        before = run.read(name)
+        added = load_facts(run, name, project(staged), fact_mark(run, name))
+        if name == "fact_events":
+            update_funnel(run, before, added, as_of)
+
+
+def given_histories(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The histories that a new warehouse's dimensions start from."""
+    return {"dim_user": read_user_history(spark, root), "dim_products": read_product_history(spark, root)}
+
 
-    ``histories`` names the dimensions to build (dim_user, dim_products), each with the history
-    that a warehouse without that dimension starts from.
+def run_layers(run: Run, root: str, histories: dict[str, DataFrame], received_before: str | None = None, revenue: bool = True,
+               gated: bool = True, stop_after: str | None = None) -> list[DataFrame]:
+    """Build staging, dimensions and marts in a run, each with its checks; returns their check reports.
+
+    ``histories`` names the dimensions to build, each with the history that it starts from in a new
+    warehouse. The run is finished unless, with ``gated``, an error check fails, or it is to
+    ``stop_after`` a layer. Started again at the same time, it goes on from there.
     """
-    merges = {"dim_user": snapshot_users, "dim_products": snapshot_products}
-    tables = {}
-    for name, history in histories.items():
-        own = read_current(staged.sparkSession, f"{out}/{name}")
-        tables[name] = publish(merges[name](history if own is None else own, staged, as_of), f"{out}/{name}")
-    return tables
+    spark, as_of, reports = run.spark, run.as_of, []
 
+    def staging() -> None:
+        run.replace("stg_clickstream", staged_events(spark, root, received_before))
+        if revenue:
+            run.replace("stg_total_revenue", staged_revenue(spark, root))
 
-def publish_marts(staged: DataFrame, dim_user: DataFrame, out: str) -> dict[str, DataFrame]:
-    """Load both fact tables above their own marks and rebuild the funnel."""
-    tables = {}
-    for name, project in (("fact_events", event_facts), ("fact_purchases", purchase_facts)):
-        mark = fact_mark(staged.sparkSession, f"{out}/{name}")
-        tables[name] = load_facts(project(staged), f"{out}/{name}", mark)
-    tables["mart_conversion_funnel"] = publish(conversion_funnel(tables["fact_events"], dim_user),
-                                               f"{out}/mart_conversion_funnel")
-    return tables
+    def dimensions() -> None:
+        for name, history in histories.items():
+            snapshot_dimension(run, name, history, run.read("stg_clickstream"), as_of)
 
+    def marts() -> None:
+        publish_marts(run, run.read("stg_clickstream"), as_of)
 
-def given_histories(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The histories that a new warehouse's dimensions start from."""
-    return {"dim_user": read_user_history(spark, root), "dim_products": read_product_history(spark, root)}
+    for (layer, build), checks in zip({"staging": staging, "dimensions": dimensions, "marts": marts}.items(), quality.LAYER_CHECKS):
+        report = f"{layer}_check_report"
+
+        def checked() -> bool:
+            build()
+            tables = {c.table: read_table(run, c.table) for c in [*checks, *quality.DIMENSION_CHECKS]}
+            there = [c for c in checks if tables[c.table] is not None and (c.kind != quality.RELATIONSHIP or tables[c.parent] is not None)]
+            return not (quality.has_errors(run.replace(report, quality.check_report(tables, there)).collect()) and gated)
+
+        run.step(layer, checked)
+        reports.append(run.read(report))
+        if layer not in run.record["steps"] or layer == stop_after:
+            return reports
+    run.finish()
+    return reports
 
 
 def refresh(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF, gated: bool = True,
@@ -265,30 +337,14 @@ def refresh(spark: SparkSession, root: str, as_of: str = SNAPSHOT_AS_OF, gated:
     """Build staging, dimensions, facts and the funnel mart in layer order with checks.
 
     Returns the check report of every check that ran. With ``gated``, a layer with a failing
-    error check is the last one built; warnings never stop the refresh. Tables already written
-    stay. A warehouse folder ``out`` that already has dimensions or facts keeps their history:
-    snapshots merge into its own versions, and only facts above its marks are added. The report
-    has one row per declared check, so collecting it is bounded.
+    error check is the last one built; warnings never stop the refresh. Layers already written
+    stay for the next start at the same ``as_of``, while readers keep the tables of the run before. A
+    warehouse folder ``out`` that already has dimensions or facts keeps their history: snapshots
+    merge into its own versions, and only facts above its marks are added.
     """
     prepare_session(spark)
-    out = out or new_run_dir(spark, "refresh")
-    tables: dict[str, DataFrame] = {}
-    collected: list = []
-
-    def run_checks(checks) -> bool:
-        rows = quality.check_report(tables, checks).collect()
-        collected.extend(rows)
-        return gated and quality.has_errors(rows)
-
-    tables["stg_clickstream"] = publish(staged_events(spark, root), f"{out}/stg_clickstream")
-    tables["stg_total_revenue"] = publish(staged_revenue(spark, root), f"{out}/stg_total_revenue")
-    if not run_checks(quality.STAGING_CHECKS):
-        stg = tables["stg_clickstream"]
-        tables.update(publish_dimensions(stg, given_histories(spark, root), as_of, out))
-        if not run_checks(quality.DIMENSION_CHECKS):
-            tables.update(publish_marts(stg, tables["dim_user"], out))
-            run_checks(quality.MART_CHECKS)
-    return spark.createDataFrame([tuple(r) for r in collected], REPORT_SCHEMA)
+    run = Run(spark, out or new_run_dir(spark, "refresh"), as_of)
+    return reduce(DataFrame.unionByName, run_layers(run, root, given_histories(spark, root), gated=gated))
 
 
 def refresh_all_layers(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """The batch refresh on its schedule: run after run into one warehouse.
 
 A run sees what the broker had received by its time. It stages that, merges the dimensions, loads
-the facts above their marks and rebuilds the funnel. Each write becomes visible as a whole, so
-readers see a table before or after it, never a mix. Checks are stored beside the tables and stop
+the facts above their marks and updates the funnel. All its tables become visible at once, so
+readers see those of one run, never a mix. Checks are stored beside the tables and stop
 nothing here; ``layers.refresh`` is the gated form.
 """
 
@@ -14,11 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.operators import quality
-from eventmart.plans.common import SNAPSHOT_AS_OF, staged_events
-from eventmart.plans.layers import given_histories, publish, publish_dimensions, publish_marts, read_facts
+from eventmart.operators.funnel import FUNNEL_COUNTS
+from eventmart.plans.common import SNAPSHOT_AS_OF
+from eventmart.plans.layers import given_histories, read_table, run_layers
 from eventmart.session import new_run_dir, prepare_session
-from eventmart.sources.lake import publish_table, read_current
+from eventmart.sources.warehouse import Run, Warehouse
 
 WEEKLY_RUNS = ("2026-03-09 00:00:00", "2026-03-16 00:00:00", "2026-03-23 00:00:00", SNAPSHOT_AS_OF)
 KEYS = {"dim_user": "scd_id", "dim_products": "scd_id", "fact_events": "event_id",
@@ -42,26 +42,16 @@ def table_changes(before: DataFrame | None, after: DataFrame, key: str) -> tuple
     return rows, added, _missing_from(after, before, after.columns) - added
 
 
-def _store_checks(tables: dict[str, DataFrame], declared: Sequence[quality.Check], path: str) -> None:
-    publish_table(quality.check_report(tables, [c for c in declared if c.table in tables]), path)
+def scheduled_run(spark: SparkSession, root: str, warehouse: str, as_of: str, received_before: str | None,
+                  stop_after: str | None = None) -> Run:
+    """One run at ``as_of`` over what the broker had received; see ``layers.run_layers``."""
+    run = Run(spark, warehouse, as_of)
+    run_layers(run, root, given_histories(spark, root), received_before, revenue=False, gated=False, stop_after=stop_after)
+    return run
 
 
-def scheduled_run(spark: SparkSession, root: str, warehouse: str, as_of: str,
-                  received_before: str | None) -> list[tuple]:
-    """One run at ``as_of``; returns (as_of, table, rows, added, changed) per table it keeps."""
-    histories = given_histories(spark, root)
-    before = {name: (read_facts if name.startswith("fact_") else read_current)(spark, f"{warehouse}/{name}") for name in KEYS}
-    before |= {name: history for name, history in histories.items() if before[name] is None}
-
-    tables = {"stg_clickstream": publish(staged_events(spark, root, received_before), f"{warehouse}/stg_clickstream")}
-    staged = tables["stg_clickstream"]
-    _store_checks(tables, quality.STAGING_CHECKS, f"{warehouse}/staging_check_report")
-    tables |= publish_dimensions(staged, histories, as_of, warehouse)
-    _store_checks(tables, quality.DIMENSION_CHECKS, f"{warehouse}/dimension_check_report")
-    tables |= publish_marts(staged, tables["dim_user"], warehouse)
-    _store_checks(tables, quality.MART_CHECKS, f"{warehouse}/mart_check_report")
-    at = dt.datetime.fromisoformat(as_of)
-    return [(at, name, *table_changes(before[name], tables[name], key)) for name, key in KEYS.items()]
+def _received_before(as_of: str, runs: Sequence[str]) -> str | None:
+    return None if as_of == runs[-1] else as_of
 
 
 def scheduled_refresh(spark: SparkSession, root: str, runs: Sequence[str] = WEEKLY_RUNS,
@@ -74,16 +64,54 @@ def scheduled_refresh(spark: SparkSession, root: str, runs: Sequence[str] = WEEK
     warehouse = warehouse or new_run_dir(spark, "scheduled_refresh")
     report = []
     for as_of in runs:
-        report += scheduled_run(spark, root, warehouse, as_of, None if as_of == runs[-1] else as_of)
+        seen = Warehouse(spark, warehouse)
+        before = {name: read_table(seen, name) for name in KEYS}
+        before |= {name: history for name, history in given_histories(spark, root).items() if before[name] is None}
+        run = scheduled_run(spark, root, warehouse, as_of, _received_before(as_of, runs))
+        report += [(dt.datetime.fromisoformat(as_of), name, *table_changes(before[name], read_table(run, name), key)) for name, key in KEYS.items()]
     return spark.createDataFrame(report, CHANGES_SCHEMA)
 
 
+def refresh_recovery(spark: SparkSession, root: str, runs: Sequence[str] = WEEKLY_RUNS, stop_after: str = "dimensions") -> DataFrame:
+    """Stop the last of ``runs`` after a layer and start it again.
+
+    Returns what readers find before that run, while it is stopped, and once it is finished: the
+    time of the run whose tables they see, and the rows of each.
+    """
+    prepare_session(spark)
+    warehouse, report = new_run_dir(spark, "refresh_recovery"), []
+
+    def look(moment: str) -> None:
+        seen = Warehouse(spark, warehouse)
+        report.extend((moment, name, dt.datetime.fromisoformat(seen.as_of), read_table(seen, name).count()) for name in KEYS)
+
+    for as_of in runs[:-1]:
+        scheduled_run(spark, root, warehouse, as_of, as_of)
+    look("before")
+    scheduled_run(spark, root, warehouse, runs[-1], None, stop_after)
+    look("stopped")
+    scheduled_run(spark, root, warehouse, runs[-1], None)
+    look("finished")
+    return spark.createDataFrame(report, "moment string, table_name string, as_of timestamp_ntz, rows bigint")
+
+
+def funnel_changes_by_run(spark: SparkSession, root: str, runs: Sequence[str] = WEEKLY_RUNS, warehouse: str | None = None) -> DataFrame:
+    """The funnel after each of ``runs``, with the sessions that each source gained and lost in it.
+
+    Users who changed their source take their past sessions along."""
+    prepare_session(spark)
+    warehouse = warehouse or new_run_dir(spark, "funnel_changes")
+    for as_of in runs:
+        scheduled_run(spark, root, warehouse, as_of, _received_before(as_of, runs))
+    return Warehouse(spark, warehouse).read("funnel_changes").select("as_of", "utm_source", *FUNNEL_COUNTS, "gained", "lost")
+
+
 def lake_funnel(spark: SparkSession, lake: str, users: DataFrame, warehouse: str,
                 as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """From a landed lake to the conversion funnel: staging, user dimension, facts, funnel.
 
     ``users`` is the user history that a new warehouse starts from.
     """
-    staged = publish(staged_events(spark, lake), f"{warehouse}/stg_clickstream")
-    dimensions = publish_dimensions(staged, {"dim_user": users}, as_of, warehouse)
-    return publish_marts(staged, dimensions["dim_user"], warehouse)["mart_conversion_funnel"]
+    run = Run(spark, warehouse, as_of)
+    run_layers(run, lake, {"dim_user": users}, revenue=False, gated=False)
+    return run.read("mart_conversion_funnel")

@@ -45,17 +45,19 @@ def build_session(master: str | None = None, app_name: str = "eventmart",
 # which understate decompressed data, so the static threshold is off and adaptive execution
 # converts a join to a broadcast only when a side's shuffle output is measured below the
 # limit); and JSON objects with a repeated key read as their last value, as JSON readers
-# commonly do, instead of failing to parse.
+# commonly do, instead of failing to parse. Times are written as microseconds, whose ranges Parquet
+# keeps, so that later scans can skip row groups by time.
 JOB_CONF = {
     "spark.sql.session.timeZone": UTC,
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Apply ``JOB_CONF`` (UTC time zone, measured broadcasts, repeated JSON keys); every job
+    """Apply ``JOB_CONF`` (UTC time zone, measured broadcasts, repeated JSON keys, sortable times); every job
     calls this first."""
     for key, value in JOB_CONF.items():
         spark.conf.set(key, value)

@@ -7,6 +7,7 @@ import datetime as dt
 from eventmart.plans import layers
 from eventmart.schema import CLICKSTREAM_SCHEMA
 from eventmart.session import new_run_dir
+from eventmart.sources.warehouse import Run
 
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 BASE_MS = int(BASE.timestamp() * 1000)
@@ -34,8 +35,10 @@ def frame(spark, rows: list[dict]):
 
 def loaded_facts(spark, *loads):
     """The fact table after each of ``loads``: facts with an optional lookback."""
-    table = f"{new_run_dir(spark, 'test-facts')}/facts"
-    after = []
-    for facts, *lookback in loads:
-        after.append(layers.load_facts(facts, table, layers.fact_mark(spark, table, *lookback)))
+    root, after = new_run_dir(spark, "test-facts"), []
+    for number, (facts, *lookback) in enumerate(loads):
+        run = Run(spark, root, str(number))
+        layers.load_facts(run, "facts", facts, layers.fact_mark(run, "facts", *lookback))
+        run.finish()
+        after.append(run.read("facts"))
     return after

@@ -66,11 +66,12 @@ def test_refresh_reads_each_layer_from_what_it_wrote(spark, sf001):
 
 
 def test_incremental_reads_prune_landed_dates(spark, sf001):
-    import datetime as dt
     from eventmart.operators.incremental import delivered_since
     landed = new_run_dir(spark, "test-plan-lake")
     lake.land_events(common.delivered(spark, sf001), landed)
     raw = lake.read_raw_events(spark, landed)
-    text = plan(delivered_since(raw, dt.datetime(2026, 3, 20, 12, 0)))
+    noon = 1_774_008_000_000
+    text = plan(delivered_since(raw, noon))
     assert "PartitionFilters: [isnotnull(event_date" in text and "2026-03-20" in text
-    assert "PushedFilters" in text
+    assert f"GreaterThan(event_timestamp,{noon})" in text
+    assert f"GreaterThan(event_timestamp,{noon})" in plan(delivered_since(common.delivered(spark, sf001), noon))

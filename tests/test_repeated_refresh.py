@@ -10,8 +10,8 @@ from sample_tables import data_root
 from eventmart.functions.columns import money_sum
 from eventmart.plans import layers
 from eventmart.session import new_run_dir
-from eventmart.sources.lake import read_current
 from eventmart.sources.topic import contract_rejects
+from eventmart.sources.warehouse import Warehouse
 
 
 def test_a_second_refresh_keeps_the_history_of_the_first(spark):
@@ -19,9 +19,9 @@ def test_a_second_refresh_keeps_the_history_of_the_first(spark):
     versions = []
     for as_of in ("2026-04-01 00:00:00", "2026-04-02 00:00:00"):
         layers.refresh(spark, root, as_of=as_of, gated=False, out=out)
-        versions.append([sorted(map(str, (layers.read_facts if name.startswith("fact_") else read_current)(spark, f"{out}/{name}").collect())) for name in ("dim_user", "dim_products", "fact_events", "fact_purchases")])
+        versions.append([sorted(map(str, layers.read_table(Warehouse(spark, out), name).collect())) for name in ("dim_user", "dim_products", "fact_events", "fact_purchases")])
     assert versions[0] == versions[1]
-    assert read_current(spark, f"{out}/dim_user").where(F.col("valid_from") == F.lit("2026-04-01").cast("timestamp_ntz")).count() > 0
+    assert layers.read_table(Warehouse(spark, out), "dim_user").where(F.col("valid_from") == F.lit("2026-04-01").cast("timestamp_ntz")).count() > 0
 
 
 def test_text_after_the_json_object_is_malformed(spark):

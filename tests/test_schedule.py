@@ -8,7 +8,7 @@ from eventmart.operators.staging import stage_events
 from eventmart.plans import lake, layers, reports, schedule
 from eventmart.plans.common import delivered
 from eventmart.session import new_run_dir
-from eventmart.sources.lake import MOST_RUNS, current_version, stored_runs
+from eventmart.sources.warehouse import Warehouse
 from events import frame, row
 from rows import as_multiset
 
@@ -23,22 +23,12 @@ def test_a_late_run_on_unchanged_input_changes_nothing(spark):
         assert late.rows == early.rows + late.added
     assert first[16, "fact_events"].added == first[16, "fact_events"].rows > 0 < first[1, "fact_events"].added
     # The same two loads by the job that only keeps the fact table.
-    facts = as_multiset(layers.read_facts(spark, f"{warehouse}/fact_events").collect())
+    facts = as_multiset(Warehouse(spark, warehouse).read("fact_events").collect())
     assert facts == as_multiset(layers.refresh_fact_events(spark, root, cutoff=runs[0]).collect())
     again = schedule.scheduled_refresh(spark, root, ["2026-04-08 00:00:00"], warehouse).collect()
     assert [(r.added, r.changed) for r in again] == [(0, 0)] * 5
 
 
-def test_many_loads_are_merged_into_one_version(spark):
-    table = f"{new_run_dir(spark, 'facts')}/fact_events"
-    for i in range(MOST_RUNS + 1):
-        facts = spark.createDataFrame([("same", i), (f"e{i}", i)], "event_id string, n int")
-        layers.load_facts(facts, table, None)
-    assert current_version(spark, table) and stored_runs(spark, table).count() == MOST_RUNS + 1 + 2
-    got = {r.event_id: r.n for r in layers.read_facts(spark, table).collect()}
-    assert got == {"same": MOST_RUNS} | {f"e{i}": i for i in range(MOST_RUNS + 1)}
-
-
 def test_changes_tell_new_rows_from_changed_ones(spark):
     before = spark.createDataFrame([(None, 1), ("a", 1), ("b", None), ("gone", 1)], "k string, v int")
     after = spark.createDataFrame([(None, 2), ("a", 1), ("b", None), ("new", None)], "k string, v int")
