@@ -46,3 +46,13 @@ def delivered_since(delivered: DataFrame, mark: int | None) -> DataFrame:
 def above(facts: DataFrame, mark: int | None) -> DataFrame:
     """Facts strictly after ``mark``; all of them without one."""
     return facts if mark is None else facts.filter(F.col("event_time") > F.timestamp_millis(F.lit(mark)))
+
+
+def fact_differences(stored: DataFrame, full: DataFrame) -> DataFrame:
+    """Events on which a stored fact table and a full load disagree: ``event_id``, ``event_time`` (of
+    the full load, if it has the event) and ``problem``. Both have one row per event_id."""
+    values = [c for c in full.columns if c != "event_id"]
+    sides = [df.select("event_id", F.struct(*values).alias(side)) for df, side in ((stored, "old"), (full, "new"))]
+    problem = F.when(F.col("old").isNull(), "missing").when(F.col("new").isNull(), "orphaned").otherwise("outdated")
+    return (sides[0].join(sides[1], "event_id", "full_outer").where(~F.col("old").eqNullSafe(F.col("new")))
+            .select("event_id", F.coalesce("new.event_time", "old.event_time").alias("event_time"), problem.alias("problem")))

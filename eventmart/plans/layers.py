@@ -24,7 +24,7 @@ from eventmart.operators.funnel_changes import (
 from eventmart.operators.history import (
     as_of_literal, latest_products, latest_users, snapshot_products, snapshot_users, version_changes,
 )
-from eventmart.operators.incremental import above, delivered_since, event_facts, purchase_facts
+from eventmart.operators.incremental import above, delivered_since, event_facts, fact_differences, purchase_facts
 from eventmart.operators.ingest import valid_events
 from eventmart.operators.staging import stage_events
 from eventmart.plans.common import (
@@ -193,10 +193,12 @@ def incremental_facts(spark: SparkSession, root: str, warehouse: str, lookback:
     is missing or empty), stages them, adds them by event_id and checks the table. Returns the published tables by name.
     """
     prepare_session(spark)
-    run = Run(spark, warehouse, f"facts {dt.datetime.now(dt.timezone.utc).isoformat()}")
+    run = Run(spark, warehouse, f"{dt.datetime.now(dt.timezone.utc):%Y-%m-%d %H:%M:%S.%f}")
     for name, project in FACTS.items():
-        mark = fact_mark(run, name, lookback)
-        load_facts(run, name, project(stage_events(delivered_since(stageable(spark, root), mark))), mark)
+        before, mark = run.read(name), fact_mark(run, name, lookback)
+        added = load_facts(run, name, project(stage_events(delivered_since(stageable(spark, root), mark))), mark)
+        if name == "fact_events":
+            update_funnel(run, before, added, added, None, run.as_of)
         # Products are checked against the stored dimension, once a refresh has written it.
         products = read_table(run, "dim_products")
         checks = [c for c in _declared(name, quality.MART_CHECKS) if c.kind != quality.RELATIONSHIP or products is not None]
@@ -260,12 +262,21 @@ def snapshot_dimension(run: Run, name: str, history: DataFrame, staged: DataFram
     run.add(f"{name}_open", changes.where("valid_to IS NULL"), keys=["scd_id"], gone=closed)
 
 
-def update_funnel(run: Run, before: DataFrame | None, facts: DataFrame, as_of: str) -> None:
-    """Bring the funnel up to date with new ``facts`` and the last snapshot's changed users.
+def update_funnel(run: Run, before: DataFrame | None, facts: DataFrame, touched: DataFrame, changed_users: DataFrame | None, as_of: str) -> None:
+    """Bring the funnel up to date after a change of the event facts or of the users.
 
-    ``before`` is the fact table without the new facts. What changed goes to the table ``funnel_changes``."""
+    ``before`` is the fact table without the change, ``facts`` the rows that came, and ``touched`` has
+    the event_id of all that came, changed or left; ``changed_users`` are the user versions opened and
+    closed, if any were. What changes in the funnel also goes to the table ``funnel_changes``. Without a user
+    dimension there is no funnel yet; its first update then counts all facts."""
     empty = run.spark.createDataFrame
-    replaced = facts.limit(0) if before is None else before.join(facts.select("event_id"), "event_id", "left_semi")
+    users = run.read("dim_user_open")
+    if users is None:
+        return
+    if run.read("client_sessions") is None:
+        before, facts = None, run.read("fact_events")
+    replaced = facts.limit(0) if before is None else before.join(touched.select("event_id"), "event_id", "left_semi")
+    changed_users = users.limit(0) if changed_users is None else changed_users
     old_sessions, old_sources = run.read("client_sessions"), run.read("source_sessions")
     old_sessions = empty([], CLIENT_SESSIONS) if old_sessions is None else old_sessions
     old_sources = empty([], SOURCE_SESSIONS) if old_sources is None else old_sources
@@ -274,7 +285,7 @@ def update_funnel(run: Run, before: DataFrame | None, facts: DataFrame, as_of: s
 
     sessions = run.add("client_sessions", client_sessions(facts, replaced), CLIENT_SESSION, EVENTS)
     changes = run.add("source_sessions", changed_sources(
-        sessions, old_sessions, client_sources(run.read("dim_user_open")), client_sources(run.read("dim_user_changes"))), SOURCE_SESSION, EVENTS)
+        sessions, old_sessions, client_sources(users), client_sources(changed_users)), SOURCE_SESSION, EVENTS)
     changed = run.add("funnel_changes", funnel_changes(funnel, old_sources, changes).select(as_of_literal(as_of).alias("as_of"), "utm_source", *FUNNEL_COUNTS, "gained", "lost"))
     run.replace(FUNNEL_MART, changed.where("total_sessions > 0").select("utm_source", *FUNNEL_COUNTS))
 
@@ -285,7 +296,25 @@ def publish_marts(run: Run, staged: DataFrame, as_of: str) -> None:
         before = run.read(name)
         added = load_facts(run, name, project(staged), fact_mark(run, name))
         if name == "fact_events":
-            update_funnel(run, before, added, as_of)
+            update_funnel(run, before, added, added, run.read("dim_user_changes"), as_of)
+
+
+def repair_facts(run: Run, staged: DataFrame) -> DataFrame:
+    """Make both fact tables equal to full loads of ``staged``, and the funnel with them.
+
+    Returns what was wrong: ``table_name``, ``event_id``, ``event_time`` and ``problem``, which is
+    ``missing``, ``outdated`` or ``orphaned`` (no longer staged). Only these rows are written.
+    """
+    reports = []
+    for name, project in FACTS.items():
+        before, full = run.read(name), project(staged)
+        found = stored(fact_differences(before, full).select(F.lit(name).alias("table_name"), "*"), f"{name}-differences")
+        wrong = found.where("problem != 'orphaned'").select("event_id")
+        added = run.add(name, full.join(wrong, "event_id", "left_semi"), keys=["event_id"], time="event_time", gone=found.where("problem = 'orphaned'"))
+        if name == "fact_events":
+            update_funnel(run, before, added, found, None, run.as_of)
+        reports.append(found)
+    return run.replace("fact_repairs", reduce(DataFrame.unionByName, reports))
 
 
 def given_histories(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -320,7 +349,7 @@ def run_layers(run: Run, root: str, histories: dict[str, DataFrame], received_be
 
         def checked() -> bool:
             build()
-            tables = {c.table: read_table(run, c.table) for c in [*checks, *quality.DIMENSION_CHECKS]}
+            tables = {name: read_table(run, name) for name in {c.table for c in checks} | {"dim_products"}}
             there = [c for c in checks if tables[c.table] is not None and (c.kind != quality.RELATIONSHIP or tables[c.parent] is not None)]
             return not (quality.has_errors(run.replace(report, quality.check_report(tables, there)).collect()) and gated)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from eventmart.operators.funnel import FUNNEL_COUNTS
 from eventmart.plans.common import SNAPSHOT_AS_OF
-from eventmart.plans.layers import given_histories, read_table, run_layers
+from eventmart.plans.layers import given_histories, read_table, repair_facts, run_layers
 from eventmart.session import new_run_dir, prepare_session
 from eventmart.sources.warehouse import Run, Warehouse
 
@@ -106,6 +106,18 @@ def funnel_changes_by_run(spark: SparkSession, root: str, runs: Sequence[str] =
     return Warehouse(spark, warehouse).read("funnel_changes").select("as_of", "utm_source", *FUNNEL_COUNTS, "gained", "lost")
 
 
+def repair_skipped_facts(spark: SparkSession, root: str, runs: Sequence[str] = WEEKLY_RUNS, warehouse: str | None = None) -> DataFrame:
+    """Find and repair the facts that the incremental loads of ``runs`` skipped, left outdated or kept in error."""
+    prepare_session(spark)
+    warehouse = warehouse or new_run_dir(spark, "repair_skipped_facts")
+    for as_of in runs:
+        scheduled_run(spark, root, warehouse, as_of, _received_before(as_of, runs))
+    run = Run(spark, warehouse, runs[-1])
+    problems = repair_facts(run, run.read("stg_clickstream"))
+    run.finish()
+    return problems
+
+
 def lake_funnel(spark: SparkSession, lake: str, users: DataFrame, warehouse: str,
                 as_of: str = SNAPSHOT_AS_OF) -> DataFrame:
     """From a landed lake to the conversion funnel: staging, user dimension, facts, funnel.

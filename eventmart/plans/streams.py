@@ -16,6 +16,7 @@ from eventmart.schema import DEAD_LETTER_SCHEMA, RAW_EVENT_SCHEMA
 from eventmart.session import new_run_dir, prepare_session
 from eventmart.sources.tables import read_clickstream, read_event_messages, read_user_history
 from eventmart.streaming import ingest, tables
+from eventmart.streaming.late import LateRevenue
 from eventmart.streaming.replay import replay
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -144,3 +145,12 @@ def stream_session_funnel(spark: SparkSession, root: str) -> DataFrame:
     """Maintain the session-source funnel over the replayed stream."""
     maintainer, _ = _maintained(spark, root, tables.SessionFunnel)
     return tables.current_table(spark, maintainer.funnel_root)
+
+
+def stream_late_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per window and user over the replayed stream: of closed windows, of open ones, and late."""
+    run, source = _replayed_clickstream(spark, root)
+    revenue = LateRevenue(f"{run}/revenue")
+    events = ingest.read_event_stream(spark, source, max_files_per_trigger=1)
+    ingest.await_all([revenue.start(events, f"{run}/_checkpoints/revenue", AVAILABLE_NOW)])
+    return revenue.revenue(spark)

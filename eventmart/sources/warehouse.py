@@ -27,6 +27,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventmart.operators.staging import latest_per_key
 from eventmart.sources.lake import path_exists
@@ -117,7 +118,11 @@ class Warehouse:
         parts = table["parts"]
         if since is not None:
             parts = [part for part in parts if part["last"] is not None and part["last"] > since] or parts[-1:]
-        return _resolved(self.spark.read.parquet(*[f"{self.root}/{part['path']}" for part in parts]), table)
+        return _resolved(self._parts(parts, table), table)
+
+    def _parts(self, parts: list[dict], table: dict) -> DataFrame:
+        schema = StructType.fromJson(table["schema"])
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{part['path']}" for part in parts])
 
 
 class Run(Warehouse):
@@ -158,7 +163,8 @@ class Run(Warehouse):
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table anew; returns it."""
-        self.record["tables"][name] = {"keys": [], "sums": [], "time": None, "count": 1, "parts": [self._written(name, rows, None)]}
+        self.record["tables"][name] = {"keys": [], "sums": [], "time": None, "count": 1, "schema": rows.schema.jsonValue(),
+                                       "parts": [self._written(name, rows, None)]}
         return self.read(name)
 
     def add(self, name: str, rows: DataFrame, keys: Sequence[str] = (), sums: Sequence[str] = (), time: str | None = None,
@@ -174,10 +180,11 @@ class Run(Warehouse):
             if gone is not None:
                 rows = rows.unionByName(gone.select(*keys).withColumn(GONE, F.lit(True)), allowMissingColumns=True)
             rows = rows.withColumn(PART, F.lit(table["count"]))
+        table.setdefault("schema", rows.schema.jsonValue())
         part = self._written(name, rows, time)
         if part["rows"] or not table["parts"]:
             table["parts"].append(part)
-        added = self.spark.read.parquet(f"{self.root}/{part['path']}")
+        added = self._parts([part], table)
         if keys and not sums:
             added = added.where(~F.col(GONE)).drop(PART, GONE)
         if len(table["parts"]) > MOST_PARTS:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import duckdb
 import pytest
 
-from eventmart.plans import lake, layers, reports, topic
+from eventmart.plans import lake, layers, reports, streams, topic
 from eventmart.plans.sql import expected_sql
 from rows import as_multiset
 
@@ -17,7 +17,7 @@ RENAMED = {"conversion_funnel": layers.funnel_mart}
 def job(name: str):
     if name in RENAMED:
         return RENAMED[name]
-    for module in (reports, layers, lake, topic):
+    for module in (reports, layers, lake, topic, streams):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)

@@ -80,3 +80,28 @@ def test_topic_to_funnel_equals_the_batch_funnel(spark, root):
     staged = stage_events(route_records(read_event_messages(spark, root)).filter("reason IS NULL"))
     users = snapshot_users(read_user_history(spark, root), staged, SNAPSHOT_AS_OF)
     assert bag(streams.topic_to_funnel(spark, root)) == bag(conversion_funnel(staged, users))
+
+
+def test_late_revenue_does_not_depend_on_batches_or_stops(spark, root, monkeypatch):
+    from eventmart.session import new_run_dir
+    from eventmart.sources.tables import read_clickstream
+    from eventmart.streaming import ingest
+    from eventmart.streaming.late import LateRevenue
+    from eventmart.streaming.replay import replay
+    whole = streams.stream_late_revenue(spark, root)
+    folder = new_run_dir(spark, "late")
+    source = replay(read_clickstream(spark, root), f"{folder}/topic", files=3)
+    late = LateRevenue(f"{folder}/revenue")
+    events = ingest.read_event_stream(spark, source, max_files_per_trigger=1)
+
+    def breaks(batch, batch_id):
+        late(batch, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("stopped after writing")
+
+    query = events.writeStream.option("checkpointLocation", f"{folder}/state").foreachBatch(breaks).trigger(availableNow=True).start()
+    with pytest.raises(Exception, match="stopped after writing"):
+        query.awaitTermination()
+    ingest.await_all([late.start(events, f"{folder}/state", {"availableNow": True})])
+    assert bag(late.revenue(spark)) == bag(whole)
+    assert late.late_purchases(spark).count() > 0

@@ -128,7 +128,8 @@ def test_the_funnel_follows_late_events_and_changed_users(spark):
         new = spark.createDataFrame([(draw.choice(["s1", "s2", "s3", "s4", "s5"]), draw.choice(["c1", "c2", "c3", "c4", None]), key,
                                       draw.choice(["view_item", "add_to_cart", "purchase", "page_view"]), dt.datetime(2024, 1, n)) for key in rows], event)
         stored = run.read("fact_events")
-        layers.update_funnel(run, stored, layers.load_facts(run, "fact_events", new, None), run.as_of)
+        added = layers.load_facts(run, "fact_events", new, None)
+        layers.update_funnel(run, stored, added, added, changes, run.as_of)
         run.finish()
         want = {r.utm_source: tuple(r)[1:] for r in conversion_funnel(run.read("fact_events"), run.read("dim_user_open")).collect()}
         assert {r.utm_source: tuple(r)[1:] for r in run.read("mart_conversion_funnel").collect()} == want
@@ -147,3 +148,38 @@ def test_recovery_shows_one_run_at_a_time_and_ends_like_an_unbroken_one(spark):
         before, last = dt.datetime.fromisoformat(runs[-2]), dt.datetime.fromisoformat(runs[-1])
         assert got["before", name] == got["stopped", name] == (before, whole[before, name])
         assert got["finished", name] == (last, whole[last, name])
+
+
+def test_repaired_facts_equal_full_loads(spark):
+    root, folder = data_root("sf0.001"), new_run_dir(spark, "warehouse")
+    runs = schedule.WEEKLY_RUNS[2:]
+    first = schedule.repair_skipped_facts(spark, root, runs, folder).collect()
+    seen = Warehouse(spark, folder)
+    staged = seen.read("stg_clickstream")
+    for name, project in layers.FACTS.items():
+        assert as_multiset(seen.read(name).select(*project(staged).columns).collect()) == as_multiset(project(staged).collect())
+    want = conversion_funnel(seen.read("fact_events"), layers.read_table(seen, "dim_user"))
+    assert as_multiset(seen.read("mart_conversion_funnel").collect()) == as_multiset(want.collect())
+    assert {r.problem for r in first} >= {"missing"} and len({(r.table_name, r.event_id) for r in first}) == len(first)
+    run = Run(spark, folder, "2026-04-02 00:00:00")
+    assert layers.repair_facts(run, staged).count() == 0
+
+
+def test_differences_between_stored_facts_and_a_full_load(spark):
+    at, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    kind = "event_id string, session_id string, event_time timestamp"
+    stored = spark.createDataFrame([("same", None, at), ("old", "s", at), ("null", None, at), ("gone", None, None)], kind)
+    full = spark.createDataFrame([("same", None, at), ("old", "s", late), ("null", "s", at), ("new", "s", at)], kind)
+    got = {r.event_id: (r.event_time, r.problem) for r in layers.fact_differences(stored, full).collect()}
+    assert got == {"old": (late, "outdated"), "null": (at, "outdated"), "gone": (None, "orphaned"), "new": (at, "missing")}
+
+
+def test_facts_loaded_before_the_first_refresh_count_in_the_funnel(spark):
+    root, folder = data_root("sf0.001"), new_run_dir(spark, "warehouse")
+    layers.incremental_facts(spark, root, folder)
+    assert Warehouse(spark, folder).read("mart_conversion_funnel") is None
+    layers.refresh(spark, root, gated=False, out=folder)
+    layers.incremental_facts(spark, root, folder, lookback="2 DAYS")
+    seen = Warehouse(spark, folder)
+    want = conversion_funnel(seen.read("fact_events"), layers.read_table(seen, "dim_user"))
+    assert as_multiset(seen.read("mart_conversion_funnel").collect()) == as_multiset(want.collect())
