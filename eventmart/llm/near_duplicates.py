@@ -11,9 +11,10 @@ threshold; linked documents form groups.
    held by many documents, such as those of a common passage, come last and are skipped.
 3. Within a posting list, every document is first compared with the list's most central one
    only. It has to agree on ``least`` coordinates and is confirmed on the full sets. Documents
-   which that links need no comparison among themselves; the others are then compared, on their
-   full sets, with all that have the same central document and lie in another group. So lists of
-   thousands of alike documents cost their length, and no link between groups is lost.
+   which that links need no comparison among themselves; the others are then compared with all
+   that have the same central document and lie in another group: by coordinates first, and on the
+   full sets only if they agree on ``least``. So lists of thousands of alike documents cost their
+   length, and no link between groups is lost.
 
 ``least`` follows from the threshold: the chance that a pair at exactly the threshold agrees on
 fewer coordinates is below ``MISS``.
@@ -37,10 +38,12 @@ from eventmart.llm.text import LOWER, Texts, mix, ngram_hashes, span_hashes, tex
 from eventmart.operators.components import connected_components
 from eventmart.sources.lake import stored
 
-COORDINATES = 64
+COORDINATES = 128
 MISS = 1e-6
-# Documents of a list that one task compares with so many others at a time.
+# A task compares about so many documents of a list with as many others at a time, of at most
+# about so many shingles.
 BLOCK = 1024
+BLOCK_SHINGLES = 1 << 20
 
 
 def least_matches(coordinates: int, percent: int) -> int:
@@ -124,24 +127,31 @@ def equal_coordinates(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array((left == right).sum(axis=1), pa.int32())
 
 
-def _linked_in_lists(percent: int):
+def _linked_in_lists(percent: int, least: int):
     """Map members and outsiders of lists, sorted by list, to similar pairs (a, b) of different
-    groups. Only whole lists are compared; the last one waits for its next rows."""
+    groups. Pairs that agree on ``least`` coordinates are compared on their full sets. Only whole
+    lists are compared; the last one waits for its next rows."""
 
     def pairs(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         ids, groups = (rows.column(name).to_numpy() for name in ("id", "group"))
         other = rows.column("outsider").to_numpy(zero_copy_only=False)
         sets = texts_of(rows.column("shingles"))
         starts, sizes = sets.bounds[:-1] // 8, np.diff(sets.bounds) // 8
-        _, codes = np.unique(sets.data.view(np.uint64), return_inverse=True)
-        own = np.zeros(codes.max() + 1, np.int32)
+        signatures = rows.column("signature").flatten().to_numpy().reshape(len(rows), -1)
+        codes, own = None, None
         found = [np.zeros((0, 2), np.int64)]
         for x in np.flatnonzero(other):
+            alike = ~other & (groups != groups[x]) & (np.count_nonzero(signatures == signatures[x], axis=1) >= least)
+            if not alike.any():
+                continue
+            if codes is None:
+                _, codes = np.unique(sets.data.view(np.uint64), return_inverse=True)
+                own = np.zeros(codes.max() + 1, np.int32)
             mine = codes[starts[x]:starts[x] + sizes[x]]
             own[mine] = 1
             common = np.add.reduceat(own[codes], starts)
             own[mine] = 0
-            near = np.flatnonzero(~other & (groups != groups[x]) & (100 * common >= percent * (sizes + sizes[x] - common)))
+            near = np.flatnonzero(alike & (100 * common >= percent * (sizes + sizes[x] - common)))
             found.append(np.stack([np.minimum(ids[near], ids[x]), np.maximum(ids[near], ids[x])], axis=1))
         both = np.concatenate(found)
         return both[:, 0], both[:, 1]
@@ -175,11 +185,13 @@ def _linked_in_lists(percent: int):
     return run
 
 
-def _linked_across_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _linked_across_groups(members: DataFrame, sets: DataFrame, percent: int, least: int) -> DataFrame:
     """Links (a, b) between an outsider and any member of the same list in another group.
-    ``members`` has ``centre``, which names the list, ``id``, ``group`` and ``outsider``. Long lists
-    are compared in blocks, each by a task of its own."""
-    blocks = (members.groupBy("centre").agg(F.ceil(F.count("*") / BLOCK).alias("rows"), F.ceil(F.sum(F.col("outsider").cast("int")) / BLOCK).alias("columns"))
+    ``members`` has ``centre``, which names the list, ``id``, ``n_shingles``, ``group`` and
+    ``outsider``; ``sets`` has the shingles and the signature of each id. Long lists are compared
+    in blocks, each by a task of its own."""
+    size = F.lit(1 / BLOCK) + F.col("n_shingles") / BLOCK_SHINGLES
+    blocks = (members.groupBy("centre").agg(F.ceil(F.sum(size)).alias("rows"), F.ceil(F.sum(F.when(F.col("outsider"), size))).alias("columns"))
               .where("columns > 0"))
     placed = members.join(blocks, "centre")
     block = F.xxhash64("id")
@@ -187,8 +199,8 @@ def _linked_across_groups(members: DataFrame, sets: DataFrame, percent: int) ->
                           F.lit(False).alias("outsider"))
     outer = placed.where("outsider").select("id", "group", "centre", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"),
                                             F.pmod(block, "columns").alias("column"), "outsider")
-    return (inner.union(outer).join(sets, "id").select(F.xxhash64("centre", "row", "column").alias("list"), "id", "group", "shingles", "outsider")
-            .repartition("list").sortWithinPartitions("list").mapInArrow(_linked_in_lists(percent), "a long, b long"))
+    return (inner.union(outer).join(sets, "id").select(F.xxhash64("centre", "row", "column").alias("list"), "id", "group", "shingles", "signature", "outsider")
+            .repartition("list").sortWithinPartitions("list").mapInArrow(_linked_in_lists(percent, least), "a long, b long"))
 
 
 @F.arrow_udf(LongType())
@@ -261,8 +273,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     hubs = grouped.select(F.col("id").alias("centre"), F.col("component").alias("hub"))
     group = F.coalesce("component", "id")
     members = (listed.select("id", "centre").distinct().join(grouped, "id", "left").join(hubs, "centre", "left")
-               .select("id", "centre", group.alias("group"), (group != F.coalesce("hub", "centre")).alias("outsider")).where("id != centre"))
-    links = links.union(_linked_across_groups(stored(members, "members"), sets, percent))
+               .select("id", "centre", group.alias("group"), (group != F.coalesce("hub", "centre")).alias("outsider")).where("id != centre").join(sizes, "id"))
+    links = links.union(_linked_across_groups(stored(members, "members"), sets.join(compared.select("id", "signature"), "id"), percent, least))
 
     groups = connected_components(links)
     members = classes.join(groups, "id", "left").select(*same_set, F.coalesce("component", "id").alias("component_id"))
