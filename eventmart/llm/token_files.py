@@ -13,6 +13,7 @@ is run again leaves a file which the index doesn't name.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,7 +27,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventmart.llm.byte_bpe import parts
 from eventmart.llm.frames import before_each_part, table
 from eventmart.session import new_run_dir
 from eventmart.sources.lake import stored
@@ -39,6 +39,10 @@ BLOCK = 1 << 16
 READ_IDS, TASK_IDS = 1 << 20, 1 << 23
 # Characters that are encoded at a time.
 BATCH_CHARS = 1 << 20
+# White space and the visible characters after it. Python takes four control characters for white space, the tokenizer doesn't.
+WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# Bytes of words that a worker remembers, about.
+REMEMBERED = 1 << 27
 INDEX = "doc_id long, part long, file string, place long, n_tokens long"
 
 
@@ -104,13 +108,36 @@ class TokenFile:
         self.file.close()
 
 
+class Encoder:
+    """Encodes texts with the tokenizer for the contents of a vocabulary file.
+
+    The tokenizer never joins a visible character with white space after it, so a text may be cut there. Each
+    distinct word is encoded once and remembered."""
+
+    def __init__(self, vocabulary: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the other cores have tasks of their own
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
+        self.known: dict[str, bytes] = {}
+        self.size = 0
+
+    def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
+        """The ids of each text with ``end`` after them."""
+        words = [WORD.findall(text) for text in texts]
+        if self.size > REMEMBERED:
+            self.known, self.size = {}, 0
+        new = list(set().union(*words) - self.known.keys())
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+            self.size += len(word) + 100
+        last = np.array([end], "<u4").tobytes()
+        return [np.frombuffer(b"".join((*map(self.known.__getitem__, own), last)), "<u4") for own in words]
+
+
 @lru_cache(maxsize=2)
-def tokenizer(vocabulary: str) -> Tokenizer:
-    """The tokenizer for the contents of a vocabulary file; each Python worker builds it once."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the other cores have tasks of their own
-    made = Tokenizer.from_str(vocabulary)
-    made.encode_special_tokens = True  # a special token's name in a text is ordinary text
-    return made
+def encoder_of(vocabulary: str) -> Encoder:
+    """The encoder for a vocabulary; each Python worker builds it once."""
+    return Encoder(vocabulary)
 
 
 def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
@@ -119,14 +146,6 @@ def read_vocabulary(folder: str | None = None, name: str = VOCABULARY) -> str:
         return file.read()
 
 
-def encoded(encoder: Tokenizer, texts: list[str], end: int) -> Iterator[np.ndarray]:
-    """The ids of each text with ``end`` after them. Long texts are encoded in parts."""
-    pieces = [list(parts(text)) for text in texts]
-    found = iter(encoder.encode_batch_fast([piece for own in pieces for piece in own], add_special_tokens=False))
-    for own in pieces:
-        yield np.concatenate([*(np.array(next(found).ids, np.uint32) for _ in own), np.array([end], np.uint32)])
-
-
 def _grouped(texts: list[str]) -> Iterator[list[str]]:
     """Runs of texts of about ``BATCH_CHARS`` characters."""
     run, size = [], 0
@@ -146,17 +165,17 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end: int =
     A null or empty text has the end id only. Rows without an id come first; rows that repeat an id come in any order among
     themselves. Other columns of ``docs`` are ignored.
     """
-    bits = max((tokenizer(vocabulary).get_vocab_size() - 1).bit_length(), end.bit_length(), 1)
+    bits = max((encoder_of(vocabulary).tokenizer.get_vocab_size() - 1).bit_length(), end.bit_length(), 1)
     shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)  # a vocabulary has a fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, name, out = tokenizer(shipped.value), f"{uuid.uuid4().hex}.ids", None
+        encoder, name, out = encoder_of(shipped.value), f"{uuid.uuid4().hex}.ids", None
         for batch in batches:
             if len(batch) and out is None:
                 out = TokenWriter(f"{folder}/ids/{name}", bits)
             places, sizes = [], []
             for texts in _grouped([text or "" for text in batch.column(1).to_pylist()]):
-                ids = list(encoded(encoder, texts, end))
+                ids = encoder.encode(texts, end)
                 counts = [len(own) for own in ids]
                 places += (out.ids + np.cumsum([0, *counts[:-1]])).tolist()
                 sizes += counts

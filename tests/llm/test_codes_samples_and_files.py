@@ -168,6 +168,17 @@ def test_token_files_hold_all_documents_in_order(spark, monkeypatch):
     assert sums == {(r.start, crc32(np.array(r.ids, "<u4").tobytes())) for r in got}
 
 
+def test_words_encoded_alone_give_the_ids_of_the_text(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 5000)  # so that words are forgotten on the way
+    encoder, draw = token_files.encoder_of(token_files.read_vocabulary()), random.Random(9)
+    signs = [" ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u2028", "\x1c", "\x1f!", "\x85", "\u3000", "a", "Word", "'s", "'ll", "12", "é", "漢字", "!?", "😀", "\u200b", "\u180e"]
+    texts = ["".join(draw.choice(signs) for _ in range(draw.randint(0, 30))) for _ in range(3000)]
+    for start in range(0, len(texts), 500):
+        part = texts[start:start + 500]
+        plain = [[*found.ids, 2] for found in encoder.tokenizer.encode_batch(part, add_special_tokens=False)]
+        assert [ids.tolist() for ids in encoder.encode(part, 2)] == plain
+
+
 def test_token_files_of_an_empty_table(spark):
     folder = new_run_dir(spark, "tokens")
     token_files.write_token_files(spark.createDataFrame([], SCHEMA), folder, token_files.read_vocabulary())
