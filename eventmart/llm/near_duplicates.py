@@ -38,7 +38,7 @@ from eventmart.llm.text import LOWER, Texts, mix, ngram_hashes, span_hashes, tex
 from eventmart.operators.components import connected_components
 from eventmart.sources.lake import stored
 
-COORDINATES = 128
+COORDINATES = 64
 MISS = 1e-6
 # A task compares about so many documents of a list with as many others at a time, of at most
 # about so many shingles.
@@ -141,17 +141,17 @@ def _linked_in_lists(percent: int, least: int):
         codes, own = None, None
         found = [np.zeros((0, 2), np.int64)]
         for x in np.flatnonzero(other):
-            alike = ~other & (groups != groups[x]) & (np.count_nonzero(signatures == signatures[x], axis=1) >= least)
-            if not alike.any():
+            alike = np.flatnonzero(~other & (groups != groups[x]) & (np.count_nonzero(signatures == signatures[x], axis=1) >= least))
+            if not len(alike):
                 continue
             if codes is None:
                 _, codes = np.unique(sets.data.view(np.uint64), return_inverse=True)
-                own = np.zeros(codes.max() + 1, np.int32)
+                own = np.zeros(codes.max() + 1, bool)
             mine = codes[starts[x]:starts[x] + sizes[x]]
-            own[mine] = 1
-            common = np.add.reduceat(own[codes], starts)
-            own[mine] = 0
-            near = np.flatnonzero(alike & (100 * common >= percent * (sizes + sizes[x] - common)))
+            own[mine] = True
+            common = np.array([np.count_nonzero(own[codes[starts[i]:starts[i] + sizes[i]]]) for i in alike])
+            own[mine] = False
+            near = alike[100 * common >= percent * (sizes[alike] + sizes[x] - common)]
             found.append(np.stack([np.minimum(ids[near], ids[x]), np.maximum(ids[near], ids[x])], axis=1))
         both = np.concatenate(found)
         return both[:, 0], both[:, 1]
