@@ -5,8 +5,8 @@ same table, and readers never see a half-written batch:
 
 * ``MinuteCounts``     events per event-time minute and event name; no watermark, so no row
                        is ever dropped for lateness (state lives in the streaming state store)
-* ``FirstCopies``      the first arriving copy of each valid event_id; append-only, one
-                       partition per micro-batch
+* ``FirstCopies``      the first arriving copy of each valid event_id; append-only, with the
+                       ids seen so far as keyed state on disk
 * ``StagedEvents``     the staged events, merged by event_id with staging's rules
 * ``SessionFunnel``    the session-source funnel, republished as a new version after each merge
 
@@ -25,13 +25,19 @@ from eventmart.functions.columns import MINUTE_MS, event_time, floor_millis, is_
 from eventmart.operators.funnel import funnel_by_session_source
 from eventmart.operators.staging import clean_staged, copy_order, latest_per_key
 from eventmart.schema import CLICKSTREAM_SCHEMA, EVENT_COLUMNS
-from eventmart.sources.lake import SUCCESS, add_run, land_partitioned, path_exists, publish_table, read_current, read_runs
+from eventmart.session import prepare_session
+from eventmart.sources.lake import SUCCESS, add_run, path_exists, publish_table, read_current, read_runs
 
 ARRIVAL_ORDER = ["kafka_ts", "kafka_partition", "kafka_offset"]
 FIRST_COPIES_SCHEMA = T.StructType([f for f in CLICKSTREAM_SCHEMA.fields if f.name in EVENT_COLUMNS] + [
     T.StructField("ts", T.TimestampType()),
-    T.StructField("batch_id", T.LongType()),
 ])
+# Keyed state that outgrows memory. Without the last setting, every partition claims megabytes of disk at once.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def minute_counts(events: DataFrame) -> DataFrame:
@@ -69,34 +75,42 @@ class MinuteCounts:
 
 
 class FirstCopies:
-    """Keeps the first arriving valid copy of each event_id; later copies are dropped.
+    """Keeps the first arriving valid copy of each event_id; later copies are dropped, however late.
 
-    The table is append-only, partitioned by micro-batch id: a batch reads only the event_id
-    column of earlier batches, and writes just its own new rows. A batch replayed after a
-    restart compares against earlier batches only and replaces its own partition, so the
-    replay leaves the same rows.
+    A batch writes the first of its own copies in a folder of its own. A second stream takes that folder in
+    and passes on the events whose id it has not seen. The ids are its keyed state, kept on disk by the
+    executors and checkpointed, so no batch reads earlier events. A batch replayed after a restart
+    finds its folder finished, and what the second stream took from it is not taken again.
     """
 
     def __init__(self, table_root: str):
-        self.table_root = table_root
+        self.copies_root = f"{table_root}/copies"
+        self.events_root = f"{table_root}/events"
+        self.seen_root = f"{table_root}/_seen"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        valid = batch.filter(is_valid_event())
-        first = latest_per_key(valid, ["event_id"], [F.col(c).asc() for c in ARRIVAL_ORDER])
-        rows = first.select(*EVENT_COLUMNS, event_time("event_timestamp").alias("ts"))
-        if path_exists(spark, f"{self.table_root}/{SUCCESS}"):
-            seen = (spark.read.schema(FIRST_COPIES_SCHEMA).parquet(self.table_root)
-                    .filter(F.col("batch_id") < batch_id).select("event_id"))
-            rows = rows.join(seen, "event_id", "left_anti").select(*EVENT_COLUMNS, "ts")
-        land_partitioned(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), self.table_root, "batch_id")
+        folder = f"{self.copies_root}/batch-{batch_id:09d}"
+        if not path_exists(spark, f"{folder}/{SUCCESS}"):
+            first = latest_per_key(batch.filter(is_valid_event()), ["event_id"], [F.col(c).asc() for c in ARRIVAL_ORDER])
+            first.select(*EVENT_COLUMNS, event_time("event_timestamp").alias("ts")).write.mode("overwrite").parquet(folder)
+        self.pass_on(spark)
+
+    def pass_on(self, spark: SparkSession) -> None:
+        """Append the events of new folders whose ids have not been seen."""
+        session = prepare_session(spark.newSession())
+        for key, value in STATE_ON_DISK.items():
+            session.conf.set(key, value)
+        copies = session.readStream.schema(FIRST_COPIES_SCHEMA).parquet(f"{self.copies_root}/batch-*")
+        (copies.dropDuplicates(["event_id"]).writeStream.format("parquet").option("path", self.events_root)
+         .option("checkpointLocation", self.seen_root).trigger(availableNow=True).start().awaitTermination())
 
     def start(self, events: DataFrame, checkpoint: str, trigger: dict) -> StreamingQuery:
         return (events.writeStream.option("checkpointLocation", checkpoint)
                 .foreachBatch(self).trigger(**trigger).start())
 
     def current(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(FIRST_COPIES_SCHEMA).parquet(self.table_root).drop("batch_id")
+        return spark.read.schema(FIRST_COPIES_SCHEMA).parquet(self.events_root)
 
 
 def _kept_copies(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from eventmart.plans.lake import compact_events, land_events, read_dead_letters, read_raw_events
 from eventmart.schema import CLICKSTREAM_SCHEMA
@@ -138,6 +140,26 @@ def test_replayed_batches_leave_the_same_tables(spark):
         [(0, "view_item", 3), (1, "purchase", 1)]
 
 
+def test_first_copies_survive_a_stop_at_any_point_and_read_no_earlier_batch(spark, monkeypatch):
+    run = new_run_dir(spark, "test-first")
+    first = tables.FirstCopies(f"{run}/first")
+    batches = [[row("e1", 1), row("e2", 2)], [row("e2", 3, kafka_offset=5), row(None, 3)],
+               [row("e1", 9, kafka_offset=7), row(None, 4), row("e4", 8, kafka_offset=9), row("e4", 6, kafka_offset=8)]]
+    first(frame(spark, batches[0]), 0)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(first, "pass_on", lambda spark: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            first(frame(spark, batches[1]), 1)
+    again = tables.FirstCopies(f"{run}/first")
+    for batch_id in (1, 2, 2):
+        again(frame(spark, batches[batch_id]), batch_id)
+    want = [frame(spark, [r]).first().event_timestamp for r in (row("e1", 1), row("e2", 2), row("e4", 6), row(None, 3))]
+    got = again.current(spark).orderBy(F.col("event_id").asc_nulls_last()).collect()
+    assert [(r.event_id, r.event_timestamp) for r in got] == list(zip(["e1", "e2", "e4", None], want))
+    progress = spark.read.text(f"{run}/first/_seen/sources/0").where("value LIKE '{%'")
+    assert progress.selectExpr("get_json_object(value, '$.path') AS path").distinct().count() == progress.count()
+
+
 def test_replayed_merges_leave_the_same_staged_events(spark):
     from eventmart.operators.staging import stage_events
     run = new_run_dir(spark, "test-replay")
