@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from corpora import SCHEMA, odd_documents, words
 from eventmart.llm import near_duplicates as near
+from eventmart.llm import repeated_lines
 from eventmart.llm.exact_duplicates import distinct_documents, exact_duplicates
 from eventmart.llm.repeated_lines import remove_common_lines
 from eventmart.session import new_run_dir
@@ -123,7 +124,7 @@ def test_exact_duplicates_of_an_empty_table(spark):
     assert distinct_documents(empty).count() == 0
 
 
-def test_common_lines_match_brute_force(spark):
+def test_common_lines_match_brute_force(spark, monkeypatch):
     draw = random.Random(3)
     shared = [" Share this ", "\tCOOKIES\r", "© all", "", "rare"]
     texts = ["\n".join(draw.choice(shared[:4]) if draw.random() < 0.5 else f"line {draw.randrange(10**6)}" for _ in range(draw.randint(1, 9)))
@@ -132,7 +133,8 @@ def test_common_lines_match_brute_force(spark):
     blank = b" \t\n\x0b\x0c\r"
     lines = [(t or "").encode().split(b"\n") for t in texts]
     found = Counter(key for own in lines for key in {line.strip(blank).lower() for line in own})
-    for shortest in (1, 6):
+    for shortest, most in ((1, 1000), (6, 1000), (1, 0)):
+        monkeypatch.setattr(repeated_lines, "MOST_COMMON", most)
         got = {r.doc_id: r for r in remove_common_lines(docs, documents=5, shortest=shortest).collect()}
         for i, own in enumerate(lines):
             stay = [line for line in own if len((key := line.strip(blank).lower()).decode()) < shortest or found[key] < 5]
