@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventmart.functions.columns import cents
+from eventmart.functions.columns import cents, null_if_empty
 from eventmart.operators.components import absorbed
 from eventmart.operators.ordered import in_buckets, neighbour_value
 from eventmart.operators.staging import earliest
@@ -199,19 +199,26 @@ def segment_users(staged: DataFrame, k: int = 4, seed: int = 5) -> DataFrame:
 START, CONVERSION, NULL = "(start)", "(conversion)", "(null)"
 
 
-def user_paths(staged: DataFrame) -> DataFrame:
+def known_sources(user_history: DataFrame) -> DataFrame:
+    """The traffic source on each user's open version; of several, the last in alphabetical order."""
+    return (user_history.where("valid_to IS NULL AND user_id IS NOT NULL").groupBy("user_id")
+            .agg(F.max(null_if_empty("utm_source")).alias("known_source")))
+
+
+def user_paths(staged: DataFrame, user_history: DataFrame) -> DataFrame:
     """Transitions of users' journeys: start -> source of each session in time order -> conversion
     or null. Output: from_state, to_state, transitions.
 
     A journey ends with a session that has a purchase, and the next session starts a new one.
     Each further purchase of a session is a journey of that session alone, so conversions are
-    purchases. Sessions after the last purchase end in null. Sessions are ordered within a user
+    purchases. Sessions after the last purchase end in null. A session without a source counts for
+    the one that the user's open version names. Sessions are ordered within a user
     with the bucketed helpers, so a hot account is spread over tasks.
     """
     sessions = (staged.filter(F.col("user_id").isNotNull()).groupBy("user_id", "session_id").agg(
         earliest(["utm_source"]).alias("_first"), F.count_if(_is(PURCHASE)).alias("_bought"))
-        .select("user_id", "session_id", F.col("_first.event_time").alias("start"),
-                F.struct(F.coalesce(F.col("_first.utm_source"), F.lit("(none)")).alias("source"), "_bought").alias("_session")))
+        .join(known_sources(user_history), "user_id", "left").select("user_id", "session_id", F.col("_first.event_time").alias("start"),
+                F.struct(F.coalesce("_first.utm_source", "known_source", F.lit("(none)")).alias("source"), "_bought").alias("_session")))
     order = ["start", "session_id"]
     bucketed = in_buckets(sessions, "user_id", order)
     steps = neighbour_value(bucketed, "user_id", order, "_session", "_prev", step=-1)
@@ -227,14 +234,14 @@ def user_paths(staged: DataFrame) -> DataFrame:
     return (steps.select(F.inline(edges)).where("n > 0").groupBy("from_state", "to_state").agg(F.sum("n").alias("transitions")))
 
 
-def channel_removal(staged: DataFrame) -> DataFrame:
+def channel_removal(staged: DataFrame, user_history: DataFrame) -> DataFrame:
     """Removal effect of each traffic source and the purchases credited to it.
 
     The removal effect is the share of conversions lost when every journey through the source
     ends there. The chains without each source are followed together, with the source left out
     as a key. Output: source, removal_effect, attributed_conversions.
     """
-    paths = stored(user_paths(staged), "user-paths")
+    paths = stored(user_paths(staged, user_history), "user-paths")
     totals = paths.groupBy("from_state").agg(F.sum("transitions").alias("_all"))
     shares = paths.join(totals, "from_state").where(F.col("to_state") != NULL).select(
         "from_state", "to_state", (F.col("transitions") / F.col("_all")).alias("share"))

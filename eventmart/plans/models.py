@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.operators import models
 from eventmart.plans.common import staged_events
+from eventmart.sources.tables import read_user_history
 
 # Sessions starting before this UTC time train the propensity model; later ones are scored.
 PROPENSITY_TRAIN_BEFORE = "2026-03-23 00:00:00"
@@ -29,4 +30,4 @@ def user_behaviour_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_attribution_markov(spark: SparkSession, root: str) -> DataFrame:
     """Purchases credited to traffic sources by their removal effect in users' source paths."""
-    return models.channel_removal(staged_events(spark, root))
+    return models.channel_removal(staged_events(spark, root), read_user_history(spark, root))

@@ -9,6 +9,7 @@ from sample_tables import data_root
 from eventmart.operators import models
 from eventmart.plans import models as jobs
 from eventmart.plans import layers, reports
+from eventmart.sources.tables import read_user_history
 
 
 def test_propensity_ranks_purchasing_sessions_higher(spark):
@@ -41,7 +42,7 @@ def test_segments_cover_every_user_once(spark):
     assert {r.segment for r in seg} <= set(range(4))
 
 
-def _python_removal_effects(staged_rows):
+def _python_removal_effects(staged_rows, known):
     sessions = {}
     for r in staged_rows:
         if r.user_id is None:
@@ -50,7 +51,7 @@ def _python_removal_effects(staged_rows):
         first = sessions.get(key)
         if first is None or (r.event_time, r.event_id) < first[0]:
             bought = first[2] if first else 0
-            sessions[key] = ((r.event_time, r.event_id), r.utm_source if r.utm_source is not None else "(none)", bought)
+            sessions[key] = ((r.event_time, r.event_id), r.utm_source or known.get(r.user_id) or "(none)", bought)
         if r.event_name == "purchase":
             t, s, _ = sessions[key]
             sessions[key] = (t, s, sessions[key][2] + 1)
@@ -94,7 +95,11 @@ def test_markov_attribution_matches_python(spark):
     root = data_root("sf0.001")
     got = {r.source: r for r in jobs.channel_attribution_markov(spark, root).collect()}
     staged = layers.stage_clickstream(spark, root)
-    want = _python_removal_effects(staged.collect())
+    users = read_user_history(spark, root).where("valid_to IS NULL AND utm_source != ''").orderBy("utm_source").collect()
+    known = {r.user_id: r.utm_source for r in users}
+    rows = staged.collect()
+    assert any(r.utm_source is None and r.user_id in known for r in rows)
+    want = _python_removal_effects(rows, known)
     purchases = staged.where("event_name = 'purchase' AND user_id IS NOT NULL").count()
     assert abs(sum(r.attributed_conversions for r in got.values()) - purchases) < 1e-6
     assert set(got) == set(want)
