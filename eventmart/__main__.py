@@ -51,6 +51,8 @@ def parser() -> argparse.ArgumentParser:
     i.add_argument("--source", required=True)
     i.add_argument("--lake", required=True)
     i.add_argument("--once", action="store_true", help="process what is there, then stop")
+    k = sub.add_parser("compact", help="pack the small files of a lake's raw events")
+    k.add_argument("--lake", required=True)
     j = sub.add_parser("job", help="run a report job by name and print its rows")
     j.add_argument("name")
     j.add_argument("--root", required=True)
@@ -73,6 +75,8 @@ def main(argv: list[str] | None = None) -> int:
         queries = ingest.start_ingest(events, ingest.IngestPaths(args.lake),
                                       {"availableNow": True} if args.once else None)
         ingest.await_all(queries)
+    elif args.command == "compact":
+        lake.compact_events(spark, args.lake)
     elif args.command == "job":
         find_job(args.name)(spark, args.root).show(args.show, truncate=False)
     return 0

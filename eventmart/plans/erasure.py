@@ -21,6 +21,7 @@ from eventmart.plans.schedule import lake_funnel
 from eventmart.schema import DEAD_LETTER_SCHEMA, LANDED_EVENT_SCHEMA, REVENUE_MINUTES_SCHEMA, USER_HISTORY_SCHEMA
 from eventmart.session import prepare_session
 from eventmart.sources.lake import landed_table, path_exists, publish_table, read_current
+from eventmart.sources.packing import filled_by_stream
 
 REVENUE, USERS = "revenue_minutes", "user_history"
 # Schema of each table with accounts, and the column that dates its rows.
@@ -60,7 +61,7 @@ def erase_users(spark: SparkSession, lake: str, requests: DataFrame, warehouse:
     """
     prepare_session(spark)
     for name in (RAW_EVENTS, DEAD_LETTERS):
-        if path_exists(spark, f"{lake}/{name}/_spark_metadata"):
+        if filled_by_stream(spark, f"{lake}/{name}"):
             raise ValueError(f"{lake}/{name} is filled by a stream; erase from a lake that is landed in batches")
     if path_exists(spark, warehouse):
         raise ValueError(f"{warehouse} exists; the warehouse is built anew, as an old one holds erased rows")

@@ -28,8 +28,9 @@ from eventmart.plans.common import RETENTION_AS_OF, delivered
 from eventmart.schema import DEAD_LETTER_SCHEMA, LANDED_EVENT_SCHEMA, RAW_EVENT_SCHEMA, RAW_REVENUE_SCHEMA
 from eventmart.session import new_run_dir
 from eventmart.sources.lake import (
-    current_version, land_partitioned, next_version, path_exists, publish_table, read_partitioned, stored,
+    current_version, land_partitioned, next_version, publish_table, read_partitioned, stored,
 )
+from eventmart.sources.packing import filled_by_stream, pack_small_files
 
 RAW_EVENTS = "raw_events"
 DEAD_LETTERS = "dead_letters"
@@ -45,7 +46,7 @@ def _stored_version(spark: SparkSession, lake: str, table: str) -> str:
 
 
 def _landing_version(spark: SparkSession, lake: str, table: str) -> str:
-    if path_exists(spark, f"{lake}/{table}/_spark_metadata"):
+    if filled_by_stream(spark, f"{lake}/{table}"):
         raise ValueError(f"{lake}/{table} is filled by a stream; land batches in another lake")
     return current_version(spark, f"{lake}/{table}") or next_version(spark, f"{lake}/{table}")
 
@@ -102,9 +103,13 @@ def compact_events(spark: SparkSession, lake: str, max_rows_per_file: int = COMP
 
     A rebalance on event_date lets adaptive execution give each date as many tasks as its
     size needs (a hot date is split, small dates are packed), and ``maxRecordsPerFile`` caps
-    every file. No row is added, dropped or changed.
+    every file. No row is added, dropped or changed. In a lake that a stream fills, only small files
+    are packed, by their size.
     """
     table_root = f"{lake}/{RAW_EVENTS}"
+    if filled_by_stream(spark, table_root):
+        pack_small_files(spark, table_root, LANDED_EVENT_SCHEMA)
+        return read_raw_events(spark, lake)
     current = read_landed_events(spark, lake)
     rewritten = current.hint("rebalance", "event_date")
     path = publish_table(rewritten, table_root, partition_by=["event_date"], max_records_per_file=max_rows_per_file)

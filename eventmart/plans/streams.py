@@ -42,6 +42,11 @@ def stream_ingest_events(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(RAW_EVENT_SCHEMA).parquet(paths.raw_events)
 
 
+def compact_streamed_events(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the replayed clickstream into a lake and pack the small files; return the landed raw events."""
+    return lake.compact_events(spark, _run_ingest(spark, root).root)
+
+
 def stream_dead_letters(spark: SparkSession, root: str) -> DataFrame:
     """Stream the replayed clickstream through the ingest; return the landed dead letters."""
     paths = _run_ingest(spark, root)

@@ -13,14 +13,18 @@ After ``MOST_RUNS`` loads the resolved table is published as a version, and new
 Raw landing tables are date-partitioned (``event_date=YYYY-MM-DD``) and are written with
 dynamic partition overwrite, so re-landing the same input replaces the dates it touches
 instead of appending copies.
+
+A table that a stream fills keeps the stream's files. Packing (``eventmart.sources.packing``) puts
+larger files beside them and lists the small ones that they replace; readers go by that list.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +33,8 @@ from eventmart.session import new_run_dir
 VERSION_PREFIX = "version-"
 _VERSION = re.compile(r"version-(\d+)$")
 SUCCESS = "_SUCCESS"
+# Packed files of a table and the lists of files that they replace, in a folder beside the table's.
+PACKED_ROWS, REPLACED_FILES = "{}-packed/rows", "{}-packed/replaced"
 # Column of a keyed table with the number of the load that wrote the row.
 RUN = "_run"
 MOST_RUNS = 32
@@ -160,9 +166,27 @@ def land_partitioned(df: DataFrame, path: str, partition_by: str = "event_date",
     mark_complete(df.sparkSession, path)
 
 
+def file_path() -> Column:
+    """The file that a row is read from."""
+    return F.col("_metadata.file_path")
+
+
+def current_files(spark: SparkSession, path: str, load: Callable[[str], DataFrame]) -> list[DataFrame]:
+    """What ``load`` reads of a table's own files and of the packed ones, without files that packing replaced.
+
+    Like the file index of a scan, the names of replaced files are held on the driver."""
+    lists = [done for _, done, complete in _versions(spark, REPLACED_FILES.format(path)) if complete]
+    if not lists:
+        return [load(path)]
+    replaced = spark.read.schema("pack string, file string").parquet(*lists).collect()
+    packed = load(PACKED_ROWS.format(path)).where(F.col("pack").isin(sorted({r.pack for r in replaced})))
+    return [rows.where(~file_path().isin([r.file for r in replaced])) for rows in (load(path), packed)]
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a date-partitioned table; the partition column comes from the folder names."""
-    return spark.read.schema(schema).parquet(path)
+    parts = current_files(spark, path, spark.read.schema(schema).parquet)
+    return parts[0] if len(parts) == 1 else reduce(DataFrame.union, [rows.select(*schema.fieldNames()) for rows in parts])
 
 
 def landed_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
