@@ -13,7 +13,7 @@ Features are built with DataFrame aggregations; estimators are Spark ML's distri
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -29,7 +29,7 @@ from eventmart.operators.ordered import in_buckets, neighbour_value
 from eventmart.operators.staging import earliest
 from eventmart.schema import ADD_TO_CART, PURCHASE, VIEW_ITEM
 from eventmart.sources.lake import stored
-from eventmart.session import shared_dir
+from eventmart.session import new_run_dir, shared_dir
 
 FIRST_EVENTS = 3
 CATEGORICAL = ["source", "device", "browser", "step1", "step2", "step3"]
@@ -95,8 +95,11 @@ def propensity(staged: DataFrame, train_before: str) -> DataFrame:
     examples = session_examples(staged).checkpoint(eager=True)
     cutoff = F.lit(train_before).cast("timestamp")
     train = examples.filter(F.col("first_time") < cutoff)
-    model = propensity_pipeline().fit(train)
-    scored = model.transform(examples.filter(F.col("first_time") >= cutoff))
+    # A fitted model holds its training session, which can't be sent to tasks once a query of that
+    # session was observed. A model read from storage holds none.
+    path = new_run_dir(staged.sparkSession, "propensity-model")
+    propensity_pipeline().fit(train).save(path)
+    scored = PipelineModel.load(path).transform(examples.filter(F.col("first_time") >= cutoff))
     return scored.select("session_id", F.col("label").cast("int"),
                          vector_to_array("probability")[1].alias("score"))
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+
 from sample_tables import data_root
 from eventmart.operators import models
 from eventmart.plans import models as jobs
@@ -21,6 +24,20 @@ def test_propensity_ranks_purchasing_sessions_higher(spark):
     assert scored.count() == late.filter("t >= TIMESTAMP'2026-03-23 00:00:00'").count()
 
 
+def test_propensity_scores_in_a_session_with_observed_queries(spark):
+    seen = Observation()
+    spark.range(5).observe(seen, F.count(F.lit(1)).alias("rows")).collect()
+    assert seen.get == {"rows": 5}
+    days = [(f"s{i}", f"e{i}-{k}", f"2026-03-{10 + 15 * (i % 2)} 10:0{k}:00", name) for i in range(12)
+            for k, name in enumerate(["view_item", "purchase" if i % 3 else "page_view"])]
+    staged = spark.createDataFrame(days, "session_id string, event_id string, event_time string, event_name string").select(
+        "session_id", "event_id", F.to_timestamp("event_time").alias("event_time"), "event_name", F.lit("p").alias("product_id"),
+        *[F.lit(1.0).alias(c) for c in ("price", "quantity", "cart_total")], *[F.lit("x").alias(c) for c in ("utm_source", "device_category", "os_browser")])
+    scored = models.propensity(staged, "2026-03-20 00:00:00")
+    assert {r.session_id: r.label for r in scored.collect()} == {f"s{i}": int(i % 3 > 0) for i in range(1, 12, 2)}
+    assert models.area_under_roc(scored) == 1.0
+
+
 def test_recommendations_are_ten_distinct_ranked_products(spark):
     recs = jobs.product_recommendations_implicit(spark, data_root("sf0.001")).collect()
     per_user = defaultdict(list)
