@@ -1,9 +1,11 @@
 """Main text of web pages, by markup and by comparing pages with near URLs.
 
 A page is read as lines, one for each block of its markup. Lines in elements that never hold
-an article (menus, footers, forms, adverts and the like) go. If the page marks its article, its
-lines are the text. Otherwise the page is compared with its neighbours in URL order on the same
-host: the longest common subsequence of their lines is the site's template and is deleted.
+an article (menus, footers, forms, adverts and the like) go. If the page marks its article, only
+the lines in it count. Every page is compared with its neighbours in URL order on the same host:
+the longest common subsequence of their lines is the site's template and is deleted. Markup
+protects what articles may share: paragraphs, headings, lists, quotes and tables of a marked article stay.
+Pages that mark an article are compared with each other, and so are those that don't.
 Neighbours with the same URL or the same lines are copies of the page and say nothing about the
 template, so each page is compared with the nearest other page before and after its copies.
 
@@ -56,6 +58,10 @@ LISTS = {"article", "aside", "blockquote", "details", "dl", "fieldset", "figure"
 # Elements that may lack an end tag: which open ones end before the next, and within what.
 SIBLINGS = {"li": ({"li"}, LISTS), "dt": ({"dt", "dd"}, LISTS), "dd": ({"dt", "dd"}, LISTS), "td": (CELLS, {"table"}), "th": (CELLS, {"table"}),
             "tr": ({"tr"}, {"table"}), **dict.fromkeys(("tbody", "tfoot"), ({"thead", "tbody"}, {"table"}))}
+# Elements that hold an article's text.
+TEXT_BLOCKS = {"blockquote", "caption", "dd", "dt", "figcaption", *HEADINGS, "li", "p", "pre", *CELLS}
+# Most copies of a page that are written in one batch.
+COPIES_AT_ONCE = 1000
 IN_HEAD = {"base", "head", "link", "meta", "noscript", "script", "style", "template", "title"}
 
 
@@ -73,12 +79,12 @@ def named_furniture(tag: str, attrs: list[tuple[str, str | None]], in_article: b
 
 
 class _Lines(HTMLParser):
-    """Reads a page into lines: (text, whether it lies in the article). Elements without an end
+    """Reads a page into lines: (text, whether it lies in the article, and in a text block). Elements without an end
     tag end as HTML has it: at the next sibling or block, or with their parent."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, bool]] = []
+        self.lines: list[tuple[str, bool, bool]] = []
         self.text: list[str] = []
         # Open elements: (tag, whether it is furniture, whether it is an article).
         self.open: list[tuple[str, bool, bool]] = []
@@ -88,7 +94,7 @@ class _Lines(HTMLParser):
     def end_line(self) -> None:
         line = " ".join("".join(self.text).split())
         if line:
-            self.lines.append((line, self.article > 0))
+            self.lines.append((line, self.article > 0, any(self.tags[tag] for tag in TEXT_BLOCKS)))
         self.text.clear()
 
     def begin(self, tag: str, furniture: bool, article: bool) -> None:
@@ -160,14 +166,24 @@ class _Lines(HTMLParser):
             self.text.append(data)
 
 
-def page_lines(html: str | None) -> tuple[list[str], bool]:
-    """A page's lines outside its furniture, and whether they are those of a marked article."""
+def judged_lines(html: str | None) -> tuple[list[tuple[str, bool]], bool]:
+    """A page's lines outside its furniture, each with whether it stays even if neighbours share it, and
+    whether they are those of a marked article. An article without text blocks keeps all its lines."""
     reader = _Lines()
     reader.feed(html or "")
     reader.close()
     reader.end_line()
-    article = [line for line, inside in reader.lines if inside]
-    return (article, True) if article else ([line for line, _ in reader.lines], False)
+    article = [(line, block) for line, inside, block in reader.lines if inside]
+    if not article:
+        return [(line, False) for line, _, _ in reader.lines], False
+    plain = not any(block for _, block in article)
+    return [(line, block or plain) for line, block in article], True
+
+
+def page_lines(html: str | None) -> tuple[list[str], bool]:
+    """A page's lines outside its furniture, and whether they are those of a marked article."""
+    lines, marked = judged_lines(html)
+    return [line for line, _ in lines], marked
 
 
 def common_lines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -205,13 +221,15 @@ def template_lines(own: bytes, other: bytes | None) -> set[int]:
 
 
 def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Map (page, html, host, path, address) to the line hashes of pages without a marked article."""
+    """Map (page, html, host, path, address) to the hashes of a page's lines and whether it marks its article."""
     for batch in batches:
-        packed = []
+        packed, marked = [], []
         for html in batch.column(1):
             lines, article = page_lines(html.as_py())
-            packed.append(None if article else b"".join(hashlib.blake2b(line.encode("utf-8", "replace"), digest_size=8).digest() for line in lines))
-        yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], pa.array(packed, pa.binary())], ["page", "host", "path", "address", "lines"])
+            packed.append(b"".join(hashlib.blake2b(line.encode("utf-8", "replace"), digest_size=8).digest() for line in lines))
+            marked.append(article)
+        yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], pa.array(packed, pa.binary()), pa.array(marked, pa.bool_())],
+                                         ["page", "host", "path", "address", "lines", "marked"])
 
 
 def copies(a: dict, b: dict) -> bool:
@@ -231,26 +249,27 @@ def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     after_first = None
     pages: dict[bytes, list[int]] = defaultdict(list)
 
-    def done(after: dict | None) -> pa.RecordBatch:
-        head, tail, rows = before is None, after is None, []
+    def done(after: dict | None) -> Iterator[pa.RecordBatch]:
+        head, tail = before is None, after is None
         for lines, same in pages.items():
             shared = sorted(template_lines(lines, lines_beside(last, before)) | template_lines(lines, lines_beside(last, after)))
             if shared or head or tail:
-                rows += [{"page": page, "shared": shared, "lines": lines if head or tail else None, "head": head, "tail": tail, "range": last["range"]} for page in same]
-        return pa.RecordBatch.from_pylist(rows, _COMPARED)
+                row = {"shared": shared, "lines": lines if head or tail else None, "head": head, "tail": tail, "range": last["range"]}
+                for at in range(0, len(same), COPIES_AT_ONCE):
+                    yield pa.RecordBatch.from_pylist([{"page": page, **row} for page in same[at:at + COPIES_AT_ONCE]], _COMPARED)
 
     for batch in batches:
         for page in batch.to_pylist():
             first = first or page
             if last and not copies(last, page):
-                yield done(page)
+                yield from done(page)
                 after_first = after_first or page
                 before = last
                 pages.clear()
             pages[page["lines"]].append(page["page"])
             last = page
     if last:
-        yield done(None)
+        yield from done(None)
         ends = {"first": first, "last": last, "before": lines_beside(last, before), "after": lines_beside(first, after_first), "whole": before is None}
         yield pa.RecordBatch.from_pylist([{"range": last["range"], "ends": ends}], _COMPARED)
 
@@ -292,7 +311,8 @@ def template_of_pages(pages: DataFrame) -> DataFrame:
     """
     host, path = host_and_path(F.col("url"))
     hashed = stored(pages.select("page", "html", host.alias("host"), path.alias("path"), F.xxhash64("url").alias("address"))
-                    .mapInArrow(_hashed, "page long, host string, path string, address long, lines binary").where("length(lines) > 0 AND host != ''"), "page-lines")
+                    .mapInArrow(_hashed, "page long, host string, path string, address long, lines binary, marked boolean")
+                    .where("length(lines) > 0 AND host != ''").withColumn("host", F.concat_ws(" ", "host", "marked")).drop("marked"), "page-lines")
     order = ["host", "path", "address", "page"]
     end = "struct<host:string,address:long,lines:binary>"
     compared = stored(hashed.repartitionByRange(*order).sortWithinPartitions(*order).select("page", "host", "address", "lines", F.spark_partition_id().alias("range"))
@@ -325,7 +345,7 @@ def main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "u
             found = []
             for html, shared in zip(batch.column(2), batch.column(3)):
                 gone = set(shared.as_py() or ())
-                found.append("\n".join(line for i, line in enumerate(page_lines(html.as_py())[0]) if i not in gone))
+                found.append("\n".join(line for i, (line, stays) in enumerate(judged_lines(html.as_py())[0]) if stays or i not in gone))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.string())], ["page_id", "url", "text"])
 
     return rows.join(template, "page", "left").select("page_id", "url", "html", "shared").mapInArrow(texts, "page_id long, url string, text string")

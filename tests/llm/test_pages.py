@@ -75,6 +75,16 @@ def test_main_text_by_markup_and_by_neighbours(spark):
     assert page_text.main_text(pages(spark, rows).limit(0)).count() == 0
 
 
+def test_what_marked_articles_share_goes_unless_it_is_text(spark):
+    page = "<article><h1>News</h1><div>Follow us</div><p>Shared words<p>Story {}</article>"
+    rows = [(i, f"http://a.org/{i}", page.format(i)) for i in range(9)]
+    rows += [(10 + i, f"http://a.org/{i}b", f"<div>Site</div>Plain {i}") for i in range(9)]
+    rows += [(20, "http://b.org/", page.format(20))] + [(30 + i, f"http://c.org/{i}", f"<article><div>Words</div><div>Story {i}</article>") for i in range(3)]
+    got = {r.page_id: r.text for r in page_text.main_text(pages(spark, rows)).collect()}
+    want = {i: f"News\nShared words\nStory {i}" for i in range(9)} | {10 + i: f"Plain {i}" for i in range(9)}
+    assert got == want | {20: "News\nFollow us\nShared words\nStory 20"} | {30 + i: f"Words\nStory {i}" for i in range(3)}
+
+
 def test_titles_as_ids_do_not_hide_article_text():
     page = ('<article><section id="related-work"><h2 id="search-methods">Search methods</h2><p class="notice-of-law">Law</p></section>'
             '<section id="search"><h2 id="search">Search</h2><div class="section" id="comments"><p id="notice">Found</div></section>'
