@@ -51,13 +51,19 @@ def _landing_version(spark: SparkSession, lake: str, table: str) -> str:
     return current_version(spark, f"{lake}/{table}") or next_version(spark, f"{lake}/{table}")
 
 
+def emptied_dates(dates: DataFrame, landed: DataFrame) -> DataFrame:
+    """Those of ``dates`` without a row in ``landed``. The dates are folded before they meet, as a join
+    of rows would sort all those of a date in one task."""
+    return dates.join(landed.select("event_date").distinct(), "event_date", "left_anti")
+
+
 def _clear_emptied_dates(spark: SparkSession, lake: str, table: str, schema: StructType,
                          dates: DataFrame, landed: DataFrame) -> None:
     """Drop ``dates`` that have no row in ``landed`` from a table, as a new version.
 
     Overwriting by partition can't empty a date. That is rare, so only then is the rest rewritten.
     """
-    emptied = dates.join(landed.select("event_date"), "event_date", "left_anti")
+    emptied = emptied_dates(dates, landed)
     current = read_partitioned(spark, _stored_version(spark, lake, table), schema)
     if not current.join(emptied, "event_date", "left_semi").isEmpty():
         publish_table(current.join(emptied, "event_date", "left_anti").hint("rebalance", "event_date"),

@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from eventmart.operators.ingest import landed_events
 from eventmart.plans import common, lake, layers, reports
 from eventmart.session import new_run_dir
 
@@ -25,6 +26,12 @@ def test_staging_limits_copies_before_the_shuffle(spark, sf001):
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(cart_total)]" in text
 
 
+def test_landing_compares_dates_and_not_their_rows(spark, sf001):
+    landed = landed_events(common.delivered(spark, sf001))
+    text = plan(lake.emptied_dates(spark.sql("SELECT DATE'2026-03-01' AS event_date"), landed))
+    assert "LeftAnti" in text and "HashAggregate" in text
+
+
 def test_funnels_fold_sessions_without_expand(spark, sf001):
     for df in (reports.funnel_by_session_source(spark, sf001),
                reports.conversion_funnel(spark, sf001),
