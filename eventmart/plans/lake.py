@@ -65,7 +65,7 @@ def _clear_emptied_dates(spark: SparkSession, lake: str, table: str, schema: Str
     """
     emptied = emptied_dates(dates, landed)
     current = read_partitioned(spark, _stored_version(spark, lake, table), schema)
-    if not current.join(emptied, "event_date", "left_semi").isEmpty():
+    if not current.select("event_date").distinct().join(emptied, "event_date", "left_semi").isEmpty():
         publish_table(current.join(emptied, "event_date", "left_anti").hint("rebalance", "event_date"),
                       f"{lake}/{table}", partition_by=["event_date"])
 
