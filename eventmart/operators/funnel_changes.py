@@ -50,7 +50,7 @@ def source_sessions(sessions: DataFrame, sources: DataFrame) -> DataFrame:
 def changed_sources(new_sessions: DataFrame, old_sessions: DataFrame, sources: DataFrame, changed: DataFrame) -> DataFrame:
     """Differences in ``source_sessions``.
 
-    ``new_sessions`` are differences, ``old_sessions`` those of all events before; ``sources`` are of
+    ``new_sessions`` are differences, ``old_sessions`` those of all events before, which need not be added up; ``sources`` are of
     the current versions and ``changed`` their differences.
     """
     both = source_sessions(new_sessions, sources).union(source_sessions(old_sessions, changed))
@@ -61,7 +61,7 @@ def changed_sources(new_sessions: DataFrame, old_sessions: DataFrame, sources: D
 def funnel_changes(funnel: DataFrame, before: DataFrame, changes: DataFrame) -> DataFrame:
     """The funnel after ``changes`` to ``source_sessions``, with the sessions that each source ``gained`` and ``lost``.
 
-    ``funnel`` is the one before and ``before`` the state that it counts. Sources that lost all their sessions are in the
+    ``funnel`` is the one before and ``before`` the state that it counts, or the differences that add up to it. Sources that lost all their sessions are in the
     result with 0.
     """
     touched = before.join(changes.select("session_id").distinct(), "session_id", "left_semi")

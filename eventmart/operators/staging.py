@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions.columns import event_time, is_valid_event, null_if_empty, utc_date
+from eventmart.operators.keys import split_repeated
 from eventmart.schema import STAGED_COLUMNS
 
 # Which delivered copy of an event wins: newest event time, then newest broker time, then the
@@ -58,6 +59,18 @@ def stage_events(delivered: DataFrame) -> DataFrame:
     return clean_staged(newest_copies(delivered))
 
 
+def kept_copies(copies: DataFrame) -> DataFrame:
+    """The copy of each event that staging keeps, for a table that is written: events with one copy stay
+    where they are read, and only copies of one event meet. It reads ``copies`` at once to find those."""
+    several, single = split_repeated(copies, "event_id")
+    return latest_per_key(several, ["event_id"], copy_order()).union(single)
+
+
+def stage_once(delivered: DataFrame) -> DataFrame:
+    """As ``stage_events``, with the few moved rows of ``kept_copies``."""
+    return clean_staged(kept_copies(delivered.filter(is_valid_event())))
+
+
 def stage_revenue(revenue_minutes: DataFrame) -> DataFrame:
     """Landed revenue minutes with a user; the partition text becomes a date. Repeats stay."""
     return (revenue_minutes.filter(F.col("user_id").isNotNull())

@@ -26,7 +26,7 @@ from eventmart.operators.history import (
 )
 from eventmart.operators.incremental import above, delivered_since, event_facts, fact_differences, purchase_facts
 from eventmart.operators.ingest import valid_events
-from eventmart.operators.staging import stage_events
+from eventmart.operators.staging import stage_events, stage_once
 from eventmart.plans.common import (
     MID_RUN_AS_OF, SNAPSHOT_AS_OF, delivered, product_dimension, stageable, staged_events, staged_revenue,
     user_dimension,
@@ -195,10 +195,10 @@ def incremental_facts(spark: SparkSession, root: str, warehouse: str, lookback:
     prepare_session(spark)
     run = Run(spark, warehouse, f"{dt.datetime.now(dt.timezone.utc):%Y-%m-%d %H:%M:%S.%f}")
     for name, project in FACTS.items():
-        before, mark = run.read(name), fact_mark(run, name, lookback)
+        mark = fact_mark(run, name, lookback)
         added = load_facts(run, name, project(stage_events(delivered_since(stageable(spark, root), mark))), mark)
         if name == "fact_events":
-            update_funnel(run, before, added, added, None, run.as_of)
+            update_funnel(run, run.left[name], added, run.left[name], None, run.as_of)
         # Products are checked against the stored dimension, once a refresh has written it.
         products = read_table(run, "dim_products")
         checks = [c for c in _declared(name, quality.MART_CHECKS) if c.kind != quality.RELATIONSHIP or products is not None]
@@ -265,8 +265,8 @@ def snapshot_dimension(run: Run, name: str, history: DataFrame, staged: DataFram
 def update_funnel(run: Run, before: DataFrame | None, facts: DataFrame, touched: DataFrame, changed_users: DataFrame | None, as_of: str) -> None:
     """Bring the funnel up to date after a change of the event facts or of the users.
 
-    ``before`` is the fact table without the change, ``facts`` the rows that came, and ``touched`` has
-    the event_id of all that came, changed or left; ``changed_users`` are the user versions opened and
+    ``before`` is the fact table without the change, or those of its rows that changed or left. ``facts`` are the rows
+    that came, and ``touched`` has the event_id of all that came, changed or left; ``changed_users`` are the user versions opened and
     closed, if any were. What changes in the funnel also goes to the table ``funnel_changes``. Without a user
     dimension there is no funnel yet; its first update then counts all facts."""
     empty = run.spark.createDataFrame
@@ -275,9 +275,9 @@ def update_funnel(run: Run, before: DataFrame | None, facts: DataFrame, touched:
         return
     if run.read("client_sessions") is None:
         before, facts = None, run.read("fact_events")
-    replaced = facts.limit(0) if before is None else before.join(touched.select("event_id"), "event_id", "left_semi")
+    replaced = facts.limit(0) if before is None else before if before is touched else before.join(touched.select("event_id"), "event_id", "left_semi")
     changed_users = users.limit(0) if changed_users is None else changed_users
-    old_sessions, old_sources = run.read("client_sessions"), run.read("source_sessions")
+    old_sessions, old_sources = run.differences("client_sessions"), run.differences("source_sessions")
     old_sessions = empty([], CLIENT_SESSIONS) if old_sessions is None else old_sessions
     old_sources = empty([], SOURCE_SESSIONS) if old_sources is None else old_sources
     funnel = run.read(FUNNEL_MART)
@@ -293,10 +293,9 @@ def update_funnel(run: Run, before: DataFrame | None, facts: DataFrame, touched:
 def publish_marts(run: Run, staged: DataFrame, as_of: str) -> None:
     """Load both fact tables above their own marks and update the funnel."""
     for name, project in FACTS.items():
-        before = run.read(name)
         added = load_facts(run, name, project(staged), fact_mark(run, name))
         if name == "fact_events":
-            update_funnel(run, before, added, added, run.read("dim_user_changes"), as_of)
+            update_funnel(run, run.left[name], added, run.left[name], run.read("dim_user_changes"), as_of)
 
 
 def repair_facts(run: Run, staged: DataFrame) -> DataFrame:
@@ -312,7 +311,7 @@ def repair_facts(run: Run, staged: DataFrame) -> DataFrame:
         wrong = found.where("problem != 'orphaned'").select("event_id")
         added = run.add(name, full.join(wrong, "event_id", "left_semi"), keys=["event_id"], time="event_time", gone=found.where("problem = 'orphaned'"))
         if name == "fact_events":
-            update_funnel(run, before, added, found, None, run.as_of)
+            update_funnel(run, run.left[name], added, run.left[name], None, run.as_of)
         reports.append(found)
     return run.replace("fact_repairs", reduce(DataFrame.unionByName, reports))
 
@@ -333,7 +332,7 @@ def run_layers(run: Run, root: str, histories: dict[str, DataFrame], received_be
     spark, as_of, reports = run.spark, run.as_of, []
 
     def staging() -> None:
-        run.replace("stg_clickstream", staged_events(spark, root, received_before))
+        run.replace("stg_clickstream", stage_once(stageable(spark, root, received_before)))
         if revenue:
             run.replace("stg_total_revenue", staged_revenue(spark, root))
 

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.operators.funnel import FUNNEL_COUNTS
+from eventmart.operators.keys import same_key, small
 from eventmart.plans.common import SNAPSHOT_AS_OF
-from eventmart.plans.layers import given_histories, read_table, repair_facts, run_layers
+from eventmart.plans.layers import DIMENSIONS, FUNNEL_MART, given_histories, read_table, repair_facts, run_layers
 from eventmart.session import new_run_dir, prepare_session
 from eventmart.sources.warehouse import Run, Warehouse
 
@@ -29,8 +31,7 @@ CHANGES_SCHEMA = "as_of timestamp_ntz, table_name string, rows bigint, added big
 def _missing_from(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> int:
     """Number of ``rows`` without an equal row in ``others`` (null equal to null)."""
     there = others.select(*[F.col(c).alias(f"_{c}") for c in columns])
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]
-    return rows.join(there, same, "left_anti").count()
+    return rows.join(small(there, others.count()), same_key(columns), "left_anti").count()
 
 
 def table_changes(before: DataFrame | None, after: DataFrame, key: str) -> tuple[int, int, int]:
@@ -42,6 +43,19 @@ def table_changes(before: DataFrame | None, after: DataFrame, key: str) -> tuple
     return rows, added, _missing_from(after, before, after.columns) - added
 
 
+def run_changes(seen: Warehouse, run: Run, name: str) -> tuple[int, int, int]:
+    """``table_changes`` of a table between ``seen`` and the ``run`` after it, from the rows that the run wrote and replaced.
+
+    A new dimension is compared with the history that it started from."""
+    after = read_table(run, name)
+    if name == FUNNEL_MART:
+        return table_changes(read_table(seen, name), after, KEYS[name])
+    stored = [f"{name}_open", f"{name}_closed"] if name in DIMENSIONS else [name]
+    started = name in DIMENSIONS and read_table(seen, name) is None
+    came, went = (reduce(DataFrame.unionByName, rows) for rows in zip(*[run.changes(part, int(started)) for part in stored]))
+    return after.count(), *table_changes(went, came, KEYS[name])[1:]
+
+
 def scheduled_run(spark: SparkSession, root: str, warehouse: str, as_of: str, received_before: str | None,
                   stop_after: str | None = None) -> Run:
     """One run at ``as_of`` over what the broker had received; see ``layers.run_layers``."""
@@ -65,10 +79,8 @@ def scheduled_refresh(spark: SparkSession, root: str, runs: Sequence[str] = WEEK
     report = []
     for as_of in runs:
         seen = Warehouse(spark, warehouse)
-        before = {name: read_table(seen, name) for name in KEYS}
-        before |= {name: history for name, history in given_histories(spark, root).items() if before[name] is None}
         run = scheduled_run(spark, root, warehouse, as_of, _received_before(as_of, runs))
-        report += [(dt.datetime.fromisoformat(as_of), name, *table_changes(before[name], read_table(run, name), key)) for name, key in KEYS.items()]
+        report += [(dt.datetime.fromisoformat(as_of), name, *run_changes(seen, run, name)) for name in KEYS]
     return spark.createDataFrame(report, CHANGES_SCHEMA)
 
 

@@ -46,13 +46,15 @@ def build_session(master: str | None = None, app_name: str = "eventmart",
 # converts a join to a broadcast only when a side's shuffle output is measured below the
 # limit); and JSON objects with a repeated key read as their last value, as JSON readers
 # commonly do, instead of failing to parse. Times are written as microseconds, whose ranges Parquet
-# keeps, so that later scans can skip row groups by time.
+# keeps, so that later scans can skip row groups by time. Tables are read more often than written: zstd makes
+# them smaller than the default.
 JOB_CONF = {
     "spark.sql.session.timeZone": UTC,
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.parquet.compression.codec": "zstd",
 }
 
 

@@ -11,10 +11,11 @@ without reading it, and parts that are too old for a reader are not opened.
 Three kinds of tables keep what a run writes in proportion to what it changes:
 
 * replaced as a whole, with a single part;
-* keyed: a part has the new and changed rows, and keys that left; the newest row of a key counts;
+* keyed: a part has the new and changed rows. The older rows that they replace, and those that left, are
+  copied to a list beside the parts, and readers pass over them. So only a load compares keys, not every reader;
 * sums: a part has differences, which add up by key; rows whose sums are all 0 are gone.
 
-After ``MOST_PARTS`` parts, a table is written anew as one. Folders that no record names, those of
+After ``MOST_PARTS`` parts or ``MOST_REPLACED`` replaced rows, a table is written anew as one part. Folders that no record names, those of
 runs given up, stay until an operator removes them.
 """
 
@@ -29,12 +30,14 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventmart.operators.keys import MOST_BROADCAST, same_key, small, with_keys_of
 from eventmart.operators.staging import latest_per_key
 from eventmart.sources.lake import path_exists
 
 LOG = "_log"
 PART, GONE = "_part", "_gone"
 MOST_PARTS = 32
+MOST_REPLACED = MOST_BROADCAST
 
 
 def _path(spark: SparkSession, path: str):
@@ -71,17 +74,14 @@ def _write_record(spark: SparkSession, root: str, number: int, record: dict) ->
         raise RuntimeError(f"another run writes to {root}")
 
 
-def _resolved(rows: DataFrame, table: dict) -> DataFrame:
-    """One row per key from the rows of all parts."""
-    keys, sums = table["keys"], table["sums"]
-    if sums:
-        added = rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
-        return added.where(reduce(Column.__or__, [F.col(c) != 0 for c in sums]))
-    if keys:
-        if len(table["parts"]) > 1:
-            rows = latest_per_key(rows, keys, [F.col(PART).desc()])
-        return rows.where(~F.col(GONE)).drop(PART, GONE)
-    return rows
+def _summed(rows: DataFrame, table: dict) -> DataFrame:
+    """One row per key from the differences of all parts."""
+    added = rows.groupBy(*table["keys"]).agg(*[F.sum(c).alias(c) for c in table["sums"]])
+    return added.where(reduce(Column.__or__, [F.col(c) != 0 for c in table["sums"]]))
+
+
+def _keyed(table: dict) -> bool:
+    return bool(table["keys"]) and not table["sums"]
 
 
 class Warehouse:
@@ -118,10 +118,30 @@ class Warehouse:
         parts = table["parts"]
         if since is not None:
             parts = [part for part in parts if part["last"] is not None and part["last"] > since] or parts[-1:]
-        return _resolved(self._parts(parts, table), table)
+        if table["sums"]:
+            return _summed(self._parts(parts, table), table)
+        return self._current(parts, table).drop(PART) if _keyed(table) else self._parts(parts, table)
+
+    def differences(self, name: str) -> DataFrame | None:
+        """All differences of a table of sums, not added up: several rows per key."""
+        table = self.record["tables"].get(name)
+        return None if table is None else self._parts(table["parts"], table)
+
+    def _current(self, parts: list[dict], table: dict) -> DataFrame:
+        """The rows of a keyed table's parts that no later part replaced, with their ``PART``."""
+        rows = self._parts(parts, table)
+        if "replaced" not in table:  # written before replaced rows were listed
+            return latest_per_key(rows, table["keys"], [F.col(PART).desc()]).where(~F.col(GONE)).drop(GONE)
+        if not table["replaced"]:
+            return rows
+        keys = [*table["keys"], PART]
+        replaced = self._parts(table["replaced"], table).select(*[F.col(c).alias(f"_{c}") for c in keys])
+        return rows.join(small(replaced, sum(part["rows"] for part in table["replaced"])), same_key(keys), "left_anti")
 
     def _parts(self, parts: list[dict], table: dict) -> DataFrame:
         schema = StructType.fromJson(table["schema"])
+        if not parts:
+            return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*[f"{self.root}/{part['path']}" for part in parts])
 
 
@@ -139,6 +159,11 @@ class Run(Warehouse):
         if stopped["finished"] or stopped["as_of"] != as_of:
             stopped = {"as_of": as_of, "finished": False, "steps": [], "tables": self.record["tables"]}
         self.record = json.loads(json.dumps(stopped))
+        if not self.record["steps"]:
+            for table in self.record["tables"].values():
+                table |= {"came": [], "went": []}
+        # Rows of keyed tables that the last ``add`` replaced or removed.
+        self.left: dict[str, DataFrame] = {}
 
     def step(self, name: str, build: Callable[[], bool | None]) -> None:
         """Do a step unless it is done. One that returns False is left to be done again."""
@@ -173,27 +198,51 @@ class Run(Warehouse):
 
         ``gone`` has the keys that leave a keyed table. ``time`` is the column with event times.
         """
-        table = self.record["tables"].setdefault(name, {"keys": list(keys), "sums": list(sums), "time": time, "count": 0, "parts": []})
-        if keys and not sums:
+        table = self.record["tables"].setdefault(name, {"keys": list(keys), "sums": list(sums), "time": time, "count": 0, "parts": [], "came": [], "went": []})
+        keyed = _keyed(table)
+        if keyed:
+            if table["parts"] and "replaced" not in table:
+                self._merge(name, table)
+            table.setdefault("replaced", [])
             table["count"] += 1
-            rows = rows.withColumn(GONE, F.lit(False))
-            if gone is not None:
-                rows = rows.unionByName(gone.select(*keys).withColumn(GONE, F.lit(True)), allowMissingColumns=True)
             rows = rows.withColumn(PART, F.lit(table["count"]))
         table.setdefault("schema", rows.schema.jsonValue())
         part = self._written(name, rows, time)
+        table["came"].append(part)
+        added = self._parts([part], table)
+        if keyed:
+            self.left[name] = self._replaced(name, table, added, part["rows"], gone)
         if part["rows"] or not table["parts"]:
             table["parts"].append(part)
-        added = self._parts([part], table)
-        if keys and not sums:
-            added = added.where(~F.col(GONE)).drop(PART, GONE)
-        if len(table["parts"]) > MOST_PARTS:
+        if len(table["parts"]) > MOST_PARTS or sum(part["rows"] for part in table.get("replaced", [])) > MOST_REPLACED:
             self._merge(name, table)
-        return added
+        return added.drop(PART) if keyed else added
+
+    def _replaced(self, name: str, table: dict, added: DataFrame, count: int, gone: DataFrame | None) -> DataFrame:
+        """List the rows of earlier parts whose keys are added again or leave; returns them."""
+        if not table["parts"]:
+            return self._parts([], table).drop(PART)
+        keys = added.select(*table["keys"])
+        if gone is not None:
+            left = gone.select(*table["keys"])
+            keys, count = keys.union(left), count + left.count()
+        replaced = self._written(f"{name}_replaced", with_keys_of(self._current(table["parts"], table), keys, table["keys"], count), None)
+        if replaced["rows"]:
+            table["replaced"].append(replaced)
+            table["went"].append(replaced)
+        return self._parts([replaced], table).drop(PART)
+
+    def changes(self, name: str, given: int = 0) -> tuple[DataFrame, DataFrame]:
+        """The rows that a keyed or growing table got in this run, without those of the first ``given`` loads, and the
+        earlier rows that they replaced or that left."""
+        table = self.record["tables"][name]
+        return self._parts(table["came"][given:], table).drop(PART), self._parts(table["went"], table).drop(PART)
 
     def _merge(self, name: str, table: dict) -> None:
         """Write all parts of a table as one."""
         rows = self.read(name)
-        if table["keys"] and not table["sums"]:
-            rows = rows.withColumns({GONE: F.lit(False), PART: F.lit(table["count"])})
-        table["parts"] = [self._written(name, rows, table["time"])]
+        if _keyed(table):
+            rows = rows.withColumn(PART, F.lit(table["count"]))
+        table |= {"schema": rows.schema.jsonValue(), "parts": [self._written(name, rows, table["time"])]}
+        if _keyed(table):
+            table["replaced"] = []

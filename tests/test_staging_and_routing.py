@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from eventmart.functions.columns import is_valid_event
+from eventmart.operators import keys
 from eventmart.operators.ingest import dead_letters, valid_events
 from eventmart.operators.revenue import revenue_by_window
-from eventmart.operators.staging import stage_events
+from eventmart.operators.staging import kept_copies, stage_events, stage_once
 from events import frame, row
+from rows import as_multiset
 
 
 def test_routing_is_an_exact_split(spark):
@@ -43,6 +46,20 @@ def test_ties_on_event_time_break_by_broker_time_then_partition_and_offset(spark
     assert kept.utm_source == "c"
 
 
+def test_only_events_with_several_copies_are_moved(spark, monkeypatch):
+    rows = [row("e1", 10), row("e2", 20), row("e2", 21, utm_source="b", kafka_offset=4), row("e2", 20),
+            row("e3", 30, session_id=None), row("e4", 40), row("e4", 41, session_id=None), row("e5", 50, user_id=None)]
+    delivered = frame(spark, rows)
+    valid = delivered.where(is_valid_event())
+    several, single = keys.split_repeated(valid, "event_id")
+    assert sorted(r.event_id for r in several.collect()) == ["e2"] * 3 + ["e4"] * 2
+    assert "Exchange hashpartitioning" not in single._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.event_id for r in kept_copies(valid).collect()) == ["e1", "e2", "e3", "e4"]
+    for most in (keys.MOST_NUMBERS, 0):
+        monkeypatch.setattr(keys, "MOST_NUMBERS", most)
+        assert as_multiset(stage_once(delivered).collect()) == as_multiset(stage_events(delivered).collect())
+
+
 def test_revenue_counts_redeliveries_and_aligns_windows(spark):
     rows = [row("e4", 30, event_name="purchase", cart_total=20.0),
             row("e4", 31, event_name="purchase", cart_total=20.0, session_id=None),

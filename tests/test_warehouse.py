@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pytest
 
+from eventmart.operators import keys
 from eventmart.operators.funnel import conversion_funnel
 from eventmart.operators.history import scd2_merge
 from eventmart.plans import layers, schedule
@@ -183,3 +184,24 @@ def test_facts_loaded_before_the_first_refresh_count_in_the_funnel(spark):
     seen = Warehouse(spark, folder)
     want = conversion_funnel(seen.read("fact_events"), layers.read_table(seen, "dim_user"))
     assert as_multiset(seen.read("mart_conversion_funnel").collect()) == as_multiset(want.collect())
+
+
+def test_readers_of_keyed_tables_move_no_rows_and_runs_know_their_changes(spark, monkeypatch):
+    root = new_run_dir(spark, "warehouse")
+    for n, most in ((1, 9), (2, 9), (3, 1)):
+        monkeypatch.setattr(module, "MOST_REPLACED", most)
+        run = Run(spark, root, str(n))
+        run.add("t", facts(spark, ("same", n), (f"e{n}", n)), keys=["event_id"], time="event_time", gone=facts(spark, (f"e{n - 2}", 0)))
+        run.finish()
+        assert "Exchange hashpartitioning" not in run.read("t")._jdf.queryExecution().executedPlan().toString()
+        came, went = run.changes("t")
+        assert content(came) == [(f"e{n}", n), ("same", n)]
+        assert content(went) == ([("e1", 1)] if n == 3 else []) + ([("same", n - 1)] if n > 1 else [])
+    assert len(run.record["tables"]["t"]["parts"]) == 1 and content(run.read("t")) == [("e2", 2), ("e3", 3), ("same", 3)]
+
+
+def test_keys_are_found_the_same_way_by_their_numbers(spark, monkeypatch):
+    rows, others = facts(spark, ("a", 1), ("b", 2), (None, 3), ("c", 4)), facts(spark, ("b", 0), (None, 0), ("z", 0))
+    for most in (9, 0):
+        monkeypatch.setattr(keys, "MOST_BROADCAST", most)
+        assert sorted(r.n for r in keys.with_keys_of(rows, others, ["event_id"], 3).collect()) == [2, 3]
