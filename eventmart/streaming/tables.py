@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.functions.columns import MINUTE_MS, event_time, floor_millis, is_valid_event, minute_start_ntz
 from eventmart.operators.funnel import funnel_by_session_source
-from eventmart.operators.staging import clean_staged, copy_order, latest_per_key
+from eventmart.operators.staging import clean_staged, copy_order, kept_copies, latest_per_key
 from eventmart.schema import CLICKSTREAM_SCHEMA, EVENT_COLUMNS
 from eventmart.session import prepare_session
 from eventmart.sources.lake import SUCCESS, add_run, path_exists, publish_table, read_current, read_runs
@@ -132,10 +132,9 @@ class StagedEvents:
     def __init__(self, root: str):
         self.state_root = f"{root}/kept_copies"
 
-    def merge(self, batch: DataFrame) -> DataFrame:
+    def merge(self, batch: DataFrame) -> None:
         copies = batch.filter(is_valid_event()).select(*CLICKSTREAM_SCHEMA.fieldNames())
-        add_run(_kept_copies(copies), self.state_root, _kept_copies)
-        return self.current(batch.sparkSession)
+        add_run(kept_copies(copies), self.state_root, kept_copies)
 
     def current(self, spark: SparkSession) -> DataFrame:
         """The staged events: one row per event whose kept copy has a session, cleaned."""
@@ -151,14 +150,17 @@ class StagedEvents:
 
 class SessionFunnel(StagedEvents):
     """Merges each batch into the staged events, then republishes the session-source funnel
-    (a small table: one row per source) as a new version."""
+    (a small table: one row per source) as a new version.
+
+    The funnel reads all events, but moves only those with several copies and one row per session."""
 
     def __init__(self, root: str):
         super().__init__(root)
         self.funnel_root = f"{root}/session_funnel"
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        staged = self.merge(batch)
+        self.merge(batch)
+        staged = clean_staged(read_runs(batch.sparkSession, self.state_root, kept_copies))
         publish_table(funnel_by_session_source(staged), self.funnel_root)
 
 

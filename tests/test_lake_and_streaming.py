@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from eventmart.operators import staging
 from eventmart.plans.lake import compact_events, land_events, read_dead_letters, read_raw_events
 from eventmart.schema import CLICKSTREAM_SCHEMA
 from eventmart.session import new_run_dir
@@ -194,3 +195,14 @@ def test_storage_class_thresholds(spark):
     got = [r.c for r in df.select(storage_class().alias("c")).collect()]
     assert got == ["standard", "standard", "standard", "infrequent", "infrequent", "archive", "archive",
                    "expired", "expired"]
+
+
+def test_a_batch_of_the_session_funnel_moves_only_events_with_several_copies(spark, monkeypatch):
+    moved, pick = [], staging.latest_per_key
+    monkeypatch.setattr(staging, "latest_per_key", lambda rows, *by: moved.append(sorted(r.event_id for r in rows.collect())) or pick(rows, *by))
+    funnel = tables.SessionFunnel(new_run_dir(spark, "test-funnel"))
+    batches = [[row("e1", 1), row("e2", 2, utm_source="email", session_id="s2")], [row("e2", 3, kafka_offset=5), row("e3", 4, session_id="s3")]]
+    for number, batch in enumerate(batches):
+        funnel(frame(spark, batch), number)
+    assert moved == [[], [], [], ["e2", "e2"]]
+    assert [tuple(r)[:2] for r in tables.current_table(spark, funnel.funnel_root).collect()] == [("Google", 2)]
