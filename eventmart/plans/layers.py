@@ -26,6 +26,7 @@ from eventmart.operators.history import (
 )
 from eventmart.operators.incremental import above, delivered_since, event_facts, fact_differences, purchase_facts
 from eventmart.operators.ingest import valid_events
+from eventmart.operators.keys import small
 from eventmart.operators.staging import stage_events, stage_once
 from eventmart.plans.common import (
     MID_RUN_AS_OF, SNAPSHOT_AS_OF, delivered, product_dimension, stageable, staged_events, staged_revenue,
@@ -309,7 +310,7 @@ def repair_facts(run: Run, staged: DataFrame) -> DataFrame:
         before, full = run.read(name), project(staged)
         found = stored(fact_differences(before, full).select(F.lit(name).alias("table_name"), "*"), f"{name}-differences")
         wrong = found.where("problem != 'orphaned'").select("event_id")
-        added = run.add(name, full.join(wrong, "event_id", "left_semi"), keys=["event_id"], time="event_time", gone=found.where("problem = 'orphaned'"))
+        added = run.add(name, full.join(small(wrong, wrong.count()), "event_id", "left_semi"), keys=["event_id"], time="event_time", gone=found.where("problem = 'orphaned'"))
         if name == "fact_events":
             update_funnel(run, run.left[name], added, run.left[name], None, run.as_of)
         reports.append(found)
