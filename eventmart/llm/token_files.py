@@ -38,9 +38,11 @@ BLOCK = 1 << 16
 # Ids that a task reads at a time, and about as many as one task reads in all.
 READ_IDS, TASK_IDS = 1 << 20, 1 << 23
 # Characters that are encoded at a time.
-BATCH_CHARS = 1 << 20
-# White space and the visible characters after it. Python takes four control characters for white space, the tokenizer doesn't.
-WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+BATCH_CHARS = 1 << 22
+# Which bytes are white space, and the last two bytes of white space beyond ASCII. Python takes four control characters for
+# white space, the tokenizer doesn't.
+SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r "))
+WIDE_SPACE = np.array([int.from_bytes(chr(c).encode()[-2:]) for c in range(0x80, 0x3001) if chr(c).isspace()], np.uint16)
 # Bytes of words that a worker remembers, about.
 REMEMBERED = 1 << 27
 INDEX = "doc_id long, part long, file string, place long, n_tokens long"
@@ -108,6 +110,15 @@ class TokenFile:
         self.file.close()
 
 
+def word_starts(text: np.ndarray) -> np.ndarray:
+    """Places in the bytes of a UTF-8 text where white space follows a visible character.
+
+    A few after characters that share their last bytes with wide white space are left out."""
+    found = np.flatnonzero(SPACE[text[1:]] & ~SPACE[text[:-1]]) + 1
+    last = text[found - 1]
+    return found[(last < 0x80) | ~np.isin(text[found - 2] * np.uint16(256) + last, WIDE_SPACE)]
+
+
 class Encoder:
     """Encodes texts with the tokenizer for the contents of a vocabulary file.
 
@@ -118,20 +129,53 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the other cores have tasks of their own
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
+        # A token has one character for each byte that it stands for.
+        self.bytes = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(self.tokenizer.get_vocab_size())])
         self.known: dict[str, bytes] = {}
         self.size = 0
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words. Those from white space to a visible character are encoded as one text, which costs
+        less than one by one; the bytes of its tokens tell where each word ends."""
+        inner = [word for word in words if word[0] in " \n\t\r" and not word[-1].isspace()]
+        ids = np.array(self.tokenizer.encode_batch_fast(["".join(inner)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.cumsum([len(word.encode()) for word in inner])
+        after = np.searchsorted(there := np.cumsum(self.bytes[ids]), ends)
+        if inner and there[-1] == ends[-1] and (there[after] == ends).all():
+            packed, bounds = ids.tobytes(), [0, *(4 * after + 4).tolist()]
+            self.known.update(zip(inner, map(packed.__getitem__, map(slice, bounds, bounds[1:]))))
+            words = [word for word in words if word not in self.known]
+        for word, found in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, "<u4").tobytes()
+
     def encode(self, texts: list[str], end: int) -> list[np.ndarray]:
         """The ids of each text with ``end`` after them."""
-        words = [WORD.findall(text) for text in texts]
+        if not texts:
+            return []
+        whole = pa.array(texts, pa.large_string())
+        _, offsets, data = whole.buffers()
+        data, offsets = data or pa.py_buffer(b""), np.frombuffer(offsets, np.int64, len(texts) + 1)
+        starts = np.zeros(offsets[-1] + 1, bool)
+        starts[offsets] = starts[word_starts(np.frombuffer(data, np.uint8, offsets[-1]))] = True
+        cuts = np.flatnonzero(starts)
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         if self.size > REMEMBERED:
             self.known, self.size = {}, 0
-        new = list(set().union(*words) - self.known.keys())
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-            self.size += len(word) + 100
-        last = np.array([end], "<u4").tobytes()
-        return [np.frombuffer(b"".join((*map(self.known.__getitem__, own), last)), "<u4") for own in words]
+        new = [word for word in distinct if word not in self.known]
+        if new:
+            self._learn(new)
+            self.size += sum(map(len, new)) + 100 * len(new)
+
+        # The end id counts as one more word, after the last one of each text.
+        found = [*map(self.known.__getitem__, distinct), np.array([end], "<u4").tobytes()]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        after = np.searchsorted(cuts, offsets[1:])
+        order = np.insert(words.indices.to_numpy(), after, len(distinct))
+        counts = sizes[order]
+        ends = np.cumsum(counts)
+        places = np.repeat((np.cumsum(sizes) - sizes)[order] - ends + counts, counts) + np.arange(ends[-1])
+        return np.split(np.frombuffer(b"".join(found), "<u4")[places], ends[after + np.arange(len(texts))][:-1])
 
 
 @lru_cache(maxsize=2)

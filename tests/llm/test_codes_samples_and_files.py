@@ -179,6 +179,26 @@ def test_words_encoded_alone_give_the_ids_of_the_text(monkeypatch):
         assert [ids.tolist() for ids in encoder.encode(part, 2)] == plain
 
 
+def test_new_words_are_encoded_together():
+    """Made-up texts with all kinds of white space: the ids are the tokenizer's own, and few words cost a call of their own."""
+    encoder, draw, alone = token_files.Encoder(token_files.read_vocabulary()), random.Random(4), []
+    parts = ["a", "é", "word", "'s", "12", ",", " ", " ", "  ", "\n", "\n\n", "\t", "\xa0", "\u2009", "\u3000", "\x85", "\x1c", "\x0b", "\U00010000", "<|endoftext|>"]
+    texts = ["", *("".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(2000)), ""]
+    want = [[*found.ids, 2] for found in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in encoder.encode(texts, 2)] == want
+    assert [ids.tolist() for ids in encoder.encode(["", ""], 2)] == [[2], [2]]
+
+    class Counted:
+        def encode_batch_fast(self, words, **how):
+            alone.extend(words)
+            return tokenizer.encode_batch_fast(words, **how)
+
+    tokenizer, encoder.tokenizer = encoder.tokenizer, Counted()
+    fresh = " ".join(f"w{i}é" for i in range(1000))
+    assert encoder.encode([fresh], 2)[0].tolist() == [*tokenizer.encode(fresh, add_special_tokens=False).ids, 2]
+    assert len(alone) < 5
+
+
 def test_token_files_of_an_empty_table(spark):
     folder = new_run_dir(spark, "tokens")
     token_files.write_token_files(spark.createDataFrame([], SCHEMA), folder, token_files.read_vocabulary())
