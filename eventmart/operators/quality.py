@@ -15,6 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.operators.keys import split_repeated
+
 NOT_NULL = "not_null"
 UNIQUE = "unique"
 RELATIONSHIP = "relationship"
@@ -143,7 +145,9 @@ def check_report(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Da
     for c in checks:
         df = tables[c.table] if c.kind in (UNIQUE, RELATIONSHIP) else None
         if c.kind == UNIQUE:
-            counted = unique_violations(df, c.column).agg(F.count("*").alias("failures"))
+            # Only values that may be on several rows are compared themselves.
+            several, _ = split_repeated(df.select(c.column), c.column)
+            counted = unique_violations(several, c.column).agg(F.count("*").alias("failures"))
             parts.append(_single(c.table, c, counted))
         elif c.kind == RELATIONSHIP:
             counted = relationship_violations(df, c.column, tables[c.parent], c.parent_column).agg(

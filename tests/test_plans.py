@@ -8,6 +8,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
+from eventmart.operators import quality
 from eventmart.operators.ingest import landed_events
 from eventmart.plans import common, lake, layers, reports
 from eventmart.session import new_run_dir
@@ -32,6 +33,12 @@ def test_landing_compares_dates_and_not_their_rows(spark, sf001):
     assert "LeftAnti" in text and "HashAggregate" in text
 
 
+def test_unique_checks_move_only_values_that_may_repeat(spark):
+    rows = spark.createDataFrame([("a",), ("b",), ("b",), (None,), (None,)], "event_id string")
+    report = quality.check_report({"t": rows}, [quality.Check("t", "event_id", quality.UNIQUE)])
+    assert "LeftSemi" in plan(report) and report.first().failures == 1
+
+
 def test_funnels_fold_sessions_without_expand(spark, sf001):
     for df in (reports.funnel_by_session_source(spark, sf001),
                reports.conversion_funnel(spark, sf001),
