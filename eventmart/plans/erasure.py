@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.operators.erasure import ERASED, erased_ids, erased_rows, remaining_rows
+from eventmart.operators.keys import MOST_BROADCAST, small
 from eventmart.plans.common import SNAPSHOT_AS_OF
 from eventmart.plans.lake import DEAD_LETTERS, RAW_EVENTS
 from eventmart.plans.schedule import lake_funnel
@@ -34,18 +35,23 @@ TABLES = {
 PENDING = "erasures"
 
 
+def cleared(rows: DataFrame, erased: DataFrame, count: int, dated: str) -> DataFrame:
+    """The rows to write a table anew with, without those of the ``count`` ids of ``erased``.
+
+    A few ids go to every task. Rows then stay where they are read, and a date keeps about as many files as it had."""
+    remaining = remaining_rows(rows, small(erased, count))
+    return remaining.hint("rebalance", dated) if dated == "event_date" and count > MOST_BROADCAST else remaining
+
+
 def _clear(spark: SparkSession, lake: str, name: str, erased: DataFrame) -> DataFrame | None:
     """Clear one table; returns its rows and the removed ones per date, None if the table is missing."""
     schema, dated = TABLES[name]
     before = landed_table(spark, f"{lake}/{name}", schema)
     if before is None:
         return None
-    after = before
-    if not erased_rows(before, erased).isEmpty():
-        remaining, parts = remaining_rows(before, erased), None
-        if dated == "event_date":
-            remaining, parts = remaining.hint("rebalance", dated), [dated]
-        publish_table(remaining, f"{lake}/{name}", partition_by=parts)
+    after, count = before, erased.count()
+    if not erased_rows(before, small(erased, count)).isEmpty():
+        publish_table(cleared(before, erased, count, dated), f"{lake}/{name}", partition_by=[dated] if dated == "event_date" else None)
         after = landed_table(spark, f"{lake}/{name}", schema)
     date = F.to_date(dated).alias("date")
     both = before.select(date, F.lit(1).alias("n"), F.lit(1).alias("left")).union(after.select(date, F.lit(0), F.lit(-1)))

@@ -10,7 +10,7 @@ import pytest
 
 from eventmart.operators import quality
 from eventmart.operators.ingest import landed_events
-from eventmart.plans import common, lake, layers, reports
+from eventmart.plans import common, erasure, lake, layers, reports
 from eventmart.session import new_run_dir
 
 
@@ -33,6 +33,14 @@ def test_landing_compares_dates_and_not_their_rows(spark, sf001):
     assert "LeftAnti" in text and "HashAggregate" in text
 
 
+def test_erasing_a_few_accounts_leaves_rows_where_they_are_read(spark, sf001):
+    rows = landed_events(common.delivered(spark, sf001))
+    erased = spark.createDataFrame([("user", "u1")], "kind string, id string")
+    text = plan(erasure.cleared(rows, erased, 1, "event_date"))
+    assert "BroadcastHashJoin" in text and "hashpartitioning" not in text
+    assert "REBALANCE" in plan(erasure.cleared(rows, erased, 10**6, "event_date")).upper()
+
+
 def test_unique_checks_move_only_values_that_may_repeat(spark):
     rows = spark.createDataFrame([("a",), ("b",), ("b",), (None,), (None,)], "event_id string")
     report = quality.check_report({"t": rows}, [quality.Check("t", "event_id", quality.UNIQUE)])
