@@ -47,7 +47,8 @@ def build_session(master: str | None = None, app_name: str = "eventmart",
 # limit); and JSON objects with a repeated key read as their last value, as JSON readers
 # commonly do, instead of failing to parse. Times are written as microseconds, whose ranges Parquet
 # keeps, so that later scans can skip row groups by time. Tables are read more often than written: zstd makes
-# them smaller than the default.
+# them smaller than the default. A task that writes a few dates keeps a file open for each, instead of
+# sorting all its rows by date first.
 JOB_CONF = {
     "spark.sql.session.timeZone": UTC,
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -55,6 +56,7 @@ JOB_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
 }
 
 

@@ -11,7 +11,7 @@ import pytest
 from eventmart.operators import quality
 from eventmart.operators.ingest import landed_events
 from eventmart.plans import common, erasure, lake, layers, reports
-from eventmart.session import new_run_dir
+from eventmart.session import new_run_dir, prepare_session
 
 
 def plan(df) -> str:
@@ -33,6 +33,16 @@ def test_landing_compares_dates_and_not_their_rows(spark, sf001):
     assert "LeftAnti" in text and "HashAggregate" in text
 
 
+def test_dated_tables_are_written_without_sorting_their_rows(spark):
+    prepare_session(spark)
+    spark.sql(f"CREATE TABLE dated (n long, event_date date) USING parquet PARTITIONED BY (event_date) LOCATION '{new_run_dir(spark, 'dated')}'")
+    try:
+        text = spark.sql("EXPLAIN INSERT INTO dated SELECT /*+ REBALANCE(event_date) */ id, date_add(DATE'2026-03-01', int(id % 9)) AS event_date FROM range(99)").first()[0]
+        assert "REBALANCE" in text and "Sort" not in text
+    finally:
+        spark.sql("DROP TABLE dated")
+
+
 def test_erasing_a_few_accounts_leaves_rows_where_they_are_read(spark, sf001):
     rows = landed_events(common.delivered(spark, sf001))
     erased = spark.createDataFrame([("user", "u1")], "kind string, id string")
