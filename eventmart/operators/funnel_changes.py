@@ -64,10 +64,10 @@ def funnel_changes(funnel: DataFrame, before: DataFrame, changes: DataFrame) ->
     ``funnel`` is the one before and ``before`` the state that it counts, or the differences that add up to it. Sources that lost all their sessions are in the
     result with 0.
     """
-    touched = before.join(changes.select("session_id").distinct(), "session_id", "left_semi")
-    sides = [touched.select(*SOURCE_SESSION, *EVENTS, *[F.lit(0).alias(f"new_{c}") for c in EVENTS]),
-             changes.select(*SOURCE_SESSION, *[F.lit(0).alias(c) for c in EVENTS], *[F.col(c).alias(f"new_{c}") for c in EVENTS])]
-    sessions = sides[0].union(sides[1]).groupBy(*SOURCE_SESSION).agg(*[F.sum(c).alias(c) for c in [*EVENTS, *(f"new_{c}" for c in EVENTS)]])
+    # Sessions without changes add 0 below, so the state needs no search for changed ones: each row moves once.
+    rows = before.select(*SOURCE_SESSION, *EVENTS, F.lit(False).alias("new")).union(changes.select(*SOURCE_SESSION, *EVENTS, F.lit(True).alias("new")))
+    sessions = rows.repartition("session_id").groupBy(*SOURCE_SESSION).agg(
+        *[F.sum(F.when(F.col("new") == new, F.col(c)).otherwise(0)).alias(f"{prefix}{c}") for new, prefix in ((False, ""), (True, "new_")) for c in EVENTS])
 
     def had(name: str) -> Column:
         return F.col(name) > 0

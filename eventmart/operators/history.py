@@ -17,7 +17,7 @@ import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.operators.staging import latest
@@ -88,16 +88,25 @@ def _opened(open_versions: DataFrame, source: DataFrame, key: str, compared: Seq
 def version_changes(open_versions: DataFrame, source: DataFrame, key: str, check_cols: Sequence[str],
                     as_of: str | dt.datetime) -> DataFrame:
     """What ``scd2_merge`` would change, from the open versions alone: those it closes, with their
-    ``valid_to``, and those it opens. Closed versions never change, so they need not be read."""
+    ``valid_to``, and those it opens. Closed versions never change, so they need not be read.
+
+    ``source`` has one row per non-null ``key``. One join by key shows both kinds of changes, so a source that was
+    aggregated by key stays where it is."""
     stamp = as_of_literal(as_of)
     compared = [key, *[c for c in check_cols if c != key]]
-    shared_dir(source.sparkSession)
-    src = source.select(*compared).checkpoint(eager=True)
-    tagged = src.select(*[F.col(c).alias(f"_src_{c}") for c in compared])
-    closing = (open_versions.join(tagged, open_versions[key] == tagged[f"_src_{key}"])
-               .filter(~_all_equal(open_versions, tagged, compared, "_src_")).select(*open_versions.columns)
-               .withColumn("valid_to", stamp))
-    return closing.unionByName(_opened(open_versions, src, key, compared, stamp))
+    tagged = source.select(*[F.col(c).alias(f"_src_{c}") for c in compared])
+    same = F.col(key).isNotNull() & reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_src_{c}")) for c in compared])
+    of_key = Window.partitionBy(f"_src_{key}")
+    pairs = (tagged.join(open_versions, F.col(f"_src_{key}") == F.col(key), "left").withColumn("_same", same)
+             .withColumn("_stays", F.max("_same").over(of_key))
+             .withColumn("_row", F.row_number().over(of_key.orderBy(f"_src_{key}"))))
+
+    new = {c: F.col(f"_src_{c}") for c in compared} | {
+        "scd_id": version_id(f"_src_{key}", stamp), "updated_at": stamp, "valid_from": stamp, "valid_to": F.lit(None).cast("timestamp_ntz")}
+    closed = F.struct(*[(stamp if c == "valid_to" else F.col(c)).alias(c) for c in open_versions.columns])
+    opened = F.struct(*[new[c].alias(c) for c in open_versions.columns])
+    changes = F.array(F.when(F.col(key).isNotNull() & ~F.col("_same"), closed), F.when(~F.col("_stays") & (F.col("_row") == 1), opened))
+    return pairs.select(F.explode(changes).alias("_version")).where("_version IS NOT NULL").select("_version.*")
 
 
 def latest_attributes(staged: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:

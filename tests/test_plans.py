@@ -9,9 +9,14 @@ from contextlib import redirect_stdout
 import pytest
 
 from eventmart.operators import quality
+from eventmart.operators.funnel import FUNNEL_COUNTS
+from eventmart.operators.funnel_changes import SOURCE_SESSIONS, funnel_changes
+from eventmart.operators.history import latest_users, version_changes
 from eventmart.operators.ingest import landed_events
 from eventmart.plans import common, erasure, lake, layers, reports
+from eventmart.schema import USER_ATTRIBUTES
 from eventmart.session import new_run_dir, prepare_session
+from eventmart.sources.tables import read_user_history
 
 
 def plan(df) -> str:
@@ -107,3 +112,17 @@ def test_incremental_reads_prune_landed_dates(spark, sf001):
     assert "PartitionFilters: [isnotnull(event_date" in text and "2026-03-20" in text
     assert f"GreaterThan(event_timestamp,{noon})" in text
     assert f"GreaterThan(event_timestamp,{noon})" in plan(delivered_since(common.delivered(spark, sf001), noon))
+
+
+def test_the_funnel_moves_each_session_of_its_state_once(spark):
+    """Two moves in all: sessions, and then the few sums per source."""
+    prepare_session(spark)
+    funnel = spark.createDataFrame([], f"utm_source string, {', '.join(f'{c} long' for c in FUNNEL_COUNTS)}")
+    state, changes = (spark.createDataFrame([("x", "s", 1, 0, 0, 0)], SOURCE_SESSIONS) for _ in range(2))
+    assert plan(funnel_changes(funnel, state, changes)).count("- Exchange (") == 2
+
+
+def test_a_snapshot_moves_staged_users_and_open_versions_once(spark, sf001):
+    users = read_user_history(spark, sf001).where("valid_to IS NULL")
+    staged = spark.createDataFrame([], common.staged_events(spark, sf001).schema)
+    assert plan(version_changes(users, latest_users(staged), "user_id", USER_ATTRIBUTES, common.SNAPSHOT_AS_OF)).count("- Exchange (") == 2
